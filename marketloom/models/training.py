@@ -103,7 +103,7 @@ def _mean_label_elsewhere(category: str, overall_mean: float) -> Column:
     """The category's smoothed mean label, leaving out the row's own fold so that no row sees its own label."""
 
     def other_folds(totals: str) -> Column:
-        return sum(F.col(totals)[fold] for fold in range(_FOLDS)) - or_zero(F.get(totals, "fold"))
+        return or_zero(sum(F.col(totals)[fold] for fold in range(_FOLDS))) - or_zero(F.get(totals, "fold"))
 
     labels, weights = other_folds(f"{category}_labels"), other_folds(f"{category}_weights")
     return (labels + overall_mean * _PRIOR_WEIGHT) / (weights + _PRIOR_WEIGHT)

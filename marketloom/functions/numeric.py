@@ -1,6 +1,6 @@
 """Money totals, ratios and means, with one treatment of nulls and zero divisors."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
@@ -34,6 +34,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def share_of_total(amount: str) -> Column:
+    """Each row's share of the column's total. It gathers all rows in one task, so it is for a report's few rows."""
+    return ratio(amount, F.sum(amount).over(Window.partitionBy()))
+
+
 def whole_quotient(numerator: Column, denominator: Column) -> Column:
     """The exact quotient of two integers, truncated toward zero; null if the denominator is 0 or null."""
     return F.when(denominator != 0, F.call_function("div", numerator, denominator))

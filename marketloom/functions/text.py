@@ -25,5 +25,7 @@ def _base_letters() -> dict[str, str]:
 def plain_spelling(name: Column | str) -> Column:
     """The name in lower case, without surrounding spaces and without accents, precomposed or not."""
     bases = _base_letters()
-    unaccented = F.translate(F.lower(F.trim(name)), "".join(bases), "".join(bases.values()))
-    return F.regexp_replace(unaccented, r"\p{M}", "")
+    lowered = F.lower(F.trim(name))
+    unaccented = F.regexp_replace(F.translate(lowered, "".join(bases), "".join(bases.values())), r"\p{M}", "")
+    is_ascii = F.octet_length(name) == F.length(name)
+    return F.when(is_ascii, lowered).otherwise(unaccented)

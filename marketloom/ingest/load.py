@@ -68,8 +68,11 @@ def _repeated_keys(records: DataFrame) -> DataFrame:
     claims = records.where(
         F.col("table_name").isin(*KEYED_RAW_TABLES) & F.col("reason").isNull() & F.col("first_field").isNotNull()
     )
-    keys = claims.groupBy("table_name", "first_field").agg(F.count("*").alias("claims"), F.min(_place()).alias("winner"))
-    return keys.where(F.col("claims") > 1)
+    return (
+        claims.groupBy("table_name", "first_field")
+        .agg(F.count("*").alias("claims"), F.min(_place()).alias("winner"))
+        .where(F.col("claims") > 1)
+    )
 
 
 def _enforce_key(records: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -36,9 +36,8 @@ def parse_records(landing: DataFrame, tables: Iterable[str] = RAW_SCHEMAS) -> Da
     bad_value, or null if it fits its table's schema.
     """
     tables = list(tables)
-    lines = landing.where(F.col("table_name").isin(tables)).select(
-        "file_id", "table_name", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("index", "record")
-    )
+    numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("index", "record")
+    lines = landing.where(F.col("table_name").isin(tables)).select("file_id", "table_name", numbered)
     reason = F.coalesce(*(F.when(F.col("table_name") == table, _misfit(RAW_SCHEMAS[table])) for table in tables))
     return _with_fields(lines.where(F.col("index") > 0)).select(
         "file_id",

@@ -37,7 +37,8 @@ def with_basket_and_route(orders: DataFrame, mart: Mart) -> DataFrame:
 
     destinations = mart.zip_positions.withColumnRenamed("zip_code", "customer_zip")
     routed = with_item_totals(lookup(orders, destinations, "customer_zip"), items, *_basket_aggregates(), origin)
-    return routed.select("*", "origin.*").withColumn("distance_km", distance_km("seller_lat", "seller_lng", "lat", "lng"))
+    distance = distance_km("origin.seller_lat", "origin.seller_lng", "lat", "lng")
+    return routed.select("*", "origin.seller_state", distance.alias("distance_km"))
 
 
 def _described_items(mart: Mart) -> DataFrame:

@@ -35,7 +35,7 @@ def delivery_days(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
 def detractor_probability(orders: DataFrame, reviews: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The chance that each new order gets a bad review, given how it has gone so far.
 
-    ``orders`` comes from ``with_basket``, and ``reviews`` is the review dimension.
+    ``orders`` comes from ``with_basket``, and ``reviews`` holds the latest version of each review.
     """
     verdicts = (
         reviews.where((F.to_date("review_creation_date") < cutoff) & F.col("review_score").isNotNull())

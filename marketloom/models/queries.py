@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.models import forecast, orders, recommendations, repeat_purchase
 from marketloom.models.features import with_basket, with_basket_and_route
-from marketloom.warehouse.dimensions import dim_reviews
+from marketloom.warehouse.dimensions import review_scores
 from marketloom.warehouse.mart import Mart
 
 
@@ -23,7 +23,8 @@ def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def detractor_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order since June 2018, the chance of a review with one or two stars."""
     mart = Mart(spark, data_dir)
-    return orders.detractor_probability(with_basket(mart.orders(customer=True), mart), dim_reviews(mart.raw.reviews))
+    reviews = review_scores(mart.raw.reviews, "review_creation_date")
+    return orders.detractor_probability(with_basket(mart.orders(customer=True), mart), reviews)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import or_zero, weighted_mean
-from marketloom.operators.joins import lookup, measured
+from marketloom.operators.joins import lookup
+from marketloom.operators.sizes import measured
 from marketloom.sources.scratch import checkpoint, materialize
 
 _FOLDS = 5

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.frames import union_all
-from marketloom.operators.joins import lookup, measured
+from marketloom.operators.joins import lookup
 from marketloom.operators.selection import top_per_key
+from marketloom.operators.sizes import measured
 from marketloom.sources.scratch import materialize
 
 PAIRING_LIMIT = 200

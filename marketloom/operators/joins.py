@@ -1,11 +1,12 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.sources.scratch import materialize
+from marketloom.operators.sizes import is_small
+from marketloom.session import shuffle_partitions
 
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.marketloom.hotKeyRows"
@@ -35,20 +36,24 @@ def lookup(
     be sized and sampled in its place.
     """
     source = rows if keys_from is None else keys_from
-    if _is_small(source) or (how != "right" and _is_small(dimension)):
+    if is_small(source) or (how != "right" and is_small(dimension)):
         return rows.join(dimension, key, how)
-    # A right join drops the unmatched repeats of a hot key, so that key must really occur in ``rows``.
-    hot = hot_keys(rows if how == "right" else source, key)
+    # Only a left join keeps, and so shuffles, the rows without a key.
+    hot = [value for value in hot_keys(source, key) if value is not None or how == "left"]
+    if hot and how == "right" and source is not rows:
+        # A right join drops the unmatched repeats of a hot key, so that key must really occur in ``rows``.
+        hot = hot_keys(rows, key)
     return _salted_join(rows, dimension, key, how, hot) if hot else rows.join(dimension, key, how)
 
 
-def measured(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, written out first unless they are already known to be small.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose ``key`` occurs in ``wanted``, to lighten a join with it that is to follow.
 
-    Spark takes an aggregate to be as large as its input. Once written, a small result of a large
-    table is seen to be small and can be broadcast, which saves shuffling the other side of a join.
+    If the wanted keys are few enough to broadcast, all other rows are dropped where they lie.
+    Otherwise all rows stay, since dropping them would take the very shuffle that it is meant to save.
     """
-    return rows if _is_small(rows) else materialize(rows, name)
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else rows
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -60,15 +65,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in hottest.collect()]
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: list) -> DataFrame:
     """Join on the key and a salt that is 0 for ordinary keys and 1 or more for hot ones."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     # The input partition spreads even identical rows, and gives the same salt when a task is retried.
     row_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts + 1).otherwise(0)

@@ -7,29 +7,31 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import as_column
 
-
-def sort_key(*values: Column | str) -> Column:
-    """One value that orders like ``values`` in turn, each ascending with nulls last.
-
-    It lets ``min_by`` pick a row by several criteria. Negate a number to have it descend.
-    """
-    parts = [part for value in map(as_column, values) for part in (value.isNull(), value)]
-    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """For each key, the whole row with the smallest ``order``. As an aggregate it also runs on streams."""
-    others = [column for column in rows.columns if column not in keys]
-    firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return firsts.select(*(column if column in keys else f"_first.{column}" for column in rows.columns))
+SortOrder = Sequence[Column | str]
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], top: int, position: str = "position"
+    rows: DataFrame, keys: Sequence[str], order: SortOrder, top: int, position: str = "position"
 ) -> DataFrame:
     """The first ``top`` rows of each key in ``order``, numbered from 1 in the column ``position``.
 
-    Spark turns the filter into a limit per group on both sides of the shuffle.
+    Spark turns the filter into a limit per group on both sides of the shuffle, so the window sees
+    at most ``top`` rows of a key from each input task, however hot the key is.
     """
     numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(position) <= top)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: SortOrder) -> DataFrame:
+    """For each key, the whole row that comes first in ``order``."""
+    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
+
+
+def sort_key(*values: Column | str) -> Column:
+    """One value that orders like ``values`` in turn, each ascending with nulls last.
+
+    It lets ``min_by`` pick a row by several criteria while other aggregates total the same group.
+    Negate a number to have it descend.
+    """
+    parts = [part for value in map(as_column, values) for part in (value.isNull(), value)]
+    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import MONEY, money_total
+from marketloom.functions.numeric import MONEY, money_sum, money_total
 from marketloom.functions.rules import DELIVERED, has_status
 from marketloom.functions.temporal import elapsed_seconds, month_label, month_start
 from marketloom.warehouse.semantic import view_gmv
@@ -45,10 +45,40 @@ def review_fanout(orders: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.sum("view_rows").alias("view_rows"),
-            F.count_if(F.col("review_count") > 1).alias("multi_review_orders"),
+            F.count_if(F.col("view_rows") > 1).alias("multi_review_orders"),
             money_total("gmv").alias("order_gmv"),
             money_total(view_gmv()).alias("view_gmv"),
         )
     )
     overstated = (F.col("view_gmv") - F.col("order_gmv")).cast(MONEY)
     return months.withColumns({"purchase_month": month_label("purchase_month"), "overstated_gmv": overstated})
+
+
+def revenue_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The steps from all item prices, which the seller reports add up, to the revenue of the sales reports.
+
+    Items of unknown orders fall away, then orders that weren't delivered, and then the view repeats
+    the orders with several reviews. ``change`` is what each step adds to the one before.
+    """
+    value = F.col("item_value")
+    delivered_value = F.when(has_status(DELIVERED), value)
+    levels = {
+        "all_items": value,
+        "known_orders": F.when(F.col("view_rows").isNotNull(), value),
+        "delivered_orders": delivered_value,
+        "delivered_view_rows": delivered_value * F.col("view_rows"),
+    }
+    step = F.col("index") + 1
+    return (
+        items.groupBy("order_id")
+        .agg(money_sum("price").alias("item_value"))
+        .join(orders, "order_id", "left")
+        .agg(F.array(*map(money_total, levels.values())).alias("totals"))
+        .select("totals", F.posexplode("totals").alias("index", "revenue"))
+        .select(
+            step.alias("step"),
+            F.element_at(F.lit(list(levels)), step).alias("measure"),
+            "revenue",
+            (F.col("revenue") - F.get("totals", F.col("index") - 1)).cast(MONEY).alias("change"),
+        )
+    )

@@ -27,6 +27,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.column_profile(RawTables(spark, data_dir).exports())
 
 
+def text_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each raw text column are longer than its declared width."""
+    return tables.overlong_text(RawTables(spark, data_dir).exports())
+
+
 def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose steps are out of order or disagree with their status."""
     return orders.timeline_anomalies(Mart(spark, data_dir).orders())
@@ -34,4 +39,10 @@ def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the view overstates each month because some orders have several reviews."""
-    return orders.review_fanout(Mart(spark, data_dir).orders(items=True, reviews=True))
+    return orders.review_fanout(Mart(spark, data_dir).orders(items=True, view_rows=True))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the seller reports and the sales reports arrive at different revenue totals, step by step."""
+    mart = Mart(spark, data_dir)
+    return orders.revenue_reconciliation(mart.orders(view_rows=True), mart.raw.items)

@@ -6,7 +6,7 @@ A ``tables`` argument maps raw table names to their rows.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,6 +14,7 @@ from marketloom.functions.numeric import or_zero
 from marketloom.functions.rules import load_status
 from marketloom.operators.frames import literal_rows, row_counts, union_all
 from marketloom.operators.keys import bad_keys
+from marketloom.sources.schemas import TEXT_WIDTHS
 
 # The raw columns from which the warehouse takes its keys.
 SOURCE_KEYS = {
@@ -77,11 +78,13 @@ def orphan_references(tables: Mapping[str, DataFrame], links: Sequence[Link] = L
             F.lit(link_no).alias("link_no"), F.col(column).alias("value"), F.lit(refers).alias("refers")
         )
 
-    referring = [values_of(link.table, link.column, number, True) for number, link in enumerate(links)]
-    targets = [values_of(link.target, tables[link.target].columns[0], number, False) for number, link in enumerate(links)]
+    sides = []
+    for number, link in enumerate(links):
+        sides.append(values_of(link.table, link.column, number, refers=True))
+        sides.append(values_of(link.target, tables[link.target].columns[0], number, refers=False))
     is_orphan = F.col("value").isNotNull() & F.col("not_in_target")
     counts = (
-        union_all(referring + targets)
+        union_all(sides)
         .groupBy("link_no", "value")
         .agg(F.count_if("refers").alias("rows"), F.bool_and("refers").alias("not_in_target"))
         .groupBy("link_no")
@@ -97,6 +100,21 @@ def orphan_references(tables: Mapping[str, DataFrame], links: Sequence[Link] = L
     return named.join(counts, "link_no", "left").drop("link_no").fillna(0)
 
 
+def overlong_text(tables: Mapping[str, DataFrame], widths: Mapping[str, int] = TEXT_WIDTHS) -> DataFrame:
+    """For each text column with a ``max_width``, how many rows exceed it. Spark itself stores any length."""
+
+    def finding(column: str) -> Column:
+        overlong = F.count_if(F.length(column) > widths[column]).alias("overlong_rows")
+        return F.struct(F.lit(column).alias("column_name"), F.lit(widths[column]).alias("max_width"), overlong)
+
+    def findings(table: DataFrame) -> DataFrame:
+        return table.agg(F.array(*(finding(column) for column in table.columns if column in widths)).alias("findings"))
+
+    return union_all(
+        findings(table).select(F.lit(name).alias("table_name"), F.inline("findings")) for name, table in tables.items()
+    )
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's rows, nulls, exact number of distinct values and, for text, greatest length.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import MONEY, money_total, ratio
+from marketloom.functions.numeric import MONEY, money_total, ratio, share_of_total
 from marketloom.functions.rules import DELIVERED, buyer_type, has_status
 from marketloom.functions.temporal import days_between, latest_first, month_label, month_start, months_between
 from marketloom.operators.joins import lookup
@@ -29,7 +29,7 @@ def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("orders"))
         .groupBy(buyer_type("orders").alias("buyer_type"))
         .agg(F.count("*").alias("customer_count"))
-        .withColumn("share_of_base", ratio("customer_count", F.sum("customer_count").over(Window.partitionBy())))
+        .withColumn("share_of_base", share_of_total("customer_count"))
         .orderBy("buyer_type")
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import MONEY
@@ -10,6 +10,7 @@ from marketloom.functions.rules import DELIVERED, has_status
 from marketloom.functions.temporal import elapsed_seconds, month_label, month_start
 from marketloom.reports.customers import PERSON, dated_purchases
 from marketloom.reports.sellers import seller_revenue
+from marketloom.session import shuffle_partitions
 from marketloom.warehouse.semantic import STAGES
 
 # A percentile's rank is off by at most the number of values divided by this.
@@ -74,13 +75,14 @@ def best_selling_products(items: DataFrame, one_in: int = 500) -> DataFrame:
     second pass counts only those, so the product list is never shuffled.
     """
     units = items.select("product_id").where(F.col("product_id").isNotNull())
-    candidates = units.freqItems(["product_id"], support=1 / (2 * one_in)).select(
-        F.explode("product_id_freqItems").alias("product_id")
-    )
+    # One task merges the sketches of all others, so their number mustn't grow with the number of files.
+    sketch = units.coalesce(shuffle_partitions(items.sparkSession)).freqItems(["product_id"], 1 / (2 * one_in))
+    candidates = sketch.select(F.explode("product_id_freqItems").alias("candidate"))
+    # All other products fall into the null candidate, so the window sees one row more than the sketch holds.
     return (
-        units.join(F.broadcast(candidates), "product_id", "left_semi")
-        .groupBy("product_id")
+        units.join(F.broadcast(candidates), F.col("product_id") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("product_id"))
         .agg(F.count("*").alias("units"))
-        .withColumn("total_units", units.agg(F.count("*")).scalar())
-        .where(F.col("units") * one_in >= F.col("total_units"))
+        .withColumn("total_units", F.sum("units").over(Window.partitionBy()))
+        .where(F.col("product_id").isNotNull() & (F.col("units") * one_in >= F.col("total_units")))
     )

@@ -7,8 +7,9 @@ from marketloom.functions.geo import distance_km
 from marketloom.functions.rules import DELIVERED, has_status
 from marketloom.functions.text import plain_spelling
 from marketloom.operators.clustering import cluster_positions
-from marketloom.operators.joins import lookup, measured
+from marketloom.operators.joins import lookup
 from marketloom.operators.proximity import nearest_and_within
+from marketloom.operators.sizes import measured
 
 
 def with_position(parties: DataFrame, positions: DataFrame, party: str) -> DataFrame:
@@ -28,12 +29,13 @@ def geocode_customers(customers: DataFrame, locations: DataFrame) -> DataFrame:
         F.col("avg_lat").alias("lat"),
         F.col("avg_lng").alias("lng"),
         F.col("city").alias("zip_city"),
+        plain_spelling("city").alias("plain_city"),
     )
     given, usual = F.col("customer_city"), F.col("zip_city")
     city_match = (
         F.when(given.isNull() | usual.isNull(), "unknown")
         .when(given == usual, "exact")
-        .when(plain_spelling(given) == plain_spelling(usual), "variant")
+        .when(plain_spelling(given) == F.col("plain_city"), "variant")
         .otherwise("different")
     )
     placed = lookup(customers, measured(places, "zip_places"), "customer_zip_code_prefix")

@@ -1,10 +1,10 @@
 """How orders are paid, and how much money sits in orders that never arrived."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.formatting import currency_text, percent_text
-from marketloom.functions.numeric import flag, money_sum, money_total, ratio
+from marketloom.functions.numeric import flag, money_sum, money_total, ratio, share_of_total
 from marketloom.functions.rules import DELIVERED
 from marketloom.functions.temporal import hours_between, month_label, month_start
 from marketloom.operators.joins import lookup
@@ -72,6 +72,4 @@ def revenue_leakage(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("order_status")
         .agg(F.count("*").alias("orders"), money_total("gmv").alias("gmv"), money_total("total_paid").alias("paid"))
     )
-    # The window sees one row per status.
-    shares = statuses.withColumn("share_of_gmv", ratio("gmv", F.sum("gmv").over(Window.partitionBy())))
-    return shares.where(~F.col("order_status").eqNullSafe(DELIVERED))
+    return statuses.withColumn("share_of_gmv", share_of_total("gmv")).where(~F.col("order_status").eqNullSafe(DELIVERED))

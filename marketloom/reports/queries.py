@@ -28,14 +28,18 @@ def _stored(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return write_table(rows, output_dir or new_folder(rows.sparkSession, "reports"), name)
 
 
+def _scorecard(mart: Mart) -> DataFrame:
+    return sellers.scorecard(mart.raw.sellers, mart.raw.items, mart.orders(), mart.review_scores)
+
+
 def top_categories_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories that earn the most from delivered orders, with their orders and rating."""
-    return sales.top_categories(Mart(spark, data_dir).orders(category=True, reviews=True))
+    return sales.top_categories(Mart(spark, data_dir).orders(category=True, scores=True))
 
 
 def freight_ratio_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten large categories in which freight weighs most heavily on the price."""
-    return sales.freight_ratio(Mart(spark, data_dir).orders(category=True, reviews=True))
+    return sales.freight_ratio(Mart(spark, data_dir).orders(category=True, view_rows=True))
 
 
 def category_rank_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +60,17 @@ def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week people buy, by weekday and hour."""
-    return sales.purchase_heatmap(Mart(spark, data_dir).orders(reviews=True))
+    return sales.purchase_heatmap(Mart(spark, data_dir).orders(view_rows=True))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue month by month from January 2017, the newest first."""
-    return sales.monthly_sales(Mart(spark, data_dir).orders(items=True, reviews=True))
+    return sales.monthly_sales(Mart(spark, data_dir).orders(items=True, view_rows=True))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's delivered revenue as a multiple of the previous month's and of the first."""
-    return sales.revenue_growth(Mart(spark, data_dir).orders(items=True, reviews=True))
+    return sales.revenue_growth(Mart(spark, data_dir).orders(items=True, view_rows=True))
 
 
 def sales_by_date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +86,17 @@ def daily_sales_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of deliveries that missed their estimate."""
-    return delivery.global_late_rate(Mart(spark, data_dir).orders(reviews=True))
+    return delivery.global_late_rate(Mart(spark, data_dir).orders(view_rows=True))
 
 
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sizeable states where deliveries are most often late."""
-    return delivery.delivery_by_state(Mart(spark, data_dir).orders(customer=True, reviews=True))
+    return delivery.delivery_by_state(Mart(spark, data_dir).orders(customer=True, view_rows=True))
 
 
 def logistics_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether approval, packing or transit takes the time in the five states slowest to reach."""
-    return delivery.logistics_breakdown(Mart(spark, data_dir).orders(customer=True, reviews=True))
+    return delivery.logistics_breakdown(Mart(spark, data_dir).orders(customer=True, view_rows=True))
 
 
 def delivery_promise_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +118,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_speed_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries get slower, in four speed bands."""
-    return satisfaction.speed_vs_review(Mart(spark, data_dir).orders(reviews=True))
+    return satisfaction.speed_vs_review(Mart(spark, data_dir).orders(scores=True))
 
 
 def nps_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +129,7 @@ def nps_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation between delivery days and review score, state by state."""
-    return satisfaction.speed_review_correlation(Mart(spark, data_dir).orders(customer=True, reviews=True))
+    return satisfaction.speed_review_correlation(Mart(spark, data_dir).orders(customer=True, scores=True))
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +141,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define ``vw_customer_360``, which sums up each buyer for customer care."""
     mart = Mart(spark, data_dir)
-    orders = mart.orders(customer=True, items=True, reviews=True)
+    orders = mart.orders(customer=True, items=True, scores=True)
     return define_view(customers.customer_360(orders, mart.latest_purchase_date), CUSTOMER_360_VIEW)
 
 
@@ -187,9 +191,12 @@ def seller_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define ``vw_seller_scorecard``, which sums up each seller for account managers."""
-    mart = Mart(spark, data_dir)
-    scorecard = sellers.scorecard(mart.raw.sellers, mart.raw.items, mart.orders(), mart.review_scores)
-    return define_view(scorecard, SELLER_SCORECARD_VIEW)
+    return define_view(_scorecard(Mart(spark, data_dir)), SELLER_SCORECARD_VIEW)
+
+
+def seller_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the revenue comes from risky, star and normal sellers."""
+    return sellers.segment_revenue(_scorecard(Mart(spark, data_dir)))
 
 
 def seller_dispatch_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import money_sum, or_zero, ratio
+from marketloom.functions.numeric import money_sum, money_total, or_zero, ratio, share_of_total
 from marketloom.functions.rules import DELIVERED, SellerSegments, has_status
 from marketloom.functions.temporal import elapsed_hours
 from marketloom.operators.frames import union_all
@@ -86,6 +86,14 @@ def scorecard(
     )
 
 
+def segment_revenue(scorecard: DataFrame) -> DataFrame:
+    """The sellers and revenue of each segment: what it would cost to part with the risky ones."""
+    segments = scorecard.groupBy("seller_segment").agg(
+        F.count("*").alias("sellers"), money_total("revenue").alias("revenue")
+    )
+    return segments.withColumn("share_of_revenue", share_of_total("revenue")).orderBy("seller_segment")
+
+
 def _performance(items: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per seller, its orders, revenue, late rate and rating; ``outcomes`` are the orders' scores and lateness.
 

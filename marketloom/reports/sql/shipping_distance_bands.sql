@@ -4,7 +4,9 @@ SELECT
 FROM (
     SELECT
         freight_value, lead_days, is_late,
-        2 * 6371 * asin(sqrt(sin((c.lat - s.lat) / 2) ^ 2 + cos(c.lat) * cos(s.lat) * sin((c.lng - s.lng) / 2) ^ 2)) AS km
+        2 * 6371 * asin(sqrt(
+            sin((c.lat - s.lat) / 2) ^ 2 + cos(c.lat) * cos(s.lat) * sin((c.lng - s.lng) / 2) ^ 2
+        )) AS km
     FROM raw_order_items
     JOIN delivered_orders USING (order_id)
     LEFT JOIN raw_sellers USING (seller_id)

@@ -1,31 +1,19 @@
-"""CSV files on a file system: reading exports, listing a landing folder and writing reports."""
+"""The CSV dialect of the marketplace's exports, and writing reports in it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.sources.schemas import RAW_SCHEMAS, TEXT, schema_of
+from marketloom.sources.schemas import TEXT, schema_of
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-# A header, commas, and quotes that are escaped by doubling them. Spaces around a value belong to it.
-_DIALECT = {
-    "header": True,
+# Commas, and quotes that are escaped by doubling them. Spaces around a value belong to it.
+CSV_DIALECT = {
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": TIME_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """Read a trusted export of any size under the schema of the raw ``table``, failing on a bad record.
-
-    Spark can split one file over many tasks only if told that it has no ``quoted_line_breaks``.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks, mode="FAILFAST")
-    return reader.schema(RAW_SCHEMAS[table]).csv(path)
-
-
 def export_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
@@ -39,6 +27,6 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
         # A lone null would make a blank line, which is no record; empty text is written in quotes.
         rows = rows.select(F.col(rows.columns[0]).cast("string")).fillna("")
     path = export_path(folder, name)
-    rows.write.options(**_DIALECT).mode("overwrite").csv(path)
+    rows.write.options(**CSV_DIALECT, header=True).mode("overwrite").csv(path)
     as_text = schema_of(**dict.fromkeys(rows.columns, TEXT))
-    return rows.sparkSession.read.options(**_DIALECT, multiLine=True).schema(as_text).csv(path)
+    return rows.sparkSession.read.options(**CSV_DIALECT, header=True, multiLine=True).schema(as_text).csv(path)

@@ -38,8 +38,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder, for a job whose caller names no output folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location in the shared folder, for a job whose caller names no output folder.
+
+    All locations of one application lie under its id, so that retention can clear them once it has ended.
+    """
+    return f"{shared_folder(spark)}/marketloom-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

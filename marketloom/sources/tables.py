@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from marketloom.session import shuffle_partitions
 from marketloom.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 
 
@@ -18,6 +19,21 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | Non
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_table(rows: DataFrame, folder: str, name: str, schema: str, bucket_by: str | None = None) -> DataFrame:
+    """Like ``write_table``, but also enter the table in the catalog as ``<schema>.<name>``.
+
+    The catalog remembers a ``bucket_by`` column, so later joins on it don't shuffle this table.
+    """
+    spark = rows.sparkSession
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema})
+    writer = rows.write
+    if bucket_by:
+        buckets = shuffle_partitions(spark)
+        writer = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+    writer.saveAsTable(f"{schema}.{name}", "parquet", "overwrite", path=table_path(folder, name))
+    return spark.table(f"{schema}.{name}")
+
+
 class RawTables:
     """The input tables in one folder, read lazily under their declared schemas.
 

@@ -4,12 +4,13 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.frames import union_all
-from marketloom.operators.selection import first_per_key
+from marketloom.operators.selection import SortOrder, first_per_key
+from marketloom.operators.sizes import is_small
 from marketloom.sources import files
 from marketloom.sources.scratch import checkpoint
 
@@ -89,8 +90,8 @@ class KeyedTable(VersionedTable):
     An upsert writes only its own rows, so it costs the same however large the table is; reading
     merges them over the last snapshot. After ``max_pending`` upserts the next one writes a new snapshot.
 
-    Of two rows with one key, that of the later batch wins. Given a ``precedence``, the row with the
-    smaller value wins instead, so a stale version changes nothing however late it comes.
+    Of two rows with one key, that of the later batch wins. Given a ``precedence``, the row that comes
+    first in that order wins instead, so a stale version changes nothing however late it comes.
     """
 
     def __init__(
@@ -99,7 +100,7 @@ class KeyedTable(VersionedTable):
         path: str,
         schema: StructType | str,
         key: str,
-        precedence: Column | None = None,
+        precedence: SortOrder = (),
         max_pending: int = 16,
     ):
         super().__init__(spark, path, schema)
@@ -114,6 +115,10 @@ class KeyedTable(VersionedTable):
         """Like ``read``, but only the rows whose key is among ``keys``; the others are dropped before merging."""
         return self._merge([layer.join(keys, self.key, "left_semi") for layer in self._layers(before)])
 
+    def stored_versions(self) -> DataFrame:
+        """The current rows together with those that they override and no snapshot has yet dropped."""
+        return super().read()
+
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert or update ``rows``, as batch ``number``. Their keys must be distinct and not null."""
         if len(self._live(before=number)) > self.max_pending:
@@ -125,14 +130,14 @@ class KeyedTable(VersionedTable):
         return [self._rows_of(batch) for batch in self._live(before)] or [self._rows_of()]
 
     def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Resolve layers, oldest first. Rows of the large first layer that no change touches pass straight on."""
-        base, *changes = layers
-        if not changes:
-            return base
-        rivals = union_all(layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(changes))
-        touched = rivals.select(self.key)
-        order = -F.col("_layer")
-        if self.precedence is not None:
-            rivals, order = union_all([rivals, base.join(touched, self.key, "left_semi")]), self.precedence
-        untouched = base.join(touched, self.key, "left_anti")
-        return union_all([untouched, first_per_key(rivals, [self.key], order)]).select(*base.columns)
+        """Resolve layers, oldest first. While the changes are few, the rows that they don't touch aren't shuffled."""
+        if len(layers) == 1:
+            return layers[0]
+        base, *changes = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
+        settled = []
+        touched = union_all(changes).select(self.key)
+        if is_small(touched):
+            settled.append(base.join(F.broadcast(touched), self.key, "left_anti"))
+            base = base.join(F.broadcast(touched), self.key, "left_semi")
+        winners = first_per_key(union_all([base, *changes]), [self.key], [*self.precedence, F.desc("_layer")])
+        return union_all([*settled, winners]).select(*layers[0].columns)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketloom.sources import files
 from marketloom.sources.schemas import INPUT_SCHEMAS
 from marketloom.sources.tables import table_path
-from marketloom.sources.versioned import VersionedTable
+from marketloom.sources.versioned import KeyedTable, VersionedTable
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ class UpsertJob(StreamJob):
     """A streaming aggregation whose changed rows are upserted into ``table``."""
 
     output_mode = "update"
-    table: VersionedTable
+    table: KeyedTable
 
     def store(self, batch: DataFrame, number: int) -> None:
         if self.table.has_batch(number):
@@ -83,5 +83,5 @@ class UpsertJob(StreamJob):
 def add_to_totals(table: VersionedTable, increments: DataFrame, keys: Sequence[str], number: int) -> DataFrame:
     """The table's totals from before batch ``number``, with the ``increments`` added per key."""
     earlier = table.read(before=number)
-    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in earlier.schema if field.name not in keys)
+    sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in earlier.dtypes if name not in keys)
     return earlier.unionByName(increments).groupBy(*keys).agg(*sums)

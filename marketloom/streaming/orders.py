@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import ratio
 from marketloom.functions.rules import DELIVERED, SHIPPED, has_status, order_measures
 from marketloom.functions.temporal import days_between
-from marketloom.operators.joins import measured
+from marketloom.operators.sizes import measured
 from marketloom.sources.scratch import checkpoint
 from marketloom.sources.versioned import KeyedTable, VersionedTable
 from marketloom.streaming.job import StreamJob, UpsertJob, add_to_totals
 from marketloom.warehouse.incremental import current_versions
 from marketloom.warehouse.semantic import with_analyst_names
 
-_VERSION = ("order_id", "changed_at", "update_id")
-
 
 class StatusCounts(StreamJob):
     """Counts orders, and late ones, by current status.
@@ -36,7 +34,8 @@ class StatusCounts(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumns(order_measures()).select(*_VERSION, "order_status", "is_late_delivery")
+        versions = stream.withColumns(order_measures())
+        return versions.select("order_id", "changed_at", "update_id", "order_status", "is_late_delivery")
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = measured(current_versions(batch), "arrived_versions")
@@ -103,7 +102,10 @@ class StuckShipments(StreamJob):
         self.alerts = VersionedTable(spark, f"{folder}/alerts", f"{shipment}, days_overdue int")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return current_versions(with_analyst_names(stream).select(*_VERSION, "order_status", "carrier_ts", "estimated_ts"))
+        # Structs compare field by field, so the greatest is the order's current version.
+        version = F.struct("changed_at", "update_id", "order_status", "carrier_ts", "estimated_ts")
+        current = with_analyst_names(stream).groupBy("order_id").agg(F.max(version).alias("current"))
+        return current.select("order_id", "current.*")
 
     def store(self, batch: DataFrame, number: int) -> None:
         changed = checkpoint(batch)

@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.sources.schemas import RAW_SCHEMAS
 from marketloom.sources.versioned import KeyedTable
-from marketloom.streaming.job import UpsertJob
-from marketloom.warehouse.dimensions import dim_reviews
+from marketloom.streaming.job import StreamJob
+from marketloom.warehouse.dimensions import dim_reviews, review_precedence
 
 
-class ReviewDimension(UpsertJob):
-    """Holds the latest version of each review. It runs the batch build's own aggregation on the stream."""
+class ReviewDimension(StreamJob):
+    """Holds the latest version of each review, by the same rule as the batch build.
+
+    The table itself decides between a stored version and a new one, so the stream keeps no state
+    and no comment is held in an executor's memory.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/dim_reviews", RAW_SCHEMAS["raw_order_reviews"], "review_id")
+        schema = RAW_SCHEMAS["raw_order_reviews"]
+        self.table = KeyedTable(spark, f"{folder}/dim_reviews", schema, "review_id", review_precedence())
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self.table.upsert(dim_reviews(batch), number)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return dim_reviews(stream)
+    def result(self) -> DataFrame:
+        return self.table.read()

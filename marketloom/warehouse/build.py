@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators.keys import KeyCheck, bad_keys, check_key
 from marketloom.session import run_concurrently
 from marketloom.sources import files
-from marketloom.sources.tables import RawTables, table_path, write_table
+from marketloom.sources.tables import RawTables, save_table, table_path, write_table
 from marketloom.warehouse import dimensions, facts, semantic
 
 
@@ -52,19 +52,30 @@ TABLES = {**STAR_SCHEMA, **OPTIONAL_TABLES}
 
 
 class Warehouse:
-    """The warehouse tables stored in ``folder``."""
+    """The warehouse tables stored in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Given a ``schema``, they are also entered in the session's catalog, and those with one row per
+    order are bucketed by order id, so that no view or report has to shuffle them. Items and reviews
+    aren't, since one very large order would make one very large bucket.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.schema = schema
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """The stored table. Its files are listed once, so all readers see the same state."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(table_path(self.folder, name))
+            reader, path = self.spark.read, table_path(self.folder, name)
+            self._opened[name] = reader.table(f"{self.schema}.{name}") if self.schema else reader.parquet(path)
         return self._opened[name]
 
+    def stored_tables(self) -> list[str]:
+        """The names of the tables that have been built."""
+        return [name for name in TABLES if files.exists(self.spark, table_path(self.folder, name))]
+
     def rebuild(self, raw: RawTables, names: Iterable[str] = STAR_SCHEMA, strict: bool = False) -> dict[str, KeyCheck]:
         """Replace the named tables, side by side, and check what was written.
 
@@ -83,7 +94,7 @@ class Warehouse:
 
     def _rebuild_table(self, raw: RawTables, name: str, strict: bool) -> KeyCheck:
         definition = TABLES[name]
-        stored = self._opened[name] = write_table(definition.derive(raw), self.folder, name)
+        stored = self._opened[name] = self._write(definition.derive(raw), name, definition.key)
         check = check_key(stored, definition.key, name, strict)
         listing = f"{name}_bad_keys"
         # A listing left by an earlier build is rewritten even when there is nothing to list any more.
@@ -91,6 +102,11 @@ class Warehouse:
             write_table(bad_keys(stored, definition.key), self.folder, listing)
         return check
 
+    def _write(self, rows: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
+        if self.schema is None:
+            return write_table(rows, self.folder, name)
+        return save_table(rows, self.folder, name, self.schema, bucket_by="order_id" if key == ("order_id",) else None)
+
     def _categorized_orders(self) -> DataFrame:
         items = semantic.with_category(self.table("fact_order_items"), self.table("dim_products"))
         categories = items.groupBy("order_id").agg(semantic.primary_category())

@@ -1,16 +1,21 @@
 """The dimensions of the star schema, each a function of raw tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.temporal import each_day, latest_first, weekday_name
+from marketloom.functions.temporal import each_day, weekday_name
 from marketloom.operators.joins import lookup
 from marketloom.operators.selection import first_per_key, sort_key
+from marketloom.sources.schemas import RAW_SCHEMAS
 
 UNKNOWN_CATEGORY = "Unknown"
 
 _COORDINATES = ("lat", "lng")
 _SATURDAY = 5
+# Between versions of a review from the same moment, all other columns decide, in their order.
+_REVIEW_TIE_BREAKS = tuple(RAW_SCHEMAS["raw_order_reviews"].names[1:])
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
@@ -64,14 +69,15 @@ def zip_positions(geolocation: DataFrame) -> DataFrame:
 
 def _coordinate_totals(geolocation: DataFrame, *detail: str) -> DataFrame:
     """Sums and counts of the coordinates. Decimal sums are exact, so no mean depends on the order of the rows."""
-    points = geolocation.withColumnRenamed("geolocation_zip_code_prefix", "zip_code")
+    wide_coordinates = {axis: F.col(f"geolocation_{axis}").cast("decimal(28,15)") for axis in _COORDINATES}
+    points = geolocation.withColumnRenamed("geolocation_zip_code_prefix", "zip_code").withColumns(wide_coordinates)
     return (
         points.where(F.col("zip_code").isNotNull())
         .groupBy("zip_code", *detail)
         .agg(
             F.count("*").alias("points"),
-            *(F.sum(F.col(f"geolocation_{axis}").cast("decimal(28,15)")).alias(f"{axis}_total") for axis in _COORDINATES),
-            *(F.count(f"geolocation_{axis}").alias(f"{axis}_count") for axis in _COORDINATES),
+            *(F.sum(axis).alias(f"{axis}_total") for axis in _COORDINATES),
+            *(F.count(axis).alias(f"{axis}_count") for axis in _COORDINATES),
         )
     )
 
@@ -85,31 +91,24 @@ def reviewed_at() -> Column:
     return F.coalesce("review_answer_timestamp", "review_creation_date")
 
 
-def review_precedence() -> Column:
-    """Orders the versions of a review, the one to keep first. Only identical rows tie."""
-    return sort_key(
-        latest_first(reviewed_at()),
-        "order_id",
-        "review_score",
-        "review_comment_title",
-        "review_comment_message",
-        "review_creation_date",
-        "review_answer_timestamp",
-    )
+def review_precedence(tie_breaks: Sequence[str] = _REVIEW_TIE_BREAKS) -> list[Column]:
+    """Orders the versions of a review, the one to keep first. By default only identical rows tie."""
+    return [reviewed_at().desc_nulls_last(), *map(F.asc_nulls_last, tie_breaks)]
 
 
 def dim_reviews(reviews: DataFrame) -> DataFrame:
-    """The latest version of every review that has an id. ``reviews`` may be a stream."""
-    return first_per_key(reviews.where(F.col("review_id").isNotNull()), ["review_id"], review_precedence())
+    """The latest version of every review that has an id."""
+    return _latest_versions(reviews, _REVIEW_TIE_BREAKS)
 
 
-def review_scores(reviews: DataFrame) -> DataFrame:
-    """The id, order, score and ``reviewed_at`` of the rows of ``dim_reviews``, without reading any comment."""
-    versions = reviews.where(F.col("review_id").isNotNull()).select(
-        "review_id", "order_id", "review_score", reviewed_at().alias("reviewed_at")
-    )
-    precedence = sort_key(latest_first(F.col("reviewed_at")), "order_id", "review_score")
-    return first_per_key(versions, ["review_id"], precedence)
+def review_scores(reviews: DataFrame, *further: str) -> DataFrame:
+    """Each latest review's id, order, score, ``further`` columns and ``reviewed_at``, without reading any comment."""
+    details = ("order_id", "review_score", *further)
+    return _latest_versions(reviews, details).select("review_id", *details, reviewed_at().alias("reviewed_at"))
+
+
+def _latest_versions(reviews: DataFrame, tie_breaks: Sequence[str]) -> DataFrame:
+    return first_per_key(reviews.where(F.col("review_id").isNotNull()), ["review_id"], review_precedence(tie_breaks))
 
 
 def dim_date(orders: DataFrame) -> DataFrame:

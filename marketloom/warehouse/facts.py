@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import MONEY, money_sum, or_zero
 from marketloom.functions.rules import nps_bucket, order_measures
 from marketloom.functions.temporal import latest_first
-from marketloom.operators.joins import lookup
+from marketloom.operators.joins import lookup, narrowed_to
 from marketloom.operators.selection import sort_key
 from marketloom.sources.schemas import ORDER_COLUMNS
 
@@ -38,9 +38,10 @@ def with_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return with_totals(orders, payments, {"total_paid": money_sum("payment_value"), "payment_count": F.count("*")})
 
 
-def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customer(orders: DataFrame, customers: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the person, city, state and ``customer_zip`` of each order's customer, null if it is unknown."""
-    return lookup(orders, customers.withColumnRenamed("customer_zip_code_prefix", "customer_zip"), "customer_id")
+    addresses = customers.withColumnRenamed("customer_zip_code_prefix", "customer_zip")
+    return lookup(orders, addresses, "customer_id", keys_from=keys_from)
 
 
 def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
@@ -68,9 +69,8 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Da
 
 
 def fact_rows_for(batch: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """``fact_orders`` for a batch of orders, with all other customers and items dropped before any shuffle."""
-    their_customers = customers.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
-    return fact_orders(batch, their_customers, items.join(batch, "order_id", "left_semi"))
+    """``fact_orders`` for a batch of orders. For a small batch, no other customer or item is shuffled."""
+    return fact_orders(batch, narrowed_to(customers, batch, "customer_id"), narrowed_to(items, batch, "order_id"))
 
 
 def fact_order_items(items: DataFrame) -> DataFrame:

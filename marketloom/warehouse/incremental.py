@@ -11,23 +11,26 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.temporal import latest_first
-from marketloom.operators.joins import measured
-from marketloom.operators.selection import first_per_key, sort_key
+from marketloom.functions.numeric import flag
+from marketloom.operators.joins import narrowed_to
+from marketloom.operators.selection import first_per_key
+from marketloom.operators.sizes import measured
 from marketloom.sources.schemas import ORDER_COLUMNS, ORDER_UPDATES_SCHEMA
+from marketloom.sources.scratch import working_folder
+from marketloom.sources.tables import write_table
 from marketloom.sources.versioned import KeyedTable
 from marketloom.warehouse.facts import fact_orders, fact_rows_for
 
 DEFAULT_BATCHES = 3
 
 
-def update_precedence() -> Column:
+def update_precedence() -> list[Column]:
     """Orders the versions of an order: the current one first, and the original export last."""
-    return sort_key(latest_first(F.col("changed_at")), F.bitwise_not("update_id"))
+    return [F.desc_nulls_last("changed_at"), F.desc("update_id")]
 
 
 def current_versions(updates: DataFrame) -> DataFrame:
-    """Each order's current version among ``updates``, which may be a stream."""
+    """Each order's current version among ``updates``."""
     return first_per_key(updates, ["order_id"], update_precedence())
 
 
@@ -53,7 +56,7 @@ def refresh_order_fact(
 
     def facts_of(changed: DataFrame) -> DataFrame:
         changed = measured(changed, "changed_orders")
-        exported = orders.join(changed, "order_id", "left_semi").select("order_id", F.lit("updated").alias("origin"))
+        exported = narrowed_to(orders, changed, "order_id").select("order_id", F.lit("updated").alias("origin"))
         rows = fact_rows_for(changed, customers, items)
         return rows.join(exported, "order_id", "left").fillna({"origin": "inserted"})
 
@@ -79,21 +82,30 @@ def _apply_pending(
 ) -> None:
     """Upsert the updates that the table may not have seen, cut into equal spans of arrival time.
 
-    Batches are stored in order of arrival, so everything before the latest stored arrival is done.
-    Updates of that very instant are applied again, in case more of them have come since.
+    The rows of all batches are derived together, so whatever ``to_rows`` joins is scanned only once.
     """
-    last_batch = table.last_batch()
-    received = F.col("received_at")
-    resume_at = table.read().agg(F.max(received)).first()[0] if last_batch else None
-    pending = updates.where(received >= _time_literal(resume_at)) if resume_at else updates
-    first, last = pending.agg(F.min(received), F.max(received)).first()
+    pending = _pending(table, updates)
+    first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
         return
-    span_ends = sorted({first + (last - first) * (index + 1) // batches for index in range(batches)})
-    remaining = pending
-    for number, span_end in enumerate(map(_time_literal, span_ends), start=last_batch + 1):
-        table.upsert(to_rows(current_versions(remaining.where(received <= span_end))), number)
-        remaining = pending.where(received > span_end)
+    borders = {first + (last - first) * index // batches for index in range(1, batches)} - {last}
+    first_number = table.last_batch() + 1
+    batch = sum((flag(F.col("received_at") > _time_literal(border)) for border in borders), F.lit(first_number))
+    changed = first_per_key(pending.withColumn("batch", batch), ["order_id", "batch"], update_precedence())
+    with working_folder(table.spark, "updates") as work:
+        staged = write_table(to_rows(changed), work, "changes", partition_by="batch")
+        for number in range(first_number, first_number + len(borders) + 1):
+            table.upsert(staged.where(F.col("batch") == number).drop("batch"), number)
+
+
+def _pending(table: KeyedTable, updates: DataFrame) -> DataFrame:
+    """The updates from the latest stored arrival on.
+
+    Batches are stored in order of arrival, so everything earlier is done. Updates of that very
+    instant are applied again, in case more of them have come since.
+    """
+    resume_at = table.stored_versions().agg(F.max("received_at")).first()[0] if table.last_batch() else None
+    return updates.where(F.col("received_at") >= _time_literal(resume_at)) if resume_at else updates
 
 
 def _time_literal(time: datetime) -> Column:

@@ -3,23 +3,27 @@
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketloom.functions.rules import order_measures
-from marketloom.operators.joins import measured
+from marketloom.operators.sizes import measured, sized_like
 from marketloom.sources.tables import RawTables
 from marketloom.warehouse import dimensions, facts, semantic
 
 
 class Mart:
-    """The inputs of the reports, derived on demand from the raw tables in ``folder``."""
+    """The inputs of the reports, derived on demand from the raw tables in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, collation: str | None = None):
+    An order with several reviews counts once for each of them. With ``order_grain`` only its latest
+    review is kept, so that every report counts it once. ``collation`` is as for ``RawTables``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, collation: str | None = None, order_grain: bool = False):
         self.raw = RawTables(spark, folder, collation)
+        self.order_grain = order_grain
 
     @cached_property
     def products(self) -> DataFrame:
-        return dimensions.dim_products(self.raw.products, self.raw.translations)
+        return sized_like(dimensions.dim_products(self.raw.products, self.raw.translations), self.raw.products)
 
     @cached_property
     def categorized_items(self) -> DataFrame:
@@ -27,7 +31,8 @@ class Mart:
 
     @cached_property
     def review_scores(self) -> DataFrame:
-        return dimensions.review_scores(self.raw.reviews)
+        scores = dimensions.review_scores(self.raw.reviews)
+        return facts.fact_reviews(scores, self.raw.orders) if self.order_grain else scores
 
     @cached_property
     def zip_positions(self) -> DataFrame:
@@ -35,28 +40,40 @@ class Mart:
 
     @property
     def latest_purchase_date(self) -> Column:
-        """The data's own "today", as a scalar subquery."""
-        return self.raw.orders.select(F.to_date(F.max("order_purchase_timestamp"))).scalar()
+        return semantic.latest_purchase_date(self.raw.orders)
 
     def orders(
-        self, *, customer: bool = False, items: bool = False, category: bool = False, reviews: bool = False
+        self,
+        *,
+        customer: bool = False,
+        items: bool = False,
+        category: bool = False,
+        view_rows: bool = False,
+        scores: bool = False,
     ) -> DataFrame:
         """The order summary: one row per order, under analyst names, with its delivery measures.
 
-        Each option costs a join, so a report asks only for what it uses: the ``customer``'s person
-        and address, the totals of the ``items``, those totals with the primary ``category``, and
-        the totals of the ``reviews``.
+        Each option costs a join, so a report asks only for what it uses:
+
+        - ``customer``: the buyer's person and address.
+        - ``items``: the item totals; ``category``: those and the primary category.
+        - ``view_rows``: how often the view holds the order; ``scores``: that and the review totals.
         """
         orders = self.raw.orders.withColumns(order_measures())
-        if customer:
-            orders = facts.with_customer(orders, self.raw.customers)
         if category:
             orders = facts.with_item_totals(orders, self.categorized_items, semantic.primary_category())
         elif items:
             orders = facts.with_item_totals(orders, self.raw.items)
-        if reviews:
+        if scores:
             orders = semantic.with_review_totals(orders, self.review_scores)
+        elif view_rows:
+            orders = semantic.with_view_rows(orders, self.review_scores)
+        if customer:
+            # Last, because most reports no longer need the order id by then, which lightens this shuffle.
+            orders = facts.with_customer(orders, self.raw.customers, keys_from=self.raw.orders)
         return semantic.with_analyst_names(orders)
 
     def order_metrics(self) -> DataFrame:
-        return semantic.order_metrics(self.orders(customer=True, category=True), self.review_scores)
+        """The order metrics view. The customer comes first here, so that items and reviews share one shuffle."""
+        orders = facts.with_item_totals(self.orders(customer=True), self.categorized_items, semantic.primary_category())
+        return semantic.order_metrics(semantic.with_analyst_names(orders), self.review_scores, self.raw.reviews)

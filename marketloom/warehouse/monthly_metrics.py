@@ -1,13 +1,17 @@
-"""The order metrics view stored as a table with one partition per purchase month."""
+"""The order metrics view stored as a table with one partition per purchase month.
+
+A ``month`` reads ``yyyy-MM``; None stands for the orders without a purchase time.
+"""
 
 import re
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import money_total
-from marketloom.functions.temporal import month_label, month_start
+from marketloom.functions.temporal import month_label
+from marketloom.sources import files
 from marketloom.sources.tables import table_path, write_table
 
 TABLE_NAME = "order_metrics"
@@ -16,26 +20,37 @@ TABLE_NAME = "order_metrics"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_months(order_metrics: DataFrame, folder: str) -> DataFrame:
-    """Replace the whole table and return it.
+def write_months(order_metrics: DataFrame, folder: str) -> None:
+    """Replace the whole table.
 
     Rebalancing gives a quiet month one file, and splits a busy month over as many tasks as it needs.
     """
-    rows = order_metrics.withColumn("purchase_month", month_label("purchase_date"))
-    return write_table(rows.hint("rebalance", "purchase_month"), folder, TABLE_NAME, partition_by="purchase_month")
+    rows = _with_month(order_metrics).hint("rebalance", "purchase_month")
+    write_table(rows, folder, TABLE_NAME, partition_by="purchase_month")
 
 
 def refresh_month(order_metrics: DataFrame, folder: str, month: str | None) -> None:
-    """Rewrite one ``month`` (``yyyy-MM``, or None for orders without a purchase time) and touch no other.
+    """Rewrite one month and touch no other.
 
     The month's own folder is the target, so a month that has lost all its orders ends up empty.
     """
-    if month is not None and not re.fullmatch(r"\d{4}-\d{2}", month):
-        raise ValueError(f"A month reads like 2018-03, not {month!r}.")
-    first_day = month and date.fromisoformat(f"{month}-01")
-    rows = order_metrics.where(month_start("purchase_date").eqNullSafe(F.lit(first_day)))
+    rows = order_metrics.where(_purchased_in(month)).hint("rebalance")
     partition = f"{table_path(folder, TABLE_NAME)}/purchase_month={month or _NULL_PARTITION}"
-    rows.hint("rebalance").write.mode("overwrite").parquet(partition)
+    rows.write.mode("overwrite").parquet(partition)
+
+
+def keep_current(order_metrics: DataFrame, folder: str, month: str | None) -> DataFrame:
+    """Refresh ``month``, after filling in all other months if the table is new, and return the stored table."""
+    spark = order_metrics.sparkSession
+    if not _is_stored(spark, folder):
+        write_months(order_metrics.where(~_purchased_in(month).eqNullSafe(True)), folder)
+    refresh_month(order_metrics, folder, month)
+    return spark.read.schema(_with_month(order_metrics).schema).parquet(table_path(folder, TABLE_NAME))
+
+
+def newest_month(orders: DataFrame) -> str | None:
+    """The month of the latest purchase among the raw ``orders``: the one that is still filling up."""
+    return orders.agg(month_label(F.max("order_purchase_timestamp"))).first()[0]
 
 
 def summarize_months(stored: DataFrame) -> DataFrame:
@@ -45,3 +60,23 @@ def summarize_months(stored: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         money_total("gmv").alias("gmv"),
     )
+
+
+def _with_month(order_metrics: DataFrame) -> DataFrame:
+    return order_metrics.withColumn("purchase_month", month_label("purchase_date"))
+
+
+def _purchased_in(month: str | None) -> Column:
+    """A plain range of the purchase time, which reaches the scan of the orders."""
+    purchase = F.col("purchase_ts")
+    if month is None:
+        return purchase.isNull()
+    if not re.fullmatch(r"\d{4}-\d{2}", month):
+        raise ValueError(f"A month reads like 2018-03, not {month!r}.")
+    first_day = F.lit(date.fromisoformat(f"{month}-01"))
+    return (purchase >= first_day.cast("timestamp_ntz")) & (purchase < F.add_months(first_day, 1).cast("timestamp_ntz"))
+
+
+def _is_stored(spark: SparkSession, folder: str) -> bool:
+    """Whether a write of the whole table has finished, which Spark marks with a file."""
+    return files.exists(spark, f"{table_path(folder, TABLE_NAME)}/_SUCCESS")

@@ -23,9 +23,14 @@ def _rebuilt(spark: SparkSession, data_dir: str, output_dir: str | None, name: s
     return warehouse.table(name)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the five dimensions and two facts, and report each one's rows and faulty keys."""
-    checks = Warehouse(spark, output_dir or new_folder(spark, "warehouse")).rebuild(RawTables(spark, data_dir))
+def build_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Rebuild the five dimensions and two facts, and report each one's rows and faulty keys.
+
+    Given a ``schema``, the tables are also entered in the catalog.
+    """
+    checks = Warehouse(spark, output_dir or new_folder(spark, "warehouse"), schema).rebuild(RawTables(spark, data_dir))
     rows = [(TABLES[name].label, check.row_count, check.bad_key_rows) for name, check in checks.items()]
     return literal_rows(spark, rows, "table_name string, row_count bigint, bad_key_rows bigint")
 
@@ -85,10 +90,17 @@ def order_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return define_view(Mart(spark, data_dir).order_metrics(), ORDER_METRICS_VIEW)
 
 
-def materialize_order_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the order metrics view by purchase month, and summarize each stored month."""
-    folder = output_dir or new_folder(spark, "warehouse")
-    return monthly_metrics.summarize_months(monthly_metrics.write_months(Mart(spark, data_dir).order_metrics(), folder))
+def materialize_order_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Keep the order metrics view stored by purchase month, and summarize each stored month.
+
+    The first run stores every month. Later runs refresh only ``month``, by default the newest.
+    """
+    mart = Mart(spark, data_dir)
+    month = month or monthly_metrics.newest_month(mart.raw.orders)
+    stored = monthly_metrics.keep_current(mart.order_metrics(), output_dir or new_folder(spark, "warehouse"), month)
+    return monthly_metrics.summarize_months(stored)
 
 
 def merge_order_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

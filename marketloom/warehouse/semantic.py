@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.rules import nps_bucket
 from marketloom.operators.joins import lookup
 from marketloom.operators.selection import sort_key
+from marketloom.operators.sizes import measured
 from marketloom.warehouse.facts import with_totals
 
 ORDER_METRICS_VIEW = "vw_order_metrics"
@@ -63,13 +64,21 @@ def score_totals() -> dict[str, Column]:
 
 
 def with_review_totals(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add ``review_count``, the ``score_totals`` and ``view_rows``.
+    """Add ``view_rows`` and the ``score_totals``."""
+    totalled = with_totals(orders, reviews, {"view_rows": F.count("*"), **score_totals()})
+    return totalled.withColumn("view_rows", F.greatest("view_rows", F.lit(1)))
 
-    Given ``fact_reviews`` in place of the review dimension, every order has one view row, and the
-    reports count each order once.
-    """
-    totalled = with_totals(orders, reviews, {"review_count": F.count("*"), **score_totals()})
-    return totalled.withColumn("view_rows", F.greatest("review_count", F.lit(1)))
+
+def with_view_rows(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add ``view_rows`` alone. Only the few orders with several reviews are joined, by broadcast while they fit."""
+    counts = reviews.groupBy("order_id").agg(F.count("*").alias("view_rows"))
+    repeated = measured(counts.where(F.col("view_rows") > 1), "repeated_orders")
+    return orders.join(repeated, "order_id", "left").fillna({"view_rows": 1})
+
+
+def latest_purchase_date(orders: DataFrame) -> Column:
+    """The data's own "today", as a scalar subquery over the raw orders or the order fact."""
+    return orders.select(F.to_date(F.max("order_purchase_timestamp"))).scalar()
 
 
 def view_gmv() -> Column:
@@ -77,12 +86,13 @@ def view_gmv() -> Column:
     return F.col("gmv") * F.col("view_rows")
 
 
-def order_metrics(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def order_metrics(orders: DataFrame, reviews: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """The order metrics view: one row per order and review, and one without a score for an unreviewed order.
 
     ``orders`` has analyst names and carries the customer's location, item totals and primary category.
+    ``keys_from`` is the table that ``reviews`` is derived from, if it isn't stored itself.
     """
-    return lookup(reviews.select("order_id", "review_score"), orders, "order_id", "right").select(
+    return lookup(reviews.select("order_id", "review_score"), orders, "order_id", "right", keys_from).select(
         "order_id",
         "customer_id",
         "order_status",

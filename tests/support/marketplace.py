@@ -69,7 +69,8 @@ def item(
 
 
 def review(review_id: str | None, order_id: str | None, score: int | None, answered: str | None = None) -> dict:
-    return {"review_id": review_id, "order_id": order_id, "review_score": score, "review_answer_timestamp": at(answered)}
+    values = (review_id, order_id, score, None, None, None, at(answered))
+    return dict(zip(RAW_SCHEMAS["raw_order_reviews"].names, values, strict=True))
 
 
 def update(update_id: int, changed: str, received: str, changed_order: dict) -> dict:

@@ -28,8 +28,9 @@ def cluster_positions(points: DataFrame, weight: str, clusters: int, tolerance:
     centres = [(0.0, 0.0)]
     if clusters > 1 and not points.isEmpty():
         features = points.select(array_to_vector(F.array("lat", "lng")).alias("features"), weight)
-        model = KMeans(k=clusters, weightCol=weight, tol=tolerance, maxIter=_MAX_STEPS, seed=seed).fit(features)
-        centres = [(float(lat), float(lng)) for lat, lng in model.clusterCenters()]
+        # The default solver fails when there are fewer distinct positions than clusters.
+        k_means = KMeans(k=clusters, weightCol=weight, tol=tolerance, maxIter=_MAX_STEPS, seed=seed, solver="row")
+        centres = [(float(lat), float(lng)) for lat, lng in k_means.fit(features).clusterCenters()]
 
     for _ in range(_MAX_STEPS):
         assigned = _assign(points, sorted(centres))

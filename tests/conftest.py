@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from marketloom.session import build_session
+from tests.support.compare import AS_IF_LARGE, session_settings
 from tests.support.marketplace import awkward_marketplace, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks skip midnight once a year, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -24,6 +26,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample marketplace at its three sizes."""

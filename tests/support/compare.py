@@ -1,12 +1,18 @@
-"""Comparing results with expected rows and with their SQL statements."""
+"""Making small frames, inspecting results, and comparing them with expected rows and SQL statements."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketloom.catalog import Query, sql_statement
 from marketloom.sources.schemas import INPUT_SCHEMAS
@@ -41,8 +47,36 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return [tuple(row) for row in frame.collect()]
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """The rows as a DataFrame. Going through Arrow spares every later action a Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    return [tuple(row) for row in result.collect()]
+
+
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def largest_partition(result: DataFrame) -> int:
+    """The most rows that one task of the result's last stage puts out."""
+    tasks = [row.task for row in result.withColumn("task", F.spark_partition_id()).collect()]
+    return max(map(tasks.count, set(tasks)))
+
+
+def exported_records(folder: Path | str, name: str) -> list[tuple]:
+    """The header and then all records of a CSV export, as an ordinary CSV reader sees them."""
+    records = []
+    for part in sorted(Path(folder, f"{name}.csv").glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as file:
+            records += list(map(tuple, csv.reader(file)))[1 if records else 0 :]
+    return records
 
 
 def run_sql(statement: str, data_dir: str):

@@ -38,6 +38,16 @@ def read_rows(folder: Path | str, table: str) -> Rows:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 
 
+def write_exports(folder: Path, data_dir: str, line_ending: str = "\n") -> str:
+    """Export each raw table of ``data_dir`` as one CSV file."""
+    for table, schema in RAW_SCHEMAS.items():
+        with (folder / f"{table}.csv").open("w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, schema.names, lineterminator=line_ending)
+            writer.writeheader()
+            writer.writerows(read_rows(data_dir, table))
+    return str(folder)
+
+
 def at(time: str | None) -> datetime | None:
     return time and datetime.fromisoformat(time)
 

@@ -1,26 +1,40 @@
 """Every query that has an SQL statement returns that statement's columns, types and rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from marketloom.catalog import all_queries, sql_statement
+from marketloom.plans.publish import BUSINESS_REPORTS
 from tests.support.compare import AS_IF_LARGE, assert_matches_sql, session_settings
 
 STATED = {name: query for name, query in all_queries().items() if sql_statement(query)}
+LISTED_IN_ORDER = {*BUSINESS_REPORTS, "raw_load_audit", "revenue_reconciliation", "seller_segment_revenue"}
 
-each_stated_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+# Each situation's data folder, by the name of its fixture, and its session settings.
+SITUATIONS = {
+    "sample": ("sample_dir", {}),
+    "awkward_as_if_large": ("awkward_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
 
 
-@each_stated_query
-def test_on_the_sample_marketplace(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), query, sample_dir)
+@pytest.fixture(scope="module", params=SITUATIONS)
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, run side by side, since one small query leaves most cores idle."""
+    folder_fixture, settings = SITUATIONS[request.param]
+    data_dir = request.getfixturevalue(folder_fixture)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(STATED[name](spark, data_dir), STATED[name], data_dir, ordered=name in LISTED_IN_ORDER)
 
-@each_stated_query
-def test_on_awkward_rows_planned_as_if_large(spark, awkward_dir, query):
-    with session_settings(spark, AS_IF_LARGE):
-        assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
-@each_stated_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), query, empty_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

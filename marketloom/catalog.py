@@ -33,7 +33,11 @@ def all_queries() -> dict[str, Query]:
 def sql_statement(query: Query) -> str | None:
     """A self-contained DuckDB statement of the query's result over the input tables, if it has one."""
     statement = _read_sql(query.__module__.rpartition(".")[0], query.__name__)
-    return statement and f"WITH {_read_sql(*_SHARED_DEFINITIONS)}SELECT * FROM (\n{statement})"
+    return statement and with_shared_definitions(statement)
+
+
+def with_shared_definitions(statement: str) -> str:
+    return f"WITH {_read_sql(*_SHARED_DEFINITIONS)}SELECT * FROM (\n{statement})"
 
 
 def _read_sql(package: str, name: str) -> str | None:

@@ -67,9 +67,10 @@ def method_friction(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def revenue_leakage(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The value of, and the money paid for, the orders in each status other than delivered."""
-    statuses = (
+    return (
         with_payment_totals(orders, payments)
         .groupBy("order_status")
         .agg(F.count("*").alias("orders"), money_total("gmv").alias("gmv"), money_total("total_paid").alias("paid"))
+        .withColumn("share_of_gmv", share_of_total("gmv"))
+        .where(~F.col("order_status").eqNullSafe(DELIVERED))
     )
-    return statuses.withColumn("share_of_gmv", share_of_total("gmv")).where(~F.col("order_status").eqNullSafe(DELIVERED))

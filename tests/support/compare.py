@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketloom.catalog import Query, sql_statement
+from marketloom.catalog import Query, sql_statement, with_shared_definitions
 from marketloom.sources.schemas import INPUT_SCHEMAS
 
 _DUCKDB_TYPES = {
@@ -90,6 +90,11 @@ def run_sql(statement: str, data_dir: str):
     return connection.sql(statement)
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the library's shared definitions."""
+    return run_sql(with_shared_definitions(statement), data_dir).fetchall()
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], ordered: bool = False) -> None:
     """Equal rows, as a multiset unless ``ordered``; floating-point values may differ by rounding error."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)

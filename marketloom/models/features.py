@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from marketloom.functions.geo import distance_km
 from marketloom.functions.numeric import as_column
 from marketloom.operators.joins import lookup
-from marketloom.operators.selection import sort_key
 from marketloom.reports.geography import with_position
 from marketloom.warehouse.facts import with_item_totals
 from marketloom.warehouse.mart import Mart
-from marketloom.warehouse.semantic import primary_category
 
 
 def log_scale(value: Column | str) -> Column:
@@ -25,33 +23,19 @@ def basket_features() -> dict[str, Column]:
 
 
 def with_basket(orders: DataFrame, mart: Mart) -> DataFrame:
-    """Add the item totals, their ``weight_g``, the primary category and the ``main_seller``."""
-    return with_item_totals(orders, _described_items(mart), *_basket_aggregates())
+    """Add the item totals, their ``weight_g``, and the ``seller_id`` and ``category_name`` of the dearest item."""
+    products = mart.products.select("product_id", "category_name", "product_weight_g")
+    # Structs compare field by field and a null is the least value, so the greatest is the dearest item.
+    dearest = F.max(F.struct("price", "seller_id", "category_name")).alias("dearest")
+    weight = F.sum("product_weight_g").alias("weight_g")
+    totalled = with_item_totals(orders, lookup(mart.raw.items, products, "product_id"), dearest, weight)
+    return totalled.select("*", "dearest.seller_id", "dearest.category_name").drop("dearest")
 
 
 def with_basket_and_route(orders: DataFrame, mart: Mart) -> DataFrame:
-    """``with_basket``, and the main seller's state and ``distance_km`` from the order's ``customer_zip``."""
-    sellers = with_position(mart.raw.sellers, mart.zip_positions, "seller")
-    items = lookup(_described_items(mart), sellers, "seller_id", keys_from=mart.raw.items)
-    origin = F.min_by(F.struct("seller_state", "seller_lat", "seller_lng"), _main_item_first()).alias("origin")
-
+    """``with_basket``, and that seller's state and ``distance_km`` from the order's ``customer_zip``."""
     destinations = mart.zip_positions.withColumnRenamed("zip_code", "customer_zip")
-    routed = with_item_totals(lookup(orders, destinations, "customer_zip"), items, *_basket_aggregates(), origin)
-    distance = distance_km("origin.seller_lat", "origin.seller_lng", "lat", "lng")
-    return routed.select("*", "origin.seller_state", distance.alias("distance_km"))
-
-
-def _described_items(mart: Mart) -> DataFrame:
-    return lookup(mart.raw.items, mart.products.select("product_id", "category_name", "product_weight_g"), "product_id")
-
-
-def _main_item_first() -> Column:
-    return sort_key(-F.col("price"), "seller_id")
-
-
-def _basket_aggregates() -> list[Column]:
-    return [
-        primary_category(),
-        F.sum("product_weight_g").alias("weight_g"),
-        F.min_by("seller_id", _main_item_first()).alias("main_seller"),
-    ]
+    baskets = with_basket(lookup(orders, destinations, "customer_zip"), mart)
+    sellers = with_position(mart.raw.sellers, mart.zip_positions, "seller")
+    routed = lookup(baskets, sellers, "seller_id", keys_from=mart.raw.items)
+    return routed.withColumn("distance_km", distance_km("seller_lat", "seller_lng", "lat", "lng"))

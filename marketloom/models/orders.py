@@ -36,15 +36,14 @@ def detractor_probability(orders: DataFrame, reviews: DataFrame, cutoff: date =
     """The chance that each new order gets a bad review, given how it has gone so far.
 
     ``orders`` comes from ``with_basket``, and ``reviews`` holds the latest version of each review.
+    An order is one example however many reviews it has, labelled with the share of them that are bad.
     """
     verdicts = (
         reviews.where((F.to_date("review_creation_date") < cutoff) & F.col("review_score").isNotNull())
-        .groupBy("order_id", flag(is_detractor("review_score")).alias("is_bad"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy("order_id")
+        .agg(F.avg(flag(is_detractor("review_score"))).alias("bad_share"))
     )
-    # An order has up to two verdicts. The date condition keeps them away from the orders to be scored.
-    past_order = (orders["order_id"] == F.col("reviewed_order")) & (F.col("purchase_date") < cutoff)
-    reviewed = orders.join(verdicts.withColumnRenamed("order_id", "reviewed_order"), past_order, "left")
+    label = F.when(F.col("purchase_date") < cutoff, F.col("bad_share"))
     course = {
         "is_delivered": F.col("is_delivered"),
         "is_canceled": F.col("is_canceled"),
@@ -52,9 +51,9 @@ def detractor_probability(orders: DataFrame, reviews: DataFrame, cutoff: date =
         "days_taken": log_scale("actual_lead_time_days"),
         "days_early": log_scale("delivery_gap_days"),
     }
-    features = Features({**basket_features(), **course}, ["main_seller", "category_name", "customer_state"])
-    scores = predict_probability(_examples(reviewed, F.col("is_bad"), cutoff), "order_id", features)
-    return scores.withColumnRenamed("prediction", "detractor_probability")
+    features = Features({**basket_features(), **course}, ["seller_id", "category_name", "customer_state"])
+    examples = _examples(orders.join(verdicts, "order_id", "left"), label, cutoff)
+    return predict_probability(examples, "order_id", features).withColumnRenamed("prediction", "detractor_probability")
 
 
 def _purchase_time_features() -> Features:
@@ -64,7 +63,7 @@ def _purchase_time_features() -> Features:
         "distance_root": F.sqrt("distance_km"),
         "within_state": flag(F.col("seller_state") == F.col("customer_state")),
     }
-    return Features({**basket_features(), **route}, ["main_seller", "seller_state", "customer_state"])
+    return Features({**basket_features(), **route}, ["seller_id", "seller_state", "customer_state"])
 
 
 def _delivered_before(cutoff: date) -> Column:

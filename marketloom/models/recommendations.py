@@ -1,7 +1,7 @@
 """Item-to-item recommendations: what was also bought by the people who bought what you bought.
 
-Each product has a short list of neighbours, and a buyer's candidates are the neighbours of their
-purchases plus the best sellers. The work grows with the purchases, not with buyers times products.
+The model is a short list of neighbours for each product. A buyer is offered the neighbours of their
+purchases, and then the best sellers. The work grows with the purchases, not with buyers times products.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,9 @@ from marketloom.operators.cooccurrence import top_partners
 from marketloom.operators.frames import union_all
 from marketloom.operators.joins import lookup
 from marketloom.operators.selection import top_per_key
+from marketloom.operators.sizes import measured
 from marketloom.reports.customers import PERSON
-from marketloom.sources.scratch import checkpoint, materialize
+from marketloom.sources.scratch import materialize
 
 # A product is taken to have this many more buyers than it has, which mutes the evidence of rare ones.
 _EXTRA_BUYERS = 20
@@ -22,58 +23,63 @@ _EXTRA_BUYERS = 20
 def purchased_products(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each person with each known product that they have ordered."""
     buyers = orders.where(F.col(PERSON).isNotNull()).select("order_id", PERSON)
-    known_items = lookup(items, products.select("product_id"), "product_id", "inner")
+    known_items = lookup(items, products.select("product_id"), "product_id", "left_semi")
     return lookup(known_items, buyers, "order_id", "inner", keys_from=items).select(PERSON, "product_id").distinct()
 
 
-def recommend(purchases: DataFrame, top: int = 5, neighbours: int = 10) -> DataFrame:
+def recommend(purchases: DataFrame, top: int = 5, neighbours: int = 10, best_sellers: int = 10) -> DataFrame:
     """Up to ``top`` products for each person, none of which they have bought, with position, score and reason.
 
     A product's score adds up, over the person's purchases that have it among their ``neighbours``,
-    the share of their buyers who also bought it. A best seller also scores its share of all purchases.
+    the share of their buyers who also bought it. Places left over go to the ``best_sellers``, with score 0.
     """
     purchases = materialize(purchases, "purchases")
-    popularity = checkpoint(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    neighbour_lists = lookup(purchases, _neighbour_lists(purchases, popularity, neighbours), "product_id", "inner")
-    persons = purchases.select(PERSON).distinct().withColumn("best_sellers", _best_sellers(popularity, 2 * top))
-    evidence = union_all(
-        [
-            neighbour_lists.select(PERSON, F.inline("neighbours"), F.lit(True).alias("is_neighbour")),
-            persons.select(PERSON, F.inline("best_sellers")),
-            purchases.withColumn("is_owned", F.lit(True)),
-        ]
+    popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "popularity")
+    leaders = popularity.orderBy(F.desc("buyers"), "product_id").limit(best_sellers).collect()
+    leader_ids = F.lit([leader.product_id for leader in leaders]).cast("array<string>")
+
+    picks = top_per_key(_candidates(purchases, popularity, neighbours), [PERSON], [F.desc("score"), "product_id"], top)
+    pick = F.struct("position", _offer(F.col("product_id"), F.col("score"), "bought_by_similar_buyers").alias("offer"))
+    owned_leader = F.when(F.array_contains(leader_ids, F.col("product_id")), F.col("product_id"))
+    # Both lists are short however much a person has bought: at most ``top`` and ``best_sellers`` entries.
+    persons = (
+        union_all([picks.select(PERSON, pick.alias("pick")), purchases.select(PERSON, owned_leader.alias("owned"))])
+        .groupBy(PERSON)
+        .agg(F.sort_array(F.collect_list("pick"))["offer"].alias("picks"), F.collect_list("owned").alias("owned"))
+    )
+    spare_leaders = F.array_except(leader_ids, F.concat("owned", "picks.product_id"))
+    offers = F.concat("picks", F.transform(spare_leaders, lambda product: _offer(product, F.lit(0), "best_seller")))
+    return persons.select(PERSON, F.posexplode(F.slice(offers, 1, top)).alias("index", "offer")).select(
+        PERSON, (F.col("index") + 1).alias("position"), "offer.*"
     )
-    reason = F.when(F.bool_or("is_neighbour"), "bought_by_similar_buyers").otherwise("best_seller")
-    candidates = (
-        evidence.groupBy(PERSON, "product_id")
-        .agg(F.sum("score").cast("double").alias("score"), reason.alias("reason"), F.count("is_owned").alias("owned"))
-        .where(F.col("owned") == 0)
+
+
+def _candidates(purchases: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
+    """Each person's ``score`` for every neighbour of their purchases that they don't have."""
+    lists = lookup(purchases, _neighbour_lists(purchases, popularity, neighbours), "product_id", "inner")
+    return (
+        lists.select(PERSON, F.inline("neighbours"))
+        .groupBy(PERSON, "product_id")
+        .agg(F.sum("score").alias("score"))
+        .join(purchases, [PERSON, "product_id"], "left_anti")
     )
-    ranked = top_per_key(candidates, [PERSON], [F.desc("score"), "product_id"], top)
-    return ranked.select(PERSON, "position", "product_id", "score", "reason")
 
 
 def _neighbour_lists(purchases: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
     """Each product's scored ``neighbours``. A single shared buyer is put down to chance."""
     members = purchases.select(F.col(PERSON).alias("basket"), F.col("product_id").alias("item"))
-    score = _as_score(ratio(F.col("shared") - 1, F.col("buyers") + _EXTRA_BUYERS))
-    return (
+    # Scores are summed as decimals, so that ties fall the same way in every run.
+    score = ratio(F.col("shared") - 1, F.col("buyers") + _EXTRA_BUYERS).cast("decimal(14,12)")
+    lists = (
         top_partners(members, neighbours)
         .where(F.col("shared") > 1)
         .withColumnRenamed("item", "product_id")
         .join(popularity, "product_id")
         .groupBy("product_id")
-        .agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), score)).alias("neighbours"))
+        .agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), score.alias("score"))).alias("neighbours"))
     )
+    return measured(lists, "neighbour_lists")
 
 
-def _best_sellers(popularity: DataFrame, count: int) -> Column:
-    """A scalar subquery: the array of the most bought products with their scores."""
-    shares = popularity.withColumn("share", ratio("buyers", popularity.agg(F.sum("buyers")).scalar()))
-    leaders = shares.orderBy(F.desc("buyers"), "product_id").limit(count)
-    return leaders.agg(F.collect_list(F.struct("product_id", _as_score(F.col("share"))))).scalar()
-
-
-def _as_score(share: Column) -> Column:
-    """Scores are summed as decimals, so that ties fall the same way in every run."""
-    return share.cast("decimal(14,12)").alias("score")
+def _offer(product: Column, score: Column, reason: str) -> Column:
+    return F.struct(product.alias("product_id"), score.cast("double").alias("score"), F.lit(reason).alias("reason"))

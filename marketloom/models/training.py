@@ -1,27 +1,26 @@
-"""Fitting a linear MLlib model to labelled examples and scoring the unlabelled ones.
+"""Fitting a generalized linear model to labelled examples and scoring the unlabelled ones.
 
 Training and scoring rows come in one frame, told apart by whether ``label`` is null, so both pass
 through exactly the same feature steps. Everything learnt comes from the labelled rows alone.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import or_zero, weighted_mean
+from marketloom.functions.numeric import or_zero
 from marketloom.operators.joins import lookup
 from marketloom.operators.sizes import measured
 from marketloom.sources.scratch import checkpoint, materialize
 
 _FOLDS = 5
 # A category's mean label is drawn toward the overall mean as if by this many further examples.
-_PRIOR_WEIGHT = 20
-_REGULARIZATION = 0.01
+_PRIOR_EXAMPLES = 20
+_REGULARIZATION = 1e-4
 
 
 @dataclass(frozen=True)
@@ -33,69 +32,53 @@ class Features:
 
 
 def predict_probability(examples: DataFrame, key: str, features: Features) -> DataFrame:
-    """The ``key`` of each unlabelled example, and as ``prediction`` the probability that its label is 1."""
-
-    def fit_and_score(training: DataFrame, scoring: DataFrame) -> DataFrame:
-        model = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, tol=1e-5).fit(training)
-        return model.transform(scoring).withColumn("prediction", vector_to_array("probability")[1])
-
-    return _predict(examples, key, features, fit_and_score)
+    """The ``key`` of each unlabelled example and a probability as ``prediction``. Labels run from 0 to 1."""
+    return _predict(examples, key, features, family="binomial")
 
 
 def predict_value(examples: DataFrame, key: str, features: Features) -> DataFrame:
     """The ``key`` of each unlabelled example, and a ``prediction`` within the range of the labels seen."""
+    return _predict(examples, key, features, family="gaussian")
 
-    def fit_and_score(training: DataFrame, scoring: DataFrame) -> DataFrame:
-        model = LinearRegression(weightCol="weight", regParam=_REGULARIZATION, solver="normal").fit(training)
-        return model.transform(scoring)
-
-    return _predict(examples, key, features, fit_and_score)
 
-
-def _predict(
-    examples: DataFrame, key: str, features: Features, fit_and_score: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
+def _predict(examples: DataFrame, key: str, features: Features, family: str) -> DataFrame:
     """Prepare the features and fit. With no labels, or only one value of them, the prediction is a constant."""
-    examples = materialize(
-        examples.select(
-            key,
-            F.col("label").cast("double"),
-            (F.col("weight") if "weight" in examples.columns else F.lit(1)).cast("double").alias("weight"),
-            F.when(F.col("label").isNotNull(), F.pmod(F.hash(key), F.lit(_FOLDS))).alias("fold"),
-            *(value.cast("double").alias(name) for name, value in features.numeric.items()),
-            *features.categorical,
-        ),
-        "examples",
-    )
     is_labelled = F.col("label").isNotNull()
-    mean_label, lowest, highest, *means = (
-        examples.where(is_labelled)
-        .agg(or_zero(weighted_mean("label", "weight")), F.min("label"), F.max("label"), *map(F.avg, features.numeric))
-        .first()
-    )
+    columns = [
+        key,
+        F.col("label").cast("double"),
+        F.when(is_labelled, F.pmod(F.xxhash64(key), F.lit(_FOLDS))).cast("int").alias("fold"),
+        *(value.cast("double").alias(name) for name, value in features.numeric.items()),
+        *features.categorical,
+    ]
+    examples = materialize(examples.select(*columns), "examples")
+    labelled = examples.where(is_labelled)
+    summary = labelled.agg(or_zero(F.avg("label")), F.min("label"), F.max("label"), *map(F.avg, features.numeric))
+    mean_label, lowest, highest, *means = summary.first()
     if lowest == highest:
         return examples.where(~is_labelled).select(key, F.lit(mean_label).alias("prediction"))
 
     inputs = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(features.numeric, means, strict=True)]
     encoded = examples
     for category in features.categorical:
-        encoded = lookup(encoded, _label_totals(examples.where(is_labelled), category), category, keys_from=examples)
+        encoded = lookup(encoded, _label_totals(labelled, category), category, keys_from=examples)
         inputs.append(_mean_label_elsewhere(category, mean_label))
-    vectors = checkpoint(encoded.select(key, "label", "weight", array_to_vector(F.array(*inputs)).alias("features")))
+    vectors = checkpoint(encoded.select(key, "label", array_to_vector(F.array(*inputs)).alias("features")))
 
-    scored = fit_and_score(vectors.where(is_labelled), vectors.where(~is_labelled))
+    # With so few features, reweighted least squares needs a fraction of the passes that gradient descent does.
+    regression = GeneralizedLinearRegression(family=family, regParam=_REGULARIZATION, tol=1e-3)
+    scored = regression.fit(vectors.where(is_labelled)).transform(vectors.where(~is_labelled))
     return scored.select(key, F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)).alias("prediction"))
 
 
 def _label_totals(labelled: DataFrame, category: str) -> DataFrame:
-    """For each value of ``category``, the weighted labels and the weights of its examples, fold by fold."""
+    """For each value of ``category``, the sum of its labels and the number of its examples, fold by fold."""
 
     def by_fold(amount: Column) -> Column:
         return F.array(*(or_zero(F.sum(F.when(F.col("fold") == fold, amount))) for fold in range(_FOLDS)))
 
     totals = labelled.groupBy(category).agg(
-        by_fold(F.col("label") * F.col("weight")).alias(f"{category}_labels"),
-        by_fold(F.col("weight")).alias(f"{category}_weights"),
+        by_fold(F.col("label")).alias(f"{category}_labels"), by_fold(F.lit(1)).alias(f"{category}_examples")
     )
     return measured(totals, "label_totals")
 
@@ -106,5 +89,5 @@ def _mean_label_elsewhere(category: str, overall_mean: float) -> Column:
     def other_folds(totals: str) -> Column:
         return or_zero(sum(F.col(totals)[fold] for fold in range(_FOLDS))) - or_zero(F.get(totals, "fold"))
 
-    labels, weights = other_folds(f"{category}_labels"), other_folds(f"{category}_weights")
-    return (labels + overall_mean * _PRIOR_WEIGHT) / (weights + _PRIOR_WEIGHT)
+    labels, examples = other_folds(f"{category}_labels"), other_folds(f"{category}_examples")
+    return (labels + overall_mean * _PRIOR_EXAMPLES) / (examples + _PRIOR_EXAMPLES)

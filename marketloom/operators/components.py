@@ -21,12 +21,11 @@ def connected_components(links: DataFrame, source: str, target: str) -> DataFram
         F.greatest(source, target).alias("high"), F.least(source, target).alias("low")
     )
     with working_folder(links.sparkSession, "components") as folder:
-        edges = write_table(edges, folder, "edges")
+        edges = write_table(edges, folder, "links")
         for number in count():
+            edges = write_table(_small_star(_large_star(edges), edges), folder, f"pass_{number}")
             if _are_stars(edges):
                 break
-            rewired = write_table(_large_star(edges), folder, f"large_star_{number}")
-            edges = write_table(_small_star(rewired), folder, f"small_star_{number}")
         leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
         return checkpoint(leaves.unionByName(centres))
@@ -38,11 +37,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, smallest, "low").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, keys_from: DataFrame) -> DataFrame:
     """Attach every node, and its smaller neighbours, to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, smallest, "high").select(attached.alias("high"), F.col("smallest").alias("low")).distinct()
+    return (
+        lookup(edges, smallest, "high", keys_from=keys_from)
+        .select(attached.alias("high"), F.col("smallest").alias("low"))
+        .distinct()
+    )
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -55,20 +55,18 @@ def spanning_links(members: DataFrame, min_shared: int, pairing_limit: int = PAI
     linked_twins = twins.where(F.col("large_baskets") >= min_shared)
     leaders = linked_twins.groupBy("twin_key").agg(F.min("item").alias("partner"))
     to_leader = lookup(linked_twins, leaders, "twin_key").where(F.col("item") != F.col("partner"))
-    leader_members = lookup(large, leaders.select(F.col("partner").alias("item")), "item", "inner")
+    leader_members = lookup(large, leaders.select(F.col("partner").alias("item")), "item", "left_semi")
     among_leaders = spanning_links(leader_members, min_shared, pairing_limit * _LIMIT_GROWTH)
     return union_all(links.select("item", "partner") for links in (through_small, to_leader, among_leaders))
 
 
 def _split_by_size(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The members of baskets with at most ``limit`` rows, and the distinct members of the rest, if any."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("oversize"))
-    oversized = measured(sizes.where(F.col("oversize") > limit), "large_baskets")
+    oversized = measured(members.groupBy("basket").count().where(F.col("count") > limit), "large_baskets")
     if oversized.isEmpty():
         return members, None
-    small = lookup(members, oversized, "basket").where(F.col("oversize").isNull())
-    large = lookup(members, oversized, "basket", "inner").select("basket", "item").distinct()
-    return small, materialize(large, "large_basket_members")
+    large = lookup(members, oversized, "basket", "left_semi").distinct()
+    return lookup(members, oversized, "basket", "left_anti"), materialize(large, "large_basket_members")
 
 
 def _pair_counts(members: DataFrame) -> DataFrame:
@@ -119,7 +117,7 @@ def _partners_in_large_baskets(large: DataFrame, twins: DataFrame, top: int, pai
     tie. All later twins have the same partners as the last of those.
     """
     leaders = materialize(top_per_key(twins, ["twin_key"], ["item"], top + 1), "leading_twins")
-    leader_members = lookup(large, leaders.select("item"), "item", "inner")
+    leader_members = lookup(large, leaders, "item", "left_semi")
     partner_lists = (
         top_partners(leader_members, top, pairing_limit * _LIMIT_GROWTH)
         .groupBy(F.col("item").alias("stand_in"))

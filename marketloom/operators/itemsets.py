@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.frames import union_all
+from marketloom.operators.joins import lookup
+from marketloom.operators.sizes import measured
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -17,13 +19,13 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
     growing = baskets.select(F.slice("items", 1, 0).alias("itemset"), F.col("items").alias("rest"), "weight")
     levels = []
     for _ in range(max_size):
-        extended = growing.select("*", F.posexplode("rest").alias("index", "item")).select(
+        if levels:
+            growing = lookup(growing.where(F.size("rest") > 0), levels[-1], "itemset", "left_semi")
+        growing = growing.select("*", F.posexplode("rest").alias("index", "item")).select(
             F.array_append("itemset", F.col("item")).alias("itemset"),
             F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
             "weight",
         )
-        counts = extended.groupBy("itemset").agg(F.sum("weight").alias("baskets"))
-        frequent = counts.where(F.col("baskets") >= min_baskets)
-        levels.append(frequent)
-        growing = extended.where(F.size("rest") > 0).join(frequent, "itemset", "left_semi")
+        counts = growing.groupBy("itemset").agg(F.sum("weight").alias("baskets"))
+        levels.append(measured(counts.where(F.col("baskets") >= min_baskets), "frequent_itemsets"))
     return union_all(levels)

@@ -16,13 +16,15 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Keys beyond the hottest so many are joined unsalted, where adaptive execution can still split them.
 _MAX_SALTED_KEYS = 256
+# Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 8
 
 
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
     key: str,
-    how: Literal["left", "inner", "right"] = "left",
+    how: Literal["left", "inner", "right", "left_semi", "left_anti"] = "left",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that holds each ``key`` at most once.
@@ -38,8 +40,8 @@ def lookup(
     source = rows if keys_from is None else keys_from
     if is_small(source) or (how != "right" and is_small(dimension)):
         return rows.join(dimension, key, how)
-    # Only a left join keeps, and so shuffles, the rows without a key.
-    hot = [value for value in hot_keys(source, key) if value is not None or how == "left"]
+    keeps_null_keys = how in ("left", "left_anti")
+    hot = [value for value in hot_keys(source, key) if value is not None or keeps_null_keys]
     if hot and how == "right" and source is not rows:
         # A right join drops the unmatched repeats of a hot key, so that key must really occur in ``rows``.
         hot = hot_keys(rows, key)
@@ -67,8 +69,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: list) -> DataFrame:
     """Join on the key and a salt that is 0 for ordinary keys and 1 or more for hot ones."""
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    is_hot = F.col(key).isin([F.lit(value) for value in hot if value is not None])
     # The input partition spreads even identical rows, and gives the same salt when a task is retried.
     row_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts + 1).otherwise(0)
     all_salts = F.when(is_hot, F.sequence(F.lit(1), F.lit(salts))).otherwise(F.array(F.lit(0)))

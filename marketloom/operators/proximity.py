@@ -18,8 +18,8 @@ from marketloom.functions.numeric import or_zero
 from marketloom.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
-# A grid of depth d cuts each axis into 2**d slices: from octants down to cells of about 25 km.
-_DEPTHS = (1, 3, 5, 7, 9)
+# A grid of depth d cuts each axis into 2**d slices: from octants down to cells of about 50 km.
+_DEPTHS = (1, 4, 6, 8)
 # Rounding allowance on the unit sphere, about 6 mm. A cell this close to a limit is always opened.
 _SLACK = 1e-9
 

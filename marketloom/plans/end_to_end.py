@@ -57,8 +57,8 @@ def _load(landing: DataFrame, folder: str) -> RowCounts:
 
 
 def _fingerprint(landing: DataFrame) -> str:
-    """Identifies a set of landed files by their ids and contents, in any order."""
-    count, digest = landing.agg(F.count("*"), F.bit_xor(F.xxhash64("file_id", "table_name", "content"))).first()
+    """Identifies a set of landed files by their ids and arrivals, in any order and without reading them."""
+    count, digest = landing.agg(F.count("*"), F.bit_xor(F.xxhash64("file_id", "table_name", "landed_at"))).first()
     return f"{count}:{digest}"
 
 

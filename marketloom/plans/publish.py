@@ -16,6 +16,8 @@ from marketloom.warehouse.semantic import ORDER_METRICS_VIEW, define_view, with_
 
 # The warehouse tables that the reports read.
 REQUIRED_TABLES = ("dim_products", "dim_reviews", "dim_customer", "dim_sellers", "fact_orders", "fact_order_items")
+# The order summary's widest columns, which no standard report reads from it.
+_UNUSED_COLUMNS = ("order_id", "customer_id", "customer_city", "customer_zip")
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,7 @@ class ReportInputs:
     """One state of the warehouse, shared by all reports of a run."""
 
     orders: DataFrame
+    order_fact: DataFrame
     items: DataFrame
     payments: DataFrame
     customers: DataFrame
@@ -51,7 +54,7 @@ BUSINESS_REPORTS = {
     "monthly_sales_trend": Report(lambda data: sales.monthly_sales(data.orders), money=("revenue",)),
     "delivery_speed_vs_review": Report(lambda data: satisfaction.speed_vs_review(data.orders)),
     "customer_retention": Report(
-        lambda data: customers.retention(data.orders, data.customers), shares=("share_of_base",)
+        lambda data: customers.retention(data.order_fact, data.customers), shares=("share_of_base",)
     ),
     "payment_method_mix": Report(
         lambda data: payments.method_mix(data.payments, data.orders), money=("total_volume",), shares=("order_share",)
@@ -79,7 +82,8 @@ def publish_reports(warehouse: Warehouse, raw_payments: DataFrame, folder: str)
     define_view(warehouse.order_metrics(), ORDER_METRICS_VIEW)
     with working_folder(spark, "publish") as work:
         inputs = ReportInputs(
-            orders=write_table(warehouse.order_summary(), work, "order_summary"),
+            orders=write_table(warehouse.order_summary().drop(*_UNUSED_COLUMNS), work, "order_summary"),
+            order_fact=warehouse.table("fact_orders"),
             items=warehouse.table("fact_order_items"),
             payments=raw_payments,
             customers=warehouse.table("dim_customer"),

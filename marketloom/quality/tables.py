@@ -4,13 +4,13 @@ A ``tables`` argument maps raw table names to their rows.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from marketloom.functions.numeric import or_zero
 from marketloom.functions.rules import load_status
 from marketloom.operators.frames import literal_rows, row_counts, union_all
 from marketloom.operators.keys import bad_keys
@@ -67,37 +67,38 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orphan_references(tables: Mapping[str, DataFrame], links: Sequence[Link] = LINKS) -> DataFrame:
-    """For each link, how many rows have no value and how many have one that the target lacks.
+    """For each link, how many rows have no value and how many have one that the target lacks."""
+    targets = dict.fromkeys(link.target for link in links)
+    return union_all(
+        _orphans(tables, tables[target], [link for link in links if link.target == target]) for target in targets
+    )
 
-    Referring and target values meet in one aggregation instead of a join, so a value that fills
-    much of a table is reduced to a count before the shuffle.
-    """
 
-    def values_of(table: str, column: str, link_no: int, refers: bool) -> DataFrame:
-        return tables[table].select(
-            F.lit(link_no).alias("link_no"), F.col(column).alias("value"), F.lit(refers).alias("refers")
-        )
+def _orphans(tables: Mapping[str, DataFrame], target: DataFrame, links: Sequence[Link]) -> DataFrame:
+    """The counts of all links into one ``target``.
 
-    sides = []
+    Its values meet the referring ones in one aggregation instead of a join per link, so it is read
+    once, and a value that fills much of a table is reduced to a count before the shuffle.
+    """
+    value = F.col("value")
+    sides = [target.select(F.col(target.columns[0]).alias("value"))]
+    row_counters, findings = [], []
     for number, link in enumerate(links):
-        sides.append(values_of(link.table, link.column, number, refers=True))
-        sides.append(values_of(link.target, tables[link.target].columns[0], number, refers=False))
-    is_orphan = F.col("value").isNotNull() & F.col("not_in_target")
-    counts = (
-        union_all(sides)
-        .groupBy("link_no", "value")
-        .agg(F.count_if("refers").alias("rows"), F.bool_and("refers").alias("not_in_target"))
-        .groupBy("link_no")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_rows"),
-            F.sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_values"),
+        sides.append(tables[link.table].select(F.col(link.column).alias("value"), F.lit(number).alias("link_no")))
+        row_counters.append(F.count_if(F.col("link_no") == number).alias(f"rows_{number}"))
+        rows = F.col(f"rows_{number}")
+        is_orphan = value.isNotNull() & ~F.col("in_target") & (rows > 0)
+        findings.append(
+            F.struct(
+                F.lit(f"{link.table}.{link.column}").alias("link"),
+                F.sum(rows).alias("row_count"),
+                F.sum(F.when(value.isNull(), rows)).alias("null_rows"),
+                F.sum(F.when(is_orphan, rows)).alias("orphan_rows"),
+                F.count_if(is_orphan).alias("orphan_values"),
+            )
         )
-    )
-    names = [(number, f"{link.table}.{link.column}") for number, link in enumerate(links)]
-    named = literal_rows(counts.sparkSession, names, "link_no int, link string")
-    return named.join(counts, "link_no", "left").drop("link_no").fillna(0)
+    values = union_all(sides).groupBy(value).agg(F.bool_or(F.isnull("link_no")).alias("in_target"), *row_counters)
+    return values.agg(F.inline(F.array(*findings))).fillna(0)
 
 
 def overlong_text(tables: Mapping[str, DataFrame], widths: Mapping[str, int] = TEXT_WIDTHS) -> DataFrame:
@@ -107,12 +108,10 @@ def overlong_text(tables: Mapping[str, DataFrame], widths: Mapping[str, int] = T
         overlong = F.count_if(F.length(column) > widths[column]).alias("overlong_rows")
         return F.struct(F.lit(column).alias("column_name"), F.lit(widths[column]).alias("max_width"), overlong)
 
-    def findings(table: DataFrame) -> DataFrame:
-        return table.agg(F.array(*(finding(column) for column in table.columns if column in widths)).alias("findings"))
+    def findings(table: DataFrame) -> Column:
+        return F.inline(F.array(*(finding(column) for column in table.columns if column in widths)))
 
-    return union_all(
-        findings(table).select(F.lit(name).alias("table_name"), F.inline("findings")) for name, table in tables.items()
-    )
+    return union_all(table.agg(F.lit(name).alias("table_name"), findings(table)) for name, table in tables.items())
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -120,35 +119,37 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is scanned once. Its cells are counted per value, and the values per column.
     """
+    slots = list(dict.fromkeys(data_type for table in tables.values() for _, data_type in table.dtypes))
     columns, cells = [], []
     for name, table in tables.items():
-        first_no = len(columns)
-        for number, field in enumerate(table.schema, start=first_no):
-            columns.append((number, name, field.name, isinstance(field.dataType, StringType)))
-        as_text = F.array(*(F.col(column).cast("string") for column in table.columns))
-        numbered = table.select(F.posexplode(as_text).alias("index", "value"))
-        cells.append(numbered.select((F.col("index") + first_no).alias("column_no"), "value"))
+        cells.append(_cells(table, len(columns), slots))
+        columns += [(number, name, column) for number, column in enumerate(table.columns, start=len(columns))]
 
+    is_null = reduce(and_, (F.col(slot).isNull() for slot in slots))
     counts = (
         union_all(cells)
-        .groupBy("column_no", "value")
+        .groupBy("column_no", *slots)
         .agg(F.count("*").alias("rows"))
         .groupBy("column_no")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.length("value")).alias("max_length"),
+            F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.max(F.length("string")).alias("max_length"),
         )
     )
-    schema = "column_no int, table_name string, column_name string, is_text boolean"
     return (
-        literal_rows(counts.sparkSession, columns, schema)
+        literal_rows(counts.sparkSession, columns, "column_no int, table_name string, column_name string")
         .join(counts, "column_no", "left")
-        .select(
-            "table_name",
-            "column_name",
-            *(or_zero(count).alias(count) for count in ("row_count", "null_count", "distinct_count")),
-            F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
-        )
+        .drop("column_no")
+        .fillna(0, ["row_count", "null_count", "distinct_count"])
     )
+
+
+def _cells(table: DataFrame, first_no: int, slots: Sequence[str]) -> DataFrame:
+    """One row per cell, with its ``column_no`` and its value in the slot named after its type, to save a cast."""
+    numbers = F.lit(list(range(first_no, first_no + len(table.columns))))
+    values = {slot: F.lit(None).cast(slot) for slot in slots}
+    for number, (column, slot) in enumerate(table.dtypes, start=first_no):
+        values[slot] = F.when(F.col("column_no") == number, F.col(column)).otherwise(values[slot])
+    return table.withColumn("column_no", F.explode(numbers)).withColumns(values).select("column_no", *slots)

@@ -16,7 +16,7 @@ from marketloom.operators.components import connected_components
 from marketloom.operators.cooccurrence import spanning_links, top_partners
 from marketloom.operators.itemsets import frequent_itemsets
 from marketloom.operators.joins import lookup
-from marketloom.sources.scratch import checkpoint
+from marketloom.sources.scratch import materialize
 
 
 def category_affinity(categorized_items: DataFrame, top: int = 5) -> DataFrame:
@@ -86,13 +86,14 @@ def _in_baskets(categorized_items: DataFrame) -> DataFrame:
 
 def _distinct_baskets(categorized_items: DataFrame) -> tuple[DataFrame, int]:
     """Each set of categories that makes up an order, with its orders as ``weight``; and the total weight."""
-    baskets = checkpoint(
+    distinct = (
         _in_baskets(categorized_items)
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_set("category_name")).alias("items"))
         .groupBy("items")
         .agg(F.count("*").alias("weight"))
     )
+    baskets = materialize(distinct, "baskets")
     return baskets, baskets.agg(or_zero(F.sum("weight"))).first()[0]
 
 

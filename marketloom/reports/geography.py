@@ -9,14 +9,14 @@ from marketloom.functions.text import plain_spelling
 from marketloom.operators.clustering import cluster_positions
 from marketloom.operators.joins import lookup
 from marketloom.operators.proximity import nearest_and_within
-from marketloom.operators.sizes import measured
+from marketloom.operators.sizes import measured, sized_like
 
 
 def with_position(parties: DataFrame, positions: DataFrame, party: str) -> DataFrame:
     """Add ``<party>_lat`` and ``<party>_lng`` to the customers or sellers, null if their prefix has no position."""
     prefix = f"{party}_zip_code_prefix"
     named = positions.withColumnsRenamed({"zip_code": prefix, "lat": f"{party}_lat", "lng": f"{party}_lng"})
-    return lookup(parties, named, prefix)
+    return sized_like(lookup(parties, named, prefix), parties)
 
 
 def geocode_customers(customers: DataFrame, locations: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from marketloom.reports import (
     sellers,
 )
 from marketloom.sources.csv_files import export_csv
-from marketloom.sources.scratch import new_folder
+from marketloom.sources.scratch import checkpoint, new_folder
 from marketloom.sources.tables import RawTables, write_table
 from marketloom.warehouse.dimensions import dim_geolocation
 from marketloom.warehouse.mart import Mart
@@ -214,8 +214,9 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_payment_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the monthly payment mix as CSV, with dollars and percentages written out."""
     mart = Mart(spark, data_dir)
-    report = payments.monthly_method_mix_text(mart.raw.payments, mart.orders())
-    return export_csv(report, output_dir or new_folder(spark, "reports"), "formatted_payment_report")
+    report = checkpoint(payments.monthly_method_mix_text(mart.raw.payments, mart.orders()))
+    export_csv(report, output_dir or new_folder(spark, "reports"), "formatted_payment_report")
+    return report
 
 
 def payment_method_friction(spark: SparkSession, data_dir: str) -> DataFrame:

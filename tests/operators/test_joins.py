@@ -18,7 +18,7 @@ def dimension(spark):
     return frame(spark, [(key, f"name {key}") for key in (None, *range(1200))], "key long, name string")
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "right"])
+@pytest.mark.parametrize("how", ["left", "inner", "right", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(as_if_large, rows, dimension, how):
     joined = lookup(rows, dimension, "key", how)
     assert "_salt" in physical_plan(joined)

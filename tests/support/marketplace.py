@@ -187,7 +187,7 @@ class _Generator:
         return *ids, self.maybe(self.moment()), self.amount(), self.amount()
 
     def payment(self) -> tuple:
-        method = self.pick(("credit_card", "Credit_Card", "voucher", "voucher "))
+        method = self.pick(("credit_card", "Credit_Card", "voucher", "voucher ", ""))
         return self.key("o"), self.pick((1, 2)), method, self.pick((0, 1, 12)), self.amount()
 
     def review(self) -> tuple:

@@ -18,8 +18,10 @@ from marketloom.functions.numeric import or_zero
 from marketloom.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
-# A grid of depth d cuts each axis into 2**d slices: from octants down to cells of about 50 km.
-_DEPTHS = (1, 4, 6, 8)
+# A grid of depth d cuts each axis into 2**d slices: from octants down to cells of about 25 m.
+_DEPTHS = (1, 4, 7, 10, 13, 16, 19)
+# The grids are refined until no cell holds more sites than this.
+_SITES_PER_CELL = 128
 # Rounding allowance on the unit sphere, about 6 mm. A cell this close to a limit is always opened.
 _SLACK = 1e-9
 
@@ -39,11 +41,12 @@ def nearest_and_within(points: DataFrame, sites: DataFrame, point_key: str, radi
         {**unit_vector("lat", "lng"), "counted": F.lit(0), "undecided": F.lit(True)}
     )
     frontier = frontier.withColumn("parent", F.explode(F.lit(octants).cast("array<long>")))
-    for parent_depth, depth in pairwise(_DEPTHS):
+    depths = _depths_needed(placed_sites)
+    for parent_depth, depth in pairwise(depths):
         frontier = _descend(frontier, _cells(placed_sites, parent_depth, depth), point_key, chord_length(radius_km))
 
     leaves = placed_sites.select(
-        _cell_id(_DEPTHS[-1]).alias("parent"),
+        _cell_id(depths[-1]).alias("parent"),
         "site",
         "weight",
         F.col("lat").alias("site_lat"),
@@ -68,6 +71,14 @@ def _cell_id(depth: int) -> Column:
     return reduce(_pack, (F.least(F.floor((F.col(axis) + 1) * (slices / 2)), F.lit(slices - 1)) for axis in _AXES))
 
 
+def _depths_needed(sites: DataFrame) -> tuple[int, ...]:
+    """The depths down to the first at which no cell is crowded, so a dense city gets finer grids."""
+    cells = sites.select(F.posexplode(F.array(*map(_cell_id, _DEPTHS))).alias("level", "cell"))
+    crowded = cells.groupBy("level", "cell").count().where(F.col("count") > _SITES_PER_CELL)
+    crowded_levels = crowded.agg(or_zero(F.max("level") + 1)).first()[0]
+    return _DEPTHS[: crowded_levels + 1]
+
+
 def _cells(sites: DataFrame, parent_depth: int, depth: int) -> DataFrame:
     """The occupied cells of one depth, each with its parent, its sites' weight and their bounding box."""
     return sites.groupBy(_cell_id(parent_depth).alias("parent"), _cell_id(depth).alias("cell")).agg(

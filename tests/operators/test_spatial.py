@@ -21,18 +21,19 @@ def great_circle_km(first, second) -> float:
 
 
 def scattered(generator: random.Random, count: int) -> list[tuple[float, float]]:
-    """Positions around a city, on both sides of the date line, near a pole, and anywhere."""
+    """Positions in and around a dense city, on both sides of the date line, near a pole, and anywhere."""
     regions = [(-25, -22, -48, -45), (-1, 1, 179, 180), (-1, 1, -180, -179), (89, 90, -180, 180), (-90, 90, -180, 180)]
+    regions += [(-23.52, -23.50, -46.62, -46.60)] * 4
     return [
         (generator.uniform(south, north), generator.uniform(west, east))
         for south, north, west, east in generator.choices(regions, k=count)
     ]
 
 
-@pytest.mark.parametrize("radius_km", [100, 6000])
-def test_nearest_and_within_equal_comparing_all_pairs(spark, radius_km):
+@pytest.mark.parametrize(("site_count", "radius_km"), [(100, 100), (1500, 100), (1500, 6000)])
+def test_nearest_and_within_equal_comparing_all_pairs(spark, site_count, radius_km):
     generator = random.Random(11)
-    points, positions = scattered(generator, 150), scattered(generator, 100)
+    points, positions = scattered(generator, 150), scattered(generator, site_count)
     sites = [(site, position, 1 + site % 3) for site, position in enumerate(positions + positions[:10] + points[:5])]
     expected = []
     for number, point in enumerate(points):

@@ -1,5 +1,6 @@
-"""Every query that has an SQL statement returns that statement's columns, types and rows."""
+"""Every query that has an SQL statement returns that statement's columns, types and rows, by a sound plan."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -29,7 +30,9 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
     def compare(name: str) -> None:
-        assert_matches_sql(STATED[name](spark, data_dir), STATED[name], data_dir, ordered=name in LISTED_IN_ORDER)
+        result = STATED[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert_matches_sql(result, STATED[name], data_dir, ordered=name in LISTED_IN_ORDER)
 
     with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, name) for name in names}

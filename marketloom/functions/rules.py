@@ -1,6 +1,6 @@
 """The marketplace's business rules, each stated once for the warehouse, the reports and the streams."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -18,9 +18,13 @@ CANCELED = ("canceled", "unavailable")
 MAX_DETRACTOR_SCORE = 2
 MIN_PROMOTER_SCORE = 4
 
-# The delivery speed bands from fastest to slowest, and the last day of each but the slowest.
-SPEED_NAMES = ("Fast", "Normal", "Slow", "Critical")
-SPEED_LIMITS = (5, 10, 20)
+# The delivery speed bands from fastest to slowest: each one's label and its first day.
+SPEED_BANDS = {
+    "0-5 Days (Fast)": 0,
+    "6-10 Days (Normal)": 6,
+    "11-20 Days (Slow)": 11,
+    "20+ Days (Critical)": 21,
+}
 
 
 def order_measures() -> dict[str, Column]:
@@ -59,17 +63,9 @@ def nps_bucket(score: Column | str) -> Column:
     return F.when(is_promoter(score), "Promoter").when(is_detractor(score), "Detractor").otherwise("Passive")
 
 
-def speed_band(days: str, limits: Sequence[int] = SPEED_LIMITS) -> Column:
-    """The number of the delivery speed band, from 1 for the fastest."""
-    return sum(((F.col(days) > limit).cast("int") for limit in limits), F.lit(1))
-
-
-def speed_label(band: str, limits: Sequence[int] = SPEED_LIMITS) -> Column:
-    """The label of a speed band, from ``0-5 Days (Fast)`` to ``20+ Days (Critical)``."""
-    first_days = [0, *(limit + 1 for limit in limits[:-1])]
-    spans = [f"{first}-{last}" for first, last in zip(first_days, limits, strict=True)] + [f"{limits[-1]}+"]
-    labels = [f"{span} Days ({name})" for span, name in zip(spans, SPEED_NAMES, strict=True)]
-    return F.element_at(F.lit(labels), F.col(band))
+def speed_band(days: str, bands: Mapping[str, int] = SPEED_BANDS) -> Column:
+    """The label of the slowest band whose first day has been reached."""
+    return F.coalesce(*(F.when(F.col(days) >= bands[label], label) for label in reversed(list(bands))))
 
 
 def buyer_type(orders: str) -> Column:

@@ -25,14 +25,17 @@ _SPLIT = ["file", "offset"]
 
 
 def load_exports(
-    spark: SparkSession, csv_dir: str, folder: str, tables: Iterable[str] = RAW_SCHEMAS
+    spark: SparkSession, csv_dir: str, folder: str, tables: Iterable[str] = RAW_SCHEMAS, strict_keys: bool = True
 ) -> dict[str, DataFrame]:
-    """Replace ``tables`` in ``folder`` by the exports ``<csv_dir>/<table>.csv``, and return the stored tables."""
+    """Replace ``tables`` in ``folder`` by the exports ``<csv_dir>/<table>.csv``, and return the stored tables.
+
+    Without ``strict_keys``, a null or repeated primary key is logged instead of failing the load.
+    """
 
     def load(table: str) -> DataFrame:
         stored = write_table(read_export(spark, export_path(csv_dir, table), table), folder, table)
         if table in KEYED_RAW_TABLES:
-            check_key(stored, stored.columns[:1], table, strict=True)
+            check_key(stored, stored.columns[:1], table, strict_keys)
         return stored
 
     return run_concurrently(spark, load, tables)

@@ -1,32 +1,34 @@
 """What buyers think of their orders, and how delivery speed bears on it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import rules
 from marketloom.functions.numeric import integer_mean, ratio
-from marketloom.functions.rules import DELIVERED, SPEED_LIMITS, has_status
+from marketloom.functions.rules import DELIVERED, SPEED_BANDS, has_status
 from marketloom.functions.temporal import month_label, month_start
 
 
 def speed_vs_review(
-    orders: DataFrame, limits: Sequence[int] = SPEED_LIMITS, status: str = DELIVERED, exact: bool = False
+    orders: DataFrame, bands: Mapping[str, int] = SPEED_BANDS, status: str = DELIVERED, exact: bool = False
 ) -> DataFrame:
     """View rows and mean score per delivery speed band: the best score first, then the fastest band.
 
-    ``limits`` are the last days of the first three bands. The score is a whole number unless ``exact``.
+    The score is a whole number unless ``exact``.
     """
+    days = "actual_lead_time_days"
     return (
-        orders.where(has_status(status) & F.col("actual_lead_time_days").isNotNull())
-        .groupBy(rules.speed_band("actual_lead_time_days", limits).alias("band"))
+        orders.where(has_status(status) & F.col(days).isNotNull())
+        .groupBy(rules.speed_band(days, bands).alias("delivery_speed_bucket"))
         .agg(
             F.sum("view_rows").alias("orders"),
             integer_mean(F.sum("score_total"), F.sum("score_count"), exact).alias("avg_review_score"),
+            F.min(days).alias("fewest_days"),
         )
-        .orderBy(F.desc_nulls_last("avg_review_score"), "band")
-        .select(rules.speed_label("band", limits).alias("delivery_speed_bucket"), "orders", "avg_review_score")
+        .orderBy(F.desc_nulls_last("avg_review_score"), "fewest_days")
+        .drop("fewest_days")
     )
 
 

@@ -103,12 +103,25 @@ KEYED_RAW_TABLES = ("raw_customers", "raw_sellers", "raw_products", "raw_orders"
 
 # The most characters that the exporting system allows in each text column. Review comments have no limit.
 TEXT_WIDTHS = {
-    **dict.fromkeys(("customer_id", "customer_unique_id", "seller_id", "product_id", "order_id", "review_id"), 32),
-    **dict.fromkeys(("customer_zip_code_prefix", "geolocation_zip_code_prefix", "seller_zip_code_prefix"), 10),
-    **dict.fromkeys(("customer_city", "geolocation_city", "seller_city"), 100),
-    **dict.fromkeys(("customer_state", "geolocation_state", "seller_state"), 2),
-    **dict.fromkeys(("product_category_name", "product_category_name_english"), 100),
-    **dict.fromkeys(("order_status", "payment_type"), 50),
+    "customer_id": 32,
+    "customer_unique_id": 32,
+    "customer_zip_code_prefix": 10,
+    "customer_city": 100,
+    "customer_state": 2,
+    "geolocation_zip_code_prefix": 10,
+    "geolocation_city": 100,
+    "geolocation_state": 2,
+    "seller_id": 32,
+    "seller_zip_code_prefix": 10,
+    "seller_city": 100,
+    "seller_state": 2,
+    "product_id": 32,
+    "product_category_name": 100,
+    "order_id": 32,
+    "order_status": 50,
+    "payment_type": 50,
+    "review_id": 32,
+    "product_category_name_english": 100,
 }
 
 ORDER_COLUMNS = tuple(RAW_SCHEMAS["raw_orders"].names)

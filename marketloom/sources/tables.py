@@ -15,7 +15,7 @@ def table_path(folder: str, name: str) -> str:
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Replace the whole table with ``rows``, creating the folder if absent, and return the stored table."""
     path = table_path(folder, name)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    rows.write.option("partitionOverwriteMode", "STATIC").parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

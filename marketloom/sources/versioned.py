@@ -12,7 +12,6 @@ from marketloom.operators.frames import union_all
 from marketloom.operators.selection import SortOrder, first_per_key
 from marketloom.operators.sizes import is_small
 from marketloom.sources import files
-from marketloom.sources.scratch import checkpoint
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -61,9 +60,10 @@ class VersionedTable:
         return [self._folder(batch) for batch in self._committed() if needed and batch < needed[0]]
 
     def _write(self, rows: DataFrame, batch: _Batch) -> None:
-        if not self.has_batch(batch.number):
+        marker = f"{self._folder(batch)}.committed"
+        if not files.exists(self.spark, marker):
             rows.write.mode("overwrite").parquet(self._folder(batch))
-            files.write_text(self.spark, f"{self._folder(batch)}.committed", "")
+            files.write_text(self.spark, marker, "")
 
     def _committed(self) -> list[_Batch]:
         markers = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, self.path)))
@@ -88,7 +88,7 @@ class KeyedTable(VersionedTable):
     """A versioned table with one row per ``key``, changed by upserts.
 
     An upsert writes only its own rows, so it costs the same however large the table is; reading
-    merges them over the last snapshot. After ``max_pending`` upserts the next one writes a new snapshot.
+    merges them over the last snapshot. After ``max_pending`` upserts the next one also writes a new snapshot.
 
     Of two rows with one key, that of the later batch wins. Given a ``precedence``, the row that comes
     first in that order wins instead, so a stale version changes nothing however late it comes.
@@ -121,10 +121,9 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert or update ``rows``, as batch ``number``. Their keys must be distinct and not null."""
+        self.append(rows, number)
         if len(self._live(before=number)) > self.max_pending:
-            self.replace(self._merge([*self._layers(before=number), checkpoint(rows)]), number)
-        else:
-            self.append(rows, number)
+            self.replace(self.read(before=number + 1), number)
 
     def _layers(self, before: int | None) -> list[DataFrame]:
         return [self._rows_of(batch) for batch in self._live(before)] or [self._rows_of()]

@@ -7,22 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketloom.session import shuffle_partitions
 from marketloom.sources import files
 from marketloom.sources.schemas import INPUT_SCHEMAS
 from marketloom.sources.tables import table_path
 from marketloom.sources.versioned import KeyedTable, VersionedTable
 
+_BATCH_BYTES_PER_TASK = 256 * 2**20
 
-def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream under its declared schema. Part files added to it later are picked up."""
+
+def read_stream(spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """An input table as a stream under its declared schema. Part files added to it later are picked up.
+
+    A backlog is worked off in batches of ``max_batch_bytes``, by default as many as one shuffle comfortably holds.
+    """
     path = table_path(folder, name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+    batch_bytes = max_batch_bytes or _BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 class StreamJob(ABC):

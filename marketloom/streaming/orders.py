@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import ratio
 from marketloom.functions.rules import DELIVERED, SHIPPED, has_status, order_measures
 from marketloom.functions.temporal import days_between
-from marketloom.operators.sizes import measured
-from marketloom.sources.scratch import checkpoint
+from marketloom.sources.scratch import working_folder
+from marketloom.sources.tables import write_table
 from marketloom.sources.versioned import KeyedTable, VersionedTable
 from marketloom.streaming.job import StreamJob, UpsertJob, add_to_totals
 from marketloom.warehouse.incremental import current_versions
@@ -38,13 +38,14 @@ class StatusCounts(StreamJob):
         return versions.select("order_id", "changed_at", "update_id", "order_status", "is_late_delivery")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        arrived = measured(current_versions(batch), "arrived_versions")
-        old = checkpoint(self.versions.read_keys(arrived, before=number))
-        new = current_versions(old.unionByName(arrived))
-        self.versions.upsert(new, number)
-        moves = self._as_counts(new, 1).unionByName(self._as_counts(old, -1))
-        counts = add_to_totals(self.counts, moves, ["order_status"], number)
-        self.counts.replace(counts.where(F.col("orders") > 0), number)
+        with working_folder(self.spark, "statuses") as work:
+            arrived = write_table(current_versions(batch), work, "arrived")
+            old = write_table(self.versions.read_keys(arrived, before=number), work, "old")
+            new = current_versions(old.unionByName(arrived))
+            self.versions.upsert(new, number)
+            moves = self._as_counts(new, 1).unionByName(self._as_counts(old, -1))
+            counts = add_to_totals(self.counts, moves, ["order_status"], number)
+            self.counts.replace(counts.where(F.col("orders") > 0), number)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -108,17 +109,20 @@ class StuckShipments(StreamJob):
         return current.select("order_id", "current.*")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        changed = checkpoint(batch)
-        times = self.clock.read(before=number).unionByName(changed.select("changed_at"))
-        self.clock.replace(times.agg(F.max("changed_at").alias("changed_at")), number)
-
-        unchanged = self.in_transit.read(before=number).join(changed, "order_id", "left_anti")
-        shipped = changed.where(has_status(SHIPPED)).select(*unchanged.columns)
-        self.in_transit.replace(unchanged.unionByName(shipped), number)
-
+        with working_folder(self.spark, "shipments") as work:
+            self._track(write_table(batch, work, "changed"), number)
         now = self.clock.read().scalar()
         overdue = self.in_transit.read().where(F.col("estimated_ts") < now)
         self.alerts.replace(overdue.withColumn("days_overdue", days_between("estimated_ts", now)), number)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def _track(self, changed: DataFrame, number: int) -> None:
+        """Move the clock on, and the changed orders into or out of transit."""
+        times = self.clock.read(before=number).unionByName(changed.select("changed_at"))
+        self.clock.replace(times.agg(F.max("changed_at").alias("changed_at")), number)
+
+        unchanged = self.in_transit.read(before=number).join(changed, "order_id", "left_anti")
+        shipped = changed.where(has_status(SHIPPED)).select(*unchanged.columns)
+        self.in_transit.replace(unchanged.unionByName(shipped), number)

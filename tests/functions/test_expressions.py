@@ -90,12 +90,13 @@ def test_a_missing_score_is_passive(check):
 
 
 def test_speed_bands_include_their_last_day(check):
-    check(rules.speed_band("days"), "days int", [(0, 1), (5, 1), (6, 2), (10, 2), (11, 3), (20, 3), (21, 4)])
+    fast, normal, slow, critical = rules.SPEED_BANDS
+    cases = [(0, fast), (5, fast), (6, normal), (10, normal), (11, slow), (20, slow), (21, critical), (None, None)]
+    check(rules.speed_band("days"), "days int", cases)
 
 
-def test_speed_labels_follow_the_limits(check):
-    cases = [(1, "0-2 Days (Fast)"), (2, "3-4 Days (Normal)"), (3, "5-9 Days (Slow)"), (4, "9+ Days (Critical)")]
-    check(rules.speed_label("band", limits=(2, 4, 9)), "band int", cases)
+def test_speed_bands_can_be_chosen(check):
+    check(rules.speed_band("days", {"express": 0, "standard": 3}), "days int", [(2, "express"), (3, "standard")])
 
 
 def test_seller_segment_limits_are_exclusive(check):

@@ -76,7 +76,7 @@ def test_a_running_stream_moves_an_order_out_of_its_old_status(spark, tmp_path):
     write_part(tmp_path, "order_updates", 0, [update(1, "2018-01-02", "2018-01-02", order("o1", "shipped"))])
     write_part(tmp_path, "order_updates", 1, [update(2, "2018-01-03", "2018-01-03", order("o1", "delivered"))])
     job = StatusCounts(spark, f"{tmp_path}/job")
-    running = job.start(read_stream(spark, str(tmp_path), "order_updates", max_files_per_batch=1), "1 second")
+    running = job.start(read_stream(spark, str(tmp_path), "order_updates", max_batch_bytes=1), "1 second")
     try:
         running.processAllAvailable()
     finally:

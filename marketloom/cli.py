@@ -25,6 +25,7 @@ Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 _QUERY_OPTIONS = {
     "output_dir": "where a job that writes puts its tables",
     "month": "the month to refresh, as yyyy-MM",
+    "warehouse_dir": "a warehouse that is already built, to publish from",
     "schema": "the catalog schema in which to enter the tables",
 }
 
@@ -33,8 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:34}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items()))
         return
     if args.command == "run":
         parameters = inspect.signature(all_queries()[args.name]).parameters

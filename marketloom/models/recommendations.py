@@ -71,8 +71,7 @@ def _neighbour_lists(purchases: DataFrame, popularity: DataFrame, neighbours: in
     # Scores are summed as decimals, so that ties fall the same way in every run.
     score = ratio(F.col("shared") - 1, F.col("buyers") + _EXTRA_BUYERS).cast("decimal(14,12)")
     lists = (
-        top_partners(members, neighbours)
-        .where(F.col("shared") > 1)
+        top_partners(members, neighbours, min_shared=2)
         .withColumnRenamed("item", "product_id")
         .join(popularity, "product_id")
         .groupBy("product_id")

@@ -1,14 +1,17 @@
 """Which items share baskets, computed exactly without pairing up the items of a huge basket.
 
-The input has one row per ``basket`` and ``item``, neither null; repeats don't matter.
+The input has the columns ``basket`` and ``item``, neither null; repeated rows don't matter.
 
-Baskets up to a size limit are expanded into pairs, at a bounded cost per row. Larger ones never
-are. Among them, items that lie in exactly the same large baskets are *twins*: nothing but their
-ids tells them apart, so a few can stand in for all. That shrinks the large baskets, usually to a
+Baskets up to a size limit are expanded into pairs, at a bounded cost per row. Larger ones aren't.
+Among them, items that lie in exactly the same large baskets are *twins*: nothing but their ids
+tells them apart, so a few can stand in for all. That shrinks the large baskets, usually to a
 handful of items, and the same method is applied to what remains, with a higher limit.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.frames import union_all
@@ -17,46 +20,74 @@ from marketloom.operators.selection import top_per_key
 from marketloom.operators.sizes import measured
 from marketloom.sources.scratch import materialize
 
-PAIRING_LIMIT = 200
-_LIMIT_GROWTH = 4
 
+@dataclass(frozen=True)
+class Pairing:
+    """Which baskets are expanded into pairs. It affects the cost, never the result.
+
+    A basket is cut into ``slices`` and paired two slices at a time, so that raising the limit
+    makes more groups rather than larger ones.
+    """
+
+    slice_size: int = 200
+    slices: int = 1
+
+    @property
+    def limit(self) -> int:
+        return self.slice_size * self.slices
+
+    def widened(self) -> Self:
+        return replace(self, slices=4 * self.slices)
+
+    def slice_of(self, item: str) -> Column:
+        return F.pmod(F.xxhash64(item), F.lit(self.slices)) if self.slices > 1 else F.lit(0)
+
+    def tile_of(self, first_slice: Column, second_slice: Column) -> Column:
+        return F.least(first_slice, second_slice) * self.slices + F.greatest(first_slice, second_slice)
 
-def top_partners(members: DataFrame, top: int, pairing_limit: int = PAIRING_LIMIT) -> DataFrame:
+
+DEFAULT_PAIRING = Pairing()
+
+
+def top_partners(members: DataFrame, top: int, min_shared: int = 1, pairing: Pairing = DEFAULT_PAIRING) -> DataFrame:
     """Each ``item`` with its ``top`` partners by the number of ``shared`` baskets, ties to the smallest id.
 
-    Returns item, partner, shared and position. ``pairing_limit`` affects the cost, never the result.
+    Returns item, partner, shared and position. A partner shares at least ``min_shared`` baskets.
     """
-    small, large = _split_by_size(members, pairing_limit)
+    small, large = _split_by_size(members, pairing.limit)
+    pairs = _pair_counts(small, pairing)
+    is_link = F.col("shared") >= min_shared
     if large is None:
-        candidates = _both_ways(_pair_counts(small))
+        candidates = _both_ways(pairs.where(is_link))
     else:
         twins = _twins(large)
         # A partner that shares only large baskets with an item can rank no better than it does on those alone.
         candidates = (
-            _both_ways(_add_large_baskets(_pair_counts(small), large, twins))
-            .unionByName(_partners_in_large_baskets(large, twins, top, pairing_limit))
+            _both_ways(_add_large_baskets(pairs, large, twins).where(is_link))
+            .unionByName(_partners_in_large_baskets(large, twins, top, min_shared, pairing.widened()))
             .groupBy("item", "partner")
             .agg(F.max("shared").alias("shared"))
         )
     return top_per_key(candidates, ["item"], [F.desc("shared"), "partner"], top)
 
 
-def spanning_links(members: DataFrame, min_shared: int, pairing_limit: int = PAIRING_LIMIT) -> DataFrame:
+def spanning_links(members: DataFrame, min_shared: int, pairing: Pairing = DEFAULT_PAIRING) -> DataFrame:
     """Pairs of ``item`` and ``partner`` that share at least ``min_shared`` baskets.
 
     Not every such pair is listed, but enough of them to connect exactly the same items.
     """
-    small, large = _split_by_size(members, pairing_limit)
+    small, large = _split_by_size(members, pairing.limit)
+    pairs = _pair_counts(small, pairing)
     is_link = F.col("shared") >= min_shared
     if large is None:
-        return _pair_counts(small).where(is_link).drop("shared")
+        return pairs.where(is_link).drop("shared")
     twins = _twins(large)
-    through_small = _add_large_baskets(_pair_counts(small), large, twins).where(is_link)
+    through_small = _add_large_baskets(pairs, large, twins).where(is_link)
     linked_twins = twins.where(F.col("large_baskets") >= min_shared)
     leaders = linked_twins.groupBy("twin_key").agg(F.min("item").alias("partner"))
     to_leader = lookup(linked_twins, leaders, "twin_key").where(F.col("item") != F.col("partner"))
     leader_members = lookup(large, leaders.select(F.col("partner").alias("item")), "item", "left_semi")
-    among_leaders = spanning_links(leader_members, min_shared, pairing_limit * _LIMIT_GROWTH)
+    among_leaders = spanning_links(measured(leader_members, "leader_members"), min_shared, pairing.widened())
     return union_all(links.select("item", "partner") for links in (through_small, to_leader, among_leaders))
 
 
@@ -69,13 +100,22 @@ def _split_by_size(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame
     return lookup(members, oversized, "basket", "left_anti"), materialize(large, "large_basket_members")
 
 
-def _pair_counts(members: DataFrame) -> DataFrame:
+def _pair_counts(members: DataFrame, pairing: Pairing) -> DataFrame:
     """Each pair once, the smaller id as ``item``, with the number of baskets that hold both."""
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    firsts = baskets.where(F.size("items") > 1).select("items", F.posexplode("items").alias("index", "item"))
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    pairs = firsts.select("item", F.explode(later_items).alias("partner"))
-    return pairs.groupBy("item", "partner").agg(F.count("*").alias("shared"))
+    own_slice = pairing.slice_of("item")
+    tiles = (
+        members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.lit(pairing.slices - 1))))
+        .groupBy("basket", pairing.tile_of(own_slice, F.col("other_slice")).alias("tile"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .where(F.size("items") > 1)
+    )
+    return (
+        tiles.select("tile", "items", F.posexplode("items").alias("index", "item"))
+        .select("tile", "item", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("partner"))
+        .where(pairing.tile_of(own_slice, pairing.slice_of("partner")) == F.col("tile"))
+        .groupBy("item", "partner")
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -91,35 +131,47 @@ def _twins(large: DataFrame) -> DataFrame:
 
 
 def _add_large_baskets(pairs: DataFrame, large: DataFrame, twins: DataFrame) -> DataFrame:
-    """Add to each pair's count the large baskets that hold both, probing from the item that is in fewer."""
-    pairs = materialize(pairs, "item_pairs")
-    ranked = pairs
+    """Add to each pair's count the large baskets that hold both items.
+
+    Twins share all of theirs. For any other pair, the baskets of the item that is in fewer are probed.
+    """
+    described = pairs = materialize(pairs, "item_pairs")
     for end in ("item", "partner"):
-        reach = twins.select(F.col("item").alias(end), F.struct("large_baskets", "item").alias(f"{end}_reach"))
-        ranked = lookup(ranked, reach, end, "inner", keys_from=pairs)
-    probes = ranked.select(
+        reach = F.struct("large_baskets", "item", "twin_key").alias(f"{end}_reach")
+        described = lookup(described, twins.select(F.col("item").alias(end), reach), end, keys_from=pairs)
+    are_twins = F.col("item_reach.twin_key") == F.col("partner_reach.twin_key")
+    counted = described.select(
         "item",
         "partner",
-        F.least("item_reach", "partner_reach")["item"].alias("rarer"),
-        F.greatest("item_reach", "partner_reach")["item"].alias("commoner"),
+        (F.col("shared") + F.when(are_twins, F.col("item_reach.large_baskets")).otherwise(0)).alias("shared"),
+        F.when(~are_twins, F.least("item_reach", "partner_reach")["item"]).alias("rarer"),
     )
-    in_both = probes.join(large.withColumnRenamed("item", "rarer"), "rarer").join(
-        large.withColumnRenamed("item", "commoner"), ["commoner", "basket"], "left_semi"
+    counted = materialize(counted, "counted_pairs")
+
+    unsettled = counted.where(F.col("rarer").isNotNull())
+    commoner = F.when(F.col("rarer") == F.col("item"), F.col("partner")).otherwise(F.col("item"))
+    in_both = (
+        unsettled.withColumns({"commoner": commoner, "shared": F.lit(1)})
+        .join(large.withColumnRenamed("item", "rarer"), "rarer")
+        .join(large.withColumnRenamed("item", "commoner"), ["commoner", "basket"], "left_semi")
     )
-    counts = pairs.unionByName(in_both.select("item", "partner", F.lit(1).alias("shared")))
-    return counts.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+    probed = union_all([unsettled, in_both]).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+    return counted.where(F.col("rarer").isNull()).drop("rarer").unionByName(probed)
 
 
-def _partners_in_large_baskets(large: DataFrame, twins: DataFrame, top: int, pairing_limit: int) -> DataFrame:
+def _partners_in_large_baskets(
+    large: DataFrame, twins: DataFrame, top: int, min_shared: int, pairing: Pairing
+) -> DataFrame:
     """Each item's ``top`` partners when only large baskets count.
 
     Of a set of twins only the ``top + 1`` smallest can be anyone's partner, since they win every
     tie. All later twins have the same partners as the last of those.
     """
+    twins = twins.where(F.col("large_baskets") >= min_shared)
     leaders = materialize(top_per_key(twins, ["twin_key"], ["item"], top + 1), "leading_twins")
-    leader_members = lookup(large, leaders, "item", "left_semi")
+    leader_members = measured(lookup(large, leaders, "item", "left_semi"), "leader_members")
     partner_lists = (
-        top_partners(leader_members, top, pairing_limit * _LIMIT_GROWTH)
+        top_partners(leader_members, top, min_shared, pairing)
         .groupBy(F.col("item").alias("stand_in"))
         .agg(F.collect_list(F.struct("partner", "shared")).alias("partners"))
     )

@@ -13,11 +13,17 @@ from marketloom.sources.tables import RawTables
 from marketloom.warehouse.build import Warehouse
 
 
-def publish_business_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the warehouse from the raw tables, export the 14 standard reports, and count each export's rows."""
+def publish_business_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Export the 14 standard reports, and count each export's rows.
+
+    They are read from the warehouse in ``warehouse_dir``. Without one, a warehouse is built first.
+    """
     folder = output_dir or new_folder(spark, "published")
-    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, f"{folder}/warehouse")
-    warehouse.rebuild(raw, REQUIRED_TABLES)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir or f"{folder}/warehouse")
+    if warehouse_dir is None:
+        warehouse.rebuild(raw, REQUIRED_TABLES)
     return row_counts(publish_reports(warehouse, raw.payments, f"{folder}/reports"), label="report_name")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marketloom.session import shuffle_partitions
+from marketloom.sources.files import full_path
 from marketloom.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 
 
@@ -30,7 +31,8 @@ def save_table(rows: DataFrame, folder: str, name: str, schema: str, bucket_by:
     if bucket_by:
         buckets = shuffle_partitions(spark)
         writer = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
-    writer.saveAsTable(f"{schema}.{name}", "parquet", "overwrite", path=table_path(folder, name))
+    # The catalog would place a relative path under the schema's own folder.
+    writer.saveAsTable(f"{schema}.{name}", "parquet", "overwrite", path=full_path(spark, table_path(folder, name)))
     return spark.table(f"{schema}.{name}")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.operators.components import connected_components
-from marketloom.operators.cooccurrence import spanning_links, top_partners
+from marketloom.operators.cooccurrence import Pairing, spanning_links, top_partners
 from marketloom.operators.itemsets import frequent_itemsets
 from tests.support.compare import assert_rows, frame, rows_of
 
@@ -39,23 +39,24 @@ def components_of(links) -> dict:
     return {node: min(group) for node, group in groups.items() if len(group) > 1}
 
 
-@pytest.mark.parametrize("pairing_limit", [8, 200])
-def test_top_partners_do_not_depend_on_the_pairing_limit(members, baskets, pairing_limit):
+@pytest.mark.parametrize(("min_shared", "pairing_limit"), [(1, 8), (3, 8), (1, 200)])
+def test_top_partners_do_not_depend_on_the_pairing_limit(members, baskets, min_shared, pairing_limit):
     partners = defaultdict(list)
     for (item, partner), shared in shared_baskets(baskets).items():
-        partners[item].append((-shared, partner))
+        if shared >= min_shared:
+            partners[item].append((-shared, partner))
     expected = [
         (item, partner, -negated, position)
         for item, ranked in partners.items()
         for position, (negated, partner) in enumerate(sorted(ranked)[:3], start=1)
     ]
-    assert_rows(top_partners(members, 3, pairing_limit).select("item", "partner", "shared", "position"), expected)
+    assert_rows(top_partners(members, 3, min_shared, Pairing(pairing_limit)), expected)
 
 
 @pytest.mark.parametrize(("min_shared", "pairing_limit"), [(2, 8), (3, 8), (3, 200)])
 def test_spanning_links_connect_what_all_links_connect(members, baskets, min_shared, pairing_limit):
     all_links = {pair for pair, shared in shared_baskets(baskets).items() if shared >= min_shared}
-    found = rows_of(spanning_links(members, min_shared, pairing_limit))
+    found = rows_of(spanning_links(members, min_shared, Pairing(pairing_limit)))
     assert set(found) <= all_links
     assert components_of(found) == components_of(all_links)
 

@@ -1,4 +1,4 @@
-from pathlib import Path
+import shutil
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -43,6 +43,10 @@ def test_upserts_before_and_after_a_new_snapshot(spark, tmp_path, settings, by_v
     with session_settings(spark, settings):
         for number, rows in enumerate(batches):
             table.upsert(frame(spark, rows, SCHEMA), number)
+        superseded = table.superseded_folders()
+        assert superseded == [f"{tmp_path}/batch-{number:010d}-changes" for number in range(4)]
+        for folder in superseded:
+            shutil.rmtree(folder)
         assert_rows(table.read(), [("a", winner), ("b", 1), ("c", 2), ("d", 1)])
         assert_rows(table.read_keys(frame(spark, [("a",), ("z",)], "name string")), [("a", winner)])
-    assert [int(Path(folder).name.split("-")[1]) for folder in table.superseded_folders()] == [0, 1, 2]
+        assert table.read(before=4).count() == 3

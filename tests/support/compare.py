@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +25,8 @@ _DUCKDB_TYPES = {
     "array<string>": "VARCHAR[]",
 }
 
+_STDOUT_LOCK = Lock()
+
 # Settings under which small tables are handled like large ones: no broadcast, salting, many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,7 +62,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def physical_plan(result: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)
     return printed.getvalue()
 

@@ -11,6 +11,7 @@ from marketloom.plans.publish import BUSINESS_REPORTS
 from marketloom.plans.queries import publish_business_reports, run_end_to_end
 from marketloom.sources.schemas import RAW_SCHEMAS
 from marketloom.warehouse.build import STAR_SCHEMA
+from marketloom.warehouse.queries import build_warehouse
 from tests.support.compare import assert_rows, exported_records, run_sql
 from tests.support.plain_load import accepted_rows, judge_records
 
@@ -54,6 +55,12 @@ def test_exports_are_formatted_ordered_and_replaced_by_a_rerun(spark, large_samp
         assert_rows(summary, [(name, len(records) - 1) for name, records in expected.items()])
 
 
+def test_reports_can_come_from_a_warehouse_built_earlier(spark, awkward_dir, empty_dir, tmp_path):
+    build_warehouse(spark, awkward_dir, f"{tmp_path}/earlier")
+    publish_business_reports(spark, empty_dir, str(tmp_path), warehouse_dir=f"{tmp_path}/earlier")
+    assert exported_records(tmp_path / "reports", "seller_matrix") == expected_export("seller_matrix", awkward_dir)
+
+
 def test_a_stopped_run_resumes_after_its_finished_stages(spark, sample_dir, tmp_path):
     stop_before_the_reports(spark, sample_dir, tmp_path)
     with patch.object(end_to_end, "load_tables", side_effect=AssertionError("The load was repeated.")):

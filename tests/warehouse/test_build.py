@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from marketloom.operators.keys import KeyCheck, KeyViolationError
@@ -20,8 +22,8 @@ def faulty_items(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def cataloged(spark, awkward_dir, tmp_path_factory):
-    """A warehouse in the catalog, built twice over and then opened afresh."""
-    folder = str(tmp_path_factory.mktemp("warehouse"))
+    """A warehouse in the catalog at a relative path, built twice over and then opened afresh."""
+    folder = os.path.relpath(tmp_path_factory.mktemp("warehouse"))
     for _ in range(2):
         queries.build_warehouse(spark, awkward_dir, folder, schema="mart")
     return Warehouse(spark, folder, schema="mart")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, StructType, TimestampNTZType
 
+from marketloom.operators.sizes import spread
 from marketloom.sources.schemas import RAW_SCHEMAS, TEXT
 
 # A record runs to the next line ending outside quotes; a blank line matches nothing. The
@@ -37,7 +38,8 @@ def parse_records(landing: DataFrame, tables: Iterable[str] = RAW_SCHEMAS) -> Da
     """
     tables = list(tables)
     numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("index", "record")
-    lines = landing.where(F.col("table_name").isin(tables)).select("file_id", "table_name", numbered)
+    files = spread(landing.where(F.col("table_name").isin(tables)), "file_id")
+    lines = files.select("file_id", "table_name", numbered)
     reason = F.coalesce(*(F.when(F.col("table_name") == table, _misfit(RAW_SCHEMAS[table])) for table in tables))
     return _with_fields(lines.where(F.col("index") > 0)).select(
         "file_id",

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from marketloom.sources.scratch import materialize
 
+# Below this much input per core, a shuffle costs less than the cores that few or unsplittable files leave idle.
+_SPREAD_BYTES_PER_CORE = 64 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, from their files and without running anything."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast threshold."""
+    """Whether the rows are within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def measured(rows: DataFrame, name: str) -> DataFrame:
@@ -27,3 +35,9 @@ def sized_like(rows: DataFrame, source: DataFrame) -> DataFrame:
     Spark takes a join to be as large as the product of its sides, even one that only looks up a name.
     """
     return F.broadcast(rows) if is_small(source) else rows
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """The rows on all cores, for a step that does much work per byte. A large input is there without a shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(unique_key) if estimated_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE else rows

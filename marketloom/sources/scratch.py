@@ -46,8 +46,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, so that Spark knows its true size when planning joins."""
-    return write_table(rows, new_folder(rows.sparkSession, name), name)
+    """Like ``checkpoint``, but as a Parquet table, so that Spark knows its true size when planning joins.
+
+    The table's folder is made here and serves only this application, so it is removed when that exits.
+    """
+    folder = new_folder(rows.sparkSession, name)
+    table = write_table(rows, folder, name)
+    file_system, location = hadoop_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return table
 
 
 @contextmanager

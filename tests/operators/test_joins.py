@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import hot_keys, lookup, narrowed_to
-from marketloom.operators.sizes import is_small, measured, sized_like
+from marketloom.operators.sizes import is_small, measured, sized_like, spread
 from tests.support.compare import assert_rows, frame, largest_partition, physical_plan, rows_of, session_settings
 
 
@@ -58,3 +58,8 @@ def test_only_a_small_source_earns_a_broadcast(spark):
     large = spark.range(10**9)
     assert "Broadcast" in physical_plan(large.join(sized_like(large, spark.range(5)), "id", "left"))
     assert "Broadcast" not in physical_plan(large.join(sized_like(large, large), "id", "left"))
+
+
+def test_only_a_modest_input_is_shuffled_to_fill_the_cores(spark):
+    assert "Exchange" in physical_plan(spread(spark.range(1000), "id"))
+    assert "Exchange" not in physical_plan(spread(spark.range(10**13), "id"))

@@ -77,5 +77,5 @@ def _repeated_keys(records: DataFrame) -> DataFrame:
 
 def _enforce_key(records: DataFrame, repeats: DataFrame) -> DataFrame:
     key_fault = F.when(F.col("first_field").isNull(), "null_key").when(_place() != F.col("winner"), "repeated_key")
-    contested = lookup(records, repeats.select("first_field", "winner"), "first_field")
+    contested = lookup(records, repeats.select("first_field", "winner"), "first_field", salt_by="file_id")
     return contested.withColumn("reason", F.coalesce("reason", key_fault))

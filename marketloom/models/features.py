@@ -25,17 +25,18 @@ def basket_features() -> dict[str, Column]:
 def with_basket(orders: DataFrame, mart: Mart) -> DataFrame:
     """Add the item totals, their ``weight_g``, and the ``seller_id`` and ``category_name`` of the dearest item."""
     products = mart.products.select("product_id", "category_name", "product_weight_g")
+    items = lookup(mart.raw.items, products, "product_id", salt_by="order_id")
     # Structs compare field by field and a null is the least value, so the greatest is the dearest item.
     dearest = F.max(F.struct("price", "seller_id", "category_name")).alias("dearest")
     weight = F.sum("product_weight_g").alias("weight_g")
-    totalled = with_item_totals(orders, lookup(mart.raw.items, products, "product_id"), dearest, weight)
+    totalled = with_item_totals(orders, items, dearest, weight)
     return totalled.select("*", "dearest.seller_id", "dearest.category_name").drop("dearest")
 
 
 def with_basket_and_route(orders: DataFrame, mart: Mart) -> DataFrame:
     """``with_basket``, and that seller's state and ``distance_km`` from the order's ``customer_zip``."""
     destinations = mart.zip_positions.withColumnRenamed("zip_code", "customer_zip")
-    baskets = with_basket(lookup(orders, destinations, "customer_zip"), mart)
+    baskets = with_basket(lookup(orders, destinations, "customer_zip", salt_by="order_id"), mart)
     sellers = with_position(mart.raw.sellers, mart.zip_positions, "seller")
     routed = lookup(baskets, sellers, "seller_id", keys_from=mart.raw.items)
     return routed.withColumn("distance_km", distance_km("seller_lat", "seller_lng", "lat", "lng"))

@@ -23,8 +23,9 @@ _EXTRA_BUYERS = 20
 def purchased_products(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each person with each known product that they have ordered."""
     buyers = orders.where(F.col(PERSON).isNotNull()).select("order_id", PERSON)
-    known_items = lookup(items, products.select("product_id"), "product_id", "left_semi")
-    return lookup(known_items, buyers, "order_id", "inner", keys_from=items).select(PERSON, "product_id").distinct()
+    known_items = lookup(items, products.select("product_id"), "product_id", "left_semi", salt_by="order_id")
+    bought = lookup(known_items, buyers, "order_id", "inner", salt_by="product_id", keys_from=items)
+    return bought.select(PERSON, "product_id").distinct()
 
 
 def recommend(purchases: DataFrame, top: int = 5, neighbours: int = 10, best_sellers: int = 10) -> DataFrame:
@@ -56,9 +57,9 @@ def recommend(purchases: DataFrame, top: int = 5, neighbours: int = 10, best_sel
 
 def _candidates(purchases: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
     """Each person's ``score`` for every neighbour of their purchases that they don't have."""
-    lists = lookup(purchases, _neighbour_lists(purchases, popularity, neighbours), "product_id", "inner")
     return (
-        lists.select(PERSON, F.inline("neighbours"))
+        lookup(purchases, _neighbour_lists(purchases, popularity, neighbours), "product_id", "inner", salt_by=PERSON)
+        .select(PERSON, F.inline("neighbours"))
         .groupBy(PERSON, "product_id")
         .agg(F.sum("score").alias("score"))
         .join(purchases, [PERSON, "product_id"], "left_anti")

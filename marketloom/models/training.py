@@ -61,7 +61,7 @@ def _predict(examples: DataFrame, key: str, features: Features, family: str) ->
     inputs = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(features.numeric, means, strict=True)]
     encoded = examples
     for category in features.categorical:
-        encoded = lookup(encoded, _label_totals(labelled, category), category, keys_from=examples)
+        encoded = lookup(encoded, _label_totals(labelled, category), category, salt_by=key, keys_from=examples)
         inputs.append(_mean_label_elsewhere(category, mean_label))
     vectors = checkpoint(encoded.select(key, "label", array_to_vector(F.array(*inputs)).alias("features")))
 

@@ -24,7 +24,8 @@ def cluster_positions(points: DataFrame, weight: str, clusters: int, tolerance:
     points' weighted mean, and there are as many non-empty clusters as asked, or as there are
     distinct positions. MLlib's k-means promises none of this, so its centres are stepped on until it holds.
     """
-    points = checkpoint(points)
+    # The starting centres are drawn in row order, so a fixed order makes the seed repeat them.
+    points = checkpoint(points.sortWithinPartitions("lat", "lng"))
     centres = [(0.0, 0.0)]
     if clusters > 1 and not points.isEmpty():
         features = points.select(array_to_vector(F.array("lat", "lng")).alias("features"), weight)

@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, source: str, target: str) -> DataFram
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to its smallest neighbour, if that is smaller than the node."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
-    return lookup(edges, smallest, "low").select("high", F.coalesce("smallest", "low").alias("low"))
+    return lookup(edges, smallest, "low", salt_by="high").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame, keys_from: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _small_star(edges: DataFrame, keys_from: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return (
-        lookup(edges, smallest, "high", keys_from=keys_from)
+        lookup(edges, smallest, "high", salt_by="low", keys_from=keys_from)
         .select(attached.alias("high"), F.col("smallest").alias("low"))
         .distinct()
     )

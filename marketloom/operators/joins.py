@@ -25,6 +25,8 @@ def lookup(
     dimension: DataFrame,
     key: str,
     how: Literal["left", "inner", "right", "left_semi", "left_anti"] = "left",
+    *,
+    salt_by: str | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that holds each ``key`` at most once.
@@ -34,6 +36,10 @@ def lookup(
     keys, null included. Their rows are salted over all shuffle partitions, and only their dimension
     rows are repeated to meet them.
 
+    A row's salt comes from its input partition, which parts even identical rows, and from the column
+    ``salt_by``, which parts those of one partition. Name one that varies and is read anyway. Neither
+    changes when a task is retried, so a retry sends every row where it went before.
+
     Where ``rows`` is costly to compute, ``keys_from`` names the table that its keys come from, to
     be sized and sampled in its place.
     """
@@ -45,7 +51,7 @@ def lookup(
     if hot and how == "right" and source is not rows:
         # A right join drops the unmatched repeats of a hot key, so that key must really occur in ``rows``.
         hot = hot_keys(rows, key)
-    return _salted_join(rows, dimension, key, how, hot) if hot else rows.join(dimension, key, how)
+    return _salted_join(rows, dimension, key, how, hot, salt_by or key) if hot else rows.join(dimension, key, how)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -67,12 +73,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in hottest.collect()]
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: list, salt_by: str) -> DataFrame:
     """Join on the key and a salt that is 0 for ordinary keys and 1 or more for hot ones."""
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin([F.lit(value) for value in hot if value is not None])
-    # The input partition spreads even identical rows, and gives the same salt when a task is retried.
-    row_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts + 1).otherwise(0)
+    hot_salt = F.pmod(F.xxhash64(F.spark_partition_id(), salt_by), F.lit(salts)).cast("int") + 1
+    row_salt = F.when(is_hot | F.col(key).isNull(), hot_salt).otherwise(0)
     all_salts = F.when(is_hot, F.sequence(F.lit(1), F.lit(salts))).otherwise(F.array(F.lit(0)))
 
     salted_rows = rows.withColumns({"_salt": row_salt, "_matched": F.lit(True)})

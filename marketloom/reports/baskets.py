@@ -118,7 +118,7 @@ def product_groups(items: DataFrame, min_shared_orders: int = 2) -> DataFrame:
     """Products joined by chains of repeated joint purchases. A group is named after its smallest product id."""
     nodes = connected_components(spanning_links(_product_members(items), min_shared_orders), "item", "partner")
     sizes = nodes.groupBy("component").agg(F.count("*").alias("group_size"))
-    return lookup(nodes, sizes, "component").select(
+    return lookup(nodes, sizes, "component", salt_by="node").select(
         F.col("node").alias("product_id"), F.col("component").alias("group_id"), "group_size"
     )
 

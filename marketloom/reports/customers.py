@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import MONEY, money_total, ratio, share_of_total
 from marketloom.functions.rules import DELIVERED, buyer_type, has_status
 from marketloom.functions.temporal import days_between, latest_first, month_label, month_start, months_between
-from marketloom.operators.joins import lookup
 from marketloom.operators.ordering import sorted_blocks, with_grades, with_neighbours
 from marketloom.operators.selection import sort_key
 from marketloom.sources.scratch import checkpoint
@@ -24,9 +23,11 @@ def dated_purchases(orders: DataFrame) -> DataFrame:
 def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One-time and repeat buyers, over orders of every status. Customers without a person form one buyer."""
     return (
-        lookup(orders.select("customer_id"), customers.select("customer_id", PERSON), "customer_id", "inner")
+        orders.groupBy("customer_id")
+        .count()
+        .join(customers, "customer_id")
         .groupBy(PERSON)
-        .agg(F.count("*").alias("orders"))
+        .agg(F.sum("count").alias("orders"))
         .groupBy(buyer_type("orders").alias("buyer_type"))
         .agg(F.count("*").alias("customer_count"))
         .withColumn("share_of_base", share_of_total("customer_count"))

@@ -108,9 +108,9 @@ def delivery_lanes(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> D
     lane = ("seller_state", "customer_state")
     outcome = ("actual_lead_time_days", "is_late_delivery")
     delivered = orders.where(has_status(DELIVERED)).select("order_id", "customer_state", *outcome)
-    sent_items = lookup(items, sellers.select("seller_id", "seller_state"), "seller_id")
+    sent_items = lookup(items, sellers.select("seller_id", "seller_state"), "seller_id", salt_by="order_id")
     return (
-        lookup(sent_items, delivered, "order_id", "inner", keys_from=items)
+        lookup(sent_items, delivered, "order_id", "inner", salt_by="freight_value", keys_from=items)
         .groupBy("order_id", *lane, *outcome)
         .agg(F.sum("freight_value").alias("freight"))
         .groupBy(*lane)

@@ -16,7 +16,7 @@ def with_position(parties: DataFrame, positions: DataFrame, party: str) -> DataF
     """Add ``<party>_lat`` and ``<party>_lng`` to the customers or sellers, null if their prefix has no position."""
     prefix = f"{party}_zip_code_prefix"
     named = positions.withColumnsRenamed({"zip_code": prefix, "lat": f"{party}_lat", "lng": f"{party}_lng"})
-    return sized_like(lookup(parties, named, prefix), parties)
+    return sized_like(lookup(parties, named, prefix, salt_by=f"{party}_id"), parties)
 
 
 def geocode_customers(customers: DataFrame, locations: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def geocode_customers(customers: DataFrame, locations: DataFrame) -> DataFrame:
         .when(plain_spelling(given) == F.col("plain_city"), "variant")
         .otherwise("different")
     )
-    placed = lookup(customers, measured(places, "zip_places"), "customer_zip_code_prefix")
+    placed = lookup(customers, measured(places, "zip_places"), "customer_zip_code_prefix", salt_by="customer_id")
     return placed.select("customer_id", "lat", "lng", "zip_city", city_match.alias("city_match"))
 
 
@@ -52,10 +52,10 @@ def distance_bands(
 ) -> DataFrame:
     """Freight, delivery time and lateness of delivered items by how far they travelled; a null band if unknown."""
     delivered = orders.where(has_status(DELIVERED))
-    destinations = lookup(delivered, with_position(customers, positions, "customer"), "customer_id")
-    sent_items = lookup(items, with_position(sellers, positions, "seller"), "seller_id")
+    destinations = lookup(delivered, with_position(customers, positions, "customer"), "customer_id", salt_by="order_id")
+    sent_items = lookup(items, with_position(sellers, positions, "seller"), "seller_id", salt_by="order_id")
     return (
-        lookup(sent_items, destinations, "order_id", "inner", keys_from=items)
+        lookup(sent_items, destinations, "order_id", "inner", salt_by="freight_value", keys_from=items)
         .withColumn("km", distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
         .groupBy((F.floor(F.col("km") / band_km) * band_km).cast("int").alias("band_km"))
         .agg(

@@ -30,7 +30,7 @@ def monthly_method_mix_text(payments: DataFrame, orders: DataFrame) -> DataFrame
     dated = orders.where(F.col("purchase_ts").isNotNull()).select("order_id", month_start("purchase_ts").alias("month"))
     month_sizes = dated.groupBy("month").agg(F.count("*").alias("all_orders"))
     return (
-        lookup(payments, dated, "order_id", "inner")
+        lookup(payments, dated, "order_id", "inner", salt_by="payment_value")
         .groupBy("month", "payment_type")
         .agg(money_sum("payment_value").alias("volume"), F.count_distinct("order_id").alias("orders"))
         .join(month_sizes, "month")
@@ -53,7 +53,8 @@ def method_friction(payments: DataFrame, orders: DataFrame) -> DataFrame:
         hours_between("purchase_ts", "approved_ts").alias("hours_to_approve"),
     )
     return (
-        lookup(payments.select("order_id", "payment_type"), outcomes, "order_id", "inner")
+        lookup(payments, outcomes, "order_id", "inner", salt_by="payment_value")
+        .select("payment_type", *outcomes.columns)
         .distinct()
         .groupBy("payment_type")
         .agg(

@@ -63,7 +63,7 @@ def category_revenue_by_item(orders: DataFrame, items: DataFrame, products: Data
     """Delivered revenue and freight with each item in its own category; unknown products form a null one."""
     delivered = orders.where(has_status(DELIVERED)).select("order_id")
     return (
-        lookup(with_category(items, products), delivered, "order_id", "left_semi", keys_from=items)
+        lookup(with_category(items, products), delivered, "order_id", "left_semi", salt_by="price", keys_from=items)
         .groupBy("category_name")
         .agg(
             F.count("*").alias("units"),

@@ -105,7 +105,7 @@ def _performance(items: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.max("is_late_delivery").alias("is_late_delivery"),
     )
     return (
-        lookup(items, per_order, "order_id")
+        lookup(items, per_order, "order_id", salt_by="seller_id")
         .groupBy("order_id", "seller_id", "is_late_delivery")
         .agg(*(F.sum(name).alias(name) for name in ("price", "score_total", "score_count")))
         .groupBy("seller_id")
@@ -127,7 +127,7 @@ def dispatch_delays(items: DataFrame, orders: DataFrame) -> DataFrame:
     handed_over = orders.where(F.col("carrier_ts").isNotNull()).select("order_id", "carrier_ts")
     is_missed = F.col("carrier_ts") > F.col("deadline")
     return (
-        lookup(due_items, handed_over, "order_id", "inner")
+        lookup(due_items, handed_over, "order_id", "inner", salt_by="seller_id")
         .groupBy("order_id", "seller_id", "carrier_ts")
         .agg(F.max("shipping_limit_date").alias("deadline"))
         .groupBy("seller_id")

@@ -36,7 +36,7 @@ def dim_products(products: DataFrame, translations: DataFrame, unknown: str = UN
     Of several translations the smallest counts, so an untidy translation table never doubles a product.
     """
     english = translations.groupBy("product_category_name").agg(F.min("product_category_name_english").alias("english"))
-    return lookup(products, english, "product_category_name").select(
+    return lookup(products, english, "product_category_name", salt_by="product_id").select(
         "product_id",
         F.coalesce("english", "product_category_name", F.lit(unknown)).alias("category_name"),
         "product_photos_qty",

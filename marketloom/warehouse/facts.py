@@ -41,7 +41,7 @@ def with_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def with_customer(orders: DataFrame, customers: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the person, city, state and ``customer_zip`` of each order's customer, null if it is unknown."""
     addresses = customers.withColumnRenamed("customer_zip_code_prefix", "customer_zip")
-    return lookup(orders, addresses, "customer_id", keys_from=keys_from)
+    return lookup(orders, addresses, "customer_id", salt_by="order_purchase_timestamp", keys_from=keys_from)
 
 
 def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def with_analyst_names(orders: DataFrame) -> DataFrame:
 
 def with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Add each item's ``category_name`` from the product dimension, null if its product is unknown."""
-    return lookup(items, products.select("product_id", "category_name"), "product_id")
+    return lookup(items, products.select("product_id", "category_name"), "product_id", salt_by="order_id")
 
 
 def primary_category() -> Column:
@@ -92,7 +92,8 @@ def order_metrics(orders: DataFrame, reviews: DataFrame, keys_from: DataFrame |
     ``orders`` has analyst names and carries the customer's location, item totals and primary category.
     ``keys_from`` is the table that ``reviews`` is derived from, if it isn't stored itself.
     """
-    return lookup(reviews.select("order_id", "review_score"), orders, "order_id", "right", keys_from).select(
+    scores = reviews.select("order_id", "review_id", "review_score")
+    return lookup(scores, orders, "order_id", "right", salt_by="review_id", keys_from=keys_from).select(
         "order_id",
         "customer_id",
         "order_status",

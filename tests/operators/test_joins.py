@@ -30,6 +30,12 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(as_if_large, rows, dimensio
     assert largest_partition(lookup(rows, dimension, "key")) < 650
 
 
+def test_a_salting_column_spreads_the_rows_of_a_single_partition(as_if_large, rows, dimension):
+    joined = lookup(rows.coalesce(1), dimension, "key", salt_by="id")
+    assert largest_partition(joined) < 500
+    assert_rows(joined, rows_of(rows.join(dimension, "key", "left")))
+
+
 def test_right_lookup_keeps_a_key_that_is_hot_only_in_the_source(as_if_large, rows, dimension):
     cooled = rows.where(F.col("key") != 0)
     joined = lookup(cooled, dimension, "key", "right", keys_from=rows)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from marketloom.catalog import all_queries
@@ -12,6 +14,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == all_queries().keys()
 
 
+@pytest.mark.parametrize("document", ["README.md", "docs/queries.md"])
+def test_every_query_is_documented(document):
+    text = (Path(__file__).parents[1] / document).read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in text] == []
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [(["no_such_query"], "invalid choice"), (["purchase_heatmap", "--month", "2018-01"], "takes no --month")],

@@ -18,6 +18,7 @@ from marketloom.operators.frames import union_all
 from marketloom.operators.joins import lookup
 from marketloom.operators.selection import top_per_key
 from marketloom.operators.sizes import measured
+from marketloom.session import shuffle_partitions
 from marketloom.sources.scratch import materialize
 
 
@@ -103,14 +104,16 @@ def _split_by_size(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame
 def _pair_counts(members: DataFrame, pairing: Pairing) -> DataFrame:
     """Each pair once, the smaller id as ``item``, with the number of baskets that hold both."""
     own_slice = pairing.slice_of("item")
-    tiles = (
-        members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.lit(pairing.slices - 1))))
-        .groupBy("basket", pairing.tile_of(own_slice, F.col("other_slice")).alias("tile"))
+    placed = members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.lit(pairing.slices - 1))))
+    placed = placed.withColumn("tile", pairing.tile_of(own_slice, F.col("other_slice")))
+    if pairing.slices > 1:
+        # Few rows make many pairs here. A stated number of tasks keeps Spark from merging them by their input size.
+        placed = placed.repartition(shuffle_partitions(members.sparkSession), "basket", "tile")
+    return (
+        placed.groupBy("basket", "tile")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .where(F.size("items") > 1)
-    )
-    return (
-        tiles.select("tile", "items", F.posexplode("items").alias("index", "item"))
+        .select("tile", "items", F.posexplode("items").alias("index", "item"))
         .select("tile", "item", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("partner"))
         .where(pairing.tile_of(own_slice, pairing.slice_of("partner")) == F.col("tile"))
         .groupBy("item", "partner")

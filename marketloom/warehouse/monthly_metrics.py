@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import money_total
 from marketloom.functions.temporal import month_label
 from marketloom.sources import files
-from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import table_path, write_table
 
 TABLE_NAME = "order_metrics"
@@ -44,8 +43,6 @@ def keep_current(order_metrics: DataFrame, folder: str, month: str | None) -> Da
     """Refresh ``month``, after filling in all other months if the table is new, and return the stored table."""
     spark = order_metrics.sparkSession
     if not _is_stored(spark, folder):
-        # Both writes read the view, so its joins are done once beforehand.
-        order_metrics = materialize(order_metrics, TABLE_NAME)
         write_months(order_metrics.where(~_purchased_in(month).eqNullSafe(True)), folder)
     refresh_month(order_metrics, folder, month)
     return spark.read.schema(_with_month(order_metrics).schema).parquet(table_path(folder, TABLE_NAME))

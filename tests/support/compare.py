@@ -1,12 +1,10 @@
 """Making small frames, inspecting results, and comparing them with expected rows and SQL statements."""
 
 import csv
-import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
-from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -25,8 +23,6 @@ _DUCKDB_TYPES = {
     "array<string>": "VARCHAR[]",
 }
 
-_STDOUT_LOCK = Lock()
-
 # Settings under which small tables are handled like large ones: no broadcast, salting, many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -62,9 +58,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def physical_plan(result: DataFrame, mode: str = "simple") -> str:
-    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print. Capturing its output instead wouldn't be safe across threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def largest_partition(result: DataFrame) -> int:

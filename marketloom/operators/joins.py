@@ -1,57 +1,65 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.sizes import is_small
 from marketloom.session import shuffle_partitions
 
-# Session setting: the number of rows from which a key is spread over several tasks.
+# Session setting: a key with fewer rows than this is never salted, however small the table.
 HOT_KEY_ROWS_SETTING = "spark.marketloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# The sample is sized to catch about this many rows of a key that is only just hot.
+# The sample is sized to catch about this many rows of a key that only just has that many.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# Keys beyond the hottest so many are joined unsalted, where adaptive execution can still split them.
-_MAX_SALTED_KEYS = 256
+# A key is hot from half of one task's share of the rows, so there can't be more than two per task.
+_HOT_KEYS_PER_TASK = 2
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 8
 
+Names = str | Sequence[str]
+
 
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
-    key: str,
+    key: Names,
     how: Literal["left", "inner", "right", "left_semi", "left_anti"] = "left",
     *,
-    salt_by: str | None = None,
+    salt_by: Names | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that holds each ``key`` at most once.
 
     The result is that of a plain join. If a side is within the session's broadcast threshold, it
-    is a plain join, and Spark broadcasts as it sees fit. Otherwise the key column is sampled for hot
-    keys, null included. Their rows are salted over all shuffle partitions, and only their dimension
-    rows are repeated to meet them.
+    is a plain join, and Spark broadcasts as it sees fit. Otherwise the key is sampled for hot values,
+    null included. The rows of each are salted over as many tasks as its size calls for, and only its
+    dimension row is repeated to meet them. A key of several columns needs equal types on both sides.
 
-    A row's salt comes from its input partition, which parts even identical rows, and from the column
-    ``salt_by``, which parts those of one partition. Name one that varies and is read anyway. Neither
-    changes when a task is retried, so a retry sends every row where it went before.
+    A row's salt is a hash of its columns ``salt_by``, by default of all. Name some that vary and are
+    read anyway. Since it depends on nothing but the row, a retried task sends every row where it went
+    before, and a filter on the result still reaches the scans. Rows that are equal in those columns
+    stay together, where adaptive execution can still split them.
 
     Where ``rows`` is costly to compute, ``keys_from`` names the table that its keys come from, to
     be sized and sampled in its place.
     """
+    keys = _listed(key)
     source = rows if keys_from is None else keys_from
     if is_small(source) or (how != "right" and is_small(dimension)):
-        return rows.join(dimension, key, how)
+        return rows.join(dimension, keys, how)
     keeps_null_keys = how in ("left", "left_anti")
-    hot = [value for value in hot_keys(source, key) if value is not None or keeps_null_keys]
+    hot = hot_keys(source, keys, keeps_null_keys)
     if hot and how == "right" and source is not rows:
         # A right join drops the unmatched repeats of a hot key, so that key must really occur in ``rows``.
-        hot = hot_keys(rows, key)
-    return _salted_join(rows, dimension, key, how, hot, salt_by or key) if hot else rows.join(dimension, key, how)
+        hot = hot_keys(rows, keys, keeps_null_keys)
+    if not hot:
+        return rows.join(dimension, keys, how)
+    return _salted_join(rows, dimension, keys, how, hot, _listed(salt_by or rows.columns))
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -64,25 +72,51 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that a sample shows to be hot, hottest first. This runs a Spark job."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(rate, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= hot_rows * rate).orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS)
-    return [row[key] for row in hottest.collect()]
-
+def hot_keys(rows: DataFrame, key: Names, with_null: bool = True) -> dict[int, list]:
+    """The values of ``key`` that a sample shows to be hot, by the number of salts they need. This runs a Spark job.
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: list, salt_by: str) -> DataFrame:
+    A key of several columns is given as their hash.
+    """
+    spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+    values = rows.select(_value_of(_listed(key)).alias("value"))
+    sample = (values if with_null else values.dropna()).sample(rate, seed=0)
+    frequent = sample.groupBy("value").count().where(F.col("count") >= least_rows * rate)
+    candidates = frequent.orderBy(F.desc("count")).take(_HOT_KEYS_PER_TASK * tasks)
+    if not candidates:
+        return {}
+    task_share = sample.count() / tasks
+    hot: dict[int, list] = {}
+    for value, count in candidates:
+        if count * _HOT_KEYS_PER_TASK >= task_share:
+            hot.setdefault(2 ** math.ceil(math.log2(_SALTS_PER_TASK * count / task_share)), []).append(value)
+    return hot
+
+
+def _salted_join(
+    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: dict[int, list], salt_by: list[str]
+) -> DataFrame:
     """Join on the key and a salt that is 0 for ordinary keys and 1 or more for hot ones."""
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin([F.lit(value) for value in hot if value is not None])
-    hot_salt = F.pmod(F.xxhash64(F.spark_partition_id(), salt_by), F.lit(salts)).cast("int") + 1
-    row_salt = F.when(is_hot | F.col(key).isNull(), hot_salt).otherwise(0)
-    all_salts = F.when(is_hot, F.sequence(F.lit(1), F.lit(salts))).otherwise(F.array(F.lit(0)))
+    value = _value_of(keys)
+    salts = F.lit(0)
+    for count, values in hot.items():
+        is_listed = value.isin([F.lit(listed) for listed in values if listed is not None])
+        salts = F.when(is_listed | value.isNull() if None in values else is_listed, count).otherwise(salts)
+    row_salt = F.when(salts > 0, F.pmod(F.xxhash64(*salt_by), salts).cast("int") + 1).otherwise(0)
+    all_salts = F.sequence(F.least(salts, F.lit(1)), salts)
 
     salted_rows = rows.withColumns({"_salt": row_salt, "_matched": F.lit(True)})
-    joined = salted_rows.join(dimension.withColumn("_salt", F.explode(all_salts)), [key, "_salt"], how)
+    joined = salted_rows.join(dimension.withColumn("_salt", F.explode(all_salts)), [*keys, "_salt"], how)
     if how == "right":
         joined = joined.where(F.col("_matched") | (F.col("_salt") == 0))
     return joined.drop("_salt", "_matched")
+
+
+def _value_of(keys: list[str]) -> Column:
+    return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+
+
+def _listed(names: Names) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)

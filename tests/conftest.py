@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from marketloom.session import build_session
-from tests.support.compare import AS_IF_LARGE, session_settings
+from marketloom.session import build_session, session_settings
+from tests.support.compare import AS_IF_LARGE
 from tests.support.marketplace import awkward_marketplace, write_tables
 
 

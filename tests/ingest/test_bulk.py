@@ -7,8 +7,9 @@ from py4j.protocol import Py4JJavaError
 
 from marketloom.ingest.bulk import load_exports, read_export
 from marketloom.operators.keys import KeyViolationError
+from marketloom.session import session_settings
 from marketloom.sources.schemas import RAW_SCHEMAS
-from tests.support.compare import assert_rows, session_settings
+from tests.support.compare import assert_rows
 from tests.support.marketplace import read_rows, write_exports
 
 

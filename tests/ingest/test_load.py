@@ -9,9 +9,10 @@ import pytest
 from marketloom.ingest import queries
 from marketloom.ingest.landing import read_landing_folder
 from marketloom.ingest.load import load_tables
+from marketloom.session import session_settings
 from marketloom.sources.schemas import RAW_SCHEMAS
 from marketloom.sources.tables import RawTables
-from tests.support.compare import AS_IF_LARGE, assert_rows, rows_of, session_settings
+from tests.support.compare import AS_IF_LARGE, assert_rows, rows_of
 from tests.support.marketplace import at, landed, write_tables
 from tests.support.plain_load import accepted_rows, judge_records
 

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.joins import hot_keys, lookup, narrowed_to
 from marketloom.operators.sizes import is_small, measured, sized_like, spread
-from tests.support.compare import assert_rows, frame, largest_partition, physical_plan, rows_of, session_settings
+from marketloom.session import session_settings
+from tests.support.compare import assert_rows, frame, largest_partition, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -44,7 +45,26 @@ def test_right_lookup_keeps_a_key_that_is_hot_only_in_the_source(as_if_large, ro
 
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
-    assert hot_keys(rows, "key") == [-1]
+    assert hot_keys(rows, "key") == {32: [-1]}
+
+
+def test_each_hot_key_gets_salts_for_its_own_size(spark, as_if_large):
+    key = F.when(F.col("id") < 3000, -1).when(F.col("id") < 3700, -2).when(F.col("id") < 4000, -3)
+    rows = spark.range(8000).select(key.otherwise(F.col("id")).alias("key"))
+    assert hot_keys(rows, "key") == {32: [-1], 8: [-2]}
+
+
+def test_a_large_cluster_has_room_for_all_its_hot_keys(spark, as_if_large):
+    rows = spark.range(12_000).select((F.col("id") % 300).alias("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert sorted(hot_keys(rows, "key")[8]) == list(range(300))
+
+
+def test_a_key_of_several_columns_is_salted(as_if_large, rows, dimension):
+    rows, dimension = rows.withColumn("part", F.col("id") % 2), dimension.withColumn("part", F.lit(0).cast("long"))
+    joined = lookup(rows, dimension, ["key", "part"], salt_by="id")
+    assert "_salt" in physical_plan(joined)
+    assert_rows(joined, rows_of(rows.join(dimension, ["key", "part"], "left")))
 
 
 def test_narrowing_drops_rows_only_by_broadcast(spark, rows):

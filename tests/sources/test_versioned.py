@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from marketloom.session import session_settings
 from marketloom.sources.versioned import KeyedTable, VersionedTable
-from tests.support.compare import AS_IF_LARGE, assert_rows, frame, session_settings
+from tests.support.compare import AS_IF_LARGE, assert_rows, frame
 
 SCHEMA = "name string, version int"
 

@@ -2,8 +2,7 @@
 
 import csv
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -14,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketloom.catalog import Query, sql_statement, with_shared_definitions
-from marketloom.sources.schemas import INPUT_SCHEMAS
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -31,21 +29,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The rows as a DataFrame. Going through Arrow spares every later action a Python worker."""
     fields = StructType.fromDDL(schema)
@@ -78,13 +61,11 @@ def exported_records(folder: Path | str, name: str) -> list[tuple]:
 
 
 def run_sql(statement: str, data_dir: str):
-    """The statement as a DuckDB relation over whichever input tables the folder holds."""
+    """The statement as a DuckDB relation over whichever tables the folder holds."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
     return connection.sql(statement)
 
 

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from marketloom.reports import queries
+from marketloom.session import session_settings
 from marketloom.sources.tables import RawTables
 from marketloom.warehouse import dimensions, facts
 from marketloom.warehouse.mart import Mart
-from tests.support.compare import physical_plan, session_settings
+from tests.support.compare import physical_plan
 
 
 @pytest.fixture

@@ -8,7 +8,8 @@ import pytest
 
 from marketloom.catalog import all_queries, sql_statement
 from marketloom.plans.publish import BUSINESS_REPORTS
-from tests.support.compare import AS_IF_LARGE, assert_matches_sql, physical_plan, session_settings
+from marketloom.session import session_settings
+from tests.support.compare import AS_IF_LARGE, assert_matches_sql, physical_plan
 
 STATED = {name: query for name, query in all_queries().items() if sql_statement(query)}
 LISTED_IN_ORDER = {*BUSINESS_REPORTS, "raw_load_audit", "revenue_reconciliation", "seller_segment_revenue"}

@@ -152,10 +152,13 @@ def _block_around(text: str, cue: re.Match, earliest: int) -> tuple[int, int]:
 def _align(wording: Sequence[str], block: Sequence[str]) -> _Fit | None:
     """The exact differences in words between a template and the part of the block that it matches, if any."""
     steps = SequenceMatcher(None, wording, block, autojunk=False).get_opcodes()
-    equal = [(first, stop) for kind, _, _, first, stop in steps if kind == "equal"]
+    equal = [step[1:] for step in steps if step[0] == "equal"]
     if not equal:
         return None
-    first, stop, matched_words = equal[0][0], equal[-1][1], sum(end - start for start, end in equal)
+    # Words of the template before the first match or after the last face as many words of the block.
+    (unmatched_before, _, first, _), (_, matched_until, _, stop) = equal[0], equal[-1]
+    first, stop = max(0, first - unmatched_before), min(len(block), stop + len(wording) - matched_until)
+    matched_words = sum(end - start for _, _, start, end in equal)
     changes = [
         (wording[expected_start:expected_end], block[max(start, first) : min(end, stop)])
         for kind, expected_start, expected_end, start, end in steps

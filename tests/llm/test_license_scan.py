@@ -37,7 +37,7 @@ def test_case_line_breaks_and_comment_marks_make_no_difference(scanner):
     ("text", "is_confirmed", "differences"),
     [
         ("Released under the MIT License.", True, [("licensed", "released")]),
-        ("Licensed under the terms of the MIT License.", True, [("", "the terms of")]),
+        ("Licensed under the terms of the MIT License.", True, [("", "terms of the")]),
         ("This is not licensed under the MIT License.", False, [("", "not")]),
         ("Licensed under the Apache License, Version 1.1.", False, [("2", "1.1")]),
         ("Licensed under the modified MIT License.", False, [("", "modified")]),

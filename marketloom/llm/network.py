@@ -1,14 +1,15 @@
 """A two-layer network for a yes-or-no label, with its probabilities calibrated by a temperature (Guo et al., 2017)."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 _HIDDEN_UNITS = 32
-_STEPS = 800
+_STEPS = 1500
 _BATCH_ROWS = 128
-_LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 1e-3
+_LEARNING_RATE = 0.03
+_WEIGHT_DECAY = 1e-4
 _FOLDS = 3
 _TEMPERATURES = np.geomspace(0.1, 10, 81)
 
@@ -32,9 +33,12 @@ class Network(NamedTuple):
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
+def fit_network(features: np.ndarray, labels: np.ndarray, widths: Sequence[int] = (1,), seed: int = 0) -> Network:
     """Fit to labels of 0 and 1. The temperature is fitted on rows that cross-validation held back from the weights.
 
+    The columns form features of the given ``widths``. Each is scaled to the same total variance, so that with few
+    labels a wide feature doesn't drown out a narrow one.
+
     Unless both labels occur there is nothing to tell apart, and every input gets the smoothed share of label 1,
     which is a half if there are no rows.
     """
@@ -46,8 +50,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
     unseen_logits = np.empty(len(labels))
     for fold in np.unique(folds):
         held = folds == fold
-        unseen_logits[held] = _fit_weights(features[~held], labels[~held], seed).logits(features[held])
-    return _fit_weights(features, labels, seed)._replace(temperature=fit_temperature(unseen_logits, labels))
+        unseen_logits[held] = _fit_weights(features[~held], labels[~held], widths, seed).logits(features[held])
+    return _fit_weights(features, labels, widths, seed)._replace(temperature=fit_temperature(unseen_logits, labels))
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -58,10 +62,10 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
-def _fit_weights(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
+def _fit_weights(features: np.ndarray, labels: np.ndarray, widths: Sequence[int], seed: int) -> Network:
     """Minimise the cross-entropy with Adam, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) * np.sqrt(np.repeat(widths, widths))
     inputs, width = (features - centre) / scale, features.shape[1]
     weights = [
         random.normal(0, width**-0.5, (width, _HIDDEN_UNITS)),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import one_row_per_id, text_or_empty
 from marketloom.llm.network import Network, fit_network
-from marketloom.llm.word_vectors import FEATURES, learn_word_vectors, pooled_features
+from marketloom.llm.word_vectors import FEATURE_WIDTHS, learn_word_vectors, pooled_features
 from marketloom.llm.words import text_chunks
 
 
@@ -44,8 +44,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_labelled_rows: i
     labelled = one_row_per_id(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
     rows = labelled.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), text_or_empty().alias("text"))
     rows = rows.mapInArrow(described, "doc_id long, quality int, features array<double>").toArrow().sort_by("doc_id")
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    return QualityModel(vectors, fit_network(features, rows["quality"].to_numpy()))
+    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, sum(FEATURE_WIDTHS))
+    return QualityModel(vectors, fit_network(features, rows["quality"].to_numpy(), FEATURE_WIDTHS))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -19,8 +19,9 @@ from marketloom.llm.corpus import text_or_empty
 from marketloom.llm.words import Words, enumerate_runs, run_starts, scramble, text_chunks
 
 DIMENSIONS = 32
-# The mean of the words' vectors by spelling and by shape, the likeness of neighbours, and the number of words.
-FEATURES = 2 * DIMENSIONS + 2
+# The widths of a document's features: the mean of its words' vectors by spelling and by shape, the likeness of
+# neighbouring words, the lengths of the two means, and the number of words.
+FEATURE_WIDTHS = (DIMENSIONS, DIMENSIONS, 1, 1, 1, 1)
 
 # A shape is the kind of a word's first, middle and last byte, and a class of its length.
 _BYTE_KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?", range(128, 256))
@@ -30,6 +31,8 @@ _SPELLING_ROWS = 2**15
 _ROWS = _SPELLING_ROWS + _KINDS**3 * (len(_LENGTH_CLASSES) + 1)
 _NON_ZEROS_PER_INDEX_VECTOR = 2
 _WORDS_POOLED_AT_ONCE = 2**15
+# All words of one language point roughly the same way, so likeness must fall steeply with the angle.
+_LIKENESS_SHARPNESS = 32
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
@@ -58,20 +61,23 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pooled_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """A row of ``FEATURES`` numbers for each whole text; all 0 for one without words."""
+    """A row of features for each whole text; all 0 for one without words."""
     words = Words(texts)
     spellings, shapes = _table_rows(words)
     owners, places = enumerate_runs(words.counts)
     previous = np.roll(spellings, 1)
-    sums = np.zeros((len(texts), FEATURES - 1))
+    sums = np.zeros((len(texts), 2 * DIMENSIONS + 1))
     for first in range(0, len(owners), _WORDS_POOLED_AT_ONCE):
         part = slice(first, first + _WORDS_POOLED_AT_ONCE)
         by_spelling = vectors[spellings[part]]
-        likeness = np.einsum("ij,ij->i", by_spelling, vectors[previous[part]]) * (places[part] > 0)
+        cosines = np.einsum("ij,ij->i", by_spelling, vectors[previous[part]])
+        likeness = np.exp(_LIKENESS_SHARPNESS * (cosines - 1)) * (places[part] > 0)
         starts = run_starts(owners[part])
         per_word = np.column_stack([by_spelling, vectors[shapes[part]], likeness])
         sums[owners[part][starts]] += np.add.reduceat(per_word, starts, dtype=float)
-    return np.column_stack([sums / np.maximum(words.counts, 1)[:, None], np.log1p(words.counts)])
+    means = sums / np.maximum(words.counts, 1)[:, None]
+    lengths = np.linalg.norm(means[:, :-1].reshape(len(texts), 2, DIMENSIONS), axis=2)
+    return np.column_stack([means, lengths, np.log1p(words.counts)])
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

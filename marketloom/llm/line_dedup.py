@@ -18,7 +18,8 @@ from marketloom.llm.corpus import (
     stored_steps,
     without_spans,
 )
-from marketloom.llm.suffix_array import PLACE, name_in_order, suffix_array, with_interval
+from marketloom.llm.suffix_array import PLACE, lcp_intervals, name_in_order, suffix_array
+from marketloom.operators.frames import union_all
 from marketloom.operators.joins import lookup
 from marketloom.sources.scratch import materialize
 
@@ -60,15 +61,14 @@ def _repeated_line_runs(docs: DataFrame, min_lines: int, long_line_chars: int) -
         lines = store(_lines(docs), "lines")
         repeated = lines.groupBy(_FINGERPRINT).count().where(F.col("count") > 1).drop("count")
         symbols = lookup(lines, name_in_order(repeated, _FINGERPRINT), _FINGERPRINT, "inner", salt_by=PLACE)
-        needed = F.when(F.col("chars") >= long_line_chars, 1).otherwise(min_lines).alias("needed")
-        suffixes = suffix_array(symbols.select(*PLACE, F.col("name").alias("symbol"), "number", needed), store)
-
-        opens = F.col("lcp") < F.col("needed")
-        members = store(with_interval(suffixes, opens), "intervals")
-        intervals = members.groupBy("interval").agg(
-            F.min(F.when(~opens, F.col("lcp"))).alias("run_lines"), F.min(F.struct(*PLACE)).alias("earliest")
-        )
-        copies = lookup(members, intervals.dropna(), "interval", "inner", salt_by="rank")
+        is_long = (F.col("chars") >= long_line_chars).alias("is_long")
+        suffixes = suffix_array(symbols.select(*PLACE, F.col("name").alias("symbol"), "number", is_long), store)
+
+        starts_by_depth = {1: suffixes.where("is_long"), min_lines: suffixes}
+        members = store(union_all(lcp_intervals(starts, depth) for depth, starts in starts_by_depth.items()), "members")
+        run_lines = F.min(F.when(F.col("lcp") >= F.col("depth"), F.col("lcp"))).alias("run_lines")
+        intervals = members.groupBy("depth", "interval").agg(run_lines, F.min(F.struct(*PLACE)).alias("earliest"))
+        copies = lookup(members, store(intervals.dropna(), "intervals"), ["depth", "interval"], "inner", salt_by=PLACE)
         later = copies.where(F.struct(*PLACE) != F.col("earliest")).select(
             "doc_id",
             F.col("position").alias("start"),

@@ -39,13 +39,14 @@ def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
     return store(_with_lcp(neighbours).select(*symbols.columns, "rank", "block", "lcp"), "suffix_array")
 
 
-def with_interval(suffixes: DataFrame, opens: Column) -> DataFrame:
-    """Add to a suffix array each row's ``interval``: the nearest rank up to its own for which ``opens`` holds."""
-    opener = F.when(opens, F.col("rank"))
+def lcp_intervals(suffixes: DataFrame, depth: int) -> DataFrame:
+    """Add to a suffix array the ``depth``, and as each row's ``interval`` the first rank that it agrees with so far."""
+    opener = F.when(F.col("lcp") < depth, F.col("rank"))
     last_openers = suffixes.groupBy("block").agg(F.max(opener).alias("opener"))
     carried = last_openers.select("block", F.max("opener").over(_earlier_blocks()).alias("carried"))
     interval = F.coalesce(F.max(opener).over(Window.partitionBy("block").orderBy("rank")), "carried")
-    return suffixes.join(F.broadcast(carried), "block").withColumn("interval", interval).drop("carried")
+    placed = suffixes.join(F.broadcast(carried), "block").withColumns({"depth": F.lit(depth), "interval": interval})
+    return placed.drop("carried")
 
 
 def _named_suffixes(symbols: DataFrame, store: Store) -> DataFrame:

@@ -56,7 +56,8 @@ def test_one_of_two_near_copies_stays(stages):
 
 
 def test_only_the_largest_source_is_thinned(stages):
-    assert Counter(row.source for row in stages[3]) == {None: 8, "small": 8, "hot": 40}
+    """Sources of 26, 2 and 2 blocks get 7, 2 and 2 turns, and the large one two more before another is due."""
+    assert Counter(row.source for row in stages[3]) == {None: 8, "small": 8, "hot": 36}
 
 
 def test_exactly_the_mix_is_packed(stages):

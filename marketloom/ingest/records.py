@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType, StructType, Ti
 from marketloom.operators.sizes import spread
 from marketloom.sources.schemas import RAW_SCHEMAS, TEXT
 
+REJECTED_SCHEMA = "file_id bigint, record_no bigint, table_name string, reason string, record string"
+
 # A record runs to the next line ending outside quotes; a blank line matches nothing. The
 # possessive quantifiers never backtrack, so a comment of any length takes linear time and no stack.
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
@@ -22,6 +24,7 @@ _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
 _FIELD = r'((?:[^",]++|"[^"]*+"?)*+),'
 
 # How values must be written. A cast alone would also take "1e3", " 7" or a date without a time.
+# Decimals beyond a column's scale are rounded half up, as SQL does; too many whole digits don't fit.
 _VALUE_FORMATS = {
     IntegerType: r"[+-]?\d+",
     DecimalType: r"[+-]?(\d+\.?\d*|\.\d+)",
@@ -33,8 +36,8 @@ def parse_records(landing: DataFrame, tables: Iterable[str] = RAW_SCHEMAS) -> Da
     """One row per record of the files that belong to ``tables``.
 
     Returns file_id, table_name, ``record_no`` (from 1, without header and blank lines), the
-    ``record`` as written, its ``first_field``, and the ``reason`` to reject it: field_count,
-    bad_value, or null if it fits its table's schema.
+    ``record`` as written, its ``fields`` and ``first_field``, and the ``reason`` to reject it:
+    field_count, bad_value, or null if it fits its table's schema.
     """
     tables = list(tables)
     numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("index", "record")
@@ -46,6 +49,7 @@ def parse_records(landing: DataFrame, tables: Iterable[str] = RAW_SCHEMAS) -> Da
         "table_name",
         F.col("index").cast("long").alias("record_no"),
         "record",
+        "fields",
         _value(0, TEXT).alias("first_field"),
         reason.alias("reason"),
     )
@@ -55,7 +59,7 @@ def typed_rows(records: DataFrame, table: str, *carried: str) -> DataFrame:
     """The accepted records of ``table`` under its schema, followed by the ``carried`` columns."""
     accepted = records.where((F.col("table_name") == table) & F.col("reason").isNull())
     values = (_value(index, field.dataType).alias(field.name) for index, field in enumerate(RAW_SCHEMAS[table]))
-    return _with_fields(accepted).select(*values, *carried)
+    return accepted.select(*values, *carried)
 
 
 def rejected(records: DataFrame) -> DataFrame:

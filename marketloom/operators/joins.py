@@ -69,7 +69,7 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Otherwise all rows stay, since dropping them would take the very shuffle that it is meant to save.
     """
     keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else rows
+    return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns) if is_small(keys) else rows
 
 
 def hot_keys(rows: DataFrame, key: Names, with_null: bool = True) -> dict[int, list]:

@@ -59,6 +59,12 @@ class RawTables:
             self._opened[name] = table
         return self._opened[name]
 
+    def replacing(self, **tables: DataFrame) -> "RawTables":
+        """The same input with other rows in place of the named tables."""
+        changed = RawTables(self.spark, self.folder, self.collation)
+        changed._opened = self._opened | tables
+        return changed
+
     def exports(self) -> dict[str, DataFrame]:
         """The nine raw tables by name."""
         return {name: self.read(name) for name in RAW_SCHEMAS}

@@ -10,18 +10,28 @@ from pyspark.sql.types import StructType
 
 from marketloom.operators.frames import union_all
 from marketloom.operators.selection import SortOrder, first_per_key
-from marketloom.operators.sizes import is_small
+from marketloom.operators.sizes import estimated_bytes, is_small
 from marketloom.sources import files
+from marketloom.sources.hashed import key_hashes, read_by_hash, write_by_hash
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_MARKER = re.compile(rf"batch-(\d+)-({_SNAPSHOT}|{_CHANGES})\.committed")
+# A batch holds its own changes, the merged changes ``since-<number>``, or the whole table.
+_CHANGES, _SINCE, _SNAPSHOT = "changes", "since-", "snapshot"
+_MARKER = re.compile(rf"batch-(\d+)-({_CHANGES}|{_SINCE}\d+|{_SNAPSHOT})\.committed")
+# A batch is rewritten only once those after it have reached one in so many of its bytes.
+_MERGE_RATIO = 4
 
 
 class _Batch(NamedTuple):
     number: int
     kind: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest batch that this one takes the place of."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return self.number if self.kind == _CHANGES else 0
+
 
 class VersionedTable:
     """A table whose every batch goes to a folder of its own, which counts once its marker file exists.
@@ -33,19 +43,24 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._written: set[_Batch] = set()
 
     def last_batch(self) -> int | None:
         """The highest batch number stored, or None for a table that was never written."""
         return max((batch.number for batch in self._committed()), default=None)
 
     def has_batch(self, number: int) -> bool:
-        return any(batch.number == number for batch in self._committed())
+        return any(batch.first <= number <= batch.number for batch in self._committed())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a batch."""
         return self._rows_of(*self._live(before))
 
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows that were appended as batch ``number``."""
+        return self._rows_of(_Batch(number, _CHANGES))
+
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table, as batch ``number``."""
         self._write(rows, _Batch(number, _SNAPSHOT))
@@ -56,24 +71,43 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the current rows nor a replay of the last batch need, for retention to clear."""
-        needed = self._live(before=self.last_batch())
-        return [self._folder(batch) for batch in self._committed() if needed and batch < needed[0]]
+        return list(map(self._folder, self._superseded()))
+
+    def clear_own_superseded(self) -> None:
+        """Remove the superseded batches that this very object wrote. Those of earlier runs are left to retention."""
+        for batch in sorted(self._written.intersection(self._superseded())):
+            for path in (f"{self._folder(batch)}.committed", self._folder(batch)):
+                file_system, location = files.hadoop_path(self.spark, path)
+                file_system.delete(location, True)
+            self._written.remove(batch)
 
     def _write(self, rows: DataFrame, batch: _Batch) -> None:
         marker = f"{self._folder(batch)}.committed"
         if not files.exists(self.spark, marker):
-            rows.write.mode("overwrite").parquet(self._folder(batch))
+            self._write_rows(rows, self._folder(batch))
             files.write_text(self.spark, marker, "")
+            self._written.add(batch)
+
+    def _write_rows(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").parquet(folder)
 
     def _committed(self) -> list[_Batch]:
         markers = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, self.path)))
         return sorted(_Batch(int(marker[1]), marker[2]) for marker in markers)
 
     def _live(self, before: int | None) -> list[_Batch]:
-        """The batches that make up the table: the last snapshot and the changes since."""
-        batches = [batch for batch in self._committed() if before is None or batch.number < before]
-        start = max((index for index, batch in enumerate(batches) if batch.kind == _SNAPSHOT), default=0)
-        return batches[start:]
+        """The batches that make up the table: those whose place no later one has taken."""
+        live: list[_Batch] = []
+        for batch in reversed(self._committed()):
+            if before is None or batch.number < before:
+                live.append(batch)
+                before = batch.first
+        return live[::-1]
+
+    def _superseded(self) -> list[_Batch]:
+        last = self.last_batch()
+        needed = self._live(before=last)
+        return [batch for batch in self._committed() if batch.number < last and batch not in needed]
 
     def _rows_of(self, *batches: _Batch) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
@@ -87,11 +121,13 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A versioned table with one row per ``key``, changed by upserts.
 
-    An upsert writes only its own rows, so it costs the same however large the table is; reading
-    merges them over the last snapshot. After ``max_pending`` upserts the next one also writes a new snapshot.
+    An upsert writes only its own rows, and reading merges the batches. Once more than ``max_pending`` lie over the
+    first, the newest are merged into one. Older and much larger batches aren't rewritten for that.
 
     Of two rows with one key, that of the later batch wins. Given a ``precedence``, the row that comes
     first in that order wins instead, so a stale version changes nothing however late it comes.
+
+    With ``by_hash``, large batches are split by a hash of the key, so that ``read_keys`` reads only some of them.
     """
 
     def __init__(
@@ -102,31 +138,51 @@ class KeyedTable(VersionedTable):
         key: str,
         precedence: SortOrder = (),
         max_pending: int = 16,
+        by_hash: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.key = key
         self.precedence = precedence
         self.max_pending = max_pending
+        self.by_hash = by_hash
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._merge(self._layers(before))
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, but only the rows whose key is among ``keys``; the others are dropped before merging."""
-        return self._merge([layer.join(keys, self.key, "left_semi") for layer in self._layers(before)])
+        layers = self._layers(before, key_hashes(keys, self.key) if self.by_hash else None)
+        return self._merge([layer.join(keys, self.key, "left_semi") for layer in layers])
 
     def stored_versions(self) -> DataFrame:
-        """The current rows together with those that they override and no snapshot has yet dropped."""
-        return super().read()
+        """The current rows together with those that they override and no merge has yet dropped."""
+        return union_all(self._layers(None))
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert or update ``rows``, as batch ``number``. Their keys must be distinct and not null."""
         self.append(rows, number)
-        if len(self._live(before=number)) > self.max_pending:
-            self.replace(self.read(before=number + 1), number)
-
-    def _layers(self, before: int | None) -> list[DataFrame]:
-        return [self._rows_of(batch) for batch in self._live(before)] or [self._rows_of()]
+        live = self._live(before=number + 1)
+        if len(live) > self.max_pending + 1:
+            layers = self._layers(before=number + 1)
+            sizes = list(map(estimated_bytes, layers))
+            is_due = [size <= _MERGE_RATIO * sum(sizes[index + 1 :]) for index, size in enumerate(sizes[:-2])]
+            start = [*is_due, True].index(True)
+            kind = f"{_SINCE}{live[start].first}" if start else _SNAPSHOT
+            self._write(self._merge(layers[start:]), _Batch(number, kind))
+
+    def _write_rows(self, rows: DataFrame, folder: str) -> None:
+        if self.by_hash:
+            write_by_hash(rows, folder, self.key)
+        else:
+            super()._write_rows(rows, folder)
+
+    def _layers(self, before: int | None, hashes: list[int] | None = None) -> list[DataFrame]:
+        def rows_of(batch: _Batch) -> DataFrame:
+            if self.by_hash:
+                return read_by_hash(self.spark, self._folder(batch), self.schema, hashes)
+            return self._rows_of(batch)
+
+        return list(map(rows_of, self._live(before))) or [self._rows_of()]
 
     def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Resolve layers, oldest first. While the changes are few, the rows that they don't touch aren't shuffled."""

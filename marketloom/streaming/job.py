@@ -55,17 +55,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def replaced_tables(self) -> list[VersionedTable]:
+        """The tables in which batches take the place of earlier ones, which a running job then clears away."""
+        return []
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every ``interval``, such as ``1 minute``; without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self.store).start()
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._run_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        self.store(batch, number)
+        for table in self.replaced_tables():
+            table.clear_own_superseded()
+
 
 class UpsertJob(StreamJob):
     """A streaming aggregation whose changed rows are upserted into ``table``."""
@@ -80,6 +89,9 @@ class UpsertJob(StreamJob):
         else:
             self.table.upsert(batch, number)
 
+    def replaced_tables(self) -> list[VersionedTable]:
+        return [self.table]
+
     def result(self) -> DataFrame:
         return self.table.read()
 

@@ -18,7 +18,8 @@ class StatusCounts(StreamJob):
     """Counts orders, and late ones, by current status.
 
     A batch takes each order that it touches out of its old status and puts it into its new one,
-    so the counts are adjusted and never recounted.
+    so the counts are adjusted and never recounted. Of the stored versions it reads only the parts
+    in which its orders can be.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,6 +29,7 @@ class StatusCounts(StreamJob):
             f"{folder}/order_versions",
             "order_id string, changed_at timestamp_ntz, update_id bigint, order_status string, is_late_delivery int",
             "order_id",
+            by_hash=True,
         )
         self.counts = VersionedTable(
             spark, f"{folder}/status_counts", "order_status string, orders bigint, late_orders bigint"
@@ -50,6 +52,9 @@ class StatusCounts(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def replaced_tables(self) -> list[VersionedTable]:
+        return [self.versions, self.counts]
+
     @staticmethod
     def _as_counts(versions: DataFrame, sign: int) -> DataFrame:
         late_orders = F.col("is_late_delivery") * sign
@@ -118,6 +123,9 @@ class StuckShipments(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def replaced_tables(self) -> list[VersionedTable]:
+        return [self.clock, self.in_transit, self.alerts]
+
     def _track(self, changed: DataFrame, number: int) -> None:
         """Move the clock on, and the changed orders into or out of transit."""
         times = self.clock.read(before=number).unionByName(changed.select("changed_at"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.sources.schemas import RAW_SCHEMAS
-from marketloom.sources.versioned import KeyedTable
+from marketloom.sources.versioned import KeyedTable, VersionedTable
 from marketloom.streaming.job import StreamJob
 from marketloom.warehouse.dimensions import dim_reviews, review_precedence
 
@@ -25,3 +25,6 @@ class ReviewDimension(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+    def replaced_tables(self) -> list[VersionedTable]:
+        return [self.table]

@@ -1,13 +1,39 @@
 """Live money figures: sales per day, and whether each order has been paid for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import MONEY, money_total, or_zero
+from marketloom.functions.rules import order_measures
 from marketloom.operators.frames import union_all
+from marketloom.operators.joins import lookup, narrowed_to
+from marketloom.sources import files
+from marketloom.sources.hashed import key_hashes, read_by_hash, write_by_hash
+from marketloom.sources.scratch import working_folder
+from marketloom.sources.tables import write_table
 from marketloom.sources.versioned import KeyedTable, VersionedTable
 from marketloom.streaming.job import StreamJob, UpsertJob, add_to_totals
-from marketloom.warehouse.facts import fact_rows_for
+
+
+class StaticLookup:
+    """The ``total`` of a static table per ``key``, stored at ``path`` by a hash of the key for batches to look up.
+
+    It is computed again only if the table's content has changed since it was stored.
+    """
+
+    def __init__(self, table: DataFrame, key: str, total: Column, path: str):
+        spark, totals = table.sparkSession, table.groupBy(key).agg(total)
+        self.key, self._path, self._schema = key, path, totals.schema
+        rows, digest = table.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28,0)"))).first()
+        marker = f"{path}/_content_{rows}_{digest}"
+        if not files.exists(spark, marker):
+            write_by_hash(totals, path, key)
+            files.write_text(spark, marker, "")
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """At least the totals of the batch's keys, read from only the parts that can hold them."""
+        parts = read_by_hash(batch.sparkSession, self._path, self._schema, key_hashes(batch, self.key))
+        return narrowed_to(parts, batch, self.key)
 
 
 class DailySales(StreamJob):
@@ -15,8 +41,10 @@ class DailySales(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, items: DataFrame):
         super().__init__(spark, folder)
-        self.customers = customers
-        self.items = items
+        state, gmv = F.min("customer_state").alias("customer_state"), money_total("price").alias("gmv")
+        customers, items = customers.select("customer_id", "customer_state"), items.select("order_id", "price")
+        self.states = StaticLookup(customers, "customer_id", state, f"{folder}/customer_states")
+        self.values = StaticLookup(items, "order_id", gmv, f"{folder}/order_values")
         self.totals = VersionedTable(
             spark,
             f"{folder}/daily_sales",
@@ -27,19 +55,25 @@ class DailySales(StreamJob):
         return stream.where(F.col("order_purchase_timestamp").isNotNull())
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # Joining per batch reads only the batch's items; a stream-static join would total all items every time.
-        increments = fact_rows_for(batch, self.customers, self.items).select(
-            F.to_date("order_purchase_timestamp").alias("sales_date"),
-            "customer_state",
-            F.lit(1).alias("orders"),
-            F.col("is_canceled").alias("canceled_orders"),
-            F.col("total_order_value").alias("gmv"),
-        )
-        self.totals.replace(add_to_totals(self.totals, increments, ["sales_date", "customer_state"], number), number)
+        with working_folder(self.spark, "sales") as work:
+            batch = write_table(batch, work, "orders")
+            placed = lookup(batch, self.states.rows_for(batch), "customer_id", salt_by="order_id")
+            increments = placed.join(self.values.rows_for(batch), "order_id", "left").select(
+                F.to_date("order_purchase_timestamp").alias("sales_date"),
+                "customer_state",
+                F.lit(1).alias("orders"),
+                order_measures()["is_canceled"].alias("canceled_orders"),
+                or_zero("gmv").alias("gmv"),
+            )
+            totals = add_to_totals(self.totals, increments, ["sales_date", "customer_state"], number)
+            self.totals.replace(totals, number)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    def replaced_tables(self) -> list[VersionedTable]:
+        return [self.totals]
+
 
 def order_postings(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Items and payments as one stream of amounts ``due`` and ``paid``, the input of ``PaymentMatching``."""

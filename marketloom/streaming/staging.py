@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.ingest.load import QUARANTINE
-from marketloom.ingest.records import parse_records, rejected, typed_rows
+from marketloom.ingest.records import REJECTED_SCHEMA, parse_records, rejected, typed_rows
 from marketloom.session import run_concurrently
 from marketloom.sources.schemas import LONG, RAW_SCHEMAS, schema_of
 from marketloom.sources.scratch import working_folder
@@ -29,11 +29,7 @@ class FileStaging(StreamJob):
             name: VersionedTable(spark, f"{folder}/staging/{name}", StructType(schema.fields + _PLACE.fields))
             for name, schema in RAW_SCHEMAS.items()
         }
-        self.quarantine = VersionedTable(
-            spark,
-            f"{folder}/{QUARANTINE}",
-            "file_id bigint, record_no bigint, table_name string, reason string, record string",
-        )
+        self.quarantine = VersionedTable(spark, f"{folder}/{QUARANTINE}", REJECTED_SCHEMA)
         self.ledger = VersionedTable(
             spark, f"{folder}/ledger", "file_id bigint, table_name string, accepted bigint, rejected bigint"
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marketloom.session import session_settings
 from marketloom.sources.versioned import KeyedTable, VersionedTable
-from tests.support.compare import AS_IF_LARGE, assert_rows, frame
+from tests.support.compare import AS_IF_LARGE, assert_rows, frame, physical_plan
 
 SCHEMA = "name string, version int"
 
@@ -51,3 +51,28 @@ def test_upserts_before_and_after_a_new_snapshot(spark, tmp_path, settings, by_v
         assert_rows(table.read(), [("a", winner), ("b", 1), ("c", 2), ("d", 1)])
         assert_rows(table.read_keys(frame(spark, [("a",), ("z",)], "name string")), [("a", winner)])
         assert table.read(before=4).count() == 3
+
+
+def test_small_upserts_neither_rewrite_nor_read_all_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "name", max_pending=1, by_hash=True)
+    many = spark.range(60_000).select(F.col("id").cast("string").alias("name"), F.hash("id").alias("version"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        table.replace(many, 0)
+    for number in range(1, 5):
+        table.upsert(frame(spark, [("7", number), (f"new {number}", 0)], SCHEMA), number)
+        table.clear_own_superseded()
+
+    kept = sorted(path.name.removeprefix("batch-000000000") for path in tmp_path.iterdir() if path.is_dir())
+    assert kept == ["0-snapshot", "3-since-1", "4-changes", "4-since-1"]
+    assert table.has_batch(2) and table.read().count() == 60_004
+    found = table.read_keys(frame(spark, [("7",), ("new 1",)], "name string"))
+    assert_rows(found, [("7", 4), ("new 1", 0)])
+    assert "PartitionFilters: [exists(" in physical_plan(found, "formatted")
+
+
+def test_batches_of_an_earlier_run_are_never_removed(spark, tmp_path):
+    for number in range(3):
+        table = VersionedTable(spark, str(tmp_path), SCHEMA)
+        table.replace(frame(spark, [("a", number)], SCHEMA), number)
+        table.clear_own_superseded()
+    assert table.superseded_folders() == [f"{tmp_path}/batch-{0:010d}-snapshot"]

@@ -5,11 +5,14 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from marketloom.session import session_settings
 from marketloom.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 from marketloom.streaming import queries
 from marketloom.streaming.job import read_stream
 from marketloom.streaming.orders import StatusCounts
+from marketloom.streaming.sales import StaticLookup
 from marketloom.streaming.staging import FileStaging
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.marketplace import order, read_rows, update, write_part
@@ -95,3 +98,28 @@ def test_an_alert_is_raised_by_the_feeds_clock_and_cleared_by_delivery(spark, tm
         write_part(tmp_path, "order_updates", number, [update(number, time, time, changed_order)])
         result = queries.stream_stuck_shipments(spark, str(tmp_path), f"{tmp_path}/job")
         assert_rows(result.select("order_id", "days_overdue"), alerts)
+
+
+def test_a_running_stream_clears_the_batches_that_it_has_replaced(spark, tmp_path):
+    for number in range(4):
+        write_part(tmp_path, "order_updates", number, [update(number, "2018-01-02", "2018-01-02", order(f"o{number}"))])
+    job = StatusCounts(spark, f"{tmp_path}/job")
+    counts = job.catch_up(read_stream(spark, str(tmp_path), "order_updates", max_batch_bytes=1))
+    assert_rows(counts, [("delivered", 4, 0)])
+    assert len(list((tmp_path / "job/status_counts").glob("batch-*-snapshot"))) == 2
+
+
+def test_a_small_batch_reads_a_small_part_of_a_lookup_that_is_totalled_only_when_it_changes(spark, tmp_path):
+    def lookup_of(rows: int) -> StaticLookup:
+        table = spark.range(rows).select((F.col("id") % 8000).alias("key"))
+        return StaticLookup(table, "key", F.count("*").alias("total"), str(tmp_path))
+
+    batch = spark.range(1).toDF("key")
+    settings = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        read = dict(lookup_of(8000).rows_for(batch).collect())
+        assert read[0] == 1 and len(read) < 2000
+        stored = set(tmp_path.rglob("*.parquet"))
+        lookup_of(8000)
+        assert set(tmp_path.rglob("*.parquet")) == stored
+        assert dict(lookup_of(8001).rows_for(batch).collect())[0] == 2

@@ -3,6 +3,8 @@
 Each update holds the whole order. An order's current version is its update with the latest
 ``changed_at``, then the highest ``update_id``, and any update beats the original export. The
 stored tables rank rows by that same rule, so late, repeated and replayed updates need no care.
+Beside each table lies a ledger of the update ids applied to it, so a later run takes up exactly
+those that are new, whatever time they bear.
 """
 
 from collections.abc import Callable
@@ -12,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import flag
-from marketloom.operators.joins import narrowed_to
+from marketloom.operators.joins import lookup, narrowed_to
 from marketloom.operators.selection import first_per_key
 from marketloom.operators.sizes import measured
 from marketloom.sources.schemas import ORDER_COLUMNS, ORDER_UPDATES_SCHEMA
 from marketloom.sources.scratch import working_folder
 from marketloom.sources.tables import write_table
-from marketloom.sources.versioned import KeyedTable
+from marketloom.sources.versioned import KeyedTable, VersionedTable
 from marketloom.warehouse.facts import fact_orders, fact_rows_for
 
 DEFAULT_BATCHES = 3
@@ -80,32 +82,28 @@ def _open_table(starting_rows: DataFrame, path: str) -> KeyedTable:
 def _apply_pending(
     table: KeyedTable, updates: DataFrame, batches: int, to_rows: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Upsert the updates that the table may not have seen, cut into equal spans of arrival time.
+    """Upsert the updates that the table's ledger lacks, cut into equal spans of arrival time.
 
-    The rows of all batches are derived together, so whatever ``to_rows`` joins is scanned only once.
+    The rows of all batches are derived together, so whatever ``to_rows`` joins is scanned only once. A batch enters
+    the ledger after the table, so a stop between the two only has it applied again.
     """
-    pending = _pending(table, updates)
-    first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return
-    borders = {first + (last - first) * index // batches for index in range(1, batches)} - {last}
-    first_number = table.last_batch() + 1
-    batch = sum((flag(F.col("received_at") > _time_literal(border)) for border in borders), F.lit(first_number))
-    changed = first_per_key(pending.withColumn("batch", batch), ["order_id", "batch"], update_precedence())
+    ledger = VersionedTable(table.spark, f"{table.path}/applied_updates", "update_id bigint")
     with working_folder(table.spark, "updates") as work:
+        new_ids = updates.select("update_id").distinct().join(ledger.read(), "update_id", "left_anti")
+        if ledger.last_batch() is not None:
+            new_rows = lookup(updates, write_table(new_ids, work, "new_ids"), "update_id", "left_semi")
+            updates = write_table(new_rows, work, "pending")
+        first, last = updates.agg(F.min("received_at"), F.max("received_at")).first()
+        if first is None:
+            return
+        borders = {first + (last - first) * index // batches for index in range(1, batches)} - {last}
+        first_number = table.last_batch() + 1
+        batch = sum((flag(F.col("received_at") > _time_literal(border)) for border in borders), F.lit(first_number))
+        changed = first_per_key(updates.withColumn("batch", batch), ["order_id", "batch"], update_precedence())
         staged = write_table(to_rows(changed), work, "changes", partition_by="batch")
         for number in range(first_number, first_number + len(borders) + 1):
             table.upsert(staged.where(F.col("batch") == number).drop("batch"), number)
-
-
-def _pending(table: KeyedTable, updates: DataFrame) -> DataFrame:
-    """The updates from the latest stored arrival on.
-
-    Batches are stored in order of arrival, so everything earlier is done. Updates of that very
-    instant are applied again, in case more of them have come since.
-    """
-    resume_at = table.stored_versions().agg(F.max("received_at")).first()[0] if table.last_batch() else None
-    return updates.where(F.col("received_at") >= _time_literal(resume_at)) if resume_at else updates
+            ledger.append(updates.where(batch == number).select("update_id").distinct(), number)
 
 
 def _time_literal(time: datetime) -> Column:

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketloom.functions.rules import order_measures
+from marketloom.operators.joins import narrowed_to
 from marketloom.operators.sizes import measured, sized_like
 from marketloom.sources.tables import RawTables
 from marketloom.warehouse import dimensions, facts, semantic
@@ -21,6 +22,26 @@ class Mart:
         self.raw = RawTables(spark, folder, collation)
         self.order_grain = order_grain
 
+    def for_orders(self, condition: Column) -> "Mart":
+        """The mart of the raw orders that meet ``condition``.
+
+        While they are few enough to broadcast, no other order's customer, items or reviews are shuffled.
+        """
+        raw = self.raw
+        orders = measured(raw.orders.where(condition), "chosen_orders")
+        # A review's latest version may name another order, so all its versions are needed.
+        reviewed = narrowed_to(raw.reviews, orders, "order_id")
+        if reviewed is not raw.reviews:
+            reviewed = narrowed_to(raw.reviews, measured(reviewed.select("review_id"), "chosen_reviews"), "review_id")
+        part = Mart(raw.spark, raw.folder, raw.collation, self.order_grain)
+        part.raw = raw.replacing(
+            raw_orders=orders,
+            raw_customers=narrowed_to(raw.customers, orders, "customer_id"),
+            raw_order_items=narrowed_to(raw.items, orders, "order_id"),
+            raw_order_reviews=reviewed,
+        )
+        return part
+
     @cached_property
     def products(self) -> DataFrame:
         return sized_like(dimensions.dim_products(self.raw.products, self.raw.translations), self.raw.products)

@@ -13,6 +13,7 @@ from marketloom.functions.numeric import money_total
 from marketloom.functions.temporal import month_label
 from marketloom.sources import files
 from marketloom.sources.tables import table_path, write_table
+from marketloom.warehouse.mart import Mart
 
 TABLE_NAME = "order_metrics"
 
@@ -20,37 +21,26 @@ TABLE_NAME = "order_metrics"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_months(order_metrics: DataFrame, folder: str) -> None:
-    """Replace the whole table.
+def write_months(mart: Mart, folder: str) -> DataFrame:
+    """Replace the whole table, in one evaluation of the view, and return it.
 
     Rebalancing gives a quiet month one file, and splits a busy month over as many tasks as it needs.
     """
-    rows = _with_month(order_metrics).hint("rebalance", "purchase_month")
-    write_table(rows, folder, TABLE_NAME, partition_by="purchase_month")
+    rows = _with_month(mart.order_metrics()).hint("rebalance", "purchase_month")
+    return write_table(rows, folder, TABLE_NAME, partition_by="purchase_month")
 
 
-def refresh_month(order_metrics: DataFrame, folder: str, month: str | None) -> None:
-    """Rewrite one month and touch no other.
+def refresh_month(mart: Mart, folder: str, month: str | None) -> DataFrame:
+    """Rewrite one month, touching no other, and return the whole table. If there is none yet, write all months.
 
     The month's own folder is the target, so a month that has lost all its orders ends up empty.
     """
-    rows = order_metrics.where(_purchased_in(month)).hint("rebalance")
-    partition = f"{table_path(folder, TABLE_NAME)}/purchase_month={month or _NULL_PARTITION}"
-    rows.write.mode("overwrite").parquet(partition)
-
-
-def keep_current(order_metrics: DataFrame, folder: str, month: str | None) -> DataFrame:
-    """Refresh ``month``, after filling in all other months if the table is new, and return the stored table."""
-    spark = order_metrics.sparkSession
+    spark, path, purchased = mart.raw.spark, table_path(folder, TABLE_NAME), purchased_in(month)
     if not _is_stored(spark, folder):
-        write_months(order_metrics.where(~_purchased_in(month).eqNullSafe(True)), folder)
-    refresh_month(order_metrics, folder, month)
-    return spark.read.schema(_with_month(order_metrics).schema).parquet(table_path(folder, TABLE_NAME))
-
-
-def newest_month(orders: DataFrame) -> str | None:
-    """The month of the latest purchase among the raw ``orders``: the one that is still filling up."""
-    return orders.agg(month_label(F.max("order_purchase_timestamp"))).first()[0]
+        return write_months(mart, folder)
+    rows = mart.for_orders(purchased).order_metrics()
+    rows.hint("rebalance").write.mode("overwrite").parquet(f"{path}/purchase_month={month or _NULL_PARTITION}")
+    return spark.read.schema(_with_month(rows).schema).parquet(path)
 
 
 def summarize_months(stored: DataFrame) -> DataFrame:
@@ -62,13 +52,9 @@ def summarize_months(stored: DataFrame) -> DataFrame:
     )
 
 
-def _with_month(order_metrics: DataFrame) -> DataFrame:
-    return order_metrics.withColumn("purchase_month", month_label("purchase_date"))
-
-
-def _purchased_in(month: str | None) -> Column:
-    """A plain range of the purchase time, which reaches the scan of the orders."""
-    purchase = F.col("purchase_ts")
+def purchased_in(month: str | None) -> Column:
+    """Whether a raw order belongs to the month, as a plain range of its purchase time, which reaches the scan."""
+    purchase = F.col("order_purchase_timestamp")
     if month is None:
         return purchase.isNull()
     if not re.fullmatch(r"\d{4}-\d{2}", month):
@@ -77,6 +63,10 @@ def _purchased_in(month: str | None) -> Column:
     return (purchase >= first_day.cast("timestamp_ntz")) & (purchase < F.add_months(first_day, 1).cast("timestamp_ntz"))
 
 
+def _with_month(order_metrics: DataFrame) -> DataFrame:
+    return order_metrics.withColumn("purchase_month", month_label("purchase_date"))
+
+
 def _is_stored(spark: SparkSession, folder: str) -> bool:
     """Whether a write of the whole table has finished, which Spark marks with a file."""
     return files.exists(spark, f"{table_path(folder, TABLE_NAME)}/_SUCCESS")

@@ -95,11 +95,10 @@ def materialize_order_metrics(
 ) -> DataFrame:
     """Keep the order metrics view stored by purchase month, and summarize each stored month.
 
-    The first run stores every month. Later runs refresh only ``month``, by default the newest.
+    Every month is brought up to date, or, once the table exists, only the ``month`` that is named.
     """
-    mart = Mart(spark, data_dir)
-    month = month or monthly_metrics.newest_month(mart.raw.orders)
-    stored = monthly_metrics.keep_current(mart.order_metrics(), output_dir or new_folder(spark, "warehouse"), month)
+    mart, folder = Mart(spark, data_dir), output_dir or new_folder(spark, "warehouse")
+    stored = monthly_metrics.refresh_month(mart, folder, month) if month else monthly_metrics.write_months(mart, folder)
     return monthly_metrics.summarize_months(stored)
 
 

@@ -9,7 +9,7 @@ from marketloom.session import session_settings
 from marketloom.sources.tables import RawTables
 from marketloom.warehouse import dimensions, facts
 from marketloom.warehouse.mart import Mart
-from tests.support.compare import physical_plan
+from tests.support.compare import AS_IF_LARGE, physical_plan
 
 
 @pytest.fixture
@@ -38,6 +38,22 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     assert "review_comment" not in reviews
 
 
+@pytest.mark.parametrize(
+    ("condition", "pushed"),
+    [
+        ("order_status = 'delivered'", "EqualTo(order_status,delivered)"),
+        ("purchase_ts >= TIMESTAMP_NTZ '2018-01-01'", "GreaterThanOrEqual(order_purchase_timestamp"),
+        ("order_id = 'o5'", "EqualTo(order_id,o5)"),
+    ],
+)
+def test_filters_reach_the_scan_through_salted_joins(spark, awkward_dir, condition, pushed):
+    with session_settings(spark, AS_IF_LARGE):
+        filtered = Mart(spark, awkward_dir).order_metrics().where(condition)
+        assert re.search(r"hashpartitioning\(customer_id#\d+, _salt", physical_plan(filtered))
+        (orders,) = scans_of("raw_orders", filtered)
+    assert pushed in orders
+
+
 def test_the_location_dimension_scans_its_points_once(spark, sample_dir):
     assert len(scans_of("raw_geolocation", dimensions.dim_geolocation(RawTables(spark, sample_dir).geolocation))) == 1
 

@@ -50,3 +50,17 @@ def test_stopped_runs_resume_without_loss(spark, awkward_dir, tmp_path, query):
         with stopped_before_commit("current_", batch), pytest.raises(InterruptedError):
             query(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), query, awkward_dir)
+
+
+@pytest.mark.parametrize("query", [queries.merge_order_updates, queries.refresh_fact_orders])
+def test_neither_a_late_part_file_nor_a_date_in_the_future_loses_an_update(spark, feed_dir, tmp_path, query):
+    write_part(feed_dir, "order_updates", 1, [update(8, "2018-01-07", "2099-01-01", order("early", "created"))])
+    query(spark, feed_dir, str(tmp_path))
+    late = [update(9, "2018-01-03", "2018-01-03", order("o2")), update(1, "2018-01-04", "2018-01-04", order("late"))]
+    write_part(feed_dir, "order_updates", 2, late)
+    assert_matches_sql(query(spark, feed_dir, str(tmp_path)), query, feed_dir)
+
+
+def test_a_run_without_new_updates_writes_no_batch(spark, feed_dir, tmp_path):
+    raw = RawTables(spark, feed_dir)
+    assert [merge_orders(raw.orders, raw.order_updates, str(tmp_path), 1).last_batch() for _ in range(2)] == [1, 1]

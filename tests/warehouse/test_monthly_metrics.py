@@ -1,11 +1,14 @@
+import re
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
+from marketloom.session import session_settings
 from marketloom.warehouse.mart import Mart
-from marketloom.warehouse.monthly_metrics import keep_current, refresh_month
+from marketloom.warehouse.monthly_metrics import purchased_in, refresh_month
 from marketloom.warehouse.queries import materialize_order_metrics
-from tests.support.compare import assert_rows, physical_plan
+from tests.support.compare import assert_rows, physical_plan, rows_of
 from tests.support.marketplace import item, order, write_tables
 
 PURCHASES = {"jan": "2018-01-31 23:59:59.999999", "feb": "2018-02-01", "mar": "2018-03-05", "undated": None}
@@ -27,13 +30,34 @@ def stored(spark, marketplace, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize(("asked", "refreshed"), [("2018-01", "2018-01"), (None, "2018-03")])
-def test_a_later_run_rewrites_only_one_month(spark, marketplace, stored, tmp_path, asked, refreshed):
+def test_a_rerun_takes_in_new_months_and_changes_to_old_ones_in_one_pass(spark, marketplace, tmp_path):
+    materialize_order_metrics(spark, marketplace("1", ["jan", "undated"]), str(tmp_path))
+    with patch.object(Mart, "order_metrics", autospec=True, side_effect=Mart.order_metrics) as view:
+        summary = materialize_order_metrics(spark, marketplace("2", ["jan", "feb", "mar"]), str(tmp_path))
+    assert_rows(summary, [(month, 1, 1, Decimal(2)) for month in ("2018-01", "2018-02", "2018-03")])
+    assert view.call_count == 1
+
+
+def test_one_month_is_derived_as_within_the_whole_view(spark, awkward_dir):
+    mart = Mart(spark, awkward_dir)
+    expected = rows_of(mart.order_metrics().where("purchase_date BETWEEN '2017-10-01' AND '2017-10-31'"))
+    assert_rows(mart.for_orders(purchased_in("2017-10")).order_metrics(), expected)
+
+
+def test_one_month_narrows_its_details_before_they_are_shuffled(spark, large_sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        plan = physical_plan(Mart(spark, large_sample_dir).for_orders(purchased_in("2017-10")).order_metrics())
+    narrowed = re.findall(r"BroadcastHashJoin \[(\w+).*LeftSemi.*\n(?:.*(?:Filter|Project) .*\n)*.*FileScan", plan)
+    assert set(narrowed) == {"customer_id", "order_id", "review_id"}
+
+
+@pytest.mark.parametrize("refreshed", ["2018-01", "2018-03"])
+def test_naming_a_month_rewrites_only_that(spark, marketplace, stored, tmp_path, refreshed):
     def other_files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*") if refreshed not in file.parent.name}
 
     before = other_files()
-    summary = materialize_order_metrics(spark, marketplace("2"), stored, asked)
+    summary = materialize_order_metrics(spark, marketplace("2"), stored, refreshed)
     months = ("2018-01", "2018-02", "2018-03", None)
     assert_rows(summary, [(month, 1, 1, Decimal(2 if month == refreshed else 1)) for month in months])
     assert other_files() == before
@@ -45,7 +69,7 @@ def test_a_month_that_lost_its_orders_ends_up_empty(spark, marketplace, stored):
 
 
 def test_the_undated_orders_can_be_refreshed_and_read_alone(spark, marketplace, stored):
-    undated = keep_current(Mart(spark, marketplace("2")).order_metrics(), stored, None).where("purchase_month IS NULL")
+    undated = refresh_month(Mart(spark, marketplace("2")), stored, None).where("purchase_month IS NULL")
     assert_rows(undated.select("order_id", "gmv"), [("undated", Decimal(2))])
     assert "PartitionFilters: [isnull(purchase_month" in physical_plan(undated, "formatted")
 
@@ -53,4 +77,4 @@ def test_the_undated_orders_can_be_refreshed_and_read_alone(spark, marketplace,
 @pytest.mark.parametrize("month", ["2018-13", "2018", "../2018-01", ""])
 def test_a_malformed_month_is_refused(spark, empty_dir, tmp_path, month):
     with pytest.raises(ValueError, match="month"):
-        refresh_month(Mart(spark, empty_dir).order_metrics(), str(tmp_path), month)
+        refresh_month(Mart(spark, empty_dir), str(tmp_path), month)

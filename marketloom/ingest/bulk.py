@@ -1,8 +1,7 @@
 """The bulk load: one trusted CSV export per raw table, of any size. A bad record or key fails it.
 
-Spark's CSV reader splits a file over many tasks only if no quoted value holds a line break. An
-export that has such values is read as plain lines, which always split, and the lines of each
-broken-up record are joined again before it is parsed.
+Spark's CSV reader splits a file over many tasks only if no quoted value holds a line break. So an export is read
+as plain lines, which always split, and the lines of each broken-up record are joined again before it is parsed.
 """
 
 from collections.abc import Iterable
@@ -16,70 +15,98 @@ from marketloom.operators.ordering import with_running_totals
 from marketloom.session import run_concurrently
 from marketloom.sources.csv_files import CSV_DIALECT, export_path
 from marketloom.sources.schemas import KEYED_RAW_TABLES, RAW_SCHEMAS
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, working_folder
 from marketloom.sources.tables import write_table
 
+# Lines that add up to more than this are taken to lie between two stray quotes, rather than in one record.
+MAX_RECORD_BYTES = 64 * 2**20
+
 _STRICT_DIALECT = {**CSV_DIALECT, "mode": "FAILFAST"}
 # A split is the stretch of a file that one task reads.
 _SPLIT = ["file", "offset"]
 
 
+class BrokenQuotingError(ValueError):
+    """A quote in an export is never closed, or only after more text than a record may hold."""
+
+
 def load_exports(
-    spark: SparkSession, csv_dir: str, folder: str, tables: Iterable[str] = RAW_SCHEMAS, strict_keys: bool = True
+    spark: SparkSession, csv_dir: str, folder: str, tables: Iterable[str] = RAW_SCHEMAS
 ) -> dict[str, DataFrame]:
     """Replace ``tables`` in ``folder`` by the exports ``<csv_dir>/<table>.csv``, and return the stored tables.
 
-    Without ``strict_keys``, a null or repeated primary key is logged instead of failing the load.
+    All exports are parsed and their keys checked before any table is touched, so bad input leaves every table as
+    it was.
     """
+    with working_folder(spark, "bulk") as work:
 
-    def load(table: str) -> DataFrame:
-        stored = write_table(read_export(spark, export_path(csv_dir, table), table), folder, table)
-        if table in KEYED_RAW_TABLES:
-            check_key(stored, stored.columns[:1], table, strict_keys)
-        return stored
+        def stage(table: str) -> DataFrame:
+            staged = write_table(read_export(spark, export_path(csv_dir, table), table), work, table)
+            if table in KEYED_RAW_TABLES:
+                check_key(staged, staged.columns[:1], table, strict=True)
+            return staged
 
-    return run_concurrently(spark, load, tables)
+        checked = run_concurrently(spark, stage, tables)
+        return run_concurrently(spark, lambda table: write_table(checked[table], folder, table), checked)
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A CSV file with a header, or a folder of them, under the schema of the raw ``table``."""
+def read_export(spark: SparkSession, path: str, table: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """A CSV file, or a folder of them, under the schema of the raw ``table``. A file's first record is its header."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("text"),
+        F.col("value").isin("", "\r").alias("is_blank"),
         # A line with an odd number of quotes opens or closes a value that spans lines.
         (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
     )
-    if lines.where(F.col("toggles") == 1).isEmpty():
-        return spark.read.options(**_STRICT_DIALECT, header=True).schema(RAW_SCHEMAS[table]).csv(path)
-    records = _rejoined(_marked(lines)).select(F.regexp_replace("text", r"\r\z", "").alias("record"))
-    values = F.from_csv("record", RAW_SCHEMAS[table].simpleString(), _STRICT_DIALECT)
-    return records.where(F.col("record") != "").select(values.alias("values")).select("values.*")
+    records = _records(materialize(lines, "lines"), max_record_bytes)
+    values = F.from_csv(F.regexp_replace("text", r"\r\z", ""), RAW_SCHEMAS[table].simpleString(), _STRICT_DIALECT)
+    return records.select(values.alias("values")).select("values.*")
 
 
-def _marked(lines: DataFrame) -> DataFrame:
-    """The lines but the headers, each saying whether it ``continues`` a record begun on an earlier line."""
-    in_file = Window.partitionBy("file").orderBy("offset")
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.sum("toggles").alias("toggles"))
-        .select(*_SPLIT, (F.sum("toggles").over(in_file) - F.col("toggles")).alias("before_split"))
-    )
+def _records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The ``text`` of every record but the headers. Unless some record spans lines, none is shuffled."""
+    splits = materialize(_splits(lines), "splits")
+    if unclosed := splits.where(F.col("in_file") % 2 == 1).first():
+        raise BrokenQuotingError(f"{unclosed.file} has a quote that is never closed.")
+    lines = lines.join(splits, _SPLIT)
+    is_data = ~F.col("is_blank") & ~F.col("line_no").eqNullSafe(F.col("header_line"))
+    if splits.where(F.col("in_file") > 0).isEmpty():
+        return lines.where(is_data).select("text")
+
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
     toggles_before = F.col("before_split") + F.sum("toggles").over(in_split) - F.col("toggles")
-    marks = {
-        "continues": toggles_before % 2 == 1,
-        "is_header": (F.col("offset") == 0) & (F.row_number().over(in_split) == 1),
-    }
-    return materialize(lines.join(splits, _SPLIT).withColumns(marks).where(~F.col("is_header")), "lines")
+    lines = materialize(lines.withColumns({"continues": toggles_before % 2 == 1, "is_data": is_data}), "marked_lines")
+    is_fragment = F.col("continues") | (F.col("toggles") == 1)
+    spanning = _rejoined(lines.where(is_fragment), max_record_bytes)
+    return lines.where(~is_fragment).unionByName(spanning, allowMissingColumns=True).where("is_data").select("text")
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """The ``text`` of every record. Only the lines of records that span several are shuffled."""
-    is_fragment = F.col("continues") | (F.col("toggles") == 1)
+def _splits(lines: DataFrame) -> DataFrame:
+    """For each split, the toggles ``before_split`` and ``in_file``, and the ``header_line`` if it holds that."""
+    file = Window.partitionBy("file")
+    first_line = F.min(F.when(~F.col("is_blank"), F.col("line_no"))).alias("first_line")
+    holds_header = F.count("first_line").over(file.orderBy("offset")) == 1
+    return (
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum("toggles").alias("toggles"), first_line)
+        .select(
+            *_SPLIT,
+            (F.sum("toggles").over(file.orderBy("offset")) - F.col("toggles")).alias("before_split"),
+            F.sum("toggles").over(file).alias("in_file"),
+            F.when(holds_header, F.col("first_line")).alias("header_line"),
+        )
+    )
+
+
+def _rejoined(fragments: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The ``text`` of each record that spans lines, and whether it ``is_data``."""
     record_no = {"record_no": flag(~F.col("continues"))}
-    fragments = with_running_totals(lines.where(is_fragment), [*_SPLIT, "line_no"], record_no)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "line_no", "text")))
-    spanning = fragments.groupBy("record_no").agg(F.array_join(in_order["text"], "\n").alias("text"))
-    return lines.where(~is_fragment).select("text").unionByName(spanning.select("text"))
+    records = with_running_totals(fragments, [*_SPLIT, "line_no"], record_no).groupBy("file", "record_no")
+    sizes = records.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    if runaway := sizes.where(F.col("bytes") > max_record_bytes).first():
+        raise BrokenQuotingError(f"{runaway.file} has a quote that stays open for {runaway.bytes} bytes.")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "line_no", "text", "is_data")))
+    return records.agg(F.array_join(in_order["text"], "\n").alias("text"), in_order[0]["is_data"].alias("is_data"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import lookup
 from marketloom.operators.ordering import with_running_totals
 from marketloom.sources.scratch import materialize
 
@@ -13,13 +12,13 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are numbered by modification time, then path, which decides who keeps a repeated key.
     Each file becomes one value, so this suits many files of up to some hundred megabytes. Read
-    larger ones with ``marketloom.sources.csv_files.read_raw_csv``.
+    larger ones with ``marketloom.ingest.bulk.read_export``.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     files = reader.load(folder)
     arrival = ["modificationTime", "path"]
     numbers = with_running_totals(files.select(*arrival), arrival, {"file_id": F.lit(1)}).select("path", "file_id")
-    return lookup(files, materialize(numbers, "file_numbers"), "path").select(
+    return files.join(materialize(numbers, "file_numbers"), "path").select(
         "file_id",
         F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("table_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),

@@ -1,6 +1,6 @@
 """The batch load: landed files in, raw tables and a quarantine out."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from marketloom.functions.rules import load_status
 from marketloom.ingest.records import parse_records, rejected, typed_rows
 from marketloom.operators.frames import row_counts, union_all
-from marketloom.operators.joins import lookup
+from marketloom.operators.joins import lookup, narrowed_to
 from marketloom.session import run_concurrently
 from marketloom.sources.schemas import KEYED_RAW_TABLES, RAW_SCHEMAS
 from marketloom.sources.scratch import working_folder
-from marketloom.sources.tables import write_table
+from marketloom.sources.tables import table_path, write_table
 
 QUARANTINE = "quarantine"
 
@@ -35,25 +35,57 @@ class LoadResult:
 def load_tables(landing: DataFrame, folder: str, tables: Iterable[str] = RAW_SCHEMAS) -> LoadResult:
     """Replace ``tables`` in ``folder`` by the accepted records of their files, and quarantine the rest.
 
-    The files are read and validated once, into a working table split by target, so that each
-    output reads only its own share. The quarantine has a part per table; loading some tables
-    leaves the other tables and their rejected records alone.
+    The quarantine has a partition per table; loading some tables leaves the other tables and their
+    rejected records alone.
     """
     spark, tables = landing.sparkSession, list(tables)
     with working_folder(spark, "load") as work:
-        records = write_table(parse_records(landing, tables), work, "records", partition_by="table_name")
-        judged = {table: records.where(F.col("table_name") == table) for table in tables}
-        if keyed_tables := [table for table in tables if table in KEYED_RAW_TABLES]:
-            repeats = write_table(_repeated_keys(records), work, "repeated_keys")
-            for table in keyed_tables:
-                judged[table] = _enforce_key(judged[table], repeats.where(F.col("table_name") == table))
+        judged = judge_records(landing, tables, work)
 
-        def write_outputs(table: str) -> tuple[DataFrame, DataFrame]:
-            accepted = write_table(typed_rows(judged[table], table), folder, table)
-            return accepted, write_table(rejected(judged[table]), f"{folder}/{QUARANTINE}", table)
+        def write(name: str) -> DataFrame:
+            if name == QUARANTINE:
+                return _quarantined(judged, table_path(folder, QUARANTINE))
+            return write_table(typed_rows(judged[name], name), folder, name)
 
-        accepted_parts, rejected_parts = zip(*run_concurrently(spark, write_outputs, tables).values(), strict=True)
-    return LoadResult(dict(zip(tables, accepted_parts, strict=True)), union_all(rejected_parts))
+        written = run_concurrently(spark, write, [QUARANTINE, *tables])
+    return LoadResult({table: written[table] for table in tables}, written[QUARANTINE])
+
+
+def judge_records(
+    landing: DataFrame, tables: Sequence[str], work: str, stored: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Each table's records as from ``parse_records``, with null and repeated keys as further reasons to reject.
+
+    The files are read, split and validated once, into a table in the folder ``work`` that is partitioned by target,
+    so that each output reads only its own share. Keys in the ``stored`` tables count as accepted before.
+    """
+    records = write_table(parse_records(landing, tables), work, "records", partition_by="table_name")
+    judged = {table: records.where(F.col("table_name") == table) for table in tables}
+    if keyed_tables := [table for table in tables if table in KEYED_RAW_TABLES]:
+        claims = [records, *(_stored_claims(stored[table], judged[table], table) for table in keyed_tables if stored)]
+        repeats = write_table(_repeated_keys(union_all(claims)), work, "repeated_keys")
+        for table in keyed_tables:
+            judged[table] = _enforce_key(judged[table], repeats.where(F.col("table_name") == table))
+    return judged
+
+
+def _quarantined(judged: Mapping[str, DataFrame], path: str) -> DataFrame:
+    """Replace the judged tables' rejected records, in one write if they are all nine, and read them back."""
+    rows = union_all(map(rejected, judged.values()))
+    if judged.keys() == RAW_SCHEMAS.keys():
+        writer = rows.hint("rebalance", "table_name").write.option("partitionOverwriteMode", "STATIC")
+        writer.parquet(path, "overwrite", "table_name")
+    else:
+        for table, records in judged.items():
+            rejected(records).drop("table_name").write.parquet(f"{path}/table_name={table}", "overwrite")
+    quarantine = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return quarantine.where(F.col("table_name").isin(*judged)).select(rows.columns)
+
+
+def _stored_claims(stored: DataFrame, records: DataFrame, table: str) -> DataFrame:
+    """The stored keys as claims without a place, which precedes that of every record."""
+    keys = stored.select(F.lit(table).alias("table_name"), F.col(RAW_SCHEMAS[table].names[0]).alias("first_field"))
+    return narrowed_to(keys, records, "first_field")
 
 
 def _place() -> Column:
@@ -77,5 +109,6 @@ def _repeated_keys(records: DataFrame) -> DataFrame:
 
 def _enforce_key(records: DataFrame, repeats: DataFrame) -> DataFrame:
     key_fault = F.when(F.col("first_field").isNull(), "null_key").when(_place() != F.col("winner"), "repeated_key")
-    contested = lookup(records, repeats.select("first_field", "winner"), "first_field", salt_by="file_id")
+    winners = repeats.select("first_field", "winner")
+    contested = lookup(records, winners, "first_field", salt_by=["file_id", "record_no"])
     return contested.withColumn("reason", F.coalesce("reason", key_fault))

@@ -5,12 +5,12 @@ import csv
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from marketloom.ingest.bulk import load_exports, read_export
+from marketloom.ingest.bulk import BrokenQuotingError, load_exports, read_export
 from marketloom.operators.keys import KeyViolationError
 from marketloom.session import session_settings
 from marketloom.sources.schemas import RAW_SCHEMAS
 from tests.support.compare import assert_rows
-from tests.support.marketplace import read_rows, write_exports
+from tests.support.marketplace import read_rows, write_exports, write_part
 
 
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
@@ -30,11 +30,36 @@ def test_one_file_of_multi_line_records_is_read_by_many_tasks(spark, tmp_path):
         assert_rows(read_export(spark, file.name, "raw_order_reviews"), rows)
 
 
-@pytest.mark.parametrize("first_record", ["s0,1,a,AA", 's0,1,"a\nb",AA'], ids=["one line", "several lines"])
+@pytest.fixture(params=["a", "a\nb"], ids=["one line", "several lines"])
+def city(request):
+    return request.param
+
+
+def test_blank_lines_headers_and_carriage_returns_are_read_alike_in_any_export(spark, tmp_path, city):
+    (tmp_path / "first.csv").write_bytes(f'\n\r\na,b,c,d\r\ns0,1,"{city}",AA\r\n\ns1,,"x\ry",\na,b,c,d'.encode())
+    (tmp_path / "second.csv").write_bytes(f'a,"{city}",c,d\ns2,,,\n'.encode())
+    expected = [("s0", "1", city, "AA"), ("s1", None, "x\ry", None), ("a", "b", "c", "d"), ("s2", None, None, None)]
+    assert_rows(read_export(spark, str(tmp_path), "raw_sellers"), expected)
+
+
 @pytest.mark.parametrize(
-    ("bad_record", "error"), [("s1,1,a", Py4JJavaError), ("s1,1,a,AA,x", Py4JJavaError), ("s0,,,", KeyViolationError)]
+    ("bad_record", "error"),
+    [
+        ("s1,1,a", Py4JJavaError),
+        ("s1,1,a,AA,x", Py4JJavaError),
+        ("s0,,,", KeyViolationError),
+        ('s1,1,"a,AA\ns2,,,', BrokenQuotingError),
+    ],
 )
-def test_a_bad_record_or_key_fails_the_load(spark, tmp_path, first_record, bad_record, error):
-    (tmp_path / "raw_sellers.csv").write_text(f"a,b,c,d\n{first_record}\n{bad_record}\n")
+def test_a_bad_record_or_key_fails_the_load_and_leaves_the_old_table(spark, tmp_path, city, bad_record, error):
+    write_part(tmp_path / "raw", "raw_sellers", 0, [{"seller_id": "old"}])
+    (tmp_path / "raw_sellers.csv").write_text(f'a,b,c,d\ns0,1,"{city}",AA\n{bad_record}\n')
     with pytest.raises(error):
         load_exports(spark, str(tmp_path), f"{tmp_path}/raw", ["raw_sellers"])
+    assert [row["seller_id"] for row in read_rows(tmp_path / "raw", "raw_sellers")] == ["old"]
+
+
+def test_all_that_lies_between_two_stray_quotes_is_not_gathered(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text('a,b,c,d\ns0,1,5" high,AA\n' + "s,,,\n" * 100 + 's1,1,7" high,AA\n')
+    with pytest.raises(BrokenQuotingError, match="sellers.csv has a quote that stays open"):
+        read_export(spark, str(tmp_path), "raw_sellers", max_record_bytes=400)

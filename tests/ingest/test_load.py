@@ -82,6 +82,12 @@ def test_values_must_fit_their_types_exactly(load):
     assert_rows(rejections, [(1, number, "bad_value", record) for number, record in enumerate(bad, start=1)])
 
 
+def test_decimals_beyond_the_scale_are_rounded_half_up_unless_that_overflows(load):
+    items, rejections = load("raw_order_items", "header\no,1,,,,1.005,-1.004\no,2,,,,99999999.995,")
+    assert_rows(items.select("price", "freight_value"), [(Decimal("1.01"), Decimal("-1.00"))])
+    assert [row.reason for row in rejections.collect()] == ["bad_value"]
+
+
 def test_a_key_goes_to_the_first_record_that_is_otherwise_sound(load):
     sellers, rejections = load("raw_sellers", "h\ns1,short\n,1,,\ns1,2,,\nS1,3,,\n", "h\n\ns1,4,,\n")
     assert_rows(sellers, [("s1", "2", None, None), ("S1", "3", None, None)])

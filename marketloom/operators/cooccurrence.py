@@ -14,13 +14,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.numeric import or_zero
 from marketloom.operators.frames import union_all
 from marketloom.operators.joins import lookup
-from marketloom.operators.selection import top_per_key
+from marketloom.operators.selection import first_per_key, top_per_key
 from marketloom.operators.sizes import measured
 from marketloom.session import shuffle_partitions
 from marketloom.sources.scratch import materialize
 
+# A page of a bitmap has so many words of 64 baskets each.
+_WORDS_PER_PAGE = 16
+
 
 @dataclass(frozen=True)
 class Pairing:
@@ -134,32 +138,46 @@ def _twins(large: DataFrame) -> DataFrame:
 
 
 def _add_large_baskets(pairs: DataFrame, large: DataFrame, twins: DataFrame) -> DataFrame:
-    """Add to each pair's count the large baskets that hold both items.
-
-    Twins share all of theirs. For any other pair, the baskets of the item that is in fewer are probed.
+    """Add to each pair's count the large baskets that hold both items, which depends only on their twin keys."""
+    keyed = pairs = materialize(pairs, "item_pairs")
+    for end, other_end in (("item", "partner"), ("partner", "item")):
+        keys = twins.select(F.col("item").alias(end), F.struct("large_baskets", "twin_key").alias(f"{end}_reach"))
+        keyed = lookup(keyed, keys, end, salt_by=other_end, keys_from=pairs)
+    reaches = F.array_compact(F.array("item_reach", "partner_reach"))
+    both = F.when(F.size(reaches) == 2, reaches)
+    ends = {"rarer": F.array_min(both)["twin_key"], "commoner": F.array_max(both)["twin_key"]}
+    keyed = materialize(keyed.withColumns(ends).select("item", "partner", "shared", *ends), "keyed_pairs")
+
+    common = measured(common_baskets(keyed.select(*ends).dropna().distinct(), large, twins), "common_baskets")
+    counted = lookup(keyed, common, list(ends), salt_by=["item", "partner"])
+    return counted.select("item", "partner", (F.col("shared") + or_zero("common")).alias("shared"))
+
+
+def common_baskets(key_pairs: DataFrame, large: DataFrame, twins: DataFrame) -> DataFrame:
+    """For each pair of twin keys, ``rarer`` and ``commoner``, the number of large baskets that they have in ``common``.
+
+    A key's baskets are a bitmap, cut into pages. A pair becomes one row per page that its rarer key has baskets on,
+    not one per basket, and every join looks up a single row, so popular keys can be salted.
     """
-    described = pairs = materialize(pairs, "item_pairs")
-    for end in ("item", "partner"):
-        reach = F.struct("large_baskets", "item", "twin_key").alias(f"{end}_reach")
-        described = lookup(described, twins.select(F.col("item").alias(end), reach), end, keys_from=pairs)
-    are_twins = F.col("item_reach.twin_key") == F.col("partner_reach.twin_key")
-    counted = described.select(
-        "item",
-        "partner",
-        (F.col("shared") + F.when(are_twins, F.col("item_reach.large_baskets")).otherwise(0)).alias("shared"),
-        F.when(~are_twins, F.least("item_reach", "partner_reach")["item"]).alias("rarer"),
-    )
-    counted = materialize(counted, "counted_pairs")
-
-    unsettled = counted.where(F.col("rarer").isNotNull())
-    commoner = F.when(F.col("rarer") == F.col("item"), F.col("partner")).otherwise(F.col("item"))
-    in_both = (
-        unsettled.withColumns({"commoner": commoner, "shared": F.lit(1)})
-        .join(large.withColumnRenamed("item", "rarer"), "rarer")
-        .join(large.withColumnRenamed("item", "commoner"), ["commoner", "basket"], "left_semi")
+    numbers = large.select("basket").distinct().withColumn("number", F.monotonically_increasing_id())
+    members = lookup(large, first_per_key(twins, ["twin_key"], ["item"]), "item", "inner", salt_by="basket")
+    members = lookup(members, materialize(numbers, "basket_numbers"), "basket", salt_by="item", keys_from=large)
+    pages = materialize(
+        members.groupBy("twin_key", F.shiftright("number", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits"))
+        .groupBy("twin_key", F.floor(F.col("word") / _WORDS_PER_PAGE).alias("page"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words")),
+        "basket_pages",
     )
-    probed = union_all([unsettled, in_both]).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
-    return counted.where(F.col("rarer").isNull()).drop("rarer").unionByName(probed)
+    used_pages = pages.groupBy(F.col("twin_key").alias("rarer")).agg(F.collect_list("page").alias("pages"))
+    wanted = lookup(materialize(key_pairs, "key_pairs"), used_pages, "rarer", salt_by="commoner")
+    found = wanted = materialize(wanted.select("rarer", "commoner", F.explode("pages").alias("page")), "wanted_pages")
+    for end, other_end in (("rarer", "commoner"), ("commoner", "rarer")):
+        page = pages.toDF(end, "page", f"{end}_words")
+        found = lookup(found, page, [end, "page"], "inner", salt_by=other_end, keys_from=wanted)
+    in_both = F.transform_values("rarer_words", lambda word, bits: bits.bitwiseAND(F.col("commoner_words")[word]))
+    common = F.aggregate(F.map_values(in_both), F.lit(0), lambda total, bits: total + or_zero(F.bit_count(bits)))
+    return found.groupBy("rarer", "commoner").agg(F.sum(common).alias("common"))
 
 
 def _partners_in_large_baskets(

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.operators.components import connected_components
-from marketloom.operators.cooccurrence import Pairing, spanning_links, top_partners
+from marketloom.operators.cooccurrence import Pairing, common_baskets, spanning_links, top_partners
 from marketloom.operators.itemsets import frequent_itemsets
-from tests.support.compare import assert_rows, frame, rows_of
+from tests.support.compare import assert_rows, frame, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,18 @@ def test_top_partners_do_not_depend_on_the_pairing_limit(members, baskets, min_s
     assert_rows(top_partners(members, 3, min_shared, Pairing(pairing_limit)), expected)
 
 
+def test_a_popular_item_in_thousands_of_large_baskets_is_intersected_by_salted_pages(spark, as_if_large):
+    generator = random.Random(5)
+    held = {"popular": set(range(3000)), **{f"k{n}": set(generator.sample(range(3000), 90)) for n in range(60)}}
+    pairs = [(key, "popular") for key in held] + [("k0", f"k{n}") for n in range(60)]
+    large = frame(spark, [(basket, key) for key in held for basket in held[key]], "basket int, item string")
+    twins = frame(spark, [(key, key) for key in held], "item string, twin_key string")
+    common = common_baskets(frame(spark, pairs, "rarer string, commoner string"), large, twins)
+    assert physical_plan(common).count("SortMergeJoin") == physical_plan(common).count("Generate explode(sequence") == 2
+    expected = [(rarer, commoner, len(held[rarer] & held[commoner])) for rarer, commoner in pairs]
+    assert_rows(common.where("common > 0"), [row for row in expected if row[2]])
+
+
 @pytest.mark.parametrize(("min_shared", "pairing_limit"), [(2, 8), (3, 8), (3, 200)])
 def test_spanning_links_connect_what_all_links_connect(members, baskets, min_shared, pairing_limit):
     all_links = {pair for pair, shared in shared_baskets(baskets).items() if shared >= min_shared}

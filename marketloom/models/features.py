@@ -38,5 +38,5 @@ def with_basket_and_route(orders: DataFrame, mart: Mart) -> DataFrame:
     destinations = mart.zip_positions.withColumnRenamed("zip_code", "customer_zip")
     baskets = with_basket(lookup(orders, destinations, "customer_zip", salt_by="order_id"), mart)
     sellers = with_position(mart.raw.sellers, mart.zip_positions, "seller")
-    routed = lookup(baskets, sellers, "seller_id", keys_from=mart.raw.items)
+    routed = lookup(baskets, sellers, "seller_id", salt_by="order_id", keys_from=mart.raw.items)
     return routed.withColumn("distance_km", distance_km("seller_lat", "seller_lng", "lat", "lng"))

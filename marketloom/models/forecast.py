@@ -4,7 +4,8 @@ Most states sell too little for a trend or a weekly rhythm of their own to show
 So both are fitted to the whole marketplace, and each state gets its recent share of that forecast.
 """
 
-from datetime import date, timedelta
+import math
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,22 +18,26 @@ from marketloom.sources.scratch import checkpoint
 FIRST_FORECAST_DAY = date(2018, 9, 1)
 
 _WEEK = 7
+_HALF_LIFE_WEEKS = 6
 
 
 def daily_orders(
     orders: DataFrame,
     first_day: date = FIRST_FORECAST_DAY,
     days: int = 28,
-    history_weeks: int = 26,
+    half_life_weeks: float = _HALF_LIFE_WEEKS,
     share_half_life_days: int = 60,
 ) -> DataFrame:
-    """The orders expected on each of ``days`` days in every state that had any before ``first_day``."""
+    """The orders expected on each of ``days`` days in every state that had any before ``first_day``.
+
+    All history counts, the less the older it is: its weight halves with every half-life.
+    """
     history = checkpoint(
         orders.where(F.col("customer_state").isNotNull() & (F.col("purchase_date") < first_day))
         .groupBy("customer_state", "purchase_date")
         .agg(F.count("*").alias("orders"))
     )
-    weeks = _recent_weeks(history, first_day, history_weeks)
+    totals = extrapolate(_all_weeks(history, first_day), days, half_life_weeks)
 
     age = days_between("purchase_date", F.lit(first_day))
     recent_orders = F.sum(F.col("orders") * F.pow(0.5, age / share_half_life_days))
@@ -41,37 +46,39 @@ def daily_orders(
         .agg(recent_orders.alias("recent"))
         .withColumn("share", or_zero(ratio("recent", history.agg(recent_orders).scalar())))
     )
-    return shares.select("*", F.posexplode(F.lit(extrapolate(weeks, days))).alias("days_ahead", "total")).select(
+    return shares.select("*", F.posexplode(F.lit(totals)).alias("days_ahead", "total")).select(
         "customer_state",
         F.date_add(F.lit(first_day), "days_ahead").alias("forecast_date"),
         (F.col("share") * F.col("total")).alias("forecast_orders"),
     )
 
 
-def extrapolate(weeks: np.ndarray, days: int) -> list[float]:
+def extrapolate(weeks: np.ndarray, days: int, half_life_weeks: float = _HALF_LIFE_WEEKS) -> list[float]:
     """Continue daily counts, given as one row per week, by their linear trend and weekly rhythm.
 
-    The trend is a median of slopes and the rhythm ignores outlying days, so a one-off sale isn't carried forward.
+    Outlying days are cut back to what is usual for their week and weekday, so a one-off sale isn't carried forward.
+    A falling trend stops at half the weighted level, so a marketplace that has gone quiet fades rather than ends.
     """
-    usual = np.median(weeks, axis=1, keepdims=True)
-    weeks = np.minimum(weeks, 1.5 * usual + 3 * np.sqrt(usual + 1))
-    if not weeks.any():
-        return [0.0] * days
-    levels = weeks.mean(axis=1)
+    rhythm = np.median(weeks, axis=0) + 1
+    usual = np.median(weeks / rhythm, axis=1, keepdims=True) * rhythm
+    weeks = np.minimum(weeks, 1.1 * usual + 3 * np.sqrt(usual + 1))
     midpoints = (np.arange(len(weeks)) - len(weeks)) * _WEEK + _WEEK // 2
-    earlier, later = np.triu_indices(len(weeks), k=1)
-    slopes = (levels[later] - levels[earlier]) / (midpoints[later] - midpoints[earlier])
-    slope = np.median(slopes) if slopes.size else 0.0
+    weights = 2.0 ** (midpoints / _WEEK / half_life_weeks)
+    weights /= weights.sum()
+    weekdays, centre = weights @ weeks, weights @ midpoints
+    level, spread = weekdays.mean(), weights @ (midpoints - centre) ** 2
+    if not level:
+        return [0.0] * days
+    slope = weights @ ((midpoints - centre) * weeks.mean(axis=1)) / spread if spread else 0.0
     ahead = np.arange(days)
-    trend = np.median(levels - slope * midpoints) + slope * ahead
-    rhythm = weeks.mean(axis=0) / weeks.mean()
-    return (np.maximum(trend, 0.0) * rhythm[ahead % _WEEK]).tolist()
+    trend = np.maximum(level + slope * (ahead - centre), level / 2)
+    return (trend / level * weekdays[ahead % _WEEK]).tolist()
 
 
-def _recent_weeks(history: DataFrame, first_day: date, weeks: int) -> np.ndarray:
-    """The marketplace's daily orders in the last ``weeks`` weeks, leaving out weeks before its first sale in them."""
-    start = first_day - timedelta(weeks=weeks)
-    totals = dict(history.where(F.col("purchase_date") >= start).groupBy("purchase_date").sum("orders").collect())
-    counts = np.array([totals.get(start + timedelta(day), 0) for day in range(weeks * _WEEK)], dtype=float)
-    by_week = counts.reshape(weeks, _WEEK)
-    return by_week[by_week.any(axis=1).argmax() :]
+def _all_weeks(history: DataFrame, first_day: date) -> np.ndarray:
+    """The marketplace's daily orders from the week of its first sale on. Only a total per day is collected."""
+    totals = history.groupBy(days_between("purchase_date", F.lit(first_day))).sum("orders").collect()
+    weeks = np.zeros((math.ceil(max((age for age, _ in totals), default=1) / _WEEK), _WEEK))
+    for age, orders in totals:
+        weeks.flat[-age] = orders
+    return weeks

@@ -40,7 +40,6 @@ def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five products to suggest to each buyer, from what buyers of the same products also bought."""
+    """Five new products for each buyer, from what sells, their own categories and what like buyers bought."""
     mart = Mart(spark, data_dir)
-    purchases = recommendations.purchased_products(mart.orders(customer=True), mart.raw.items, mart.raw.products)
-    return recommendations.recommend(purchases)
+    return recommendations.recommend_from_orders(mart.orders(customer=True), mart.raw.items, mart.raw.products)

@@ -1,85 +1,145 @@
-"""Item-to-item recommendations: what was also bought by the people who bought what you bought.
+"""What to suggest to each buyer next, from what sells, what they chose before, and what like buyers chose.
 
-The model is a short list of neighbours for each product. A buyer is offered the neighbours of their
-purchases, and then the best sellers. The work grows with the purchases, not with buyers times products.
+A product's score is an estimate of the chance that it is the buyer's next purchase. That is its share of all
+purchases, shifted towards its share within the buyer's own categories by as much as buyers have proved loyal to
+categories, plus the evidence of products that were bought by the same people as the buyer's.
+
+Each list of best sellers is read as far down as the buyer owns products on it, plus the places to fill, so
+everyone gets a full list. The work grows with the purchases, not with buyers times products.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import ratio
+from marketloom.functions.numeric import or_zero, ratio
 from marketloom.operators.cooccurrence import top_partners
 from marketloom.operators.frames import union_all
 from marketloom.operators.joins import lookup
-from marketloom.operators.selection import top_per_key
+from marketloom.operators.ordering import sorted_blocks, with_neighbours
+from marketloom.operators.selection import first_per_key, top_per_key
 from marketloom.operators.sizes import measured
 from marketloom.reports.customers import PERSON
 from marketloom.sources.scratch import materialize
 
 # A product is taken to have this many more buyers than it has, which mutes the evidence of rare ones.
-_EXTRA_BUYERS = 20
+_EXTRA_BUYERS = 200
+# Scores are summed as decimals, so that ties fall the same way in every run.
+_SCORE = "decimal(20,18)"
+# A shelf is a category, or under this name the whole catalogue.
+_CATALOGUE = ""
 
 
-def purchased_products(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each person with each known product that they have ordered."""
+def recommend_from_orders(orders: DataFrame, items: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
+    """``recommend`` for everyone with an order, whether or not any of its products is known."""
     buyers = orders.where(F.col(PERSON).isNotNull()).select("order_id", PERSON)
-    known_items = lookup(items, products.select("product_id"), "product_id", "left_semi", salt_by="order_id")
+    products = products.select("product_id", F.col("product_category_name").alias("category"))
+    known_items = lookup(items, products, "product_id", "inner", salt_by="order_id")
     bought = lookup(known_items, buyers, "order_id", "inner", salt_by="product_id", keys_from=items)
-    return bought.select(PERSON, "product_id").distinct()
+    purchases = bought.groupBy(PERSON, "product_id", "category").agg(F.min("order_id").alias("order_id"))
+    purchases = materialize(purchases, "purchases")
+    # What goes into one basket says little of the next, so the model learns from one product of each order.
+    visits = materialize(first_per_key(purchases, ["order_id"], [F.xxhash64("order_id", "product_id")]), "visits")
+    loyalty = category_loyalty(visits)
+    return recommend(purchases, top, buyers=buyers, products=products, loyalty=loyalty, learn_from=visits)
 
 
-def recommend(purchases: DataFrame, top: int = 5, neighbours: int = 10, best_sellers: int = 10) -> DataFrame:
-    """Up to ``top`` products for each person, none of which they have bought, with position, score and reason.
+def category_loyalty(purchases: DataFrame) -> float:
+    """How far beyond chance two orders of one person share their ``category``, from 0 to 1.
 
-    A product's score adds up, over the person's purchases that have it among their ``neighbours``,
-    the share of their buyers who also bought it. Places left over go to the ``best_sellers``, with score 0.
+    The observed share is lowered by two standard errors, so that noise isn't taken for loyalty.
     """
-    purchases = materialize(purchases, "purchases")
-    popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "popularity")
-    leaders = popularity.orderBy(F.desc("buyers"), "product_id").limit(best_sellers).collect()
-    leader_ids = F.lit([leader.product_id for leader in leaders]).cast("array<string>")
-
-    picks = top_per_key(_candidates(purchases, popularity, neighbours), [PERSON], [F.desc("score"), "product_id"], top)
-    pick = F.struct("position", _offer(F.col("product_id"), F.col("score"), "bought_by_similar_buyers").alias("offer"))
-    owned_leader = F.when(F.array_contains(leader_ids, F.col("product_id")), F.col("product_id"))
-    # Both lists are short however much a person has bought: at most ``top`` and ``best_sellers`` entries.
-    persons = (
-        union_all([picks.select(PERSON, pick.alias("pick")), purchases.select(PERSON, owned_leader.alias("owned"))])
-        .groupBy(PERSON)
-        .agg(F.sort_array(F.collect_list("pick"))["offer"].alias("picks"), F.collect_list("owned").alias("owned"))
-    )
-    spare_leaders = F.array_except(leader_ids, F.concat("owned", "picks.product_id"))
-    offers = F.concat("picks", F.transform(spare_leaders, lambda product: _offer(product, F.lit(0), "best_seller")))
-    return persons.select(PERSON, F.posexplode(F.slice(offers, 1, top)).alias("index", "offer")).select(
-        PERSON, (F.col("index") + 1).alias("position"), "offer.*"
-    )
-
-
-def _candidates(purchases: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
-    """Each person's ``score`` for every neighbour of their purchases that they don't have."""
-    return (
-        lookup(purchases, _neighbour_lists(purchases, popularity, neighbours), "product_id", "inner", salt_by=PERSON)
-        .select(PERSON, F.inline("neighbours"))
+    purchases = purchases.where(F.col("category").isNotNull())
+    place = F.struct("order_id", "product_id")
+    returned = F.min("order_id") != F.max("order_id")
+    stayed = F.when(returned, F.min_by("category", place) == F.max_by("category", place)).cast("int").alias("stayed")
+    assured = F.avg("stayed") - 2 * F.sqrt(ratio(F.var_pop("stayed"), F.count("stayed")))
+    (observed,) = purchases.groupBy(PERSON).agg(stayed).agg(assured).first()
+    (by_chance,) = purchases.groupBy("category").count().agg(F.sum(F.col("count") ** 2) / F.sum("count") ** 2).first()
+    return round((observed - by_chance) / (1 - by_chance), 6) if observed and observed > by_chance else 0.0
+
+
+def recommend(
+    purchases: DataFrame,
+    top: int = 5,
+    neighbours: int = 10,
+    buyers: DataFrame | None = None,
+    products: DataFrame | None = None,
+    loyalty: float = 0.0,
+    learn_from: DataFrame | None = None,
+) -> DataFrame:
+    """For each buyer, ``top`` products that they haven't bought, or all if fewer, with position, score and reason.
+
+    ``purchases`` has each pair of person and product once. ``buyers`` and ``products`` may name some without
+    purchases. With a ``loyalty``, purchases and products need a ``category``. The model keeps the evidence of each
+    product's ``neighbours`` strongest companions among the purchases ``learn_from``, by default all; other
+    products compete on their sales alone.
+    """
+    shelves = [F.lit(_CATALOGUE), *([F.concat(F.lit("/"), "category")] if loyalty else [])]
+    shelf = F.explode(F.array_compact(F.array(*shelves))).alias("shelf")
+    sales = purchases.select(PERSON, "product_id", shelf, F.lit(1).alias("sold"))
+    stocked = (purchases if products is None else products).select("product_id", shelf)
+    everyone = (purchases if buyers is None else buyers).select(PERSON, F.lit(_CATALOGUE).alias("shelf"))
+
+    ranking = _best_sellers(union_all([sales, stocked]))
+    candidates = [
+        _from_shelves(union_all([sales, everyone]), ranking, top, loyalty),
+        _from_neighbours(purchases, purchases if learn_from is None else learn_from, neighbours),
+        purchases.select(PERSON, "product_id", F.lit(True).alias("owned")),
+    ]
+    chance, evidence = or_zero(F.max("chance")), or_zero(F.sum("evidence"))
+    reason = F.when(evidence > chance, "bought_by_similar_buyers").otherwise(F.max("reason"))
+    offers = (
+        union_all(candidates)
         .groupBy(PERSON, "product_id")
-        .agg(F.sum("score").alias("score"))
-        .join(purchases, [PERSON, "product_id"], "left_anti")
+        .agg((chance + evidence).alias("score"), reason.alias("reason"), F.count("owned").alias("owned"))
+        .where(F.col("owned") == 0)
+    )
+    best = top_per_key(offers, [PERSON], [F.desc("score"), "product_id"], top)
+    return best.select(PERSON, "position", "product_id", F.col("score").cast("double"), "reason")
+
+
+def _best_sellers(sales: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, its ``position`` by them on each of its shelves, and its shares of the sales."""
+    counts = sales.groupBy("shelf", "product_id").agg(F.count("sold").alias("buyers"))
+    order = ["lack", "product_id"]
+    blocks = sorted_blocks(counts.withColumn("lack", -F.col("buyers")), ["shelf", *order])
+    totals = measured(blocks.groupBy("shelf").agg(F.sum("buyers").alias("total")), "shelf_totals")
+    ranked = with_neighbours(blocks, "shelf", order, F.lit(0))
+    shares = {
+        "shelf_share": or_zero(ratio("buyers", "total")),
+        "share": or_zero(ratio("buyers", totals.agg(F.max("total")).scalar())),
+    }
+    ranked = lookup(ranked, totals, "shelf", salt_by="product_id", keys_from=blocks).withColumns(shares)
+    return materialize(ranked.select("shelf", "position", "product_id", "buyers", *shares), "best_sellers")
+
+
+def _from_shelves(sales: DataFrame, ranking: DataFrame, top: int, loyalty: float) -> DataFrame:
+    """Each person's ``chance`` of enough best sellers from each of their shelves that ``top`` are new to them."""
+    owned = materialize(sales.groupBy(PERSON, "shelf").agg(F.count("sold").alias("on_shelf")), "owned")
+    in_all = owned.where(F.col("shelf") == _CATALOGUE).select(PERSON, F.col("on_shelf").alias("in_all"))
+    position = F.explode(F.sequence(F.lit(1), F.col("on_shelf") + top))
+    wanted = owned.join(in_all, PERSON).withColumn("position", position)
+    keys = owned.withColumn("position", position)
+    is_category = F.col("shelf") != _CATALOGUE
+    from_category = F.when(is_category, F.col("shelf_share") * ratio("on_shelf", "in_all")).otherwise(0)
+    return lookup(wanted, ranking, ["shelf", "position"], "inner", salt_by=PERSON, keys_from=keys).select(
+        PERSON,
+        "product_id",
+        ((1 - loyalty) * F.col("share") + loyalty * from_category).cast(_SCORE).alias("chance"),
+        F.when(is_category, "best_seller_in_own_category").otherwise("best_seller").alias("reason"),
     )
 
 
-def _neighbour_lists(purchases: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's scored ``neighbours``. A single shared buyer is put down to chance."""
-    members = purchases.select(F.col(PERSON).alias("basket"), F.col("product_id").alias("item"))
-    # Scores are summed as decimals, so that ties fall the same way in every run.
-    score = ratio(F.col("shared") - 1, F.col("buyers") + _EXTRA_BUYERS).cast("decimal(14,12)")
+def _from_neighbours(purchases: DataFrame, learn_from: DataFrame, neighbours: int) -> DataFrame:
+    """The ``evidence`` that each purchase gives for its neighbours. A single shared buyer is put down to chance."""
+    members = learn_from.select(F.col(PERSON).alias("basket"), F.col("product_id").alias("item"))
+    evidence = ratio(F.col("shared") - 1, F.col("buyers") + _EXTRA_BUYERS).cast(_SCORE).alias("evidence")
     lists = (
         top_partners(members, neighbours, min_shared=2)
         .withColumnRenamed("item", "product_id")
-        .join(popularity, "product_id")
+        .join(learn_from.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
         .groupBy("product_id")
-        .agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), score.alias("score"))).alias("neighbours"))
+        .agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), evidence)).alias("neighbours"))
     )
-    return measured(lists, "neighbour_lists")
-
-
-def _offer(product: Column, score: Column, reason: str) -> Column:
-    return F.struct(product.alias("product_id"), score.cast("double").alias("score"), F.lit(reason).alias("reason"))
+    found = lookup(purchases, measured(lists, "neighbour_lists"), "product_id", "inner", salt_by=PERSON)
+    return found.select(PERSON, F.inline("neighbours"))

@@ -1,6 +1,7 @@
 """The models score the right rows, do well on held-out data, and learn nothing from what they are to predict."""
 
 import math
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from statistics import mean, median
 
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from marketloom.models import queries
 from marketloom.models.forecast import extrapolate
-from marketloom.models.recommendations import recommend
+from marketloom.models.recommendations import category_loyalty, recommend, recommend_from_orders
 from marketloom.sources.schemas import INPUT_SCHEMAS
+from marketloom.warehouse.mart import Mart
 from tests.support.compare import frame, sql_rows
 from tests.support.marketplace import order, read_rows, write_tables
 
@@ -127,6 +129,11 @@ def test_extrapolation_follows_trend_and_rhythm_but_not_a_one_off_sale():
     assert extrapolate(history.reshape(-1, 7), 28) == pytest.approx(truth[-28:], rel=0.03)
 
 
+def test_even_the_oldest_history_counts():
+    long_ago = np.vstack([np.full((8, 7), 100.0), np.zeros((27, 7))])
+    assert all(0 < orders < 100 for orders in extrapolate(long_ago, 28))
+
+
 def with_other_outcomes(tables: dict) -> None:
     for row in tables["raw_orders"]:
         if (row["order_purchase_timestamp"] or datetime.min) >= datetime(2018, 6, 1):
@@ -182,5 +189,34 @@ def test_every_buyer_is_offered_products_that_they_lack(spark, request, folder):
     offered = {(row.customer_unique_id, row.product_id) for row in offers}
     assert len(offered) == len(offers)
     assert not offered & owned
-    assert {person for person, _ in offered} == {person for person, _ in owned}
-    assert all(1 <= row.position <= 5 for row in offers)
+    catalogue, held = len(read_rows(data_dir, "raw_products")), Counter(person for person, _ in owned)
+    buyers = {person for (person,) in sql_rows("SELECT customer_unique_id FROM order_details", data_dir) if person}
+    places = {(person, place + 1) for person in buyers for place in range(min(5, catalogue - held[person]))}
+    assert {(row.customer_unique_id, row.position) for row in offers} == places
+
+
+def test_loyal_buyers_are_offered_their_own_category_however_much_of_it_they_own(spark):
+    rows = [(f"u{n}", f"o{n}-{k}", f"p{n % 2}-{(n // 2 + k) % 30}", f"c{n % 2}") for n in range(60) for k in range(2)]
+    rows += [("collector", "o", f"p0-{number}", "c0") for number in range(27)]
+    purchases = frame(spark, rows, "customer_unique_id string, order_id string, product_id string, category string")
+    assert category_loyalty(purchases) == 1
+    offers = recommend(purchases, loyalty=0.9).where("customer_unique_id = 'collector'").orderBy("position").collect()
+    assert [row.product_id for row in offers] == ["p0-27", "p0-28", "p0-29", "p1-0", "p1-1"]
+
+
+def test_later_purchases_are_foreseen_as_well_as_by_best_sellers(spark, large_sample_dir):
+    mart = Mart(spark, large_sample_dir)
+    earlier = mart.orders(customer=True).where(F.col("purchase_date") < date(2018, 6, 1))
+    before, after, offered = defaultdict(set), defaultdict(set), defaultdict(set)
+    for row in recommend_from_orders(earlier, mart.raw.items, mart.raw.products).collect():
+        offered[row.customer_unique_id].add(row.product_id)
+    bought = "SELECT customer_unique_id, product_id, purchase_date FROM purchases JOIN known_items USING (order_id)"
+    for person, product, day in sql_rows(bought, large_sample_dir):
+        (before if day < date(2018, 6, 1) else after)[person].add(product)
+
+    sales = Counter(product for products in before.values() for product in products)
+    popular = sorted(sales, key=lambda product: (-sales[product], product))
+    returning = before.keys() & after.keys()
+    plain = {person: [product for product in popular if product not in before[person]][:5] for person in returning}
+    hits, plain_hits = (sum(not after[one].isdisjoint(offers[one]) for one in returning) for offers in (offered, plain))
+    assert hits >= plain_hits > 0

@@ -24,9 +24,9 @@ Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 # The options of ``run`` that only some queries take, by the name of their parameter.
 _QUERY_OPTIONS = {
     "output_dir": "where a job that writes puts its tables",
-    "month": "the month to refresh, as yyyy-MM",
-    "warehouse_dir": "a warehouse that is already built, to publish from",
-    "schema": "the catalog schema in which to enter the tables",
+    "month": "the only month to refresh, as yyyy-MM",
+    "warehouse_dir": "a warehouse that is already built, to report from",
+    "schema": "the catalog schema in which the warehouse is built or from which it is read",
 }
 
 
@@ -66,7 +66,7 @@ def _end_to_end(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL on a stored warehouse and its views."""
-    define_views(Warehouse(spark, args.warehouse_dir))
+    define_views(Warehouse(spark, args.warehouse_dir, args.schema))
     if args.data_dir:
         for name, table in RawTables(spark, args.data_dir).exports().items():
             table.createOrReplaceTempView(name)
@@ -102,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = add_command("sql", _sql)
     sql.add_argument("statement")
-    sql.add_argument("--warehouse-dir", required=True, help="the output folder of build_warehouse")
+    warehouse = sql.add_mutually_exclusive_group(required=True)
+    warehouse.add_argument("--warehouse-dir", help="the output folder of build_warehouse")
+    warehouse.add_argument("--schema", help="the catalog schema that build_warehouse was given")
     sql.add_argument("--data-dir", help="also offer the raw tables in this folder")
     return parser
 

@@ -36,7 +36,7 @@ def run(landing: DataFrame, output_dir: str) -> DataFrame:
     stages = {
         "raw": lambda: _load(landing, raw.folder),
         "warehouse": lambda: {name: check.row_count for name, check in warehouse.rebuild(raw).items()},
-        "report": lambda: dict(row_counts(publish_reports(warehouse, raw.payments, f"{output_dir}/reports")).collect()),
+        "report": lambda: dict(row_counts(publish_reports(warehouse, raw, f"{output_dir}/reports")).collect()),
     }
     progress = _Progress(spark, f"{output_dir}/{PROGRESS_FILE}", _fingerprint(landing))
     outputs = [
@@ -57,8 +57,8 @@ def _load(landing: DataFrame, folder: str) -> RowCounts:
 
 
 def _fingerprint(landing: DataFrame) -> str:
-    """Identifies a set of landed files by their ids and arrivals, in any order and without reading them."""
-    count, digest = landing.agg(F.count("*"), F.bit_xor(F.xxhash64("file_id", "table_name", "landed_at"))).first()
+    """Identifies a set of landed files by their ids, tables and contents, in any order."""
+    count, digest = landing.agg(F.count("*"), F.bit_xor(F.xxhash64("file_id", "table_name", "content"))).first()
     return f"{count}:{digest}"
 
 

@@ -1,18 +1,14 @@
 """Publishing the 14 standard business reports from the stored warehouse as CSV."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from marketloom.functions.formatting import currency_text, percent_text
-from marketloom.reports import baskets, customers, delivery, payments, sales, satisfaction, sellers
+from marketloom.plans.views import define_views
+from marketloom.reports.standard import BUSINESS_REPORTS, ReportInputs
 from marketloom.session import run_concurrently
 from marketloom.sources.csv_files import export_csv
 from marketloom.sources.scratch import working_folder
-from marketloom.sources.tables import write_table
+from marketloom.sources.tables import RawTables, write_table
 from marketloom.warehouse.build import Warehouse
-from marketloom.warehouse.semantic import ORDER_METRICS_VIEW, define_view, with_category
 
 # The warehouse tables that the reports read.
 REQUIRED_TABLES = ("dim_products", "dim_reviews", "dim_customer", "dim_sellers", "fact_orders", "fact_order_items")
@@ -20,79 +16,18 @@ REQUIRED_TABLES = ("dim_products", "dim_reviews", "dim_customer", "dim_sellers",
 _UNUSED_COLUMNS = ("order_id", "customer_id", "customer_city", "customer_zip")
 
 
-@dataclass(frozen=True)
-class ReportInputs:
-    """One state of the warehouse, shared by all reports of a run."""
-
-    orders: DataFrame
-    order_fact: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    customers: DataFrame
-    sellers: DataFrame
-    products: DataFrame
-    reviews: DataFrame
-
-
-@dataclass(frozen=True)
-class Report:
-    """How to compute a report, and which of its columns hold money or a share."""
-
-    compute: Callable[[ReportInputs], DataFrame]
-    money: tuple[str, ...] = ()
-    shares: tuple[str, ...] = ()
-
-    def for_readers(self, inputs: ReportInputs) -> DataFrame:
-        """The report with those columns as text. Formatting comes last, so rows are ranked by the numbers."""
-        text = {name: currency_text(name) for name in self.money} | {name: percent_text(name) for name in self.shares}
-        return self.compute(inputs).withColumns(text)
-
-
-BUSINESS_REPORTS = {
-    "top_categories_by_revenue": Report(lambda data: sales.top_categories(data.orders), money=("total_revenue",)),
-    "delivery_by_state": Report(lambda data: delivery.delivery_by_state(data.orders), shares=("late_rate",)),
-    "monthly_sales_trend": Report(lambda data: sales.monthly_sales(data.orders), money=("revenue",)),
-    "delivery_speed_vs_review": Report(lambda data: satisfaction.speed_vs_review(data.orders)),
-    "customer_retention": Report(
-        lambda data: customers.retention(data.order_fact, data.customers), shares=("share_of_base",)
-    ),
-    "payment_method_mix": Report(
-        lambda data: payments.method_mix(data.payments, data.orders), money=("total_volume",), shares=("order_share",)
-    ),
-    "freight_ratio_by_category": Report(lambda data: sales.freight_ratio(data.orders)),
-    "seller_concentration": Report(
-        lambda data: sellers.concentration(data.items), money=("total_revenue",), shares=("share_of_total",)
-    ),
-    "order_status_counts": Report(lambda data: sales.status_counts(data.orders)),
-    "global_late_rate": Report(lambda data: delivery.global_late_rate(data.orders), shares=("late_delivery_rate",)),
-    "logistics_breakdown": Report(lambda data: delivery.logistics_breakdown(data.orders)),
-    "category_affinity": Report(lambda data: baskets.category_affinity(with_category(data.items, data.products))),
-    "seller_matrix": Report(lambda data: sellers.matrix(data.sellers, data.items, data.reviews)),
-    "purchase_heatmap": Report(lambda data: sales.purchase_heatmap(data.orders)),
-}
-
-
-def publish_reports(warehouse: Warehouse, raw_payments: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Define the order metrics view, replace every report's export in ``folder`` and return the exports.
+def publish_reports(warehouse: Warehouse, raw: RawTables, folder: str) -> dict[str, DataFrame]:
+    """Define the views, replace every report's export in ``folder`` and return the exports.
 
-    The joins behind the view are done once, into a working table that all reports then scan.
-    Payments have no warehouse table and are read raw.
+    The joins behind the order metrics view are done once, into a working table that all reports then scan.
+    Payments have no warehouse table and are read from ``raw``.
     """
-    spark = warehouse.spark
-    define_view(warehouse.order_metrics(), ORDER_METRICS_VIEW)
-    with working_folder(spark, "publish") as work:
-        inputs = ReportInputs(
-            orders=write_table(warehouse.order_summary().drop(*_UNUSED_COLUMNS), work, "order_summary"),
-            order_fact=warehouse.table("fact_orders"),
-            items=warehouse.table("fact_order_items"),
-            payments=raw_payments,
-            customers=warehouse.table("dim_customer"),
-            sellers=warehouse.table("dim_sellers"),
-            products=warehouse.table("dim_products"),
-            reviews=warehouse.table("dim_reviews"),
-        )
+    define_views(warehouse)
+    with working_folder(warehouse.spark, "publish") as work:
+        inputs = ReportInputs(warehouse, raw)
+        inputs.orders = write_table(inputs.orders.drop(*_UNUSED_COLUMNS), work, "order_summary")
 
         def export(name: str) -> DataFrame:
             return export_csv(BUSINESS_REPORTS[name].for_readers(inputs), folder, name)
 
-        return run_concurrently(spark, export, BUSINESS_REPORTS)
+        return run_concurrently(warehouse.spark, export, BUSINESS_REPORTS)

@@ -1,30 +1,94 @@
 """Entry points of the multi-step jobs.
 
-Each takes an ``output_dir``; without one it writes to a new folder in the shared scratch space.
+Each takes an ``output_dir``; without one it writes to a new folder in the shared scratch space. A job that builds
+a warehouse in the catalog makes up a new name for it unless given a ``schema``.
 """
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketloom.operators.frames import row_counts
+from marketloom.operators.frames import row_counts, union_all
 from marketloom.plans import end_to_end
+from marketloom.plans.append import GrowingWarehouse
 from marketloom.plans.publish import REQUIRED_TABLES, publish_reports
-from marketloom.sources.scratch import new_folder
+from marketloom.plans.views import define_views, summarize_views
+from marketloom.reports.standard import BUSINESS_REPORTS, standard_report
+from marketloom.sources.schemas import ORDER_COLUMNS
+from marketloom.sources.scratch import materialize, new_folder, working_folder
 from marketloom.sources.tables import RawTables
-from marketloom.warehouse.build import Warehouse
+from marketloom.warehouse.build import STAR_SCHEMA, Warehouse
+from marketloom.warehouse.incremental import merge_orders
+
+
+def _built(raw: RawTables, folder: str | None, schema: str | None, tables: Iterable[str] = STAR_SCHEMA) -> Warehouse:
+    folder, schema = folder or new_folder(raw.spark, "warehouse"), schema or f"marketloom_{uuid.uuid4().hex}"
+    warehouse = Warehouse(raw.spark, folder, schema)
+    warehouse.rebuild(raw, tables)
+    return warehouse
 
 
 def publish_business_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Export the 14 standard reports, and count each export's rows.
 
-    They are read from the warehouse in ``warehouse_dir``. Without one, a warehouse is built first.
+    They are read from the warehouse in ``schema``, whose buckets spare the order fact a shuffle, or else from that
+    in ``warehouse_dir``. With neither, a warehouse is built first.
     """
     folder = output_dir or new_folder(spark, "published")
-    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir or f"{folder}/warehouse")
-    if warehouse_dir is None:
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir or f"{folder}/warehouse", schema)
+    if not warehouse_dir and not schema:
         warehouse.rebuild(raw, REQUIRED_TABLES)
-    return row_counts(publish_reports(warehouse, raw.payments, f"{folder}/reports"), label="report_name")
+    return row_counts(publish_reports(warehouse, raw, f"{folder}/reports"), label="report_name")
+
+
+def report_from_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Build the warehouse, ask it for each standard report, and list all their values in one table for a dashboard."""
+    raw = RawTables(spark, data_dir)
+    stored = Warehouse(spark, schema=_built(raw, output_dir, schema).schema)
+    return union_all(
+        report.as_cells(standard_report(name, stored, raw)).select(F.lit(name).alias("report_name"), "*")
+        for name, report in BUSINESS_REPORTS.items()
+    )
+
+
+def serve_warehouse_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Build the warehouse and its views, rebuild it with the change feed applied, and sum up the views both times."""
+    raw = RawTables(spark, data_dir)
+    warehouse = _built(raw, output_dir, schema)
+    define_views(warehouse)
+
+    def as_now_seen(stage: str) -> DataFrame:
+        return materialize(summarize_views(warehouse).select(F.lit(stage).alias("stage"), "*"), stage)
+
+    built = as_now_seen("built")
+    with working_folder(spark, "orders") as work:
+        current = merge_orders(raw.orders, raw.order_updates, work).read().select(*ORDER_COLUMNS)
+        warehouse.rebuild(raw.replacing(raw_orders=current))
+    return built.unionByName(as_now_seen("rebuilt"))
+
+
+def append_landed_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the landed files to stored copies of the raw tables and the warehouse, and list every order now in it.
+
+    A later run on the same ``output_dir`` adds only the files that are new.
+    """
+    raw = RawTables(spark, data_dir)
+    warehouse = GrowingWarehouse(raw, output_dir or new_folder(spark, "warehouse"))
+    warehouse.add_files(raw.landing_files)
+    warehouse.check_keys()
+    return warehouse.order_overview()
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

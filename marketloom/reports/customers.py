@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import MONEY, money_total, ratio, share_of_total
+from marketloom.functions.numeric import MONEY, flag, money_total, ratio, share_of_total
 from marketloom.functions.rules import DELIVERED, buyer_type, has_status
 from marketloom.functions.temporal import days_between, latest_first, month_label, month_start, months_between
+from marketloom.operators.joins import lookup
 from marketloom.operators.ordering import sorted_blocks, with_grades, with_neighbours
 from marketloom.operators.selection import sort_key
+from marketloom.operators.sizes import measured
 from marketloom.sources.scratch import checkpoint
 
 PERSON = "customer_unique_id"
@@ -77,6 +79,34 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_first_experience(
+    orders: DataFrame, latest_reviews: DataFrame, items: DataFrame, scorecard: DataFrame
+) -> DataFrame:
+    """How many buyers never return, and what they spend, by the delivery, review and sellers of their first order."""
+    delivery = F.when(F.col("is_delivered") == 0, "undelivered").when(F.col("is_late_delivery") == 1, "late")
+    details = F.struct("order_id", delivery.otherwise("not_late").alias("delivery"), "gmv")
+    persons = dated_purchases(orders).groupBy(PERSON).agg(
+        F.min_by(details, F.struct(*_PURCHASE_ORDER)).alias("first"),
+        F.count("*").alias("orders"),
+        F.sum("gmv").alias("spent"),
+    )
+    risk_sellers = measured(scorecard.where(F.col("seller_segment") == "RISK").select("seller_id"), "risk_sellers")
+    risk_orders = lookup(items, risk_sellers, "seller_id", "left_semi", salt_by="order_id").groupBy("order_id").count()
+    return (
+        persons.select("first.*", "orders", "spent")
+        .join(latest_reviews.select("order_id", "nps_bucket"), "order_id", "left")
+        .join(risk_orders, "order_id", "left")
+        .groupBy("delivery", "nps_bucket", F.col("count").isNotNull().alias("risk_seller"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.avg(flag(F.col("orders") == 1)).alias("churn_rate"),
+            money_total("gmv").alias("first_gmv"),
+            money_total(F.col("spent") - F.col("gmv")).alias("later_gmv"),
+            ratio(F.sum("spent"), F.count("*")).alias("lifetime_value"),
+        )
+    )
+
+
 def win_back_customers(orders: DataFrame, as_of: Column) -> DataFrame:
     """The persons whose only order was delivered, with what it was and how long ago."""
     details = F.struct("order_id", "customer_state", "category_name", "gmv", "purchase_date", "order_status")

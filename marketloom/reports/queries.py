@@ -1,8 +1,11 @@
 """Entry points that run one report straight from the raw tables in ``data_dir``.
 
+The 14 standard reports also take the ``warehouse_dir`` or the ``schema`` of a built warehouse, and then read that.
 A job that writes takes an ``output_dir``; without one it writes to a new folder in the shared scratch space.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.reports import (
@@ -12,18 +15,38 @@ from marketloom.reports import (
     estimates,
     geography,
     payments,
+    products,
     sales,
     satisfaction,
     sellers,
 )
+from marketloom.reports.standard import standard_report
 from marketloom.sources.csv_files import export_csv
 from marketloom.sources.scratch import checkpoint, new_folder
 from marketloom.sources.tables import RawTables, write_table
+from marketloom.warehouse.build import Warehouse
 from marketloom.warehouse.dimensions import dim_geolocation
+from marketloom.warehouse.facts import fact_reviews
 from marketloom.warehouse.mart import Mart
 from marketloom.warehouse.semantic import CUSTOMER_360_VIEW, SELLER_SCORECARD_VIEW, define_view
 
 
+def _also_from_warehouse(from_raw_tables: Callable[[SparkSession, str], DataFrame]) -> Callable[..., DataFrame]:
+    """Let a standard report be answered from a stored warehouse instead, if its caller names one."""
+
+    def query(
+        spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, schema: str | None = None
+    ) -> DataFrame:
+        if warehouse_dir or schema:
+            return standard_report(query.__name__, Warehouse(spark, warehouse_dir, schema), RawTables(spark, data_dir))
+        return from_raw_tables(spark, data_dir)
+
+    # Unlike ``functools.wraps``, this leaves the wider signature visible, which the command line reads.
+    query.__name__ = query.__qualname__ = from_raw_tables.__name__
+    query.__doc__ = from_raw_tables.__doc__
+    return query
+
+
 def _stored(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return write_table(rows, output_dir or new_folder(rows.sparkSession, "reports"), name)
 
@@ -32,11 +55,13 @@ def _scorecard(mart: Mart) -> DataFrame:
     return sellers.scorecard(mart.raw.sellers, mart.raw.items, mart.orders(), mart.review_scores)
 
 
+@_also_from_warehouse
 def top_categories_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories that earn the most from delivered orders, with their orders and rating."""
     return sales.top_categories(Mart(spark, data_dir).orders(category=True, scores=True))
 
 
+@_also_from_warehouse
 def freight_ratio_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten large categories in which freight weighs most heavily on the price."""
     return sales.freight_ratio(Mart(spark, data_dir).orders(category=True, view_rows=True))
@@ -53,16 +78,25 @@ def category_revenue_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_revenue_by_item(mart.orders(), mart.raw.items, mart.products)
 
 
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's delivered sales, freight, rating and rank in its category, to choose what to promote or drop."""
+    mart = Mart(spark, data_dir, order_grain=True)
+    return products.performance(mart.products, mart.raw.items, mart.orders(), mart.review_scores)
+
+
+@_also_from_warehouse
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders are in each status."""
     return sales.status_counts(RawTables(spark, data_dir).orders)
 
 
+@_also_from_warehouse
 def purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week people buy, by weekday and hour."""
     return sales.purchase_heatmap(Mart(spark, data_dir).orders(view_rows=True))
 
 
+@_also_from_warehouse
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue month by month from January 2017, the newest first."""
     return sales.monthly_sales(Mart(spark, data_dir).orders(items=True, view_rows=True))
@@ -84,16 +118,19 @@ def daily_sales_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_sales_peaks(Mart(spark, data_dir).orders(items=True))
 
 
+@_also_from_warehouse
 def global_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of deliveries that missed their estimate."""
     return delivery.global_late_rate(Mart(spark, data_dir).orders(view_rows=True))
 
 
+@_also_from_warehouse
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sizeable states where deliveries are most often late."""
     return delivery.delivery_by_state(Mart(spark, data_dir).orders(customer=True, view_rows=True))
 
 
+@_also_from_warehouse
 def logistics_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether approval, packing or transit takes the time in the five states slowest to reach."""
     return delivery.logistics_breakdown(Mart(spark, data_dir).orders(customer=True, view_rows=True))
@@ -116,6 +153,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.open_order_backlog(mart.orders(customer=True), mart.latest_purchase_date)
 
 
+@_also_from_warehouse
 def delivery_speed_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries get slower, in four speed bands."""
     return satisfaction.speed_vs_review(Mart(spark, data_dir).orders(scores=True))
@@ -132,6 +170,7 @@ def speed_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.speed_review_correlation(Mart(spark, data_dir).orders(customer=True, scores=True))
 
 
+@_also_from_warehouse
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of all buyers into one-time and repeat buyers."""
     raw = RawTables(spark, data_dir)
@@ -150,6 +189,13 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(Mart(spark, data_dir).orders(customer=True))
 
 
+def churn_by_first_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a first order's lateness, review and sellers bear on whether its buyer returns and what they spend."""
+    mart = Mart(spark, data_dir)
+    orders, reviews = mart.orders(customer=True, items=True), fact_reviews(mart.review_scores, mart.raw.orders)
+    return customers.churn_by_first_experience(orders, reviews, mart.raw.items, _scorecard(mart))
+
+
 def win_back_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the campaign list of buyers who received one order and never came back."""
     mart = Mart(spark, data_dir)
@@ -173,6 +219,7 @@ def customer_address_history(spark: SparkSession, data_dir: str, output_dir: str
     return _stored(history, output_dir, "customer_address_history")
 
 
+@_also_from_warehouse
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue is spread over the tenths of the sellers."""
     return sellers.concentration(RawTables(spark, data_dir).items)
@@ -183,6 +230,7 @@ def seller_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.revenue_ranking(RawTables(spark, data_dir).items)
 
 
+@_also_from_warehouse
 def seller_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 busiest sellers, with those marked whose rating makes them a risk or a star."""
     mart = Mart(spark, data_dir)
@@ -205,6 +253,7 @@ def seller_dispatch_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.dispatch_delays(mart.raw.items, mart.orders())
 
 
+@_also_from_warehouse
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much is paid by each method, and for what share of the orders."""
     raw = RawTables(spark, data_dir)
@@ -231,6 +280,7 @@ def revenue_leakage_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.revenue_leakage(mart.orders(items=True), mart.raw.payments)
 
 
+@_also_from_warehouse
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five pairs of categories that most often end up in one order."""
     return baskets.category_affinity(Mart(spark, data_dir).categorized_items)

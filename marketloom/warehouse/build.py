@@ -1,5 +1,6 @@
 """The stored warehouse: rebuilding its tables, checking their keys and reading them back."""
 
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -56,10 +57,13 @@ class Warehouse:
 
     Given a ``schema``, they are also entered in the session's catalog, and those with one row per
     order are bucketed by order id, so that no view or report has to shuffle them. Items and reviews
-    aren't, since one very large order would make one very large bucket.
+    aren't, since one very large order would make one very large bucket. To read a warehouse that
+    is in the catalog, its schema alone will do.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, schema: str | None = None):
+        if schema and not re.fullmatch(r"\w+(\.\w+)*", schema):
+            raise ValueError(f"A schema is named by letters, digits and underscores, not {schema!r}.")
         self.spark = spark
         self.folder = folder
         self.schema = schema
@@ -69,11 +73,19 @@ class Warehouse:
         """The stored table. Its files are listed once, so all readers see the same state."""
         if name not in self._opened:
             reader, path = self.spark.read, table_path(self.folder, name)
-            self._opened[name] = reader.table(f"{self.schema}.{name}") if self.schema else reader.parquet(path)
+            self._opened[name] = reader.table(self.sql_name(name)) if self.schema else reader.parquet(path)
         return self._opened[name]
 
+    def sql_name(self, name: str) -> str:
+        """What a SQL statement calls the table, so that it finds the files that are there whenever it is run."""
+        if self.schema:
+            return f"{self.schema}.{name}"
+        return "parquet.`{}`".format(files.full_path(self.spark, table_path(self.folder, name)).replace("`", "``"))
+
     def stored_tables(self) -> list[str]:
         """The names of the tables that have been built."""
+        if self.schema:
+            return [name for name in TABLES if self.spark.catalog.tableExists(self.sql_name(name))]
         return [name for name in TABLES if files.exists(self.spark, table_path(self.folder, name))]
 
     def rebuild(self, raw: RawTables, names: Iterable[str] = STAR_SCHEMA, strict: bool = False) -> dict[str, KeyCheck]:
@@ -82,6 +94,8 @@ class Warehouse:
         Rows with faulty keys stay, and their keys are listed in the table ``<name>_bad_keys``.
         With ``strict`` they fail the build instead.
         """
+        if self.folder is None:
+            raise ValueError("A warehouse needs a folder to be rebuilt in.")
         return run_concurrently(self.spark, lambda name: self._rebuild_table(raw, name, strict), names)
 
     def order_metrics(self) -> DataFrame:

@@ -9,6 +9,15 @@ kept_reviews AS (
             review_comment_title, review_comment_message, review_creation_date, review_answer_timestamp
     )
 ),
+latest_reviews AS (
+    SELECT order_id, review_score,
+        if(review_score > 3, 'Promoter', if(review_score < 3, 'Detractor', 'Passive')) AS nps_bucket
+    FROM kept_reviews
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY coalesce(review_answer_timestamp, review_creation_date) DESC NULLS LAST, review_id
+    )
+),
 named_products AS (
     SELECT p.*, coalesce(
         (SELECT min(product_category_name_english) FROM raw_category_translation t

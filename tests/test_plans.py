@@ -7,12 +7,13 @@ import pytest
 
 from marketloom.catalog import all_queries, sql_statement
 from marketloom.plans import end_to_end
-from marketloom.plans.publish import BUSINESS_REPORTS
 from marketloom.plans.queries import publish_business_reports, run_end_to_end
+from marketloom.reports.standard import BUSINESS_REPORTS
 from marketloom.sources.schemas import RAW_SCHEMAS
 from marketloom.warehouse.build import STAR_SCHEMA
 from marketloom.warehouse.queries import build_warehouse
 from tests.support.compare import assert_rows, exported_records, run_sql
+from tests.support.marketplace import landed, write_tables
 from tests.support.plain_load import accepted_rows, judge_records
 
 
@@ -55,9 +56,11 @@ def test_exports_are_formatted_ordered_and_replaced_by_a_rerun(spark, large_samp
         assert_rows(summary, [(name, len(records) - 1) for name, records in expected.items()])
 
 
-def test_reports_can_come_from_a_warehouse_built_earlier(spark, awkward_dir, empty_dir, tmp_path):
-    build_warehouse(spark, awkward_dir, f"{tmp_path}/earlier")
-    publish_business_reports(spark, empty_dir, str(tmp_path), warehouse_dir=f"{tmp_path}/earlier")
+@pytest.mark.parametrize("option", ["warehouse_dir", "schema"])
+def test_reports_can_come_from_a_warehouse_built_earlier(spark, awkward_dir, empty_dir, tmp_path, option):
+    earlier = {"warehouse_dir": f"{tmp_path}/earlier", "schema": "earlier"}
+    build_warehouse(spark, awkward_dir, *earlier.values())
+    publish_business_reports(spark, empty_dir, str(tmp_path), **{option: earlier[option]})
     assert exported_records(tmp_path / "reports", "seller_matrix") == expected_export("seller_matrix", awkward_dir)
 
 
@@ -72,3 +75,12 @@ def test_progress_on_other_files_is_not_trusted(spark, awkward_dir, empty_dir, t
     (tmp_path / end_to_end.PROGRESS_FILE).write_text('{"input": "cut o')
     stop_before_the_reports(spark, awkward_dir, tmp_path)
     assert_complete_run(run_end_to_end(spark, empty_dir, str(tmp_path)), empty_dir, tmp_path)
+
+
+def test_a_file_repaired_during_a_stop_is_loaded_again(spark, tmp_path):
+    # The first version of the file is deliberately corrupted.
+    data_dir = write_tables(tmp_path / "in", landing_files=[landed(1, "raw_orders", "header\no1,too short")])
+    with patch.object(end_to_end.Warehouse, "rebuild", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        run_end_to_end(spark, data_dir, str(tmp_path))
+    write_tables(tmp_path / "in", landing_files=[landed(1, "raw_orders", "header\no1,,shipped,,,,,")])
+    assert ("raw", "raw_orders", 1) in run_end_to_end(spark, data_dir, str(tmp_path)).collect()

@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from marketloom.catalog import all_queries, sql_statement
-from marketloom.plans.publish import BUSINESS_REPORTS
+from marketloom.reports.standard import BUSINESS_REPORTS
 from marketloom.session import session_settings
 from tests.support.compare import AS_IF_LARGE, assert_matches_sql, physical_plan
 

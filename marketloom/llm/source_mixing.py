@@ -128,7 +128,8 @@ def _numbered(keys: DataFrame, seed: int) -> DataFrame:
 def _scheduled(numbered: DataFrame, turns: list[int], blocks: list[int], block_documents: int) -> DataFrame:
     """Each document's block and that block's times, for streams with so many ``turns`` and ``blocks``."""
     period, slots = sum(turns), earliest_deadline_first(turns)
-    unfilled = [size // len(own) * period + own[size % len(own)] for size, own in zip(blocks, slots, strict=True) if own]
+    streams = zip(blocks, slots, strict=True)
+    unfilled = [size // len(own) * period + own[size % len(own)] for size, own in streams if own]
     one_period = [
         {"stream": stream, "turns": len(own), "turn": turn, "period_slot": slot}
         for stream, own in enumerate(slots)

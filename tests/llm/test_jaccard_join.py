@@ -51,7 +51,8 @@ def test_crowds_of_near_copies_are_grouped_exactly_without_pairing_them_all(spar
     sets += [[*original[:28], *range(100, 111), 2000 + number] for number in range(200)]
     sets += [[*original[step:], *range(200, 200 + step)] for step in (4, 8, 12, 20)]
     texts = [" ".join(map(str, members)) for members in sets]
-    rows = frame(spark, [(key, 40, own) for key, own in enumerate(sets)], "doc_id long, size long, shingles array<long>")
+    schema = "doc_id long, size long, shingles array<long>"
+    rows = frame(spark, [(key, 40, own) for key, own in enumerate(sets)], schema)
     candidates = []
 
     with stored_steps(spark, "test") as store:

@@ -38,7 +38,8 @@ def test_the_suffix_array_is_sorted_and_its_common_prefixes_are_exact(spark, as_
         for number, symbols in enumerate(sequences)
         for start in range(len(symbols))
     }
-    symbols = frame(spark, [(*key, rest[0]) for key, rest in suffixes.items()], "doc_id long, position int, symbol long")
+    firsts = [(*key, suffix[0]) for key, suffix in suffixes.items()]
+    symbols = frame(spark, firsts, "doc_id long, position int, symbol long")
     with stored_steps(spark, "test") as store:
         rows = sorted(suffix_array(symbols, store).collect(), key=lambda row: row.rank)
 

@@ -10,7 +10,7 @@ Windows see one document or one block of the sorted suffixes, and what crosses b
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import Store

@@ -64,8 +64,8 @@ def run_sql(statement: str, data_dir: str):
     """The statement as a DuckDB relation over whichever tables the folder holds."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
+        if parts := list(map(str, sorted(path.glob("*.parquet")) if path.is_dir() else [path])):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet({parts})")
     return connection.sql(statement)
 
 

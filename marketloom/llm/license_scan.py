@@ -2,8 +2,8 @@
 
 A candidate block is a sentence with a cue such as "license". It is compressed once on its own and once with each
 template as a raw zstandard dictionary: the more of the block a template holds, the more bytes that saves. The
-templates that save the most are then aligned with the block word by word. Compression can't tell "version 2" from
-"version 3", or see a "not", so a license is confirmed only if every difference is in words that carry no terms.
+templates that save the most for their length are then aligned with the block word by word. Compression can't tell
+"version 2" from "version 3", or see a "not", so a license is confirmed only if no difference touches its terms.
 
 Every text is scanned where it lies. Only those with a cue reach Python, and nothing is shuffled.
 """
@@ -24,7 +24,7 @@ from marketloom.llm.corpus import text_or_empty
 from marketloom.llm.license_templates import TERMS, Template, standard_templates
 
 # Every template must hold one of these. The pattern means the same in Java and in Python.
-CUE = r"(?i)licen[sc]e|permi[st]|rights\W+reserved|public\W+domain|cc0"
+CUE = r"(?i)licen[sc]e|permi[st]|rights\W+reserved|public\W+domain|\bcc(0|\Wby)"
 
 # Words in which two notices of the same license may differ.
 _FILLER = frozenset(
@@ -36,7 +36,7 @@ _NEGATION_REACH_WORDS = 3
 
 # A block reaches so many characters from its cue at most, however long the sentence.
 _REACH = 400
-_WINNERS = 5
+_WINNERS = 8
 # An unconfirmed winner is reported, for a person to read, if the block has this share of its words.
 _LEAST_SHARE = 0.6
 
@@ -132,11 +132,12 @@ class Scanner:
 
     def _best_fit(self, block: tuple[str, ...], cue_word: int) -> tuple[_Fit, Template, int] | None:
         savings = self.savings(block)
-        least_saving = max(1, min(sorted(savings)[-_WINNERS:]))
+        shares = [saved / len(_as_bytes(wording)) for saved, wording in zip(savings, self._wordings, strict=True)]
+        least_share = min(sorted(shares)[-_WINNERS:])
         fits = [
             (fit, template, saved)
-            for template, wording, saved in zip(self._templates, self._wordings, savings, strict=True)
-            if saved >= least_saving and (fit := _align(wording, block)) and fit.first <= cue_word
+            for template, wording, saved, share in zip(self._templates, self._wordings, savings, shares, strict=True)
+            if saved > 0 and share >= least_share and (fit := _align(wording, block)) and fit.first <= cue_word
         ]
         return max(fits, key=lambda found: (found[0].confirmed, found[0].matched_words, found[2]), default=None)
 

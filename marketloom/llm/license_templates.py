@@ -44,6 +44,7 @@ _NOTICES = {
     ),
     ("All-Rights-Reserved", "restricted"): ("All rights reserved",),
 }
+_WITHOUT_SPDX_NAME = ("BSD", "All-Rights-Reserved")
 
 # The GNU licenses: name and version.
 _GNU = {
@@ -79,4 +80,7 @@ def standard_templates() -> list[Template]:
                 f"Licensed under CC {conditions} {version}",
                 f"Licensed under a Creative Commons {name} {version}",
             )
+    for license_id, terms in notices:
+        if license_id not in _WITHOUT_SPDX_NAME:
+            notices[license_id, terms] += (f"SPDX-License-Identifier: {license_id}",)
     return [Template(*key, notice) for key, wordings in notices.items() for notice in wordings]

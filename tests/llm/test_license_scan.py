@@ -48,6 +48,11 @@ def test_only_harmless_differences_are_confirmed(scanner, text, is_confirmed, di
     assert (notice["confirmed"], notice["differences"]) == (is_confirmed, differences)
 
 
+def test_a_short_notice_is_not_outranked_by_long_templates_that_match_in_part(scanner):
+    assert confirmed(scanner, "Licensed under the MIT License or the Apache License, Version 2.0") == ["MIT"]
+    assert confirmed(scanner, "Content is available under CC BY-SA 4.0 unless noted.") == ["CC-BY-SA-4.0"]
+
+
 def test_talk_of_licenses_is_no_notice(scanner):
     assert list(scanner.scan("She lost her driving license under the sofa. Permission to land is denied.")) == []
 

@@ -1,195 +1,30 @@
-"""Token counts under a byte-level BPE vocabulary, by merging whole batches of pre-tokens in step.
+"""Token counts by rank-synchronous merging. Nothing is shuffled, and only the vocabulary is broadcast."""
 
-A batch's distinct pre-tokens lie end to end in one array of symbols. In each pass every one of them merges its own
-lowest-ranked pair, wherever that occurs in it, and those with no pair left to merge drop out. What survives of a
-pre-token are its tokens. Nothing is shuffled, and only the vocabulary's merge table is broadcast.
-"""
-
-import json
-import re
 from collections.abc import Iterator
-from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
+from marketloom.llm.byte_pairs import BatchEncoder, Vocabulary, read_vocabulary
 from marketloom.llm.corpus import text_or_empty
-from marketloom.llm.words import bytes_of, enumerate_runs, offsets_of, run_starts, text_chunks
-
-_NO_MERGE = np.iinfo(np.int32).max
-_UNSEEN, _LETTER, _DIGIT, _SIGN, _SPACE, _BORDER = range(6)
-# What byte-level pre-tokenizers split off after an apostrophe.
-_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+from marketloom.llm.words import text_chunks
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``n_tokens``: how many tokens the byte-level BPE in ``tokenizer_file`` makes of each whole text.
+    """Add ``n_tokens``: how many tokens the BPE in ``tokenizer_file`` makes of each whole text.
 
     No tokens are added at either end, and the string of a special token within a text counts as that one token.
     A null or empty text has 0. Every row is counted on its own, so null and repeated ids stay as they are.
     """
-    table, special_tokens = read_vocabulary(tokenizer_file)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(table))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(read_vocabulary(tokenizer_file)))
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(MergeTable(*shared.value), special_tokens)
+        encoder = BatchEncoder(Vocabulary(*vocabulary.value))
         for texts in batches:
             chunks = text_chunks([pa.record_batch({"text": texts})])
-            yield pa.array(np.concatenate([counter.count(chunk["text"].to_pylist()) for chunk in chunks]))
+            yield pa.array(np.concatenate([encoder.count(chunk["text"].to_pylist()) for chunk in chunks]))
 
     return docs.withColumn("n_tokens", n_tokens(text_or_empty()))
-
-
-class MergeTable(NamedTuple):
-    """A vocabulary's merges. Symbols 0 to 255 are the bytes, and the merge of rank ``r`` makes symbol ``256 + r``."""
-
-    pairs: np.ndarray
-    ranks: np.ndarray
-    joinable_bytes: np.ndarray
-
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) << 32 | right
-        places = np.searchsorted(self.pairs, pairs).clip(max=len(self.pairs) - 1)
-        return np.where(self.pairs[places] == pairs, self.ranks[places], _NO_MERGE)
-
-
-def read_vocabulary(tokenizer_file: str) -> tuple[MergeTable, list[str]]:
-    """The merges and special tokens of a ``tokenizers`` file. Any but a plain byte-level BPE is refused."""
-    definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    if not _is_plain_byte_level(definition):
-        raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE.")
-    # The file spells printable bytes as themselves, and the others as the characters from 256 on.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    unprintable = sorted(set(range(256)) - set(printable))
-    symbols = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(unprintable)}
-
-    pairs, joinable_bytes = [], np.zeros((256, 256), bool)
-    for rank, merge in enumerate(definition["model"]["merges"]):
-        left, right = merge.split(" ") if isinstance(merge, str) else merge
-        if left not in symbols or right not in symbols or left + right in symbols:
-            raise ValueError(f"Merge {rank} of {tokenizer_file} does not make a new token of two earlier ones.")
-        symbols[left + right] = 256 + rank
-        pairs.append(symbols[left] << 32 | symbols[right])
-        joinable_bytes[symbols[left[-1]], symbols[right[0]]] = True
-    table = MergeTable(np.sort(pairs), np.argsort(pairs).astype(np.int32), joinable_bytes)
-    return table, [token["content"] for token in definition["added_tokens"]]
-
-
-def _is_plain_byte_level(definition: dict) -> bool:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    extras = [
-        definition["normalizer"],
-        splitter.get("add_prefix_space"),
-        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
-    ]
-    kind = (model["type"], splitter.get("type"), splitter.get("use_regex", True))
-    return kind == ("BPE", "ByteLevel", True) and not any(extras)
-
-
-def surviving_symbols(data: np.ndarray, lengths: np.ndarray, table: MergeTable) -> np.ndarray:
-    """How many symbols remain of each non-empty byte sequence in ``data`` once nothing in it can merge."""
-    survivors = np.zeros(len(lengths), np.int64)
-    sequences = np.arange(len(lengths))
-    symbols = data.astype(np.int32)
-    is_last = np.zeros(len(symbols), bool)
-    is_last[offsets_of(lengths)[1:] - 1] = True
-    # The rank of each symbol's merge with the next one of its sequence.
-    ranks = np.where(is_last, _NO_MERGE, table.rank(symbols, np.roll(symbols, -1)))
-
-    while len(sequences):
-        starts = offsets_of(lengths)[:-1]
-        lowest = np.minimum.reduceat(ranks, starts)
-        finished = lowest == _NO_MERGE
-        survivors[sequences[finished]] = lengths[finished]
-        wanted = np.repeat(lowest, lengths)
-        stays = wanted != _NO_MERGE
-
-        merged = _without_overlaps(np.flatnonzero((ranks == wanted) & stays))
-        symbols[merged] = 256 + ranks[merged]
-        is_last[merged] = is_last[merged + 1]
-        ranks[merged] = _NO_MERGE
-        stays[merged + 1] = False
-        is_new = np.zeros(len(symbols), bool)
-        is_new[merged] = True
-
-        sequences, lengths = sequences[~finished], np.add.reduceat(stays, starts)[~finished]
-        symbols, ranks, is_last, is_new = symbols[stays], ranks[stays], is_last[stays], is_new[stays]
-        changed = np.flatnonzero((is_new | np.roll(is_new, -1)) & ~is_last)
-        ranks[changed] = table.rank(symbols[changed], symbols[changed + 1])
-    return survivors
-
-
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive places, as in "aaaa", every second one from the left."""
-    chains = run_starts(places - np.arange(len(places)))
-    _, place_in_chain = enumerate_runs(np.diff(chains, append=len(places)))
-    return places[place_in_chain % 2 == 0]
-
-
-class TokenCounter:
-    """Counts the tokens of batches of texts, within one task."""
-
-    def __init__(self, table: MergeTable, special_tokens: list[str]):
-        self._table = table
-        self._special = re.compile("|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True))) or "(?!)")
-        self._classes = np.full(0x110000, _UNSEEN, np.uint8)
-
-    def count(self, texts: list[str]) -> np.ndarray:
-        # A one-byte border ends every part of a text. It counts as the special token that follows the part.
-        parts_by_text = [self._special.split(text) for text in texts]
-        parts = [part for text_parts in parts_by_text for part in text_parts]
-        joined = "\0".join([*parts, ""])
-        borders = np.cumsum([len(part) + 1 for part in parts]) - 1
-
-        data = np.frombuffer(joined.encode(), np.uint8)
-        character_starts = np.flatnonzero(data & 0xC0 != 0x80)
-        # No token spans two bytes that no merge joins, so cutting there too only shortens the sequences.
-        begins = np.concatenate([[True], ~self._table.joinable_bytes[data[:-1], data[1:]], [True]])
-        begins[character_starts[self._begins_pre_token(joined, borders)]] = True
-        offsets = np.flatnonzero(begins)
-
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        distinct, distinct_offsets = bytes_of(pre_tokens.dictionary)
-        tokens = surviving_symbols(distinct, np.diff(distinct_offsets), self._table)[pre_tokens.indices.to_numpy()]
-
-        last_borders = borders[np.cumsum([len(text_parts) for text_parts in parts_by_text]) - 1]
-        tokens_so_far = np.cumsum(tokens)[np.searchsorted(offsets, character_starts[last_borders])]
-        return np.diff(tokens_so_far, prepend=0) - 1
-
-    def _begins_pre_token(self, text: str, borders: np.ndarray) -> np.ndarray:
-        """Which characters begin a contraction, or a run of letters, digits, signs or white space.
-
-        The last white space before a run is split off, and joins that run if it is a plain space.
-        """
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        classes = self._classify(points)
-        classes[borders] = _BORDER
-        is_visible = classes < _SPACE
-        begins = (classes != np.roll(classes, 1)) | (classes == _BORDER)
-        begins |= (classes == _SPACE) & np.roll(is_visible, -1)
-        begins &= ~(is_visible & np.roll(points == ord(" "), 1))
-
-        apostrophes = np.flatnonzero(begins & (points == ord("'")))
-        for ending in _CONTRACTIONS:
-            found = apostrophes
-            for distance, letter in enumerate(ending, 1):
-                found = found[points[found + distance] == ord(letter)]
-            begins[found + 1] = False
-            begins[found + 1 + len(ending)] = True
-        return begins
-
-    def _classify(self, points: np.ndarray) -> np.ndarray:
-        """Each character's class, learnt once from ``tokenizers`` itself, whose Unicode version may not be Python's."""
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        examples = {_LETTER: "a", _DIGIT: "1", _SIGN: "!"}
-        for point in np.unique(points[self._classes[points] == _UNSEEN]):
-            continued = (kind for kind, example in examples.items() if len(split(example + chr(point))) == 1)
-            self._classes[point] = next(continued, _SPACE)
-        return self._classes[points]

@@ -1,41 +1,33 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from marketloom.llm.corpus import WHITE_SPACE, ids_and_texts
+from marketloom.llm.byte_pairs import BatchEncoder, Vocabulary, read_vocabulary
+from marketloom.llm.corpus import ids_and_texts
 from marketloom.llm.words import enumerate_runs, offsets_of, text_chunks
 
 ID_BYTES = 4
 
-_IDS = pa.list_(pa.uint32())
-# A task forgets the words that it has encoded once they are this many, which is about 50 MB.
-_REMEMBERED_WORDS = 1_000_000
-_STRINGS_PER_CALL = 10_000
-
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
-    """Encode every whole text with the ``tokenizers`` file, add ``end_id``, and cut it after every ``max_tokens``.
+    """Encode every whole text by the BPE in ``tokenizer_file``, add ``end_id``, and cut it every ``max_tokens``.
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``token_ids``,
     as little-endian unsigned 32-bit numbers. A null or empty text is one piece of just ``end_id``. Every input row
-    is encoded on its own, whatever its id. Only the tokenizer is broadcast, and nothing is shuffled.
+    is encoded on its own, whatever its id. Only the vocabulary is broadcast, and nothing is shuffled.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(read_vocabulary(tokenizer_file)))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = BatchEncoder(Vocabulary(*vocabulary.value))
         for chunk in text_chunks(batches):
-            encoder = encoder or _Encoder(definition.value)
-            ids, offsets = encoder.encode(chunk["text"].cast(pa.string()))
+            ids, offsets = encoder.encode(chunk["text"].to_pylist())
             yield _cut(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
     return ids_and_texts(docs).mapInArrow(pieces, "doc_id long, piece int, start long, length long, token_ids binary")
@@ -55,49 +47,3 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int
             "token_ids": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary()),
         }
     )
-
-
-class _Encoder:
-    """Encodes texts within one task. If the tokenizer drops white space, each distinct word is encoded only once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        words = ["It", "'s", "2", "b.", "é"]
-        apart = self._ids(pa.array(words)).flatten().to_pylist()
-        spaced = pa.array([gap.join(["", *words, ""]) for gap in (*WHITE_SPACE, WHITE_SPACE)])
-        self._drops_white_space = all(ids == apart for ids in self._ids(spaced).to_pylist())
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the texts' offsets in them."""
-        if self._drops_white_space:
-            words = pc.ascii_split_whitespace(texts)
-            ids, firsts = self._word_ids(words.flatten()), words.offsets.to_numpy()
-        else:
-            ids, firsts = self._ids(texts), np.arange(len(texts) + 1)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
-
-    def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        if len(self._known_words) > _REMEMBERED_WORDS:
-            self._forget()
-        words = words.dictionary_encode()
-        places = pc.index_in(words.dictionary, self._known_words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._known_words) + np.arange(is_new.sum())
-        new_words = words.dictionary.filter(is_new)
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(new_words)])
-        return self._known_ids.take(places[words.indices.to_numpy()])
-
-    def _forget(self) -> None:
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
-
-    def _ids(self, strings: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            part = strings.slice(first, _STRINGS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)

@@ -1,17 +1,19 @@
 import random
 import string
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from marketloom.llm.token_counts import TokenCounter, count_tokens, read_vocabulary
+from marketloom.llm.byte_pairs import BatchEncoder, read_vocabulary
+from marketloom.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, awkward_corpus, by_id, corpus, keeps_extra_columns, tokenizer_file
 from tests.support.compare import physical_plan
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\x85\xa0　\0'stmdla1.!é日🙂", "re", "ve", "  ", "<|endoftext|>", "<|", "the"]
+FRAGMENTS = [*" \n\t\x85\xa0　\0'stmdla1.!é日🙂SΣİ²\u0301\x1c", "re", "ve", "  ", "<|endoftext|>", "<|", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -20,26 +22,39 @@ def expected():
     return lambda texts: [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
-@pytest.fixture(scope="module")
-def counter():
-    return TokenCounter(*read_vocabulary(tokenizer_file(BYTE_LEVEL)))
+@pytest.fixture(scope="module", params=[BYTE_LEVEL, "word_bpe_49k.json"])
+def assert_as_library(request):
+    file = tokenizer_file(request.param)
+    encoder, tokenizer = BatchEncoder(read_vocabulary(file)), Tokenizer.from_file(file)
+
+    def compare(texts: list[str]) -> None:
+        wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, offsets = encoder.encode(texts)
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == wanted
+        assert encoder.count(texts).tolist() == list(map(len, wanted))
+
+    return compare
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-def test_counts_equal_the_tokenizers_library(counter, expected, texts):
-    assert counter.count(texts).tolist() == expected(texts)
+def test_counts_and_ids_equal_the_tokenizers_library(assert_as_library, texts):
+    assert_as_library(texts)
 
 
-def test_runs_of_one_character_merge_from_the_left(counter, expected):
-    texts = [character * length for character in "a0.- \né" for length in range(70)]
-    assert counter.count(texts).tolist() == expected(texts)
+def test_runs_of_one_character_merge_from_the_left(assert_as_library):
+    assert_as_library([character * length for character in "a0.- \né" for length in range(70)])
+
+
+def test_every_character_of_the_first_two_planes_is_classed_as_by_the_library(assert_as_library):
+    assert_as_library([" ".join(f"a{chr(point)}1" for point in (*range(0xD800), *range(0xE000, 0x20000)))])
 
 
 def test_odd_and_very_long_texts_are_counted_whole(spark, expected):
     unbroken = "".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))
     texts = [*ODD_TEXTS, unbroken, "a" * 300_000, "Unquestionably international. " * 80_000]
-    assert [row.n_tokens for row in by_id(count_tokens(corpus(spark, texts), tokenizer_file(BYTE_LEVEL)))] == expected(texts)
+    counted = count_tokens(corpus(spark, texts), tokenizer_file(BYTE_LEVEL))
+    assert [row.n_tokens for row in by_id(counted)] == expected(texts)
 
 
 def test_every_awkward_row_is_counted_where_it_lies(spark):
@@ -51,6 +66,9 @@ def test_every_awkward_row_is_counted_where_it_lies(spark):
     assert count_tokens(corpus(spark, []), tokenizer_file(BYTE_LEVEL)).collect() == []
 
 
-def test_another_kind_of_tokenizer_is_refused():
+def test_another_kind_of_tokenizer_is_refused(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL))
+    tokenizer.normalizer = normalizers.NFKC()
+    tokenizer.save(f"{tmp_path}/other.json")
     with pytest.raises(ValueError, match="byte-level"):
-        read_vocabulary(tokenizer_file("word_bpe_49k.json"))
+        read_vocabulary(f"{tmp_path}/other.json")

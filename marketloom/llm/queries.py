@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import impact_search
-from marketloom.llm.corpus import let, one_row_per_id, text_or_empty, words_of
+from marketloom.llm.corpus import let, text_or_empty, words_of
 from marketloom.llm.host_rules import judge_by_host
 from marketloom.llm.jaccard_join import near_duplicate_groups
 from marketloom.llm.license_scan import scan_licenses
@@ -119,9 +119,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The token pieces of one row per ``doc_id``, under the tokenizer and the sequence length used for training."""
-    tokenizer_file = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER)
-    return token_pieces(one_row_per_id(docs), tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    """The documents' token pieces, under the tokenizer and the sequence length used for training."""
+    return token_pieces(docs, _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def _tokenizer_file(folder: str | None, name: str) -> str:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketloom.llm.byte_pairs import BatchEncoder, Vocabulary, read_vocabulary
-from marketloom.llm.corpus import ids_and_texts
+from marketloom.llm.corpus import ids_and_texts, one_row_per_id
 from marketloom.llm.words import enumerate_runs, offsets_of, text_chunks
 
 ID_BYTES = 4
@@ -17,8 +17,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     """Encode every whole text by the BPE in ``tokenizer_file``, add ``end_id``, and cut it every ``max_tokens``.
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``token_ids``,
-    as little-endian unsigned 32-bit numbers. A null or empty text is one piece of just ``end_id``. Every input row
-    is encoded on its own, whatever its id. Only the vocabulary is broadcast, and nothing is shuffled.
+    as little-endian unsigned 32-bit numbers. A null or empty text is one piece of just ``end_id``. Rows with a null
+    ``doc_id`` are left out, and of rows that share one, only that with the greatest text counts. Only the vocabulary
+    is broadcast, and the texts are encoded where they lie.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive.")
@@ -30,7 +31,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             ids, offsets = encoder.encode(chunk["text"].to_pylist())
             yield _cut(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
-    return ids_and_texts(docs).mapInArrow(pieces, "doc_id long, piece int, start long, length long, token_ids binary")
+    texts = ids_and_texts(one_row_per_id(docs))
+    return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int) -> pa.RecordBatch:

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.numeric import flag, or_zero, whole_quotient
 from marketloom.llm.corpus import Store, attach, ids_and_texts, one_row_per_id, stored_steps
 from marketloom.llm.words import PhraseHasher, Words, enumerate_runs, offsets_of, run_starts, text_chunks
 from marketloom.operators.components import connected_components
@@ -38,7 +39,7 @@ from marketloom.sources.scratch import materialize
 _SUBSET_SIZE = 2
 # The screening looks at enough of a set that one in so many of the shingles it needs in common must be among them.
 _SCREENED_ONE_IN = 8
-# A list is crowded for a set from so many sets of other groups on.
+# A list is crowded from so many sets on; once there are groups, from so many of other groups.
 _CROWD = 32
 _LEADERS_TRIED = 2
 # A list's entries are spread over tasks in parts of this many.
@@ -65,7 +66,7 @@ def near_duplicate_groups(
         sketch = partial(_sketches, shingle_words=shingle_words, min_percent=min_percent)
         sketches = texts.mapInArrow(sketch, "doc_id long, size long, fingerprint binary, lowest array<long>")
         sketches = store(sketches, "sketches")
-        copies = store(_equal_sets(sketches), "copies")
+        copies = store(_equal_sets(sketches, store), "copies")
         distinct = sketches.join(copies.where(F.col("doc_id") == F.col("copy_of")).select("doc_id"), "doc_id")
         contenders = texts.join(store(_screen(distinct, min_percent), "contenders"), "doc_id", "left_semi")
         shingle = partial(_sets, shingle_words=shingle_words)
@@ -122,11 +123,12 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle_words: int, min_percent
         )
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
+def _equal_sets(sketches: DataFrame, store: Store) -> DataFrame:
     """Each ``doc_id`` with its ``size`` and, as ``copy_of``, the smallest id that has the same non-empty set."""
     members = sketches.select("doc_id", "size", "fingerprint")
-    firsts = members.where(F.col("size") > 0).groupBy("fingerprint").agg(F.min("doc_id").alias("copy_of"))
-    found = lookup(members, firsts, "fingerprint", salt_by="doc_id")
+    alike = members.where(F.col("size") > 0).groupBy("fingerprint")
+    firsts = alike.agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")).where(F.col("copies") > 1)
+    found = lookup(members, store(firsts, "firsts"), "fingerprint", salt_by="doc_id")
     return found.select("doc_id", "size", F.coalesce("copy_of", "doc_id").alias("copy_of"))
 
 
@@ -154,7 +156,8 @@ class SizeAwareJoin:
     """The join of distinct ``sets``, each a ``doc_id`` with its ``size`` and an array of ``shingles``.
 
     An *entry* puts a set on the list of one shingle of its prefix: ``doc_id``, ``size``, ``shingle``, its ``position``
-    in the set, the set's ``group``, the list's ``length``, and how many ``others`` on it are of other groups.
+    in the set, the set's ``group``, the list's ``length``, and how many ``other_groups`` with how many ``others`` a
+    scan of it would meet. Of two sets the smaller needs a shorter prefix, so a scan meets only the entries within that.
     """
 
     def __init__(self, sets: DataFrame, min_percent: int, store: Store):
@@ -173,56 +176,85 @@ class SizeAwareJoin:
 
     @staticmethod
     def choose_boundary(entries: DataFrame) -> int:
-        """Weigh the subsets that sets would make against the entries they would scan, in four classes an octave."""
-        sets = entries.groupBy("doc_id", "size").agg(F.count("*").alias("lists"), F.sum("others").alias("scans"))
+        """Weigh the subsets that sets would make against the groups they would scan, in four classes an octave."""
+        sets = entries.groupBy("doc_id", "size").agg(F.count("*").alias("lists"), F.sum("other_groups").alias("scans"))
         classes = sets.groupBy(F.floor(4 * F.log2("size")).alias("class")).agg(
             F.max("size"), F.sum(F.col("lists") * (F.col("lists") - 1) / 2), F.sum(F.col("scans").cast("double"))
         )
         return cheapest_boundary([tuple(row) for row in classes.drop("class").collect()])
 
     def _rarest_first(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``size`` and the shingles that it has ``shared`` with any other. Its own would precede them."""
+        """Each set's ``size``, the shingles that it has ``shared`` with any other, and how many of those are ``rare``.
+
+        Its own shingles would precede them.
+        """
         postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
         holders = self._store(postings.groupBy("shingle").count().where(F.col("count") > 1), "holders")
-        ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared")
-        shared = lookup(postings, holders, "shingle", "inner", salt_by="doc_id").groupBy("doc_id", "size").agg(ordered)
-        return shared.where(100 * F.size("shared").cast("long") >= self._percent * F.col("size"))
+        return (
+            lookup(postings, holders, "shingle", "inner", salt_by="doc_id")
+            .groupBy("doc_id", "size")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"),
+                F.count_if(F.col("count") < _CROWD).alias("rare"),
+            )
+            .where(100 * F.size("shared").cast("long") >= self._percent * F.col("size"))
+        )
 
-    def _prefixes(self) -> DataFrame:
+    def _prefixes(self, sets: DataFrame, group: Column) -> DataFrame:
         """The shared shingles among each set's first: as many as a partner may lack, and two more."""
         spare = F.size("shared") - F.ceil(F.col("size") * self._percent / 100).cast("int")
         prefix = F.posexplode(F.slice("shared", 1, spare + _SUBSET_SIZE)).alias("place", "shingle")
-        sets = self._sets.withColumn("unshared", F.col("size") - F.size("shared"))
-        position = (F.col("unshared") + F.col("place")).alias("position")
-        return sets.select("doc_id", "size", "unshared", prefix).select("doc_id", "size", "shingle", position)
+        unshared = (F.col("size") - F.size("shared")).alias("unshared")
+        placed = {"position": F.col("unshared") + F.col("place"), "is_common": F.col("place") >= F.col("rare")}
+        entries = sets.select("doc_id", "size", group.alias("group"), unshared, "rare", prefix)
+        return entries.withColumns(placed).drop("unshared", "rare", "place")
 
     def _group_crowds(self) -> tuple[DataFrame, DataFrame]:
         """The entries, once the sets on crowded lists are in groups, and the links that made those groups.
 
         This is repeated with other leaders for as long as crowds would dominate the join and it halves their cost.
         """
-        entries = self._counted(self._prefixes().withColumn("group", F.col("doc_id")))
-        links = self._sets.select("doc_id", F.col("doc_id").alias("partner")).limit(0)
-
-        is_crowded, earlier_cost = F.col("others") >= _CROWD, math.inf
-        affordable = _CROWD * entries.count() // 4
-        for attempt in count():
-            cost = entries.where(is_crowded).agg(F.sum(F.col("others").cast("double"))).first()[0] or 0
-            if cost <= affordable or cost > earlier_cost / 2:
-                return entries, links
-            links = links.unionByName(self._verified(self._with_leaders(entries.where(is_crowded), attempt)))
+        crowded = self._prefixes(self._sets, F.col("doc_id")).where("is_common")
+        links, earlier_cost = self._verified(self._with_leaders(crowded, 0)), math.inf
+        for attempt in count(1):
             groups = connected_components(links, "doc_id", "partner").withColumnRenamed("node", "doc_id")
-            regrouped = attach(entries, groups).withColumn("group", F.coalesce("component", "group"))
-            entries, earlier_cost = self._counted(regrouped.drop("component", "length", "others")), cost
+            grouped = self._prefixes(attach(self._sets, groups), F.coalesce("component", "doc_id"))
+            entries = self._counted(self._store(grouped.drop("is_common"), "prefixes"))
+            cost, entry_count = entries.agg(or_zero(F.sum(F.col("others").cast("double"))), F.count("*")).first()
+            if cost <= _CROWD * entry_count or cost > earlier_cost / 2:
+                break
+            more_links = self._verified(self._with_leaders(entries.where(F.col("others") >= _CROWD), attempt))
+            if more_links.isEmpty():
+                break
+            links, earlier_cost = links.unionByName(more_links), cost
+        return entries, links
 
     def _counted(self, entries: DataFrame) -> DataFrame:
-        """Add ``length`` and ``others``, and leave out the entries that have no others."""
-        parts = self._store(entries.groupBy("shingle", "group").agg(F.count("*").alias("own")), "list_parts")
-        lists = parts.groupBy("shingle").agg(F.sum("own").alias("length"), F.count("*").alias("groups"))
-        parts = lookup(parts, lists.where(F.col("groups") > 1), "shingle", "inner", salt_by="group")
-        parts = parts.select("shingle", "group", "length", (F.col("length") - F.col("own")).alias("others"))
+        """Add the counts of each entry's list, and leave out the lists on which no two groups can meet."""
+        early = F.count_if(self._reach() >= F.col("size")).alias("own_early")
+        parts = self._store(entries.groupBy("shingle", "group").agg(F.count("*").alias("own"), early), "list_parts")
+        has_early = flag(F.col("own_early") > 0)
+        lists = parts.groupBy("shingle").agg(
+            F.sum("own").alias("length"),
+            F.sum("own_early").alias("early"),
+            F.count("*").alias("groups"),
+            F.sum(has_early).alias("early_groups"),
+        )
+        lists = lists.where((F.col("groups") > 1) & (F.col("early") > 0))
+        parts = lookup(parts, lists, "shingle", "inner", salt_by="group").select(
+            "shingle",
+            "group",
+            "length",
+            (F.col("early") - F.col("own_early")).alias("others"),
+            (F.col("early_groups") - has_early).alias("other_groups"),
+        )
         return self._store(lookup(entries, parts, ["shingle", "group"], "inner", salt_by="doc_id"), "entries")
 
+    def _reach(self) -> Column:
+        """The size of the largest similar set whose second shingle in common with an entry's set can be that entry."""
+        most_in_common = F.col("size") - F.col("position") + _SUBSET_SIZE - 1
+        return whole_quotient(most_in_common * (100 + self._percent), F.lit(self._percent)) - F.col("size")
+
     def _with_leaders(self, entries: DataFrame, attempt: int) -> DataFrame:
         """Pair each set with those that lead most of its lists.
 
@@ -232,8 +264,8 @@ class SizeAwareJoin:
         order = F.col("position") if attempt == 0 else F.xxhash64("doc_id", "shingle", F.lit(attempt))
         leaders = first_per_key(entries, ["shingle"], [order, "doc_id"])
         leaders = leaders.select("shingle", F.col("doc_id").alias("partner"), F.col("group").alias("partner_group"))
-        led = lookup(entries, leaders, "shingle", salt_by="doc_id").where(F.col("group") != F.col("partner_group"))
-        votes = led.groupBy("doc_id", "partner").count()
+        led = lookup(entries, leaders, "shingle", "inner", salt_by="doc_id")
+        votes = led.where(F.col("group") != F.col("partner_group")).groupBy("doc_id", "partner").count()
         favourites = top_per_key(votes, ["doc_id"], [F.desc("count"), F.xxhash64("doc_id", "partner")], _LEADERS_TRIED)
         return favourites.select("doc_id", "partner")
 
@@ -254,39 +286,38 @@ class SizeAwareJoin:
     def _meetings(self, scanning: DataFrame, listed: DataFrame) -> DataFrame:
         """A ``doc_id`` and ``partner`` for each list on which a scanning set meets a smaller one that may be similar.
 
-        A set is joined to a list's groups first and to their members after, so it never sees its own group's.
+        A set is joined to a list's groups first and to their members after. So it never sees those of its own group,
+        nor of one whose sizes and positions rule them all out.
         """
-
-        def is_early(position: Column, size: Column, other_size: Column) -> Column:
-            """Whether the second shingle that similar sets of these sizes share can stand so late."""
-            return (size - position + _SUBSET_SIZE - 1) * (100 + self._percent) >= self._percent * (size + other_size)
-
-        size, partner_size = F.col("size"), F.col("partner_size")
+        reach = self._reach()
         parts = F.ceil(F.col("length") / _LIST_PART)
-        part = F.pmod(F.xxhash64("doc_id"), parts)
-        members = listed.where(is_early(F.col("position"), size, size)).select(
+        members = listed.where(self._reach() >= F.col("size")).select(
             "shingle",
             parts.alias("parts"),
-            *(F.col(name).alias(f"partner_{name}") for name in ("doc_id", "size", "position", "group")),
+            F.col("group").alias("partner_group"),
+            F.col("doc_id").alias("partner"),
+            F.col("size").alias("partner_size"),
+            F.least(reach, whole_quotient(100 * F.col("size"), F.lit(self._percent))).alias("partner_reach"),
+        )
+        groups = members.groupBy("shingle", "parts", "partner_group").agg(
+            F.min("partner_size").alias("partner_size"), F.max("partner_reach").alias("partner_reach")
         )
-        groups = members.select("shingle", "partner_group", "parts").distinct()
-        groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+        size, partner_size = F.col("size"), F.col("partner_size")
+        fits = size.between(partner_size, F.col("partner_reach")) & (partner_size <= F.col("reach"))
         return (
-            scanning.withColumn("part", part)
-            .join(groups, ["shingle", "part"])
-            .where(F.col("group") != F.col("partner_group"))
+            scanning.withColumns({"part": F.pmod(F.xxhash64("doc_id"), parts), "reach": reach})
+            .join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["shingle", "part"])
+            .where(fits & (F.col("group") != F.col("partner_group")))
+            .drop("partner_size", "partner_reach")
             .join(members, ["shingle", "partner_group"])
-            .where((partner_size < size) | (partner_size == size) & (F.col("partner_doc_id") < F.col("doc_id")))
-            .where(100 * partner_size >= self._percent * size)
-            .where(is_early(F.col("position"), size, partner_size))
-            .where(is_early(F.col("partner_position"), partner_size, size))
-            .select("doc_id", F.col("partner_doc_id").alias("partner"))
+            .where(fits & ((partner_size < size) | (F.col("partner") < F.col("doc_id"))))
+            .select("doc_id", "partner")
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The pairs of ``doc_id`` and ``partner`` whose whole sets are similar enough."""
         candidates = self._store(candidates, "candidates")
-        partners = self._sets.toDF("partner", "partner_size", "partner_shared")
+        partners = self._sets.drop("rare").toDF("partner", "partner_size", "partner_shared")
         pairs = lookup(candidates, self._sets, "doc_id", "inner", salt_by="partner")
         pairs = lookup(pairs, partners, "partner", "inner", salt_by="doc_id", keys_from=candidates)
         common = F.size(F.array_intersect("shared", "partner_shared")).cast("long")

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import flag, or_zero, whole_quotient
-from marketloom.llm.corpus import Store, attach, ids_and_texts, one_row_per_id, stored_steps
+from marketloom.llm.corpus import Store, attach, ids_and_texts, let, one_row_per_id, stored_steps
 from marketloom.llm.words import PhraseHasher, Words, enumerate_runs, offsets_of, run_starts, text_chunks
 from marketloom.operators.components import connected_components
 from marketloom.operators.joins import lookup
@@ -59,26 +59,29 @@ def near_duplicate_groups(
 
     Sets are large from ``boundary`` shingles on, which is chosen by cost unless given and never affects the result.
     """
-    if not 50 < min_percent <= 100 or shingle_words < 1:
-        raise ValueError("min_percent must be over 50 and at most 100, and shingle_words positive.")
-    texts = ids_and_texts(one_row_per_id(docs))
     with stored_steps(docs.sparkSession, "near_duplicates") as store:
-        sketch = partial(_sketches, shingle_words=shingle_words, min_percent=min_percent)
-        sketches = texts.mapInArrow(sketch, "doc_id long, size long, fingerprint binary, lowest array<long>")
-        sketches = store(sketches, "sketches")
-        copies = store(_equal_sets(sketches, store), "copies")
-        distinct = sketches.join(copies.where(F.col("doc_id") == F.col("copy_of")).select("doc_id"), "doc_id")
-        contenders = texts.join(store(_screen(distinct, min_percent), "contenders"), "doc_id", "left_semi")
-        shingle = partial(_sets, shingle_words=shingle_words)
-        sets = contenders.mapInArrow(shingle, "doc_id long, size long, shingles array<long>")
-
-        components = SizeAwareJoin(store(sets, "sets"), min_percent, store).components(boundary)
+        copies, join = _copies_and_join(docs, shingle_words, min_percent, store)
+        components = join.components(boundary)
         labelled = lookup(copies, components.withColumnRenamed("node", "copy_of"), "copy_of", salt_by="doc_id")
         component_id = F.coalesce("component", "copy_of").alias("component_id")
         groups = labelled.select("doc_id", F.col("size").alias("n_shingles"), component_id, "copy_of")
         return materialize(groups, "near_duplicate_groups")
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, boundary: int | None = None
+) -> DataFrame:
+    """The links behind ``near_duplicate_groups``, each once, as ``doc_id``, ``partner`` and ``similarity``.
+
+    A document is paired with the first one that has the very same set, at similarity 1, and only those firsts with
+    each other. No crowd is grouped, so n near copies give up to n * (n - 1) / 2 rows: this is for studying the links.
+    """
+    with stored_steps(docs.sparkSession, "similar_pairs") as store:
+        copies, join = _copies_and_join(docs, shingle_words, min_percent, store)
+        later = copies.where(F.col("doc_id") != F.col("copy_of")).select("doc_id", "copy_of", F.lit(1.0))
+        return materialize(join.links(boundary).union(later), "similar_pairs")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
     """The document with the smallest id of each of the ``near_duplicate_groups``, with all its columns."""
     docs = one_row_per_id(docs)
@@ -87,6 +90,24 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
+def _copies_and_join(
+    docs: DataFrame, shingle_words: int, min_percent: int, store: Store
+) -> tuple[DataFrame, "SizeAwareJoin"]:
+    """The ``_equal_sets``, and the join of those distinct sets that pass the screening."""
+    if not 50 < min_percent <= 100 or shingle_words < 1:
+        raise ValueError("min_percent must be over 50 and at most 100, and shingle_words positive.")
+    texts = ids_and_texts(one_row_per_id(docs))
+    sketch = partial(_sketches, shingle_words=shingle_words, min_percent=min_percent)
+    sketches = texts.mapInArrow(sketch, "doc_id long, size long, fingerprint binary, lowest array<long>")
+    sketches = store(sketches, "sketches")
+    copies = store(_equal_sets(sketches, store), "copies")
+    distinct = sketches.join(copies.where(F.col("doc_id") == F.col("copy_of")).select("doc_id"), "doc_id")
+    contenders = texts.join(store(_screen(distinct, min_percent), "contenders"), "doc_id", "left_semi")
+    shingle = partial(_sets, shingle_words=shingle_words)
+    sets = contenders.mapInArrow(shingle, "doc_id long, size long, shingles array<long>")
+    return copies, SizeAwareJoin(store(sets, "sets"), min_percent, store)
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, ascending."""
     words = Words(pc.ascii_lower(texts))
@@ -167,15 +188,23 @@ class SizeAwareJoin:
     def components(self, boundary: int | None = None) -> DataFrame:
         """Every linked set as ``node``, with the smallest id that it can reach as ``component``."""
         entries, crowd_links = self._group_crowds()
-        is_small = F.col("size") < (self.choose_boundary(entries) if boundary is None else boundary)
+        return connected_components(self._join(entries, boundary).unionByName(crowd_links), "doc_id", "partner")
+
+    def links(self, boundary: int | None = None) -> DataFrame:
+        """Every similar pair of ``doc_id`` and ``partner`` once, with its ``similarity``."""
+        return self._join(self._counted(self._prefixes(self._sets, F.col("doc_id"))), boundary)
+
+    def _join(self, entries: DataFrame, boundary: int | None) -> DataFrame:
+        """All links between sets of different groups."""
+        is_small = F.col("size") < (self._choose_boundary(entries) if boundary is None else boundary)
         subsets = self._store(self._subsets(entries.where(is_small)), "subsets")
         light = self._meetings(subsets, subsets).distinct()
         heavy = self._meetings(entries.where(~is_small), entries).groupBy("doc_id", "partner").count()
         candidates = light.unionByName(heavy.where(F.col("count") >= _SUBSET_SIZE).drop("count"))
-        return connected_components(self._verified(candidates).unionByName(crowd_links), "doc_id", "partner")
+        return self._verified(candidates)
 
     @staticmethod
-    def choose_boundary(entries: DataFrame) -> int:
+    def _choose_boundary(entries: DataFrame) -> int:
         """Weigh the subsets that sets would make against the groups they would scan, in four classes an octave."""
         sets = entries.groupBy("doc_id", "size").agg(F.count("*").alias("lists"), F.sum("other_groups").alias("scans"))
         classes = sets.groupBy(F.floor(4 * F.log2("size")).alias("class")).agg(
@@ -291,7 +320,7 @@ class SizeAwareJoin:
         """
         reach = self._reach()
         parts = F.ceil(F.col("length") / _LIST_PART)
-        members = listed.where(self._reach() >= F.col("size")).select(
+        members = listed.where(reach >= F.col("size")).select(
             "shingle",
             parts.alias("parts"),
             F.col("group").alias("partner_group"),
@@ -315,11 +344,16 @@ class SizeAwareJoin:
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The pairs of ``doc_id`` and ``partner`` whose whole sets are similar enough."""
+        """The pairs of ``doc_id`` and ``partner`` whose whole sets are similar enough, with their ``similarity``."""
         candidates = self._store(candidates, "candidates")
         partners = self._sets.drop("rare").toDF("partner", "partner_size", "partner_shared")
         pairs = lookup(candidates, self._sets, "doc_id", "inner", salt_by="partner")
         pairs = lookup(pairs, partners, "partner", "inner", salt_by="doc_id", keys_from=candidates)
         common = F.size(F.array_intersect("shared", "partner_shared")).cast("long")
-        is_similar = common * (100 + self._percent) >= self._percent * (F.col("size") + F.col("partner_size"))
-        return self._store(pairs.where(is_similar).select("doc_id", "partner"), "links")
+
+        def similarity(common: Column) -> Column:
+            union = F.col("size") + F.col("partner_size") - common
+            return F.when(100 * common >= self._percent * union, common / union)
+
+        scored = pairs.select("doc_id", "partner", let(common, similarity).alias("similarity"))
+        return self._store(scored, "scored_pairs").dropna()

@@ -5,7 +5,13 @@ from itertools import combinations
 import pytest
 
 from marketloom.llm.corpus import stored_steps
-from marketloom.llm.jaccard_join import SizeAwareJoin, cheapest_boundary, drop_near_duplicates, near_duplicate_groups
+from marketloom.llm.jaccard_join import (
+    SizeAwareJoin,
+    cheapest_boundary,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from tests.llm.support import ODD_TEXTS, awkward_corpus, by_id, corpus, keeps_extra_columns, prose, words
 from tests.support.compare import assert_rows, frame
 
@@ -44,6 +50,17 @@ def test_equals_brute_force_at_any_boundary(spark, width, boundary):
     assert_rows(near_duplicate_groups(corpus(spark, texts), width, boundary=boundary), brute_force(texts, width))
 
 
+def test_every_single_link_is_found_with_its_similarity(spark):
+    texts = families(random.Random(9), [*range(1, 40), 90])
+    sets = [set(text.split()) for text in texts]
+    firsts = [key for key, own in enumerate(sets) if sets.index(own) == key]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(firsts, 2)]
+    copies = [(sets.index(own), key, 1.0) for key, own in enumerate(sets) if key not in firsts]
+    pairs = similar_pairs(corpus(spark, texts), shingle_words=1, boundary=15).collect()
+    found = [(*sorted(row[:2]), row.similarity) for row in pairs]
+    assert_rows(found, copies + [pair for pair in scored if pair[2] >= 0.75])
+
+
 def test_crowds_of_near_copies_are_grouped_exactly_without_pairing_them_all(spark, as_if_large):
     rng = random.Random(0)
     original = list(range(40))

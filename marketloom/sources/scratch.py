@@ -18,14 +18,19 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach. Only a single-machine session may leave it unset.
+
+    Such a session gets a temporary folder, which is removed when the application exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketloom-"))
+    own_folder = tempfile.mkdtemp(prefix="marketloom-")
+    context.setCheckpointDir(own_folder)
+    _remove_on_exit(spark, own_folder)
     return context.getCheckpointDir()
 
 
@@ -52,8 +57,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, name)
     table = write_table(rows, folder, name)
-    file_system, location = hadoop_path(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
+    _remove_on_exit(rows.sparkSession, folder)
     return table
 
 
@@ -67,3 +71,8 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder
     finally:
         file_system.delete(location, True)
+
+
+def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(location)

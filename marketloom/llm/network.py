@@ -33,11 +33,18 @@ class Network(NamedTuple):
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, widths: Sequence[int] = (1,), seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray,
+    labels: np.ndarray,
+    widths: Sequence[int] = (1,),
+    variants: Sequence[np.ndarray] = (),
+    seed: int = 0,
+) -> Network:
     """Fit to labels of 0 and 1. The temperature is fitted on rows that cross-validation held back from the weights.
 
     The columns form features of the given ``widths``. Each is scaled to the same total variance, so that with few
-    labels a wide feature doesn't drown out a narrow one.
+    labels a wide feature doesn't drown out a narrow one. Each of the ``variants`` describes the same examples
+    differently; the weights learn from those too, but the temperature doesn't.
 
     Unless both labels occur there is nothing to tell apart, and every input gets the smoothed share of label 1,
     which is a half if there are no rows.
@@ -45,13 +52,17 @@ def fit_network(features: np.ndarray, labels: np.ndarray, widths: Sequence[int]
     if len(np.unique(labels)) < 2:
         width, odds = features.shape[1], (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
         return Network(np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.log([odds]))
+
+    def fitted_to(rows: np.ndarray) -> Network:
+        views = [view[rows] for view in (features, *variants)]
+        return _fit_weights(np.vstack(views), np.tile(labels[rows], len(views)), widths, seed)
+
     folds = np.empty(len(labels), int)
     folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _FOLDS
     unseen_logits = np.empty(len(labels))
     for fold in np.unique(folds):
-        held = folds == fold
-        unseen_logits[held] = _fit_weights(features[~held], labels[~held], widths, seed).logits(features[held])
-    return _fit_weights(features, labels, widths, seed)._replace(temperature=fit_temperature(unseen_logits, labels))
+        unseen_logits[folds == fold] = fitted_to(folds != fold).logits(features[folds == fold])
+    return fitted_to(np.arange(len(labels)))._replace(temperature=fit_temperature(unseen_logits, labels))
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

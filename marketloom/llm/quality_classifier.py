@@ -16,6 +16,10 @@ from marketloom.llm.network import Network, fit_network
 from marketloom.llm.word_vectors import FEATURE_WIDTHS, learn_word_vectors, pooled_features
 from marketloom.llm.words import text_chunks
 
+# Beside each labelled text, the network learns from excerpts: how far into it they lie, and their characters.
+# Labelled corpora hold few short texts, whose pooled vectors are far noisier than those of long ones.
+_EXCERPTS = ((1 / 3, 320), (2 / 3, 80))
+
 
 class QualityModel(NamedTuple):
     word_vectors: np.ndarray
@@ -35,17 +39,19 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_labelled_rows: i
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            features = pa.array(list(pooled_features(chunk["text"], shared.value)))
-            yield chunk.drop_columns("text").append_column("features", features)
+            views = [chunk["text"], *(_excerpts(chunk["text"], *excerpt) for excerpt in _EXCERPTS)]
+            features = np.hstack([pooled_features(texts, shared.value) for texts in views], dtype=np.float32)
+            yield chunk.drop_columns("text").append_column("features", pa.array(list(features)))
 
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled_rows)
     labelled = one_row_per_id(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
     rows = labelled.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), text_or_empty().alias("text"))
-    rows = rows.mapInArrow(described, "doc_id long, quality int, features array<double>").toArrow().sort_by("doc_id")
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, sum(FEATURE_WIDTHS))
-    return QualityModel(vectors, fit_network(features, rows["quality"].to_numpy(), FEATURE_WIDTHS))
+    rows = rows.mapInArrow(described, "doc_id long, quality int, features array<float>").toArrow().sort_by("doc_id")
+    features = rows["features"].combine_chunks().flatten().to_numpy()
+    whole, *excerpts = features.reshape(-1, 1 + len(_EXCERPTS), sum(FEATURE_WIDTHS)).swapaxes(0, 1)
+    return QualityModel(vectors, fit_network(whole, rows["quality"].to_numpy(), FEATURE_WIDTHS, excerpts))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -62,3 +68,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         return pa.array(network.probabilities(features))
 
     return docs.withColumn("score", score(text_or_empty()))
+
+
+def _excerpts(texts: pa.Array, place: float, characters: int) -> pa.Array:
+    return pa.array([text[int(place * max(0, len(text) - characters)) :][:characters] for text in texts.to_pylist()])

@@ -59,10 +59,18 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def beside_texts(facts: DataFrame) -> DataFrame:
+    """Mark narrow per-document rows for a join that takes the same plan at every size and never sorts the texts.
+
+    They grow with the corpus, and their compressed size on disk says too little of a broadcast's.
+    """
+    return facts.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """The documents with the columns of ``facts``, which has at most one row per ``doc_id``; null without one."""
     added = [name for name in facts.columns if name != "doc_id"]
-    docs, facts = docs.drop(*added).alias("docs"), facts.alias("facts")
+    docs, facts = docs.drop(*added).alias("docs"), beside_texts(facts).alias("facts")
     joined = docs.join(facts, F.col("docs.doc_id") == F.col("facts.doc_id"), "left")
     return joined.select("docs.*", *(f"facts.{name}" for name in added))
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import flag, or_zero, whole_quotient
-from marketloom.llm.corpus import Store, attach, ids_and_texts, let, one_row_per_id, stored_steps
+from marketloom.llm.corpus import Store, attach, beside_texts, ids_and_texts, let, one_row_per_id, stored_steps
 from marketloom.llm.words import PhraseHasher, Words, enumerate_runs, offsets_of, run_starts, text_chunks
 from marketloom.operators.components import connected_components
 from marketloom.operators.joins import lookup
@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     docs = one_row_per_id(docs)
     groups = near_duplicate_groups(docs, shingle_words, min_percent)
     later = groups.where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return docs.join(beside_texts(later), docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _copies_and_join(
@@ -102,7 +102,7 @@ def _copies_and_join(
     sketches = store(sketches, "sketches")
     copies = store(_equal_sets(sketches, store), "copies")
     distinct = sketches.join(copies.where(F.col("doc_id") == F.col("copy_of")).select("doc_id"), "doc_id")
-    contenders = texts.join(store(_screen(distinct, min_percent), "contenders"), "doc_id", "left_semi")
+    contenders = texts.join(beside_texts(store(_screen(distinct, min_percent), "contenders")), "doc_id", "left_semi")
     shingle = partial(_sets, shingle_words=shingle_words)
     sets = contenders.mapInArrow(shingle, "doc_id long, size long, shingles array<long>")
     return copies, SizeAwareJoin(store(sets, "sets"), min_percent, store)

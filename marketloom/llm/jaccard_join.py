@@ -11,7 +11,8 @@ Three steps before it keep the work near the size of the corpus, and none of the
 - Equal sets are represented by one of them.
 - A set with too many shingles of its own is left out, as it can't be similar to another.
 - The sets on a crowded list are first compared with one of them. Those that link form a group, and the join only
-  pairs sets of different groups, so a million near copies cost a million comparisons.
+  pairs sets of different groups, so a million near copies cost a million comparisons. Such sets also carry a
+  bitmap, by which most that are alike but not alike enough pass each other without becoming candidates.
 
 Shingles are compared by a 64-bit hash, and whole sets by 128 bits.
 """
@@ -44,6 +45,9 @@ _CROWD = 32
 _LEADERS_TRIED = 2
 # A list's entries are spread over tasks in parts of this many.
 _LIST_PART = 256
+_BITMAP_WORDS = 16
+# Each subset, and each list to scan, is a shuffled row, which costs about as much as so many comparisons on a list.
+_ROW_COST = 8
 
 
 def near_duplicate_groups(
@@ -166,6 +170,25 @@ def _screen(sketches: DataFrame, min_percent: int) -> DataFrame:
     return counted.where((shared >= _SUBSET_SIZE) & (100 * shared >= min_percent * F.col("size"))).select("doc_id")
 
 
+def _bitmap() -> Column:
+    """How many shingles of a set are ``unshared``, and ``words`` of bits, one of which each of the others flips."""
+
+    def word(number: Column) -> Column:
+        own = F.filter("shared", lambda shingle: F.pmod(F.shiftright(shingle, 6), F.lit(_BITMAP_WORDS)) == number)
+        one = F.lit(1).cast("long")
+        bits = F.transform(own, lambda shingle: F.call_function("shiftleft", one, shingle.bitwiseAND(63).cast("int")))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda flipped, bit: flipped.bitwiseXOR(bit))
+
+    words = F.transform(F.sequence(F.lit(0), F.lit(_BITMAP_WORDS - 1)), word)
+    return F.struct((F.col("size") - F.size("shared")).alias("unshared"), words.alias("words"))
+
+
+def _least_difference(first: Column, second: Column) -> Column:
+    """At least so many shingles are in just one of two sets, going by their bitmaps; 0 if either has none."""
+    differing_bits = (F.bit_count(first["words"][n].bitwiseXOR(second["words"][n])) for n in range(_BITMAP_WORDS))
+    return or_zero(sum(differing_bits, first["unshared"] + second["unshared"]))
+
+
 def cheapest_boundary(costs: list[tuple[int, float, float]]) -> int:
     """The size from which sets should scan lists, given the largest size, subset cost and scan cost of each class."""
     costs = sorted(costs)
@@ -208,14 +231,16 @@ class SizeAwareJoin:
         """Weigh the subsets that sets would make against the groups they would scan, in four classes an octave."""
         sets = entries.groupBy("doc_id", "size").agg(F.count("*").alias("lists"), F.sum("other_groups").alias("scans"))
         classes = sets.groupBy(F.floor(4 * F.log2("size")).alias("class")).agg(
-            F.max("size"), F.sum(F.col("lists") * (F.col("lists") - 1) / 2), F.sum(F.col("scans").cast("double"))
+            F.max("size"),
+            F.sum(F.col("lists") * (F.col("lists") - 1) / 2 * _ROW_COST),
+            F.sum(F.col("lists") * _ROW_COST + F.col("scans").cast("double")),
         )
         return cheapest_boundary([tuple(row) for row in classes.drop("class").collect()])
 
     def _rarest_first(self, sets: DataFrame) -> DataFrame:
         """Each set's ``size``, the shingles that it has ``shared`` with any other, and how many of those are ``rare``.
 
-        Its own shingles would precede them.
+        Its own shingles would precede them. If its prefix goes beyond the rare ones, it gets a ``bitmap``.
         """
         postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
         holders = self._store(postings.groupBy("shingle").count().where(F.col("count") > 1), "holders")
@@ -227,15 +252,19 @@ class SizeAwareJoin:
                 F.count_if(F.col("count") < _CROWD).alias("rare"),
             )
             .where(100 * F.size("shared").cast("long") >= self._percent * F.col("size"))
+            .withColumn("bitmap", F.when(F.col("rare") < self._prefix_length(), _bitmap()))
         )
 
+    def _prefix_length(self) -> Column:
+        """The shared shingles among a set's first, which are as many as a partner may lack and two more."""
+        return F.size("shared") - F.ceil(F.col("size") * self._percent / 100).cast("int") + _SUBSET_SIZE
+
     def _prefixes(self, sets: DataFrame, group: Column) -> DataFrame:
-        """The shared shingles among each set's first: as many as a partner may lack, and two more."""
-        spare = F.size("shared") - F.ceil(F.col("size") * self._percent / 100).cast("int")
-        prefix = F.posexplode(F.slice("shared", 1, spare + _SUBSET_SIZE)).alias("place", "shingle")
+        """An entry, without its list's counts, for each shingle of each set's prefix."""
+        prefix = F.posexplode(F.slice("shared", 1, self._prefix_length())).alias("place", "shingle")
         unshared = (F.col("size") - F.size("shared")).alias("unshared")
         placed = {"position": F.col("unshared") + F.col("place"), "is_common": F.col("place") >= F.col("rare")}
-        entries = sets.select("doc_id", "size", group.alias("group"), unshared, "rare", prefix)
+        entries = sets.select("doc_id", "size", "bitmap", group.alias("group"), unshared, "rare", prefix)
         return entries.withColumns(placed).drop("unshared", "rare", "place")
 
     def _group_crowds(self) -> tuple[DataFrame, DataFrame]:
@@ -301,11 +330,12 @@ class SizeAwareJoin:
     def _subsets(self, entries: DataFrame) -> DataFrame:
         """Entries for every two shingles of each set's prefix, under a hash of both and at the later one's position."""
         prefix = F.sort_array(F.collect_list(F.struct("position", "shingle", "length"))).alias("prefix")
-        sets = entries.groupBy("doc_id", "size", "group").agg(prefix)
+        sets = entries.groupBy("doc_id", "size", "bitmap", "group").agg(prefix)
         laters = sets.select("*", F.posexplode("prefix").alias("place", "later"))
         return laters.withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place")))).select(
             "doc_id",
             "size",
+            "bitmap",
             "group",
             "later.position",
             F.xxhash64("earlier.shingle", "later.shingle").alias("shingle"),
@@ -326,18 +356,23 @@ class SizeAwareJoin:
             F.col("group").alias("partner_group"),
             F.col("doc_id").alias("partner"),
             F.col("size").alias("partner_size"),
+            F.col("bitmap").alias("partner_bitmap"),
             F.least(reach, whole_quotient(100 * F.col("size"), F.lit(self._percent))).alias("partner_reach"),
         )
         groups = members.groupBy("shingle", "parts", "partner_group").agg(
-            F.min("partner_size").alias("partner_size"), F.max("partner_reach").alias("partner_reach")
+            F.min("partner_size").alias("partner_size"),
+            F.max("partner_reach").alias("partner_reach"),
+            F.when(F.count("*") == 1, F.min("partner_bitmap")).alias("partner_bitmap"),
         )
         size, partner_size = F.col("size"), F.col("partner_size")
         fits = size.between(partner_size, F.col("partner_reach")) & (partner_size <= F.col("reach"))
+        differing = _least_difference(F.col("bitmap"), F.col("partner_bitmap"))
+        fits &= differing * (100 + self._percent) <= (size + partner_size) * (100 - self._percent)
         return (
             scanning.withColumns({"part": F.pmod(F.xxhash64("doc_id"), parts), "reach": reach})
             .join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["shingle", "part"])
             .where(fits & (F.col("group") != F.col("partner_group")))
-            .drop("partner_size", "partner_reach")
+            .drop("partner_size", "partner_reach", "partner_bitmap")
             .join(members, ["shingle", "partner_group"])
             .where(fits & ((partner_size < size) | (F.col("partner") < F.col("doc_id"))))
             .select("doc_id", "partner")
@@ -346,7 +381,7 @@ class SizeAwareJoin:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The pairs of ``doc_id`` and ``partner`` whose whole sets are similar enough, with their ``similarity``."""
         candidates = self._store(candidates, "candidates")
-        partners = self._sets.drop("rare").toDF("partner", "partner_size", "partner_shared")
+        partners = self._sets.drop("rare", "bitmap").toDF("partner", "partner_size", "partner_shared")
         pairs = lookup(candidates, self._sets, "doc_id", "inner", salt_by="partner")
         pairs = lookup(pairs, partners, "partner", "inner", salt_by="doc_id", keys_from=candidates)
         common = F.size(F.array_intersect("shared", "partner_shared")).cast("long")

@@ -61,6 +61,14 @@ def test_every_single_link_is_found_with_its_similarity(spark):
     assert_rows(found, copies + [pair for pair in scored if pair[2] >= 0.75])
 
 
+def test_a_crowd_just_around_the_limit_loses_no_link(spark):
+    rng = random.Random(4)
+    sets = list(dict.fromkeys(frozenset(rng.sample(range(50), 40)) for _ in range(150)))
+    scored = [(b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)]
+    pairs = similar_pairs(corpus(spark, [" ".join(map(str, own)) for own in sets]), shingle_words=1)
+    assert_rows(pairs, [pair for pair in scored if pair[2] >= 0.75])
+
+
 def test_crowds_of_near_copies_are_grouped_exactly_without_pairing_them_all(spark, as_if_large):
     rng = random.Random(0)
     original = list(range(40))

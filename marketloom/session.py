@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run has far more distinct stages than the 100 whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so generated code needn't be loaded anew for each clone of it.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Keeps the streams' state, which grows with the orders, on disk rather than in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -43,7 +43,9 @@ def mix_sources(
     the first source runs out, and the documents after that aren't selected. None is used twice.
 
     ``weights`` are whole numbers whose sum, in lowest terms, is at most ``MAX_PERIOD``. A source that they lack has
-    weight 0 and no slot, and one without documents is passed over. Without them, ``tempered_weights`` apply.
+    weight 0 and no slot, and one without documents is passed over. Without them, ``tempered_weights`` apply, and the
+    mix goes on until every source has given its ``tempered_quotas``. So at any size of corpus, no source up to the
+    median loses a document. One whose weight was rounded up is through early and leaves its later slots empty.
 
     Null is a source like any other, and equal deadlines go to the larger source. Texts play no part. Rows with a
     null ``doc_id`` are left out, and of rows that share one, only that with the greatest text stays.
@@ -57,28 +59,32 @@ def mix_sources(
         named = dict(sizes.take(MAX_SOURCES))
         counts = [*named.values(), keys.count() - sum(named.values())]
         blocks = [math.ceil(count / block_documents) for count in counts if count]
-        turns = tempered_weights(blocks, exponent)
+        turns, quotas = tempered_weights(blocks, exponent), tempered_quotas(blocks, exponent)
     else:
         named = dict(sizes.join(_streams(docs, list(weights)), F.equal_null("source", "name"), "left_semi").collect())
         named = dict(sorted(named.items(), key=lambda item: (-item[1], item[0] is not None, item[0])))
         blocks = [math.ceil(count / block_documents) for count in named.values()]
-        turns = _lowest_terms([weights[name] for name in named])
+        turns, quotas = _lowest_terms([weights[name] for name in named]), [0] * len(named)
 
     streamed = keys.join(_streams(docs, list(named)), F.equal_null("source", "name"), "left")
     numbered = _numbered(streamed.select("doc_id", F.coalesce("stream", F.lit(len(named))).alias("stream")), seed)
-    return attach(docs, materialize(_scheduled(numbered, turns, blocks, block_documents), "mix"))
+    return attach(docs, materialize(_scheduled(numbered, turns, blocks, quotas, block_documents), "mix"))
 
 
-def tempered_weights(blocks: Sequence[int], exponent: float) -> list[int]:
-    """Turns per period for sources of so many blocks: by size up to the median, and by its ``exponent`` power above.
+def tempered_quotas(blocks: Sequence[int], exponent: float) -> list[int]:
+    """How many of its ``blocks`` each source gives: all up to the median size, and by its ``exponent`` power above.
 
-    A source a hundred times the median thus weighs ten times as much by default, while no small source is weighted
-    up, which would end the mix early. A source too small for one turn in ``MAX_PERIOD`` gets none.
+    A source a hundred times the median thus gives ten times as much by default.
     """
     typical = median_low(blocks or [0])
-    quotas = [min(size, round(typical * (size / typical) ** exponent)) for size in blocks]
-    periods = math.ceil(sum(quotas) / MAX_PERIOD)
-    return [quota // periods for quota in quotas]
+    return [min(size, round(typical * (size / typical) ** exponent)) for size in blocks]
+
+
+def tempered_weights(blocks: Sequence[int], exponent: float) -> list[int]:
+    """The ``tempered_quotas`` as turns in a period of at most ``MAX_PERIOD``, rounded up so that none is 0."""
+    quotas = tempered_quotas(blocks, exponent)
+    periods = math.ceil(sum(quotas) / (MAX_PERIOD - len(quotas)))
+    return [math.ceil(quota / periods) for quota in quotas]
 
 
 def earliest_deadline_first(turns: Sequence[int]) -> list[list[int]]:
@@ -125,26 +131,31 @@ def _numbered(keys: DataFrame, seed: int) -> DataFrame:
     return sharded.join(shards, ["stream", "shard"]).withColumn("number", F.col("before") + within - 1)
 
 
-def _scheduled(numbered: DataFrame, turns: list[int], blocks: list[int], block_documents: int) -> DataFrame:
-    """Each document's block and that block's times, for streams with so many ``turns`` and ``blocks``."""
+def _scheduled(
+    numbered: DataFrame, turns: list[int], blocks: list[int], quotas: list[int], block_documents: int
+) -> DataFrame:
+    """Each document's block and that block's times, for streams with so many ``turns`` and ``blocks``.
+
+    A stream's first ``quotas`` blocks are selected even if another stream has run out before them.
+    """
     period, slots = sum(turns), earliest_deadline_first(turns)
     streams = zip(blocks, slots, strict=True)
     unfilled = [size // len(own) * period + own[size % len(own)] for size, own in streams if own]
     one_period = [
-        {"stream": stream, "turns": len(own), "turn": turn, "period_slot": slot}
+        {"stream": stream, "turns": len(own), "quota": quotas[stream], "turn": turn, "period_slot": slot}
         for stream, own in enumerate(slots)
         for turn, slot in enumerate(own)
     ]
-    schema = pa.schema(dict.fromkeys(("stream", "turns", "turn", "period_slot"), pa.int32()))
+    schema = pa.schema(dict.fromkeys(("stream", "turns", "quota", "turn", "period_slot"), pa.int64()))
     schedule = numbered.sparkSession.createDataFrame(pa.Table.from_pylist(one_period, schema))
 
     block, own_turns = F.col("block"), F.col("turns")
     slot = whole_quotient(block, own_turns) * period + F.col("period_slot")
     return (
         numbered.withColumn("block", whole_quotient(F.col("number"), F.lit(block_documents)))
-        .join(F.broadcast(schedule.where(F.col("turn") == 0).select("stream", "turns")), "stream", "left")
+        .join(F.broadcast(schedule.where(F.col("turn") == 0).select("stream", "turns", "quota")), "stream", "left")
         .withColumn("turn", block % own_turns)
-        .join(F.broadcast(schedule.drop("turns")), ["stream", "turn"], "left")
+        .join(F.broadcast(schedule.drop("turns", "quota")), ["stream", "turn"], "left")
         .select(
             "doc_id",
             or_zero(ratio(own_turns, F.lit(period))).alias("weight"),
@@ -153,6 +164,6 @@ def _scheduled(numbered: DataFrame, turns: list[int], blocks: list[int], block_d
             whole_quotient((block + 1) * period + own_turns - 1, own_turns).alias("deadline"),
             slot.alias("slot"),
             (slot * block_documents + F.col("number") % block_documents).alias("mix_position"),
-            F.coalesce(slot < min(unfilled, default=0), F.lit(False)).alias("selected"),
+            F.coalesce((slot < min(unfilled, default=0)) | (block < F.col("quota")), F.lit(False)).alias("selected"),
         )
     )

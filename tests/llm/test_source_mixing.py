@@ -55,6 +55,21 @@ def test_only_sources_above_the_median_are_weighted_down():
     assert MAX_PERIOD - 3 <= sum(tempered_weights([10**12, 10**10, 10**10], 0.5)) <= MAX_PERIOD
 
 
+def test_a_tiny_source_has_a_turn_beside_huge_ones():
+    turns = tempered_weights([10**10] * 600 + [1] * 401, 0.5)
+    assert min(turns) == 1 and sum(turns) <= MAX_PERIOD
+
+
+@pytest.mark.parametrize("max_period", [8, 32, 100])
+def test_a_corpus_of_many_periods_gives_every_source_its_quota(spark, monkeypatch, max_period):
+    monkeypatch.setattr("marketloom.llm.source_mixing.MAX_PERIOD", max_period)
+    sizes = {"hot": 1600, "large": 400, "median": 100, "small": 31, None: 1}
+    selected = mix_sources(sourced(spark, sizes), block_documents=1).where("selected").collect()
+    assert Counter(row.source for row in selected) == sizes | {"hot": 400, "large": 200}
+    assert len({row.mix_position for row in selected}) == len(selected)
+    assert all(row.release <= row.slot < row.deadline for row in selected)
+
+
 def test_very_many_sources_are_pooled_and_all_get_a_slot(spark):
     rows = mix_sources(sourced(spark, dict.fromkeys(map(str, range(MAX_SOURCES + 8)), 1)), exponent=1).collect()
     assert len({row.mix_position for row in rows if row.selected}) == MAX_SOURCES + 8

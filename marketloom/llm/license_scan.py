@@ -43,6 +43,10 @@ _LEAST_SHARE = 0.6
 _SENTENCE_END = re.compile(r"(?<!\bv)[.!?]+[\"')\]]*\s|\n[ \t\r]*\n")
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 
+# What stands between two licenses of a list, and the opening words that the later ones share with the first.
+_LIST_SEPARATOR = re.compile(r"(?i)(\s+(international|licen[sc]e))*(\s*,|[\s/*#]+(or|and)\b)+(\s+under\b)?")
+_LIST_OPENING = ("licensed", "under")
+
 _NOTICE = pa.struct(
     {
         "license": pa.string(),
@@ -63,6 +67,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None)
     ``end``, the ``saved_bytes``, and its ``differences`` from the template. Of templates that fit equally, the first
     wins. A text without notices, also a null or empty one, gets empty arrays and null terms. Every row is scanned on
     its own, whatever its id. ``templates``, by default the standard ones, are each at most one sentence with a cue.
+
+    "Licensed under A, B or C" gives a notice for each, and the strictest terms count even where there is a choice.
     """
     templates = list(templates or standard_templates())
     for template in templates:
@@ -109,20 +115,11 @@ class Scanner:
         for cue in re.finditer(CUE, text):
             if cue.start() < read_until:
                 continue
-            words = list(_WORD.finditer(text, *_block_around(text, cue, read_until)))
-            cue_word = sum(word.end() <= cue.start() for word in words)
-            if found := self._best_fit(tuple(_normal(word[0]) for word in words), cue_word):
-                fit, template, saved_bytes = found
-                read_until = words[fit.stop - 1].end()
-                yield {
-                    "license": template.license,
-                    "terms": template.terms,
-                    "confirmed": fit.confirmed,
-                    "start": words[fit.first].start(),
-                    "end": read_until,
-                    "saved_bytes": saved_bytes,
-                    "differences": fit.differences,
-                }
+            notice = self._notice_at(text, cue, read_until)
+            while notice:
+                yield notice
+                read_until = notice["end"]
+                notice = self._next_in_list(text, read_until) if notice["confirmed"] else None
 
     def savings(self, block: Sequence[str]) -> list[int]:
         """By how many bytes each template, as a dictionary, shrinks the compressed block."""
@@ -130,6 +127,40 @@ class Scanner:
         alone = len(self._alone.compress(data))
         return [alone - len(compressor.compress(data)) for compressor in self._given]
 
+    def _notice_at(self, text: str, cue: re.Match, earliest: int, opening: tuple[str, ...] = ()) -> dict | None:
+        """The notice in the cue's block. Later licenses of a list may blur it, so it is also tried without them."""
+        start, end = _block_around(text, cue, earliest)
+        words = list(_WORD.finditer(text, start, end))
+        cue_word = sum(word.end() <= cue.start() for word in words)
+        whole = self._notice(words, cue_word, opening)
+        if whole and whole["confirmed"]:
+            return whole
+        cuts = (separator.end() for separator in _LIST_SEPARATOR.finditer(text, cue.end(), end))
+        shorter = (self._notice([word for word in words if word.end() <= cut], cue_word, opening) for cut in cuts)
+        return next((notice for notice in shorter if notice and notice["confirmed"]), whole)
+
+    def _notice(self, words: list[re.Match], cue_word: int, opening: tuple[str, ...]) -> dict | None:
+        """The notice that begins by the ``cue_word`` of ``words``, which are read as if ``opening`` stood first."""
+        found = self._best_fit((*opening, *(_normal(word[0]) for word in words)), cue_word)
+        if not found or found[0].stop <= len(opening):
+            return None
+        fit, template, saved_bytes = found
+        return {
+            "license": template.license,
+            "terms": template.terms,
+            "confirmed": fit.confirmed,
+            "start": words[max(0, fit.first - len(opening))].start(),
+            "end": words[fit.stop - len(opening) - 1].end(),
+            "saved_bytes": saved_bytes,
+            "differences": fit.differences,
+        }
+
+    def _next_in_list(self, text: str, after: int) -> dict | None:
+        """The confirmed license that a comma, "and" or "or" adds to the one that ends at character ``after``."""
+        separator = _LIST_SEPARATOR.match(text, after)
+        notice = separator and self._notice_at(text, separator, separator.end(), _LIST_OPENING)
+        return notice if notice and notice["confirmed"] else None
+
     def _best_fit(self, block: tuple[str, ...], cue_word: int) -> tuple[_Fit, Template, int] | None:
         savings = self.savings(block)
         shares = [saved / len(_as_bytes(wording)) for saved, wording in zip(savings, self._wordings, strict=True)]

@@ -1,5 +1,7 @@
 """The notices here are made up for the tests and license nothing."""
 
+from itertools import permutations
+
 import pytest
 
 from marketloom.llm.license_scan import Scanner, scan_licenses
@@ -49,10 +51,35 @@ def test_only_harmless_differences_are_confirmed(scanner, text, is_confirmed, di
 
 
 def test_a_short_notice_is_not_outranked_by_long_templates_that_match_in_part(scanner):
-    assert confirmed(scanner, "Licensed under the MIT License or the Apache License, Version 2.0") == ["MIT"]
+    either = "Licensed under the MIT License or the Apache License, Version 2.0"
+    assert confirmed(scanner, either) == ["MIT", "Apache-2.0"]
     assert confirmed(scanner, "Content is available under CC BY-SA 4.0 unless noted.") == ["CC-BY-SA-4.0"]
 
 
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("Licensed under the MIT License and the GNU General Public License, version 3.", ["MIT", "GPL-3.0"]),
+        ("Licensed under the MIT License, the ISC License, or CC BY-NC 4.0.", ["MIT", "ISC", "CC-BY-NC-4.0"]),
+        ("Licensed under the Apache License, Version 2.0\n * and/or under the MIT License", ["Apache-2.0", "MIT"]),
+        ("Licensed under the MIT License, all rights reserved.", ["MIT", "All-Rights-Reserved"]),
+        ("Licensed under the MIT License and not the ISC License.", ["MIT"]),
+        ("Licensed under the MIT License, or so. The ISC License is similar.", ["MIT"]),
+        ("Licensed under the MIT License or", ["MIT"]),
+        ("This is not licensed under the MIT License or the ISC License.", []),
+    ],
+)
+def test_every_license_of_a_list_counts_unless_it_is_denied(scanner, text, licenses):
+    assert confirmed(scanner, text) == licenses
+
+
+def test_any_two_licenses_can_share_their_opening_words(scanner):
+    opening = "Licensed under "
+    named = {t.notice.removeprefix(opening): t.license for t in standard_templates() if t.notice.startswith(opening)}
+    for first, second in permutations(named, 2):
+        assert confirmed(scanner, f"{opening}{first} or {second}.") == [named[first], named[second]], (first, second)
+
+
 def test_talk_of_licenses_is_no_notice(scanner):
     assert list(scanner.scan("She lost her driving license under the sofa. Permission to land is denied.")) == []
 

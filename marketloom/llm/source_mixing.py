@@ -4,14 +4,15 @@ Each source's documents are shuffled and cut into blocks. For a source of weight
 slot floor(j / w) and due before slot ceil((j + 1) / w). Giving each slot to the released block with the earliest
 deadline meets them all, so after any number of slots every source is less than one block from its exact share.
 
-Weights are whole numbers of turns, so the schedule repeats with their sum as its period. One period, which is
-bounded, is worked out once and broadcast, and every block finds its slot from that by arithmetic.
+Weights are whole numbers of turns, so the schedule repeats with their sum as its period. One period is worked out
+on the executors, and every block finds its slot from that by arithmetic. Sources stay in a table, however many they
+are. Only their distinct sizes are collected, of which n blocks allow fewer than the square root of 2n.
 """
 
-import heapq
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from statistics import median_low
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import or_zero, ratio, whole_quotient
 from marketloom.llm.corpus import attach, one_row_per_id
+from marketloom.llm.fair_schedule import Groups, one_period, period_of, served
+from marketloom.operators.joins import lookup
+from marketloom.operators.ordering import with_running_totals
 from marketloom.session import shuffle_partitions
 from marketloom.sources.scratch import materialize
 
+# The greatest sum of given weights. Those derived from the sources' sizes have no limit.
 MAX_PERIOD = 2**16
-# Without given weights, the sources beyond the largest so many are mixed as one.
-MAX_SOURCES = 1000
 
 _SHARDS_PER_TASK = 4
 
@@ -43,9 +46,9 @@ def mix_sources(
     the first source runs out, and the documents after that aren't selected. None is used twice.
 
     ``weights`` are whole numbers whose sum, in lowest terms, is at most ``MAX_PERIOD``. A source that they lack has
-    weight 0 and no slot, and one without documents is passed over. Without them, ``tempered_weights`` apply, and the
-    mix goes on until every source has given its ``tempered_quotas``. So at any size of corpus, no source up to the
-    median loses a document. One whose weight was rounded up is through early and leaves its later slots empty.
+    weight 0 and no slot, and one without documents is passed over. Without them, each source's weight is its exact
+    share of the ``tempered_quotas``, and all have given their quota before one runs out. So no source up to the
+    median loses a document, whatever the size of the corpus and the number of sources.
 
     Null is a source like any other, and equal deadlines go to the larger source. Texts play no part. Rows with a
     null ``doc_id`` are left out, and of rows that share one, only that with the greatest text stays.
@@ -53,53 +56,34 @@ def mix_sources(
     if block_documents < 1 or not 0 <= exponent <= 1:
         raise ValueError("block_documents must be positive, and exponent between 0 and 1.")
     docs = one_row_per_id(docs)
-    keys = docs.select("doc_id", F.col("source").cast("string"))
-    sizes = keys.groupBy("source").count().orderBy(F.desc("count"), "source")
-    if weights is None:
-        named = dict(sizes.take(MAX_SOURCES))
-        counts = [*named.values(), keys.count() - sum(named.values())]
-        blocks = [math.ceil(count / block_documents) for count in counts if count]
-        turns, quotas = tempered_weights(blocks, exponent), tempered_quotas(blocks, exponent)
-    else:
-        named = dict(sizes.join(_streams(docs, list(weights)), F.equal_null("source", "name"), "left_semi").collect())
-        named = dict(sorted(named.items(), key=lambda item: (-item[1], item[0] is not None, item[0])))
-        blocks = [math.ceil(count / block_documents) for count in named.values()]
-        turns, quotas = _lowest_terms([weights[name] for name in named]), [0] * len(named)
-
-    streamed = keys.join(_streams(docs, list(named)), F.equal_null("source", "name"), "left")
-    numbered = _numbered(streamed.select("doc_id", F.coalesce("stream", F.lit(len(named))).alias("stream")), seed)
-    return attach(docs, materialize(_scheduled(numbered, turns, blocks, quotas, block_documents), "mix"))
-
-
-def tempered_quotas(blocks: Sequence[int], exponent: float) -> list[int]:
-    """How many of its ``blocks`` each source gives: all up to the median size, and by its ``exponent`` power above.
-
-    A source a hundred times the median thus gives ten times as much by default.
-    """
-    typical = median_low(blocks or [0])
-    return [min(size, round(typical * (size / typical) ** exponent)) for size in blocks]
+    # The prefix leaves the empty name to the null source, so that plain joins find it.
+    name = F.coalesce(F.concat(F.lit("/"), F.col("source").cast("string")), F.lit(""))
+    keys = docs.select("doc_id", name.alias("name"))
+    blocks = whole_quotient(F.col("count") + block_documents - 1, F.lit(block_documents))
+    sizes = materialize(keys.groupBy("name").count().withColumn("blocks", blocks), "source_sizes")
+    streams, groups = _tempered_streams(sizes, exponent) if weights is None else _weighted_streams(sizes, weights)
+    return attach(docs, materialize(_scheduled(keys, streams, groups, block_documents, seed), "mix"))
+
 
+def tempered_quotas(sources: Mapping[int, int], exponent: float) -> dict[int, int]:
+    """For so many ``sources`` of each size in blocks, how many blocks one of that size gives.
 
-def tempered_weights(blocks: Sequence[int], exponent: float) -> list[int]:
-    """The ``tempered_quotas`` as turns in a period of at most ``MAX_PERIOD``, rounded up so that none is 0."""
-    quotas = tempered_quotas(blocks, exponent)
-    periods = math.ceil(sum(quotas) / (MAX_PERIOD - len(quotas)))
-    return [math.ceil(quota / periods) for quota in quotas]
+    That is all up to the median size, and by the ``exponent`` power above. A source a hundred times the median thus
+    gives ten times as much by default.
+    """
+    if not sources:
+        return {}
+    sizes = sorted(sources)
+    seen = list(accumulate(sources[size] for size in sizes))
+    typical = sizes[bisect_left(seen, (seen[-1] + 1) // 2)]
+    return {size: min(size, round(typical * (size / typical) ** exponent)) for size in sizes}
 
 
 def earliest_deadline_first(turns: Sequence[int]) -> list[list[int]]:
     """For sources with so many turns in a period, the slots of that period that each one gets."""
-    period = sum(turns)
     slots: list[list[int]] = [[] for _ in turns]
-    unreleased = [(0, stream) for stream, own in enumerate(turns) if own]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, stream = heapq.heappop(unreleased)
-            heapq.heappush(released, (math.ceil((len(slots[stream]) + 1) * period / turns[stream]), stream))
-        _, stream = heapq.heappop(released)
+    for stream, _, slot in served([(own, 1) for own in turns], 0, sum(turns), []):
         slots[stream].append(slot)
-        heapq.heappush(unreleased, (len(slots[stream]) * period // turns[stream], stream))
     return slots
 
 
@@ -110,60 +94,71 @@ def _lowest_terms(weights: list[int]) -> list[int]:
     return [weight // divisor for weight in weights]
 
 
-def _streams(docs: DataFrame, names: list[str | None]) -> DataFrame:
-    """The few ``name``d sources, each with its number as ``stream``."""
-    table = pa.table({"name": pa.array(names, pa.string()), "stream": pa.array(range(len(names)), pa.int32())})
-    return F.broadcast(docs.sparkSession.createDataFrame(table))
+def _tempered_streams(sizes: DataFrame, exponent: float) -> tuple[DataFrame, Groups]:
+    """Every source with its quota as ``turns`` and its number as ``stream``, largest first, and the streams' groups."""
+    sources = dict(sizes.groupBy("blocks").count().collect())
+    quotas = tempered_quotas(sources, exponent)
+    groups: dict[int, int] = {}
+    for size in sorted(sources, reverse=True):
+        groups[quotas[size]] = groups.get(quotas[size], 0) + sources[size]
+
+    schema = pa.schema(dict.fromkeys(("blocks", "turns"), pa.int64()))
+    turns = sizes.sparkSession.createDataFrame(pa.table([list(quotas), list(quotas.values())], schema=schema))
+    ranked = with_running_totals(sizes, [F.desc("count"), "name"], {"rank": F.lit(1)})
+    streams = ranked.join(F.broadcast(turns), "blocks").withColumn("stream", F.col("rank") - 1)
+    return materialize(streams.select("name", "stream", "blocks", "turns"), "streams"), list(groups.items())
+
+
+def _weighted_streams(sizes: DataFrame, weights: Mapping[str | None, int]) -> tuple[DataFrame, Groups]:
+    """Like ``_tempered_streams``, for the sources that ``weights`` name."""
+    weights = {"" if source is None else f"/{source}": weight for source, weight in weights.items()}
+    names = sizes.sparkSession.createDataFrame(pa.table({"name": pa.array(list(weights), pa.string())}))
+    named = sizes.join(F.broadcast(names), "name", "left_semi").collect()
+    named.sort(key=lambda row: (-row["count"], row.name))
+    turns = _lowest_terms([weights[row.name] for row in named])
+    columns = [[row.name for row in named], list(range(len(named))), [row.blocks for row in named], turns]
+    schema = pa.schema({"name": pa.string()} | dict.fromkeys(("stream", "blocks", "turns"), pa.int64()))
+    return sizes.sparkSession.createDataFrame(pa.table(columns, schema=schema)), [(own, 1) for own in turns]
 
 
-def _numbered(keys: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``number`` from 0 in its ``stream``, in the order of a hash of its id.
+def _numbered(keys: DataFrame, streams: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``number`` from 0 in its source, in the order of a hash of its id, and its ``streams`` row.
 
-    The hash's range is cut into shards, so a stream of any size is numbered by many tasks. The cuts don't affect
+    The hash's range is cut into shards, so a source of any size is numbered by many tasks. The cuts don't affect
     the numbers.
     """
     shard_bits = (_SHARDS_PER_TASK * shuffle_partitions(keys.sparkSession)).bit_length()
     draw = F.xxhash64(F.lit(seed), "doc_id")
     sharded = keys.withColumns({"draw": draw, "shard": F.shiftright(draw, 64 - shard_bits)})
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("shard")) - F.col("count")
-    shards = sharded.groupBy("stream", "shard").count().select("stream", "shard", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("stream", "shard").orderBy("draw", "doc_id"))
-    return sharded.join(shards, ["stream", "shard"]).withColumn("number", F.col("before") + within - 1)
-
-
-def _scheduled(
-    numbered: DataFrame, turns: list[int], blocks: list[int], quotas: list[int], block_documents: int
-) -> DataFrame:
-    """Each document's block and that block's times, for streams with so many ``turns`` and ``blocks``.
-
-    A stream's first ``quotas`` blocks are selected even if another stream has run out before them.
-    """
-    period, slots = sum(turns), earliest_deadline_first(turns)
-    streams = zip(blocks, slots, strict=True)
-    unfilled = [size // len(own) * period + own[size % len(own)] for size, own in streams if own]
-    one_period = [
-        {"stream": stream, "turns": len(own), "quota": quotas[stream], "turn": turn, "period_slot": slot}
-        for stream, own in enumerate(slots)
-        for turn, slot in enumerate(own)
-    ]
-    schema = pa.schema(dict.fromkeys(("stream", "turns", "quota", "turn", "period_slot"), pa.int64()))
-    schedule = numbered.sparkSession.createDataFrame(pa.Table.from_pylist(one_period, schema))
-
-    block, own_turns = F.col("block"), F.col("turns")
-    slot = whole_quotient(block, own_turns) * period + F.col("period_slot")
-    return (
-        numbered.withColumn("block", whole_quotient(F.col("number"), F.lit(block_documents)))
-        .join(F.broadcast(schedule.where(F.col("turn") == 0).select("stream", "turns", "quota")), "stream", "left")
-        .withColumn("turn", block % own_turns)
-        .join(F.broadcast(schedule.drop("turns", "quota")), ["stream", "turn"], "left")
-        .select(
-            "doc_id",
-            or_zero(ratio(own_turns, F.lit(period))).alias("weight"),
-            "block",
-            whole_quotient(block * period, own_turns).alias("release"),
-            whole_quotient((block + 1) * period + own_turns - 1, own_turns).alias("deadline"),
-            slot.alias("slot"),
-            (slot * block_documents + F.col("number") % block_documents).alias("mix_position"),
-            F.coalesce((slot < min(unfilled, default=0)) | (block < F.col("quota")), F.lit(False)).alias("selected"),
-        )
+    before = F.sum("count").over(Window.partitionBy("name").orderBy("shard")) - F.col("count")
+    shards = sharded.groupBy("name", "shard").count().select("name", "shard", before.alias("before"))
+    shards = shards.join(streams, "name", "left")
+    within = F.row_number().over(Window.partitionBy("name", "shard").orderBy("draw", "doc_id"))
+    return sharded.join(shards, ["name", "shard"]).withColumn("number", F.col("before") + within - 1)
+
+
+def _scheduled(keys: DataFrame, streams: DataFrame, groups: Groups, block_documents: int, seed: int) -> DataFrame:
+    """Each document's block and that block's times, for ``streams`` with so many ``turns`` and ``blocks``."""
+    period, schedule = period_of(groups), materialize(one_period(keys.sparkSession, groups), "schedule")
+    block, turns = F.col("block"), F.col("turns")
+    turn = F.try_mod(block, turns).alias("turn")
+    slot = whole_quotient(block, turns) * period + F.col("period_slot")
+
+    lacking = streams.withColumnRenamed("blocks", "block").select("*", turn)
+    (first_unfilled,) = lacking.join(schedule, ["stream", "turn"]).agg(or_zero(F.min(slot))).first()
+
+    number = F.col("number")
+    blocks = _numbered(keys, streams, seed).withColumn("block", whole_quotient(number, F.lit(block_documents)))
+    blocks = materialize(blocks.select("doc_id", "number", "block", "stream", "turns", turn), "blocks")
+    # A block's number times the period may not fit 64 bits.
+    elapsed = block.cast("decimal(19,0)") * period
+    return lookup(blocks, schedule, ["stream", "turn"], salt_by="doc_id").select(
+        "doc_id",
+        or_zero(ratio(turns, F.lit(period))).alias("weight"),
+        "block",
+        whole_quotient(elapsed, turns).alias("release"),
+        whole_quotient(elapsed + period + turns - 1, turns).alias("deadline"),
+        slot.alias("slot"),
+        (slot * block_documents + number % block_documents).alias("mix_position"),
+        F.coalesce(slot < first_unfilled, F.lit(False)).alias("selected"),
     )

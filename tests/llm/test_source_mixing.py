@@ -1,11 +1,13 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketloom.llm.source_mixing import MAX_PERIOD, MAX_SOURCES, earliest_deadline_first, mix_sources, tempered_weights
+from marketloom.llm.fair_schedule import changed_stack, period_of, served, stack_change
+from marketloom.llm.source_mixing import MAX_PERIOD, earliest_deadline_first, mix_sources, tempered_quotas
 from marketloom.session import session_settings
 from tests.llm.support import awkward_corpus, by_id, keeps_extra_columns
 from tests.support.compare import frame
@@ -33,6 +35,24 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(turns):
     assert greatest_deviation([owners[slot] for slot in range(sum(turns))], dict(enumerate(turns))) < 1
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 4)), max_size=6), st.integers(1, 40))
+def test_stretches_add_up_to_serving_the_earliest_deadline_slot_by_slot(groups, stretches):
+    period, turns = period_of(groups), [own for own, streams in groups for _ in range(streams)]
+    expected, given_so_far = [], Counter()
+    for slot in range(period):
+        ready = [stream for stream, own in enumerate(turns) if own and given_so_far[stream] * period // own <= slot]
+        stream = min(ready, key=lambda stream: -(-(given_so_far[stream] + 1) * period // turns[stream]))
+        expected.append((stream, given_so_far[stream], slot))
+        given_so_far[stream] += 1
+
+    found, stack = [], []
+    for start, end in pairwise(period * cut // stretches for cut in range(stretches + 1)):
+        found += served(groups, start, end, stack)
+        stack = changed_stack(stack, stack_change(groups, start, end))
+    assert found == expected
+
+
 def test_the_mix_is_gapless_and_fair_until_the_first_source_runs_out(spark, as_if_large):
     weights = {"hot": 70, "small": 20, None: 10}
     docs = sourced(spark, {"hot": 900, "small": 63, None: 100, "unwanted": 5})
@@ -50,14 +70,13 @@ def test_the_mix_is_gapless_and_fair_until_the_first_source_runs_out(spark, as_i
 
 
 def test_only_sources_above_the_median_are_weighted_down():
-    assert tempered_weights([10_000, 100, 100, 1], 0.5) == [1000, 100, 100, 1]
-    assert tempered_weights([10_000, 100, 100, 1], 1) == [10_000, 100, 100, 1]
-    assert MAX_PERIOD - 3 <= sum(tempered_weights([10**12, 10**10, 10**10], 0.5)) <= MAX_PERIOD
+    assert tempered_quotas({10_000: 1, 100: 2, 1: 1}, 0.5) == {10_000: 1000, 100: 100, 1: 1}
+    assert tempered_quotas({10_000: 1, 100: 2, 1: 1}, 1) == {10_000: 10_000, 100: 100, 1: 1}
+    assert tempered_quotas({10**12: 1, 10**10: 2}, 0.5) == {10**12: 10**11, 10**10: 10**10}
 
 
 def test_a_tiny_source_has_a_turn_beside_huge_ones():
-    turns = tempered_weights([10**10] * 600 + [1] * 401, 0.5)
-    assert min(turns) == 1 and sum(turns) <= MAX_PERIOD
+    assert tempered_quotas({10**10: 600, 1: 401}, 0.5) == {10**10: 10**10, 1: 1}
 
 
 @pytest.mark.parametrize("max_period", [8, 32, 100])
@@ -65,14 +84,27 @@ def test_a_corpus_of_many_periods_gives_every_source_its_quota(spark, monkeypatc
     monkeypatch.setattr("marketloom.llm.source_mixing.MAX_PERIOD", max_period)
     sizes = {"hot": 1600, "large": 400, "median": 100, "small": 31, None: 1}
     selected = mix_sources(sourced(spark, sizes), block_documents=1).where("selected").collect()
-    assert Counter(row.source for row in selected) == sizes | {"hot": 400, "large": 200}
+    # The quotas are 400 and 200. The mix goes on for six slots, until the median source is due again.
+    assert Counter(row.source for row in selected if row.slot < 732) == sizes | {"hot": 400, "large": 200}
+    assert Counter(row.source for row in selected if row.slot >= 732) == {"hot": 4, "large": 2}
     assert len({row.mix_position for row in selected}) == len(selected)
     assert all(row.release <= row.slot < row.deadline for row in selected)
 
 
-def test_very_many_sources_are_pooled_and_all_get_a_slot(spark):
-    rows = mix_sources(sourced(spark, dict.fromkeys(map(str, range(MAX_SOURCES + 8)), 1)), exponent=1).collect()
-    assert len({row.mix_position for row in rows if row.selected}) == MAX_SOURCES + 8
+@pytest.mark.parametrize("options", [{}, {"exponent": 1}])
+def test_thousands_of_equal_sources_lose_no_document(spark, options):
+    rows = mix_sources(sourced(spark, dict.fromkeys(map(str, range(5000)), 8)), **options).collect()
+    assert sorted(row.mix_position for row in rows if row.selected) == list(range(40_000))
+    times = {(row.weight, row.block, row.release, row.deadline) for row in rows}
+    assert times == {(1 / 5000, 0, 0, 5000), (1 / 5000, 1, 5000, 10_000)}
+
+
+def test_the_median_is_that_of_all_sources(spark, as_if_large):
+    sizes = {f"large{number}": 9 for number in range(1200)} | {f"small{number}": 1 for number in range(1800)}
+    rows = mix_sources(sourced(spark, sizes), block_documents=1).collect()
+    assert {(sizes[row.source], row.weight) for row in rows} == {(9, 3 / 5400), (1, 1 / 5400)}
+    assert {row.source for row in rows if row.selected} == sizes.keys()
+    assert all(row.release <= row.slot < row.deadline for row in rows)
 
 
 @pytest.mark.parametrize("weights", [{"a": -1}, {"a": MAX_PERIOD, "b": 1}])

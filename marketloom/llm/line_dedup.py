@@ -27,7 +27,7 @@ from marketloom.sources.scratch import materialize
 _FINGERPRINT = ["hash", "second_hash"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, long_line_chars: int = 50) -> DataFrame:
     """The documents without the lines of ``repeated_line_runs``, which are added as ``removed_runs``.
 
     ``n_removed_lines`` counts those lines. A text without repeats is unchanged, one that is all repeats becomes
@@ -41,11 +41,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line_chars:
     return marked.withColumns({"text": cleaned.otherwise(F.col("text")), "n_removed_lines": span_total(runs)})
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 50) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, min_lines: int = 1, long_line_chars: int = 50) -> DataFrame:
     """The maximal stretches of lines that are covered by repeats of something earlier.
 
-    A repeat is a run of ``min_lines`` lines or more, or a single line of ``long_line_chars`` characters or more, so
-    a short line such as "Yes." may recur on its own. Earlier means in a document with a smaller id, or before in the
+    By default every later copy of a line is a repeat, however short, as headers and footers mostly are. With a
+    greater ``min_lines``, it takes a run of so many lines, or a single line of ``long_line_chars`` characters or more,
+    so a short line such as "Yes." may recur on its own. Earlier means in a document with a smaller id, or before in the
     same one. Lines are compared without the white space around them, and blank ones neither count nor break a run.
 
     Each row has ``doc_id``, the line numbers ``start`` (from 0) and ``end`` (exclusive), and ``first_doc_id``, the

@@ -61,9 +61,23 @@ def test_equals_brute_force(spark, as_if_large):
     assert all(row.text == text for row, text in zip(cleaned, texts, strict=True) if not row.n_removed_lines)
 
 
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark, as_if_large):
+    texts = [f"Home\npage {number}\nAll rights reserved." for number in range(200)]
+    texts += ["one\nSee you.", "two\n See you.\nthree\ntwo", *ODD_TEXTS, *ODD_TEXTS]
+    cleaned = by_id(remove_repeated_lines(corpus(spark, texts)))
+    assert [row.text for row in cleaned[:200]] == [texts[0], *(f"page {number}" for number in range(1, 200))]
+    assert cleaned[199].removed_runs == [(0, 1, 0), (2, 3, 0)]
+    assert [filled_lines(row.text) for row in cleaned] == brute_force(texts, 1, 50)
+
+
 def test_awkward_rows_and_no_rows(spark):
     docs = awkward_corpus(spark, "a\nb\nnew\n\na\n\nb\nend\na", "n_removed_lines", "removed_runs")
     cleaned = by_id(remove_repeated_lines(docs))
+    assert [(row.text, row.n_removed_lines) for row in cleaned] == [("a\nb\nnew\n\nend", 4), ("", 9), (None, 0)]
+    assert [row.removed_runs for row in cleaned] == [[(4, 7, 1), (8, 9, 1)], [(0, 9, 1)], []]
+    assert keeps_extra_columns(cleaned)
+
+    cleaned = by_id(remove_repeated_lines(docs, min_lines=2))
     assert [(row.text, row.n_removed_lines) for row in cleaned] == [("a\nb\nnew\n\nend\na", 3), ("", 9), (None, 0)]
     assert [row.removed_runs for row in cleaned] == [[(4, 7, 1)], [(0, 9, 1)], []]
     assert keeps_extra_columns(cleaned)

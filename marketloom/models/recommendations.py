@@ -2,23 +2,24 @@
 
 A product's score is an estimate of the chance that it is the buyer's next purchase. That is its share of all
 purchases, shifted towards its share within the buyer's own categories by as much as buyers have proved loyal to
-categories, plus the evidence of products that were bought by the same people as the buyer's.
+categories, plus the evidence of products that were bought by the same people as the buyer's. What goes into one
+basket says little of the next, so two purchases of a person are a pair only if they were in different orders.
 
 Each list of best sellers is read as far down as the buyer owns products on it, plus the places to fill, so
-everyone gets a full list. The work grows with the purchases, not with buyers times products.
+everyone gets a full list. That work grows with the purchases; pairing grows with the square of a person's.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import or_zero, ratio
-from marketloom.operators.cooccurrence import top_partners
 from marketloom.operators.frames import union_all
 from marketloom.operators.joins import lookup
 from marketloom.operators.ordering import sorted_blocks, with_neighbours
 from marketloom.operators.selection import first_per_key, top_per_key
 from marketloom.operators.sizes import measured
 from marketloom.reports.customers import PERSON
+from marketloom.session import shuffle_partitions
 from marketloom.sources.scratch import materialize
 
 # A product is taken to have this many more buyers than it has, which mutes the evidence of rare ones.
@@ -27,6 +28,10 @@ _EXTRA_BUYERS = 200
 _SCORE = "decimal(20,18)"
 # A shelf is a category, or under this name the whole catalogue.
 _CATALOGUE = ""
+# A single shared buyer is put down to chance.
+_MIN_SHARED = 2
+# A person's purchases are paired with about so many of them at a time. It affects the cost, never the result.
+_SLICE_SIZE = 200
 
 
 def recommend_from_orders(orders: DataFrame, items: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
@@ -35,25 +40,29 @@ def recommend_from_orders(orders: DataFrame, items: DataFrame, products: DataFra
     products = products.select("product_id", F.col("product_category_name").alias("category"))
     known_items = lookup(items, products, "product_id", "inner", salt_by="order_id")
     bought = lookup(known_items, buyers, "order_id", "inner", salt_by="product_id", keys_from=items)
-    purchases = bought.groupBy(PERSON, "product_id", "category").agg(F.min("order_id").alias("order_id"))
-    purchases = materialize(purchases, "purchases")
-    # What goes into one basket says little of the next, so the model learns from one product of each order.
-    visits = materialize(first_per_key(purchases, ["order_id"], [F.xxhash64("order_id", "product_id")]), "visits")
-    loyalty = category_loyalty(visits)
-    return recommend(purchases, top, buyers=buyers, products=products, loyalty=loyalty, learn_from=visits)
+    only_order = F.when(F.min("order_id") == F.max("order_id"), F.min("order_id")).alias("order_id")
+    purchases = materialize(bought.groupBy(PERSON, "product_id", "category").agg(only_order), "purchases")
+    return recommend(purchases, top, buyers=buyers, products=products, loyalty=category_loyalty(purchases))
 
 
 def category_loyalty(purchases: DataFrame) -> float:
-    """How far beyond chance two orders of one person share their ``category``, from 0 to 1.
+    """How far beyond chance two products from different orders of one person share their ``category``, from 0 to 1.
 
-    The observed share is lowered by two standard errors, so that noise isn't taken for loyalty.
+    Each person counts once, with the share of all their pairs that do. The mean of those shares is lowered by two
+    standard errors, so that noise isn't taken for loyalty.
     """
-    purchases = purchases.where(F.col("category").isNotNull())
-    place = F.struct("order_id", "product_id")
-    returned = F.min("order_id") != F.max("order_id")
-    stayed = F.when(returned, F.min_by("category", place) == F.max_by("category", place)).cast("int").alias("stayed")
+    purchases = _with_visits(purchases.where(F.col("category").isNotNull()))
+    cells = purchases.groupBy(PERSON, "visit", "category").count()
+
+    def pairs_within(name: str, *keys: str) -> DataFrame:
+        sizes = cells.groupBy(PERSON, *keys).agg(F.sum("count").alias("size"))
+        return sizes.select(PERSON, (F.col("size") * F.col("size")).alias(name))
+
+    alike = {"person": [], "visit": ["visit"], "category": ["category"], "both": ["visit", "category"]}
+    pairs = union_all(pairs_within(f"same_{name}", *keys) for name, keys in alike.items())
+    stayed = ratio(F.sum("same_category") - F.sum("same_both"), F.sum("same_person") - F.sum("same_visit"))
     assured = F.avg("stayed") - 2 * F.sqrt(ratio(F.var_pop("stayed"), F.count("stayed")))
-    (observed,) = purchases.groupBy(PERSON).agg(stayed).agg(assured).first()
+    (observed,) = pairs.groupBy(PERSON).agg(stayed.alias("stayed")).agg(assured).first()
     (by_chance,) = purchases.groupBy("category").count().agg(F.sum(F.col("count") ** 2) / F.sum("count") ** 2).first()
     return round((observed - by_chance) / (1 - by_chance), 6) if observed and observed > by_chance else 0.0
 
@@ -65,14 +74,13 @@ def recommend(
     buyers: DataFrame | None = None,
     products: DataFrame | None = None,
     loyalty: float = 0.0,
-    learn_from: DataFrame | None = None,
 ) -> DataFrame:
     """For each buyer, ``top`` products that they haven't bought, or all if fewer, with position, score and reason.
 
-    ``purchases`` has each pair of person and product once. ``buyers`` and ``products`` may name some without
-    purchases. With a ``loyalty``, purchases and products need a ``category``. The model keeps the evidence of each
-    product's ``neighbours`` strongest companions among the purchases ``learn_from``, by default all; other
-    products compete on their sales alone.
+    ``purchases`` has each pair of person and product once. An ``order_id`` names the only order that it was in, and is
+    null if there were several; without that column, all count as separate orders. ``buyers`` and ``products`` may
+    name some without purchases. With a ``loyalty``, purchases and products need a ``category``.
+    The model keeps the evidence of each product's ``neighbours`` strongest companions.
     """
     shelves = [F.lit(_CATALOGUE), *([F.concat(F.lit("/"), "category")] if loyalty else [])]
     shelf = F.explode(F.array_compact(F.array(*shelves))).alias("shelf")
@@ -83,7 +91,7 @@ def recommend(
     ranking = _best_sellers(union_all([sales, stocked]))
     candidates = [
         _from_shelves(union_all([sales, everyone]), ranking, top, loyalty),
-        _from_neighbours(purchases, purchases if learn_from is None else learn_from, neighbours),
+        _from_neighbours(purchases, neighbours),
         purchases.select(PERSON, "product_id", F.lit(True).alias("owned")),
     ]
     chance, evidence = or_zero(F.max("chance")), or_zero(F.sum("evidence"))
@@ -130,14 +138,42 @@ def _from_shelves(sales: DataFrame, ranking: DataFrame, top: int, loyalty: float
     )
 
 
-def _from_neighbours(purchases: DataFrame, learn_from: DataFrame, neighbours: int) -> DataFrame:
-    """The ``evidence`` that each purchase gives for its neighbours. A single shared buyer is put down to chance."""
-    members = learn_from.select(F.col(PERSON).alias("basket"), F.col("product_id").alias("item"))
+def _with_visits(purchases: DataFrame) -> DataFrame:
+    """Add a ``visit`` that two purchases of a person share only if both were in one order and in no other."""
+    order = F.col("order_id") if "order_id" in purchases.columns else F.lit(None).cast("string")
+    apart = F.when(order.isNull(), F.col("product_id"))
+    return purchases.withColumn("visit", F.struct(order.alias("order_id"), apart.alias("product_id")))
+
+
+def _links(purchases: DataFrame) -> DataFrame:
+    """Each product with every ``partner`` that enough people bought in another order, and how many are ``shared``."""
+    visits = _with_visits(purchases).select(PERSON, "product_id", "visit")
+    slices = F.when(F.min("visit") != F.max("visit"), F.ceil(F.count("*") / _SLICE_SIZE)).alias("slices")
+    returning = measured(visits.groupBy(PERSON).agg(slices).dropna(), "returning_buyers")
+    visits = materialize(lookup(visits, returning, PERSON, "inner", salt_by="product_id"), "visits")
+
+    other = F.struct(F.col("product_id").alias("partner"), F.col("visit").alias("other_visit"))
+    own_slice = F.pmod(F.xxhash64("product_id"), "slices").alias("slice")
+    sliced = visits.groupBy(PERSON, own_slice).agg(F.collect_list(other).alias("others"))
+    # Few rows make many pairs here. A stated number of tasks keeps Spark from merging them by their input size.
+    return (
+        visits.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .repartition(shuffle_partitions(purchases.sparkSession), PERSON, "slice")
+        .join(sliced, [PERSON, "slice"])
+        .select("product_id", "visit", F.inline("others"))
+        .where(F.col("visit") != F.col("other_visit"))
+        .groupBy("product_id", "partner")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= _MIN_SHARED)
+    )
+
+
+def _from_neighbours(purchases: DataFrame, neighbours: int) -> DataFrame:
+    """The ``evidence`` that each purchase gives for the products that it is linked to."""
     evidence = ratio(F.col("shared") - 1, F.col("buyers") + _EXTRA_BUYERS).cast(_SCORE).alias("evidence")
     lists = (
-        top_partners(members, neighbours, min_shared=2)
-        .withColumnRenamed("item", "product_id")
-        .join(learn_from.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
+        top_per_key(_links(purchases), ["product_id"], [F.desc("shared"), "partner"], neighbours)
+        .join(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
         .groupBy("product_id")
         .agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), evidence)).alias("neighbours"))
     )

@@ -204,6 +204,34 @@ def test_loyal_buyers_are_offered_their_own_category_however_much_of_it_they_own
     assert [row.product_id for row in offers] == ["p0-27", "p0-28", "p0-29", "p1-0", "p1-1"]
 
 
+def test_every_product_of_an_order_is_linked_to_later_orders_but_not_to_its_own(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("marketloom.models.recommendations._SLICE_SIZE", 3, raising=False)
+    basket = [f"p{number}" for number in range(8)]
+    histories = {"u1": [basket, ["later"]], "u2": [basket, ["later"]], "new-x": [["x"]]}
+    histories |= {"u3": [["x", "y"], ["y"]], "u4": [["x", "y"], ["y"]]}
+    histories |= {f"new-{product}": [[product]] for product in basket}
+    orders = {(f"{one}/{turn}", one): held for one, past in histories.items() for turn, held in enumerate(past)}
+    items = [(order_id, product) for (order_id, _), held in orders.items() for product in held]
+    offers = recommend_from_orders(
+        frame(spark, orders, "order_id string, customer_unique_id string"),
+        frame(spark, items, "order_id string, product_id string"),
+        frame(spark, {(product, None) for _, product in items}, "product_id string, product_category_name string"),
+        top=11,
+    ).collect()
+
+    sales = Counter(product for past in histories.values() for product in set().union(*past))
+    evidence = {(row[0], row.product_id): row.score - sales[row.product_id] / sales.total() for row in offers}
+    expected = dict.fromkeys([("new-x", "y"), *((f"new-{product}", "later") for product in basket)], 1 / 203)
+    assert {pair: value for pair, value in evidence.items() if abs(value) > 1e-9} == pytest.approx(expected)
+
+
+def test_loyalty_counts_every_product_of_an_order(spark):
+    bought = [(0, "a", 0), (0, "b", 1), (1, "c", 1), (1, "d", 2)]
+    rows = [(f"u{n}", f"o{n}-{k}", f"{name}{n}", f"c{(n + step) % 10}") for n in range(10) for k, name, step in bought]
+    purchases = frame(spark, rows, "customer_unique_id string, order_id string, product_id string, category string")
+    assert category_loyalty(purchases) == round((1 / 4 - 1 / 10) / (1 - 1 / 10), 6)
+
+
 def test_later_purchases_are_foreseen_as_well_as_by_best_sellers(spark, large_sample_dir):
     mart = Mart(spark, large_sample_dir)
     earlier = mart.orders(customer=True).where(F.col("purchase_date") < date(2018, 6, 1))

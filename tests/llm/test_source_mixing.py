@@ -91,6 +91,15 @@ def test_a_corpus_of_many_periods_gives_every_source_its_quota(spark, monkeypatc
     assert all(row.release <= row.slot < row.deadline for row in selected)
 
 
+def test_a_long_mix_stays_within_a_block_of_the_exact_shares(spark):
+    sizes = {"a": 23_000, "b": 23_000, "c": 23_000, "small": 3, None: 1}
+    mix = mix_sources(sourced(spark, sizes), block_documents=1).where("selected").orderBy("mix_position").collect()
+    assert [row.slot for row in mix] == list(range(69_004))
+    assert {row.source: row.weight for row in mix} == {source: size / 69_004 for source, size in sizes.items()}
+    assert greatest_deviation([row.source for row in mix], sizes) < 1
+    assert all(row.release <= row.slot < row.deadline for row in mix)
+
+
 @pytest.mark.parametrize("options", [{}, {"exponent": 1}])
 def test_thousands_of_equal_sources_lose_no_document(spark, options):
     rows = mix_sources(sourced(spark, dict.fromkeys(map(str, range(5000)), 8)), **options).collect()

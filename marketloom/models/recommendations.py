@@ -70,7 +70,6 @@ def category_loyalty(purchases: DataFrame) -> float:
 def recommend(
     purchases: DataFrame,
     top: int = 5,
-    neighbours: int = 10,
     buyers: DataFrame | None = None,
     products: DataFrame | None = None,
     loyalty: float = 0.0,
@@ -80,7 +79,6 @@ def recommend(
     ``purchases`` has each pair of person and product once. An ``order_id`` names the only order that it was in, and is
     null if there were several; without that column, all count as separate orders. ``buyers`` and ``products`` may
     name some without purchases. With a ``loyalty``, purchases and products need a ``category``.
-    The model keeps the evidence of each product's ``neighbours`` strongest companions.
     """
     shelves = [F.lit(_CATALOGUE), *([F.concat(F.lit("/"), "category")] if loyalty else [])]
     shelf = F.explode(F.array_compact(F.array(*shelves))).alias("shelf")
@@ -91,7 +89,7 @@ def recommend(
     ranking = _best_sellers(union_all([sales, stocked]))
     candidates = [
         _from_shelves(union_all([sales, everyone]), ranking, top, loyalty),
-        _from_neighbours(purchases, neighbours),
+        _from_neighbours(purchases),
         purchases.select(PERSON, "product_id", F.lit(True).alias("owned")),
     ]
     chance, evidence = or_zero(F.max("chance")), or_zero(F.sum("evidence"))
@@ -168,11 +166,11 @@ def _links(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _from_neighbours(purchases: DataFrame, neighbours: int) -> DataFrame:
-    """The ``evidence`` that each purchase gives for the products that it is linked to."""
+def _from_neighbours(purchases: DataFrame) -> DataFrame:
+    """The ``evidence`` that each purchase gives for every product that it is linked to. Weak links may add up."""
     evidence = ratio(F.col("shared") - 1, F.col("buyers") + _EXTRA_BUYERS).cast(_SCORE).alias("evidence")
     lists = (
-        top_per_key(_links(purchases), ["product_id"], [F.desc("shared"), "partner"], neighbours)
+        _links(purchases)
         .join(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
         .groupBy("product_id")
         .agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), evidence)).alias("neighbours"))

@@ -232,6 +232,20 @@ def test_loyalty_counts_every_product_of_an_order(spark):
     assert category_loyalty(purchases) == round((1 / 4 - 1 / 10) / (1 - 1 / 10), 6)
 
 
+def test_weak_companions_count_once_the_strong_are_owned_and_where_they_add_up(spark):
+    """Each of three products has 20 companions with three shared buyers, and all have one more with two."""
+    links = [(f"p{n}", f"strong{n}-{k}", buyer) for n in range(3) for k in range(20) for buyer in range(3)]
+    links += [(f"p{n}", "weak", buyer) for n in range(3) for buyer in range(2)]
+    rows = [(f"u{number}", product) for number, link in enumerate(links) for product in link[:2]]
+    rows += [("collector", "p0"), *(("collector", f"strong0-{k}") for k in range(20))]
+    rows += [("broad", f"p{n}") for n in range(3)]
+    rows += [(f"once{number}", f"other{number % 500}") for number in range(20_000)]
+    purchases = frame(spark, rows, "customer_unique_id string, product_id string")
+    offers = recommend(purchases).where("product_id = 'weak' AND customer_unique_id IN ('collector', 'broad')")
+    scores = {row.customer_unique_id: row.score for row in offers.collect()}
+    assert scores == pytest.approx({"collector": 1 / 264, "broad": 1 / 264 + 2 / 263})
+
+
 def test_later_purchases_are_foreseen_as_well_as_by_best_sellers(spark, large_sample_dir):
     mart = Mart(spark, large_sample_dir)
     earlier = mart.orders(customer=True).where(F.col("purchase_date") < date(2018, 6, 1))

@@ -6,18 +6,24 @@ categories, plus the evidence of products that were bought by the same people as
 basket says little of the next, so two purchases of a person are a pair only if they were in different orders.
 
 Each list of best sellers is read as far down as the buyer owns products on it, plus the places to fill, so
-everyone gets a full list. That work grows with the purchases; pairing grows with the square of a person's.
+everyone gets a full list. Two things would grow with the square of the data, and both are avoided without changing
+a score: pairing all products of a very large buyer (see ``_links``), and handing all partners of a very popular
+product to all its buyers (see ``_from_neighbours``).
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import or_zero, ratio
 from marketloom.operators.frames import union_all
-from marketloom.operators.joins import lookup
+from marketloom.operators.joins import hot_keys, lookup
 from marketloom.operators.ordering import sorted_blocks, with_neighbours
 from marketloom.operators.selection import first_per_key, top_per_key
-from marketloom.operators.sizes import measured
+from marketloom.operators.sizes import is_small, measured
 from marketloom.reports.customers import PERSON
 from marketloom.session import shuffle_partitions
 from marketloom.sources.scratch import materialize
@@ -26,12 +32,16 @@ from marketloom.sources.scratch import materialize
 _EXTRA_BUYERS = 200
 # Scores are summed as decimals, so that ties fall the same way in every run.
 _SCORE = "decimal(20,18)"
+# A sum of scores that is summed again. Were it any wider, Spark would round the total to fewer places.
+_SUBTOTAL = "decimal(26,18)"
 # A shelf is a category, or under this name the whole catalogue.
 _CATALOGUE = ""
 # A single shared buyer is put down to chance.
 _MIN_SHARED = 2
 # A person's purchases are paired with about so many of them at a time. It affects the cost, never the result.
 _SLICE_SIZE = 200
+# Few buyers read a shelf beyond this position. It affects the cost, never the result.
+_SHELF_FRONT = 50
 
 
 def recommend_from_orders(orders: DataFrame, items: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
@@ -52,6 +62,14 @@ def category_loyalty(purchases: DataFrame) -> float:
     standard errors, so that noise isn't taken for loyalty.
     """
     purchases = _with_visits(purchases.where(F.col("category").isNotNull()))
+    assured = F.avg("stayed") - 2 * F.sqrt(ratio(F.var_pop("stayed"), F.count("stayed")))
+    (observed,) = _per_person(_stayed, purchases, purchases).agg(assured).first()
+    (by_chance,) = purchases.groupBy("category").count().agg(F.sum(F.col("count") ** 2) / F.sum("count") ** 2).first()
+    return round((observed - by_chance) / (1 - by_chance), 6) if observed and observed > by_chance else 0.0
+
+
+def _stayed(purchases: DataFrame) -> DataFrame:
+    """The share of each person's pairs of products from different visits that ``stayed`` in one category."""
     cells = purchases.groupBy(PERSON, "visit", "category").count()
 
     def pairs_within(name: str, *keys: str) -> DataFrame:
@@ -61,10 +79,7 @@ def category_loyalty(purchases: DataFrame) -> float:
     alike = {"person": [], "visit": ["visit"], "category": ["category"], "both": ["visit", "category"]}
     pairs = union_all(pairs_within(f"same_{name}", *keys) for name, keys in alike.items())
     stayed = ratio(F.sum("same_category") - F.sum("same_both"), F.sum("same_person") - F.sum("same_visit"))
-    assured = F.avg("stayed") - 2 * F.sqrt(ratio(F.var_pop("stayed"), F.count("stayed")))
-    (observed,) = pairs.groupBy(PERSON).agg(stayed.alias("stayed")).agg(assured).first()
-    (by_chance,) = purchases.groupBy("category").count().agg(F.sum(F.col("count") ** 2) / F.sum("count") ** 2).first()
-    return round((observed - by_chance) / (1 - by_chance), 6) if observed and observed > by_chance else 0.0
+    return pairs.groupBy(PERSON).agg(stayed.alias("stayed"))
 
 
 def recommend(
@@ -87,16 +102,38 @@ def recommend(
     everyone = (purchases if buyers is None else buyers).select(PERSON, F.lit(_CATALOGUE).alias("shelf"))
 
     ranking = _best_sellers(union_all([sales, stocked]))
-    candidates = [
-        _from_shelves(union_all([sales, everyone]), ranking, top, loyalty),
-        _from_neighbours(purchases),
-        purchases.select(PERSON, "product_id", F.lit(True).alias("owned")),
-    ]
+    front = measured(ranking.where(F.col("position") <= _SHELF_FRONT), "shelf_fronts")
+    from_shelves = partial(_from_shelves, front=front, ranking=ranking, loyalty=loyalty)
+    owned = materialize(_per_person(_owned_per_shelf, union_all([sales, everyone]), purchases), "owned")
+    owned = owned.withColumn("depth", F.col("on_shelf") + top)
+    candidates = union_all(
+        [
+            from_shelves(owned),
+            _from_neighbours(purchases, owned, from_shelves),
+            purchases.select(PERSON, "product_id", F.lit(True).alias("owned")),
+        ]
+    )
+    return _per_person(partial(_best_offers, top=top), candidates, purchases)
+
+
+def _per_person(step: Callable[[DataFrame], DataFrame], rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Run a ``step`` that groups each person's ``rows`` several times over, on a single shuffle by person.
+
+    Buyers with too many ``purchases`` for one task are set apart, and are shuffled by the step's own, finer keys.
+    """
+    hot = [] if is_small(purchases) else list(chain(*hot_keys(purchases, PERSON, with_null=False).values()))
+    is_hot = F.coalesce(F.col(PERSON).isin(hot), F.lit(False))
+    ordinary = step(rows.where(~is_hot).repartition(shuffle_partitions(rows.sparkSession), PERSON))
+    return ordinary.unionByName(step(rows.where(is_hot))) if hot else ordinary
+
+
+def _best_offers(candidates: DataFrame, top: int) -> DataFrame:
+    """Each person's ``top`` candidates by chance plus evidence, leaving out those marked as owned."""
     chance, evidence = or_zero(F.max("chance")), or_zero(F.sum("evidence"))
-    reason = F.when(evidence > chance, "bought_by_similar_buyers").otherwise(F.max("reason"))
+    from_shelf = F.when(F.max("in_category"), "best_seller_in_own_category").otherwise("best_seller")
+    reason = F.when(evidence > chance, "bought_by_similar_buyers").otherwise(from_shelf)
     offers = (
-        union_all(candidates)
-        .groupBy(PERSON, "product_id")
+        candidates.groupBy(PERSON, "product_id")
         .agg((chance + evidence).alias("score"), reason.alias("reason"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
@@ -119,20 +156,28 @@ def _best_sellers(sales: DataFrame) -> DataFrame:
     return materialize(ranked.select("shelf", "position", "product_id", "buyers", *shares), "best_sellers")
 
 
-def _from_shelves(sales: DataFrame, ranking: DataFrame, top: int, loyalty: float) -> DataFrame:
-    """Each person's ``chance`` of enough best sellers from each of their shelves that ``top`` are new to them."""
-    owned = materialize(sales.groupBy(PERSON, "shelf").agg(F.count("sold").alias("on_shelf")), "owned")
-    in_all = owned.where(F.col("shelf") == _CATALOGUE).select(PERSON, F.col("on_shelf").alias("in_all"))
-    position = F.explode(F.sequence(F.lit(1), F.col("on_shelf") + top))
-    wanted = owned.join(in_all, PERSON).withColumn("position", position)
-    keys = owned.withColumn("position", position)
+def _owned_per_shelf(sales: DataFrame) -> DataFrame:
+    """How many products each person owns ``on_shelf``, for each of their shelves, and ``in_all``."""
+    counts = sales.where(F.col(PERSON).isNotNull()).groupBy(PERSON, "shelf").agg(F.count("sold").alias("on_shelf"))
+    return counts.withColumn("in_all", F.max("on_shelf").over(Window.partitionBy(PERSON)))
+
+
+def _from_shelves(owned: DataFrame, front: DataFrame, ranking: DataFrame, loyalty: float) -> DataFrame:
+    """Each person's ``chance`` of the best sellers on each of their shelves, down to their ``depth`` on it.
+
+    The ``front`` of the ranking is looked up apart, as it serves nearly all rows and doesn't grow with the products.
+    """
+    wanted = owned.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+    in_front = F.col("position") <= _SHELF_FRONT
+    parts = [(wanted.where(in_front), front), (wanted.where((F.col("depth") > _SHELF_FRONT) & ~in_front), ranking)]
+    found = union_all(lookup(rows, ranks, ["shelf", "position"], "inner", salt_by=PERSON) for rows, ranks in parts)
     is_category = F.col("shelf") != _CATALOGUE
     from_category = F.when(is_category, F.col("shelf_share") * ratio("on_shelf", "in_all")).otherwise(0)
-    return lookup(wanted, ranking, ["shelf", "position"], "inner", salt_by=PERSON, keys_from=keys).select(
+    return found.select(
         PERSON,
         "product_id",
         ((1 - loyalty) * F.col("share") + loyalty * from_category).cast(_SCORE).alias("chance"),
-        F.when(is_category, "best_seller_in_own_category").otherwise("best_seller").alias("reason"),
+        is_category.alias("in_category"),
     )
 
 
@@ -144,36 +189,158 @@ def _with_visits(purchases: DataFrame) -> DataFrame:
 
 
 def _links(purchases: DataFrame) -> DataFrame:
-    """Each product with every ``partner`` that enough people bought in another order, and how many are ``shared``."""
+    """Each product with every ``partner`` that enough people bought in another order, and how many are ``shared``.
+
+    A purchase is paired with the rest of its buyer's history, unless that is long and its product has fewer buyers
+    than that. Such a rare purchase is cheaper to follow through those buyers.
+    """
     visits = _with_visits(purchases).select(PERSON, "product_id", "visit")
-    slices = F.when(F.min("visit") != F.max("visit"), F.ceil(F.count("*") / _SLICE_SIZE)).alias("slices")
-    returning = measured(visits.groupBy(PERSON).agg(slices).dropna(), "returning_buyers")
+    size = F.when(F.min("visit") != F.max("visit"), F.count("*")).alias("size")
+    returning = measured(visits.groupBy(PERSON).agg(size).dropna(), "returning_buyers")
     visits = materialize(lookup(visits, returning, PERSON, "inner", salt_by="product_id"), "visits")
+    linkable = visits.groupBy("product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= _MIN_SHARED)
+    visits = lookup(visits, measured(linkable, "linkable_products"), "product_id", "inner", salt_by=PERSON)
+    is_rare = F.col("size") > F.greatest("buyers", F.lit(_SLICE_SIZE))
+    visits = materialize(visits.withColumn("rare", is_rare), "linkable_visits")
+
+    direct = _across_visits(visits.where(~F.col("rare")), visits, [PERSON])
+    pairs = [
+        direct.select("product_id", "partner"),
+        direct.where("rare_partner").select(F.col("partner").alias("product_id"), F.col("product_id").alias("partner")),
+        _rare_pairs(visits).select("product_id", "partner"),
+    ]
+    counts = union_all(pairs).groupBy("product_id", "partner").agg(F.count("*").alias("shared"))
+    return counts.where(F.col("shared") >= _MIN_SHARED)
+
 
-    other = F.struct(F.col("product_id").alias("partner"), F.col("visit").alias("other_visit"))
-    own_slice = F.pmod(F.xxhash64("product_id"), "slices").alias("slice")
-    sliced = visits.groupBy(PERSON, own_slice).agg(F.collect_list(other).alias("others"))
+def _rare_pairs(visits: DataFrame) -> DataFrame:
+    """Each person's pairs of two rare purchases, once: at least all that someone else has too, as no other is a link.
+
+    They are paired within the person's overlap with each other buyer, or, if that makes fewer pairs, within all those
+    overlaps pooled.
+    """
+    rare = visits.where("rare")
+    others = visits.join(rare.select("product_id").distinct(), "product_id", "left_semi")
+    overlaps = (
+        _paired(rare, others, ["product_id"], "buyers", F.struct(F.col(PERSON).alias("peer")))
+        .where(F.col("peer") != F.col(PERSON))
+        .withColumn("size", F.count("*").over(Window.partitionBy(PERSON, "peer")))
+    )
+    overlaps = materialize(overlaps.where(F.col("size") > 1), "overlaps")
+    costs = overlaps.groupBy(PERSON).agg(F.sum("size").alias("pairs"), F.count_distinct("product_id").alias("pool"))
+    is_pooled = F.col("pairs") > F.col("pool") * F.col("pool")
+    group = {
+        "peer": F.when(is_pooled, F.col(PERSON)).otherwise(F.col("peer")),
+        "size": F.when(is_pooled, F.col("pool")).otherwise(F.col("size")),
+    }
+    groups = lookup(overlaps, costs, PERSON, "inner", salt_by="product_id").withColumns(group).distinct()
+    return _across_visits(groups, groups, [PERSON, "peer"]).select(PERSON, "product_id", "partner").distinct()
+
+
+def _across_visits(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Each purchase with every ``partner`` from another visit among the ``others`` that have its ``keys``."""
+    names = {"product_id": "partner", "visit": "other_visit", "rare": "rare_partner"}
+    other = F.struct(*(F.col(column).alias(name) for column, name in names.items()))
+    return _paired(rows, others, keys, "size", other).where(F.col("visit") != F.col("other_visit"))
+
+
+def _paired(rows: DataFrame, others: DataFrame, keys: list[str], size: str, other: Column) -> DataFrame:
+    """Each row with the struct ``other`` of all ``others`` that have its ``keys``, which are up to ``size``."""
+    slices = F.ceil(F.col(size) / _SLICE_SIZE)
+    own_slice = F.pmod(F.xxhash64(other), slices).alias("slice")
+    sliced = others.groupBy(*keys, own_slice).agg(F.collect_list(other).alias("others"))
     # Few rows make many pairs here. A stated number of tasks keeps Spark from merging them by their input size.
     return (
-        visits.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .repartition(shuffle_partitions(purchases.sparkSession), PERSON, "slice")
-        .join(sliced, [PERSON, "slice"])
-        .select("product_id", "visit", F.inline("others"))
-        .where(F.col("visit") != F.col("other_visit"))
-        .groupBy("product_id", "partner")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= _MIN_SHARED)
+        rows.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "slice")
+        .join(sliced, [*keys, "slice"])
+        .select(*rows.columns, F.inline("others"))
     )
 
 
-def _from_neighbours(purchases: DataFrame) -> DataFrame:
-    """The ``evidence`` that each purchase gives for every product that it is linked to. Weak links may add up."""
+def _from_neighbours(
+    purchases: DataFrame, owned: DataFrame, from_shelves: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``evidence`` of all a person's purchases for every product that may be offered to them. Weak links add up.
+
+    Lists of partners are read whole, except those of the person's ``lead``. These are only asked about the products
+    that the other lists or the shelves bring up, and about their own strongest.
+    """
     evidence = ratio(F.col("shared") - 1, F.col("buyers") + _EXTRA_BUYERS).cast(_SCORE).alias("evidence")
-    lists = (
-        _links(purchases)
-        .join(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), evidence)).alias("neighbours"))
+    links = _links(purchases).join(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
+    links = materialize(links.select("product_id", "partner", evidence), "links")
+    neighbours = F.collect_list(F.struct("partner", "evidence")).alias("neighbours")
+    lists = measured(links.groupBy("product_id").agg(neighbours, F.count("*").alias("length")), "neighbour_lists")
+    held = lookup(purchases, lists.drop("neighbours"), "product_id", "inner", salt_by=PERSON)
+    held = materialize(held.select(PERSON, "product_id", "length"), "linked_purchases")
+    owned = materialize(owned.join(held.select(PERSON).distinct(), PERSON, "left_semi"), "linked_buyers")
+
+    leads = _leads(held, owned.where(F.col("shelf") == _CATALOGUE).select(PERSON, "depth"))
+    rest = held.join(leads.select(PERSON, F.explode("lead").alias("product_id")), [PERSON, "product_id"], "left_anti")
+    read = lookup(rest, lists.drop("length"), "product_id", "inner", salt_by=PERSON, keys_from=held)
+    read = read.select(PERSON, F.inline("neighbours"))
+    shelved = from_shelves(owned.join(leads, PERSON, "left_semi")).withColumnRenamed("product_id", "partner")
+    sources = [read.join(leads, PERSON, "left_semi"), shelved, _strongest(leads, links)]
+    contenders = union_all(source.select(PERSON, "partner") for source in sources).distinct()
+    asked = _lead_evidence(contenders.join(leads.select(PERSON, "lead"), PERSON), links)
+    return (
+        union_all([read, asked])
+        .groupBy(PERSON, F.col("partner").alias("product_id"))
+        .agg(F.sum("evidence").cast(_SUBTOTAL).alias("evidence"))
     )
-    found = lookup(purchases, measured(lists, "neighbour_lists"), "product_id", "inner", salt_by=PERSON)
-    return found.select(PERSON, F.inline("neighbours"))
+
+
+def _leads(held: DataFrame, depths: DataFrame) -> DataFrame:
+    """Each person's ``lead``, if any: their products with the longest lists, in order, as far as asking beats reading.
+
+    That takes a list longer than the questions put to it, a short rest, and enough people with the same lead to share
+    the work of ``_strongest``. The choice affects the cost, never the result.
+    """
+    person = Window.partitionBy(PERSON)
+    so_far = person.orderBy(F.desc("length"), "product_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {
+        "lists": F.count("*").over(so_far),
+        "spared": F.sum("length").over(so_far),
+        "total": F.sum("length").over(person),
+    }
+    is_long = F.col("length") > F.col("lists") * F.col("depth")
+    options = (
+        held.join(depths, PERSON)
+        .withColumns(sums)
+        .where(is_long)
+        .withColumn("lead", F.collect_list("product_id").over(so_far))
+        .where(F.col("lists") * (F.col("total") - F.col("spared")) < F.col("spared"))
+    )
+    options = materialize(options.select(PERSON, "depth", "lists", "lead"), "lead_options")
+    common = options.groupBy("lists", "lead").count().where(F.col("count") >= F.col("lists"))
+    options = lookup(options, common, ["lists", "lead"], "left_semi", salt_by=PERSON)
+    return materialize(first_per_key(options, [PERSON], [F.desc("lists")]), "leads")
+
+
+def _strongest(leads: DataFrame, links: DataFrame) -> DataFrame:
+    """For each person, every ``partner`` that could be offered on the evidence of their lead alone.
+
+    Each list is ranked, once for all who share it, by its own evidence plus that of the lists before it. On the last
+    list that has a partner, that is all its evidence. If it is beyond the person's ``depth`` there, enough products
+    that are new to them score at least as much and win the tie.
+    """
+    starts = F.transform("lead", lambda _, index: F.slice("lead", 1, index + 1))
+    steps = leads.select(PERSON, "depth", F.explode(starts).alias("lead"))
+    distinct = steps.groupBy("lead").agg(F.max("depth").alias("deepest"))
+    listed = distinct.withColumn("product_id", F.element_at("lead", -1)).join(links, "product_id")
+    ranked = (
+        _lead_evidence(listed.select("lead", "deepest", "partner"), links)
+        .groupBy("lead", "deepest", "partner")
+        .agg(F.sum("evidence").alias("evidence"))
+        .withColumn("position", F.row_number().over(Window.partitionBy("lead").orderBy(F.desc("evidence"), "partner")))
+        .where(F.col("position") <= F.col("deepest"))
+    )
+    ranked = measured(ranked.select("lead", F.col("position").cast("long"), "partner"), "strongest_partners")
+    wanted = steps.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+    return lookup(wanted, ranked, ["lead", "position"], "inner", salt_by=PERSON)
+
+
+def _lead_evidence(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Each row once for every product of its ``lead`` that is linked to its ``partner``, with that ``evidence``."""
+    questions = materialize(rows, "contenders").withColumn("product_id", F.explode("lead"))
+    return lookup(questions, links, ["product_id", "partner"], "inner").drop("product_id")

@@ -3,14 +3,18 @@
 Every table is a versioned one, and a batch has the same number in all of them. Its files are recorded before
 anything else is written and its end after everything, so a stopped run repeats that very batch, which the tables
 that already hold it ignore.
+
+The batches of a run share one search of the stored tables: their files are judged together, and the stored rows that
+bear on any of them are set aside in a working folder. Each batch then reads those and the rows landed so far.
 """
 
-import math
-from itertools import count
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.numeric import whole_quotient
 from marketloom.ingest.load import QUARANTINE, judge_records
 from marketloom.ingest.records import REJECTED_SCHEMA, rejected, typed_rows
 from marketloom.operators.frames import union_all
@@ -19,9 +23,9 @@ from marketloom.operators.keys import KeyCheck, check_key
 from marketloom.operators.ordering import with_running_totals
 from marketloom.operators.sizes import measured
 from marketloom.session import run_concurrently
-from marketloom.sources.schemas import RAW_SCHEMAS
-from marketloom.sources.scratch import working_folder
-from marketloom.sources.tables import RawTables
+from marketloom.sources.schemas import ORDER_COLUMNS, RAW_SCHEMAS
+from marketloom.sources.scratch import materialize, working_folder
+from marketloom.sources.tables import RawTables, write_table
 from marketloom.sources.versioned import KeyedTable, VersionedTable
 from marketloom.warehouse import dimensions, facts, semantic
 from marketloom.warehouse.build import STAR_SCHEMA
@@ -31,6 +35,20 @@ DEFAULT_BATCHES = 3
 # The warehouse tables in which new raw rows only ever add rows.
 _APPENDED = ("dim_customer", "dim_sellers", "fact_order_items")
 
+_Tables = Mapping[str, DataFrame]
+
+
+class _Related(NamedTuple):
+    """What the batches of a run derive the order fact and the locations from. Every row has a ``batch``.
+
+    An order is there once for each batch that affects it. All else bears the batch it lands in, or 0 if it was stored.
+    """
+
+    orders: DataFrame
+    customers: DataFrame
+    items: DataFrame
+    spellings: DataFrame
+
 
 class GrowingWarehouse:
     """The nine ``raw`` tables and the seven ``tables`` of the warehouse in ``folder``, begun from ``start``."""
@@ -52,16 +70,13 @@ class GrowingWarehouse:
             starting_rows |= {self.tables[name]: STAR_SCHEMA[name].derive(self._start) for name in STAR_SCHEMA}
             run_concurrently(self.spark, lambda table: table.replace(starting_rows[table], 0), starting_rows)
         elif self._begun.last_batch() != self._applied.last_batch():
-            self._apply(landing, self._begun.last_batch())
+            self._apply(landing, self._begun.read_batch(self._begun.last_batch()))
 
         new_files = landing.select("file_id").join(self._applied.read(), "file_id", "left_anti")
         numbered = with_running_totals(new_files, ["file_id"], {"position": F.lit(1)})
-        file_count = numbered.count()
-        size = max(1, math.ceil(file_count / batches))
-        for number, done in zip(count((self._begun.last_batch() or 0) + 1), range(0, file_count, size)):
-            files = numbered.where(F.col("position").between(done + 1, done + size))
-            self._begun.append(files.select("file_id", F.lit(number).alias("batch")), number)
-            self._apply(landing, number)
+        size = F.ceil(F.col("position_overall") / batches)
+        number = (self._begun.last_batch() or 0) + 1 + whole_quotient(F.col("position") - 1, size)
+        self._apply(landing, materialize(numbered.select("file_id", number.cast("int").alias("batch")), "new_files"))
 
     def check_keys(self) -> dict[str, KeyCheck]:
         """Each warehouse table's rows, and those with a faulty key, which are logged."""
@@ -77,7 +92,8 @@ class GrowingWarehouse:
         sold = lookup(items, table["dim_sellers"], "seller_id", "left_semi", salt_by="order_id")
         cities = table["dim_geolocation"].select("zip_code", "city").toDF("customer_zip", "zip_city")
 
-        orders = lookup(fact, cities, "customer_zip", salt_by="order_id")
+        versions = self.tables["fact_orders"].stored_versions()
+        orders = lookup(fact, cities, "customer_zip", salt_by="order_id", keys_from=versions)
         orders = orders.join(self._start.orders.select("order_id", F.lit("stored").alias("origin")), "order_id", "left")
         orders = orders.join(categories.agg(semantic.primary_category()), "order_id", "left")
         orders = facts.with_totals(orders, table["dim_reviews"], {"reviews": F.count("*")})
@@ -93,45 +109,113 @@ class GrowingWarehouse:
         precedence = dimensions.review_precedence() if name == "dim_reviews" else ()
         return KeyedTable(self.spark, path, schema, STAR_SCHEMA[name].key[0], precedence)
 
-    def _apply(self, landing: DataFrame, number: int) -> None:
-        files = self._begun.read().where(F.col("batch") == number)
-        earlier = {name: table.read(before=number) for name, table in self.raw.items()}
+    def _apply(self, landing: DataFrame, files: DataFrame) -> None:
+        """Add the ``files`` one ``batch`` after the other. A batch's file ids all follow those of the one before."""
+        last_files = dict(sorted(files.groupBy("batch").agg(F.max("file_id")).collect()))
+        if not last_files:
+            return
+        earlier = {name: table.read(before=min(last_files)) for name, table in self.raw.items()}
         with working_folder(self.spark, "append") as work:
             judged = judge_records(landing.join(files, "file_id", "left_semi"), list(RAW_SCHEMAS), work, earlier)
-            outputs = {self.raw[name]: typed_rows(records, name) for name, records in judged.items()}
-            outputs[self.quarantine] = union_all(map(rejected, judged.values()))
-            run_concurrently(self.spark, lambda table: table.append(outputs[table], number), outputs)
-
+            landed = _by_batch(judged, last_files, work)
+            stored = {name: rows.withColumn("batch", F.lit(0)) for name, rows in earlier.items()}
+            related = _related(stored, landed, work)
+            for number in last_files:
+                self._begun.append(files.where(F.col("batch") == number), number)
+                self._append_records(landed, number)
+                self._update_tables(related, number)
+                self._applied.append(self._begun.read_batch(number), number)
+
+    def _append_records(self, landed: _Tables, number: int) -> None:
+        tables = self.raw | {QUARANTINE: self.quarantine}
+        rows = {name: landed[name].where(F.col("batch") == number).drop("batch") for name in tables}
+        run_concurrently(self.spark, lambda name: tables[name].append(rows[name], number), tables)
+
+    def _update_tables(self, related: _Related, number: int) -> None:
         new = self._start.replacing(**{name: table.read_batch(number) for name, table in self.raw.items()})
         whole = self._start.replacing(**{name: table.read() for name, table in self.raw.items()})
 
         def update(name: str) -> None:
-            table, rows = self.tables[name], STAR_SCHEMA[name].derive(_affected(name, new, whole))
+            if name == "dim_geolocation":
+                rows = dimensions.geolocation_from_totals(_affected_spellings(related.spellings, number))
+            else:
+                rows = STAR_SCHEMA[name].derive(_affected(name, new, whole, related, number))
+            table = self.tables[name]
             (table.upsert if isinstance(table, KeyedTable) else table.append)(rows, number)
 
         run_concurrently(self.spark, update, self.tables)
-        self._applied.append(files, number)
 
 
-def _affected(name: str, new: RawTables, whole: RawTables) -> RawTables:
-    """The raw rows from which to derive those rows of the table ``name`` that the ``new`` ones add or change."""
+def _by_batch(judged: _Tables, last_files: Mapping[int, int], work: str) -> _Tables:
+    """Each raw table's accepted rows and the quarantine's records, written to ``work`` with a part per ``batch``."""
+    batch = F.coalesce(*(F.when(F.col("file_id") <= last, number) for number, last in last_files.items()))
+    outputs = {name: typed_rows(records.withColumn("batch", batch), name, "batch") for name, records in judged.items()}
+    outputs[QUARANTINE] = union_all(map(rejected, judged.values())).withColumn("batch", batch)
+    spark = outputs[QUARANTINE].sparkSession
+    return run_concurrently(spark, lambda name: write_table(outputs[name], work, name, partition_by="batch"), outputs)
+
+
+def _related(stored: _Tables, landed: _Tables, work: str) -> _Related:
+    """Search the stored tables for what bears on any of the landed rows, and write it to ``work``."""
+
+    def with_landed(name: str, found: DataFrame) -> DataFrame:
+        return write_table(found, work, f"related_{name}").unionByName(landed[name].select(found.columns))
 
-    def touched(rows: DataFrame, key: str, by: DataFrame, salt_by: str) -> DataFrame:
-        return lookup(rows, by.select(key).distinct(), key, "left_semi", salt_by=salt_by)
+    def older_keys(references: DataFrame, key: str, name: str) -> DataFrame:
+        # A key is accepted only if it isn't stored. Those that remain are often few enough to broadcast.
+        return measured(references.select(key).distinct().join(landed[name], key, "left_anti"), "older_keys")
 
-    if name == "dim_geolocation":
-        prefix = "geolocation_zip_code_prefix"
-        return new.replacing(raw_geolocation=touched(whole.geolocation, prefix, new.geolocation, "geolocation_lat"))
+    new_items = older_keys(landed["raw_order_items"], "order_id", "raw_orders").withColumn("new_items", F.lit(True))
+    new_customers = landed["raw_customers"].select("customer_id", F.lit(True).alias("new_customer"))
+    marked = lookup(stored["raw_orders"], new_customers, "customer_id", salt_by="order_id")
+    marked = marked.join(new_items, "order_id", "left").where(F.col("new_items") | F.col("new_customer"))
+    orders = with_landed("raw_orders", marked.select(*ORDER_COLUMNS, "batch"))
+
+    buyers = older_keys(orders, "customer_id", "raw_customers")
+    customers = stored["raw_customers"].join(buyers, "customer_id", "left_semi")
+    items = _touched(stored["raw_order_items"], "order_id", orders, "order_item_id")
+
+    prefix, new_points = "geolocation_zip_code_prefix", landed["raw_geolocation"]
+    points = narrowed_to(stored["raw_geolocation"], measured(new_points.select(prefix).distinct(), "prefixes"), prefix)
+    return _Related(
+        orders=write_table(_affected_orders(orders, landed), work, "affected_orders", partition_by="batch"),
+        customers=with_landed("raw_customers", customers.drop("customer_unique_id")),
+        items=with_landed("raw_order_items", items.select("order_id", "price", "freight_value", "batch")),
+        spellings=write_table(dimensions.spelling_totals(points.unionByName(new_points), "batch"), work, "spellings"),
+    )
+
+
+def _affected_orders(orders: DataFrame, landed: _Tables) -> DataFrame:
+    """Each order under the ``batch`` that it lands in, and under every later one that brings its customer or items."""
+    orders = orders.withColumnRenamed("batch", "arrival")
+    new_items = landed["raw_order_items"].select("order_id", "batch").distinct()
+    new_customers = landed["raw_customers"].select("customer_id", "batch")
+    with_new_customers = lookup(orders, new_customers, "customer_id", "inner", salt_by="order_id")
+    later = orders.join(new_items, "order_id").unionByName(with_new_customers).where(F.col("batch") > F.col("arrival"))
+    return landed["raw_orders"].unionByName(later.drop("arrival")).distinct()
+
+
+def _affected_spellings(spellings: DataFrame, number: int) -> DataFrame:
+    """The totals, up to batch ``number``, of the zip prefixes to which that batch adds points."""
+    latest = F.max("batch").over(Window.partitionBy("zip_code"))
+    return spellings.where(F.col("batch") <= number).withColumn("latest", latest).where(F.col("latest") == number)
+
+
+def _affected(name: str, new: RawTables, whole: RawTables, related: _Related, number: int) -> RawTables:
+    """The raw rows from which to derive those rows of the table ``name`` that the ``new`` ones add or change."""
     if name == "dim_products":
-        renamed = touched(whole.products, "product_category_name", new.translations, "product_id")
+        renamed = _touched(whole.products, "product_category_name", new.translations, "product_id")
         return whole.replacing(raw_products=new.products.unionByName(renamed).distinct())
     if name == "fact_orders":
-        with_new_items = touched(whole.orders, "order_id", new.items, "order_id")
-        with_new_customers = touched(whole.orders, "customer_id", new.customers, "order_id")
-        orders = measured(union_all([new.orders, with_new_items, with_new_customers]).distinct(), "affected_orders")
+        orders = related.orders.where(F.col("batch") == number).drop("batch")
+        so_far = F.col("batch") <= number
         return new.replacing(
             raw_orders=orders,
-            raw_customers=narrowed_to(whole.customers, orders, "customer_id"),
-            raw_order_items=narrowed_to(whole.items, orders, "order_id"),
+            raw_customers=narrowed_to(related.customers.where(so_far).drop("batch"), orders, "customer_id"),
+            raw_order_items=narrowed_to(related.items.where(so_far).drop("batch"), orders, "order_id"),
         )
     return new
+
+
+def _touched(rows: DataFrame, key: str, by: DataFrame, salt_by: str) -> DataFrame:
+    return lookup(rows, by.select(key).distinct(), key, "left_semi", salt_by=salt_by)

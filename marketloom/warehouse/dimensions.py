append_landed_export: search the stored tables once per run

Symptom: Each batch of landed files cost about a full read of the stored raw tables, however few records it brought.
Evidence: On 0.13 GB the job read 25,339,710 rows. Each of its three batches read about 4 million, to find repeated keys, affected orders, their customers and items, and the points of touched zip prefixes.
Fix: Judge a run's files together and set aside once the stored rows that bear on them. Each batch still appends, updates the seven tables and commits on its own. The overview looks for hot zip prefixes without merging the order fact a second time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1802 -> 1437 s, shuffle 5.23 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 7.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 7632 -> 5023 s, shuffle 48.20 -> 35.24 GB, spill 0.00 -> 0.00 GB, read 62.75 -> 42.88 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1966 -> 1770 s, shuffle 5.29 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 7.24 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -13,6 +13,7 @@ from marketloom.sources.schemas import RAW_SCHEMAS
 UNKNOWN_CATEGORY = "Unknown"
 
 _COORDINATES = ("lat", "lng")
+_SPELLING = ("geolocation_city", "geolocation_state")
 _SATURDAY = 5
 # Between versions of a review from the same moment, all other columns decide, in their order.
 _REVIEW_TIE_BREAKS = tuple(RAW_SCHEMAS["raw_order_reviews"].names[1:])
@@ -52,7 +53,21 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
 
     One scan serves both: the points are totalled per spelling, and the few spellings per prefix.
     """
-    spellings = _coordinate_totals(geolocation, "geolocation_city", "geolocation_state")
+    return _per_prefix(spelling_totals(geolocation))
+
+
+def spelling_totals(geolocation: DataFrame, *parts: str) -> DataFrame:
+    """The totals of the points per ``zip_code``, city and state, split further by the columns ``parts``."""
+    return _coordinate_totals(geolocation, *_SPELLING, *parts)
+
+
+def geolocation_from_totals(totals: DataFrame) -> DataFrame:
+    """``dim_geolocation`` of the points behind some ``spelling_totals``, however those are split."""
+    amounts = ["points", *(f"{axis}_{kind}" for axis in _COORDINATES for kind in ("total", "count"))]
+    return _per_prefix(totals.groupBy("zip_code", *_SPELLING).agg(*(F.sum(name).alias(name) for name in amounts)))
+
+
+def _per_prefix(spellings: DataFrame) -> DataFrame:
     most_frequent = sort_key(-F.col("points"), "geolocation_city", "geolocation_state")
     return spellings.groupBy("zip_code").agg(
         *(_mean(F.sum(f"{axis}_total"), F.sum(f"{axis}_count")).alias(f"avg_{axis}") for axis in _COORDINATES),

@@ -12,6 +12,17 @@ Result = TypeVar("Result")
 
 def with_shuffled_rows(spark: SparkSession, folder: Path, job: Callable[[], Result]) -> tuple[Result, int]:
     """The job's result and the number of rows that its tasks wrote to shuffles. The log goes into ``folder``."""
+    result, tasks = _with_task_metrics(spark, folder, job)
+    return result, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def with_rows_read(spark: SparkSession, folder: Path, job: Callable[[], Result]) -> tuple[Result, int]:
+    """The job's result and the number of rows that its tasks read from files. The log goes into ``folder``."""
+    result, tasks = _with_task_metrics(spark, folder, job)
+    return result, sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def _with_task_metrics(spark: SparkSession, folder: Path, job: Callable[[], Result]) -> tuple[Result, list[dict]]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -28,4 +39,4 @@ def with_shuffled_rows(spark: SparkSession, folder: Path, job: Callable[[], Resu
         log.stop()
     with (folder / "events").open(encoding="utf-8") as events:
         tasks = [event["Task Metrics"] for event in map(json.loads, events) if "Task Metrics" in event]
-    return result, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return result, tasks

@@ -13,6 +13,7 @@ from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.marketplace import item, landed, order, read_rows, write_part, write_tables
 from tests.support.plain_load import judge_records
 from tests.support.stops import stopped_before_commit
+from tests.support.work import with_rows_read
 
 
 def test_a_stopped_run_ends_with_the_tables_of_a_full_rebuild(spark, awkward_dir, tmp_path):
@@ -59,3 +60,64 @@ def test_an_order_picks_up_what_lands_after_it_and_no_file_counts_twice(spark, t
         ("old", "stored", Decimal("11.00"), 2, None, None, 0, 0, None),
     ]
     assert_rows(append_landed_export(spark, raw.folder, f"{tmp_path}/stored"), expected)
+
+
+def test_the_batches_of_a_run_share_one_search_of_the_stored_tables(spark, tmp_path):
+    size = 2000
+    tables = {
+        "raw_orders": [order(f"o{n}", customer=f"c{n}") for n in range(size)],
+        "raw_order_items": [item(f"o{n}") for n in range(size)],
+        "raw_customers": [{"customer_id": f"c{n}"} for n in range(size)],
+        "raw_geolocation": [{"geolocation_zip_code_prefix": "01234"}] * size,
+    }
+    records = {
+        "raw_orders": "new{0},c{0},,,,,,",
+        "raw_order_items": "o{0},2,,,,1.00,",
+        "raw_customers": "new{0},,,,",
+        "raw_geolocation": "01234,{0},{0},Vila,AA",
+    }
+    files = [landed(n, name, f"header\n{text.format(n)}") for n, (name, text) in enumerate([*records.items()] * 3)]
+    raw = RawTables(spark, write_tables(tmp_path / "given", **tables, landing_files=files))
+    warehouse = GrowingWarehouse(raw, f"{tmp_path}/stored")
+    warehouse.add_files(raw.landing_files.limit(0))
+
+    _, rows_read = with_rows_read(spark, tmp_path, lambda: warehouse.add_files(raw.landing_files, batches=3))
+    # Each of the four tables once, and the keys of the orders and of the customers once more.
+    assert rows_read < 7 * size
+    assert [warehouse.tables["fact_orders"].read_batch(number).count() for number in (1, 2, 3)] == [2, 2, 2]
+
+
+def test_nulls_and_repeats_count_alike_whether_stored_or_landed_in_any_batch(spark, as_if_large, tmp_path):
+    point = {"geolocation_zip_code_prefix": "01234", "geolocation_lat": Decimal(1), "geolocation_city": "Vila"}
+    tables = {
+        "raw_orders": [order("old", customer="late"), order("alone"), order("untouched", customer="c1")],
+        "raw_order_items": [item("new", number=n) for n in range(50)] + [item("old"), item("old"), item(None)],
+        "raw_customers": [{"customer_id": "c1", "customer_state": "AA"}],
+        "raw_geolocation": [point, point, point | {"geolocation_city": None}, {"geolocation_city": "Nowhere"}],
+    }
+    texts = [
+        ("raw_orders", "new,c1,,,,,,\n,c1,,,,,,\nold,,,,,,,"),
+        ("raw_geolocation", "01234,5,,,\n,9,9,Nowhere,"),
+        ("raw_customers", "late,too few"),
+        ("raw_order_items", ""),
+        ("raw_orders", "new,late,,,,,,"),
+        ("raw_geolocation", "01234,,,,"),
+        ("raw_customers", "late,,,,BB"),
+        ("raw_order_items", "alone,1,,,,,\nalone,1,,,,,\n,1,,,,1.00,\nnew,1,,,,1.00,"),
+    ]
+    files = [landed(number, name, f"header\n{text}") for number, (name, text) in enumerate(texts)]
+    raw = RawTables(spark, write_tables(tmp_path / "given", **tables, landing_files=files))
+    warehouse = GrowingWarehouse(raw, f"{tmp_path}/stored")
+    warehouse.add_files(raw.landing_files, batches=2)
+
+    fact, places = warehouse.tables["fact_orders"], warehouse.tables["dim_geolocation"]
+    columns = ("order_id", "total_order_value", "items_count", "customer_state")
+    halfway = [("new", Decimal(500), 50, "AA"), ("old", Decimal(20), 2, None), ("alone", Decimal(0), 0, None)]
+    final = [("new", Decimal(501), 51, "AA"), ("old", Decimal(20), 2, "BB"), ("alone", Decimal(0), 2, None)]
+    untouched = ("untouched", Decimal(0), 0, "AA")
+    assert_rows(fact.read(before=2).select(*columns), [*halfway, untouched])
+    assert_rows(fact.read().select(*columns), [*final, untouched])
+    assert_rows(places.read(before=2), [("01234", 2.0, None, "Vila", None)])
+    assert_rows(places.read(), [("01234", 2.0, None, None, None)])
+    rejections = [(0, 2, "null_key"), (0, 3, "repeated_key"), (2, 1, "field_count"), (4, 1, "repeated_key")]
+    assert_rows(warehouse.quarantine.read().select("file_id", "record_no", "reason"), rejections)

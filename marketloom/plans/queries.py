report_from_warehouse: share one order summary between reports

Symptom: Listing all 14 reports read the item fact over and over and repeated the same joins.
Evidence: On 0.12 GB the job read 17,600,357 rows. Nine reports each sampled the 453,000 items for hot products, and eight of them each joined their own order summary.
Fix: Requests can pass shared inputs, which look up the items' categories from one sample and join the order summary once into a narrow scratch table. A report that is asked for alone stays lazy and still skips the joins it doesn't need.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1460 -> 1074 s, shuffle 5.20 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 4.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3553 -> 3076 s, shuffle 27.56 -> 25.92 GB, spill 0.00 -> 0.00 GB, read 36.58 -> 24.98 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 562 -> 562 MB; with hot keys, at 1 GB of input CPU 1338 -> 1071 s, shuffle 5.15 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,7 +15,7 @@ from marketloom.plans import end_to_end
 from marketloom.plans.append import GrowingWarehouse
 from marketloom.plans.publish import REQUIRED_TABLES, publish_reports
 from marketloom.plans.views import define_views, summarize_views
-from marketloom.reports.standard import BUSINESS_REPORTS, standard_report
+from marketloom.reports.standard import BUSINESS_REPORTS, ReportInputs, standard_report
 from marketloom.sources.schemas import ORDER_COLUMNS
 from marketloom.sources.scratch import materialize, new_folder, working_folder
 from marketloom.sources.tables import RawTables
@@ -55,8 +55,10 @@ def report_from_warehouse(
     """Build the warehouse, ask it for each standard report, and list all their values in one table for a dashboard."""
     raw = RawTables(spark, data_dir)
     stored = Warehouse(spark, schema=_built(raw, output_dir, schema).schema)
+    inputs = ReportInputs(stored, raw)
+    inputs.share_orders()
     return union_all(
-        report.as_cells(standard_report(name, stored, raw)).select(F.lit(name).alias("report_name"), "*")
+        report.as_cells(standard_report(name, stored, raw, inputs)).select(F.lit(name).alias("report_name"), "*")
         for name, report in BUSINESS_REPORTS.items()
     )
 

@@ -9,9 +9,28 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.formatting import currency_text, percent_text
 from marketloom.reports import baskets, customers, delivery, payments, sales, satisfaction, sellers
+from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import RawTables
 from marketloom.warehouse.build import Warehouse
-from marketloom.warehouse.semantic import with_category
+from marketloom.warehouse.semantic import with_analyst_names
+
+# What the standard reports read from the order summary, apart from the purchase date, which follows from its time.
+_SUMMARY_COLUMNS = (
+    "order_status",
+    "purchase_ts",
+    "approved_ts",
+    "carrier_ts",
+    "delivered_ts",
+    "customer_state",
+    "category_name",
+    "gmv",
+    "total_freight",
+    "actual_lead_time_days",
+    "is_late_delivery",
+    "view_rows",
+    "score_count",
+    "score_total",
+)
 
 
 class ReportInputs:
@@ -25,12 +44,20 @@ class ReportInputs:
     @cached_property
     def orders(self) -> DataFrame:
         """The order summary. Spark leaves out those of its joins that a report has no use for."""
-        return self._warehouse.order_summary()
+        return self._warehouse.order_summary(self.categorized_items)
+
+    @cached_property
+    def categorized_items(self) -> DataFrame:
+        return self._warehouse.categorized_items()
 
     @property
     def items(self) -> DataFrame:
         return self.table("fact_order_items")
 
+    def share_orders(self) -> None:
+        """Do the order summary's joins now, into a scratch table, for when several reports are to read it."""
+        self.orders = with_analyst_names(materialize(self.orders.select(*_SUMMARY_COLUMNS), "order_summary"))
+
 
 @dataclass(frozen=True)
 class Report:
@@ -85,9 +112,7 @@ BUSINESS_REPORTS = {
         lambda data: delivery.global_late_rate(data.orders), shares=("late_delivery_rate",), key_columns=0
     ),
     "logistics_breakdown": Report(lambda data: delivery.logistics_breakdown(data.orders)),
-    "category_affinity": Report(
-        lambda data: baskets.category_affinity(with_category(data.items, data.table("dim_products"))), key_columns=2
-    ),
+    "category_affinity": Report(lambda data: baskets.category_affinity(data.categorized_items), key_columns=2),
     "seller_matrix": Report(
         lambda data: sellers.matrix(data.table("dim_sellers"), data.items, data.table("dim_reviews"))
     ),
@@ -95,8 +120,11 @@ BUSINESS_REPORTS = {
 }
 
 
-def standard_report(name: str, warehouse: Warehouse, raw: RawTables) -> DataFrame:
-    """The report called ``name``, from the stored tables alone and, for the payment mix, the raw payments."""
+def standard_report(name: str, warehouse: Warehouse, raw: RawTables, shared: ReportInputs | None = None) -> DataFrame:
+    """The report called ``name``, from the stored tables alone and, for the payment mix, the raw payments.
+
+    Requests that pass the same ``shared`` inputs of that warehouse don't repeat the work that they have in common.
+    """
     if name not in BUSINESS_REPORTS:
         raise ValueError(f"{name!r} is none of the standard reports: {', '.join(BUSINESS_REPORTS)}.")
-    return BUSINESS_REPORTS[name].compute(ReportInputs(warehouse, raw))
+    return BUSINESS_REPORTS[name].compute(shared or ReportInputs(warehouse, raw))

@@ -98,13 +98,20 @@ class Warehouse:
             raise ValueError("A warehouse needs a folder to be rebuilt in.")
         return run_concurrently(self.spark, lambda name: self._rebuild_table(raw, name, strict), names)
 
+    def categorized_items(self) -> DataFrame:
+        """The item fact with each item's category. A large one is sampled for hot products on every call."""
+        return semantic.with_category(self.table("fact_order_items"), self.table("dim_products"))
+
     def order_metrics(self) -> DataFrame:
         """The order metrics view over the stored tables."""
         return semantic.order_metrics(self._categorized_orders(), self.table("dim_reviews"))
 
-    def order_summary(self) -> DataFrame:
-        """The same view with one row per order, as the reports read it."""
-        return semantic.with_review_totals(self._categorized_orders(), self.table("dim_reviews"))
+    def order_summary(self, items: DataFrame | None = None) -> DataFrame:
+        """The same view with one row per order, as the reports read it.
+
+        A caller that already has the ``categorized_items`` passes them as ``items``.
+        """
+        return semantic.with_review_totals(self._categorized_orders(items), self.table("dim_reviews"))
 
     def _rebuild_table(self, raw: RawTables, name: str, strict: bool) -> KeyCheck:
         definition = TABLES[name]
@@ -121,7 +128,7 @@ class Warehouse:
             return write_table(rows, self.folder, name)
         return save_table(rows, self.folder, name, self.schema, bucket_by="order_id" if key == ("order_id",) else None)
 
-    def _categorized_orders(self) -> DataFrame:
-        items = semantic.with_category(self.table("fact_order_items"), self.table("dim_products"))
+    def _categorized_orders(self, items: DataFrame | None = None) -> DataFrame:
+        items = self.categorized_items() if items is None else items
         categories = items.groupBy("order_id").agg(semantic.primary_category())
         return semantic.with_analyst_names(self.table("fact_orders")).join(categories, "order_id", "left")

@@ -1,10 +1,12 @@
 """Reports and views that are answered from the stored warehouse."""
 
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from marketloom.catalog import all_queries, sql_statement, with_shared_definitions
+from marketloom.operators import joins
 from marketloom.plans.queries import report_from_warehouse, serve_warehouse_views
 from marketloom.plans.views import define_views
 from marketloom.reports.standard import BUSINESS_REPORTS, standard_report
@@ -30,16 +32,35 @@ def stored(spark, sample_dir, tmp_path_factory) -> tuple[str, list[tuple]]:
     return folder, rows_of(report_from_warehouse(spark, sample_dir, folder, schema="served"))
 
 
-def test_every_value_of_every_report_is_listed(sample_dir, stored):
+def stated_values(data_dir: str) -> list[tuple]:
+    """Every value of every report, according to their SQL statements."""
     expected = []
     for name in BUSINESS_REPORTS:
-        result, keys = run_sql(sql_statement(all_queries()[name]), sample_dir), KEY_COLUMNS.get(name, 1)
+        result, keys = run_sql(sql_statement(all_queries()[name]), data_dir), KEY_COLUMNS.get(name, 1)
         for row in result.fetchall():
             key = [None if value is None else str(value) for value in (*row[:keys], None, None)][:2]
             for column, value in zip(result.columns[keys:], row[keys:], strict=True):
                 cell = (float(value), None) if isinstance(value, int | float | Decimal) else (None, value)
                 expected.append((name, *key, column, *cell))
-    assert_rows(stored[1], expected)
+    return expected
+
+
+def test_every_value_of_every_report_is_listed(sample_dir, stored):
+    assert_rows(stored[1], stated_values(sample_dir))
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_reports_listed_together_keep_their_values_on_odd_tables(spark, as_if_large, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_rows(report_from_warehouse(spark, data_dir), stated_values(data_dir))
+
+
+def test_reports_listed_together_share_the_order_summary(spark, as_if_large, awkward_dir):
+    with patch.object(joins, "hot_keys", wraps=joins.hot_keys) as samples:
+        plan = physical_plan(report_from_warehouse(spark, awkward_dir))
+    assert [call.args[1] for call in samples.call_args_list].count(["product_id"]) == 1
+    # Only the seller matrix reads the reviews themselves.
+    assert plan.count(".dim_reviews[") == 1
 
 
 @pytest.mark.parametrize("name", BUSINESS_REPORTS)

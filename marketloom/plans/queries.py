@@ -23,10 +23,12 @@ from marketloom.warehouse.build import STAR_SCHEMA, Warehouse
 from marketloom.warehouse.incremental import merge_orders
 
 
-def _built(raw: RawTables, folder: str | None, schema: str | None, tables: Iterable[str] = STAR_SCHEMA) -> Warehouse:
+def _built(
+    raw: RawTables, folder: str | None, schema: str | None, tables: Iterable[str] = STAR_SCHEMA, **derived: DataFrame
+) -> Warehouse:
     folder, schema = folder or new_folder(raw.spark, "warehouse"), schema or f"marketloom_{uuid.uuid4().hex}"
     warehouse = Warehouse(raw.spark, folder, schema)
-    warehouse.rebuild(raw, tables)
+    warehouse.rebuild(raw, tables, derived=derived)
     return warehouse
 
 
@@ -68,7 +70,9 @@ def serve_warehouse_views(
 ) -> DataFrame:
     """Build the warehouse and its views, rebuild it with the change feed applied, and sum up the views both times."""
     raw = RawTables(spark, data_dir)
-    warehouse = _built(raw, output_dir, schema)
+    # The feed changes no location, so the many points are reduced to their few zip prefixes once for both builds.
+    derived = {"dim_geolocation": materialize(STAR_SCHEMA["dim_geolocation"].derive(raw), "locations")}
+    warehouse = _built(raw, output_dir, schema, **derived)
     define_views(warehouse)
 
     def as_now_seen(stage: str) -> DataFrame:
@@ -77,7 +81,7 @@ def serve_warehouse_views(
     built = as_now_seen("built")
     with working_folder(spark, "orders") as work:
         current = merge_orders(raw.orders, raw.order_updates, work).read().select(*ORDER_COLUMNS)
-        warehouse.rebuild(raw.replacing(raw_orders=current))
+        warehouse.rebuild(raw.replacing(raw_orders=current), derived=derived)
     return built.unionByName(as_now_seen("rebuilt"))
 
 

@@ -1,7 +1,7 @@
 """The stored warehouse: rebuilding its tables, checking their keys and reading them back."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,15 +88,23 @@ class Warehouse:
             return [name for name in TABLES if self.spark.catalog.tableExists(self.sql_name(name))]
         return [name for name in TABLES if files.exists(self.spark, table_path(self.folder, name))]
 
-    def rebuild(self, raw: RawTables, names: Iterable[str] = STAR_SCHEMA, strict: bool = False) -> dict[str, KeyCheck]:
+    def rebuild(
+        self,
+        raw: RawTables,
+        names: Iterable[str] = STAR_SCHEMA,
+        strict: bool = False,
+        derived: Mapping[str, DataFrame] | None = None,
+    ) -> dict[str, KeyCheck]:
         """Replace the named tables, side by side, and check what was written.
 
         Rows with faulty keys stay, and their keys are listed in the table ``<name>_bad_keys``.
         With ``strict`` they fail the build instead.
+
+        ``derived`` holds the rows of any tables that the caller has already derived from ``raw``.
         """
         if self.folder is None:
             raise ValueError("A warehouse needs a folder to be rebuilt in.")
-        return run_concurrently(self.spark, lambda name: self._rebuild_table(raw, name, strict), names)
+        return run_concurrently(self.spark, lambda name: self._rebuild_table(raw, name, strict, derived or {}), names)
 
     def categorized_items(self) -> DataFrame:
         """The item fact with each item's category. A large one is sampled for hot products on every call."""
@@ -113,9 +121,10 @@ class Warehouse:
         """
         return semantic.with_review_totals(self._categorized_orders(items), self.table("dim_reviews"))
 
-    def _rebuild_table(self, raw: RawTables, name: str, strict: bool) -> KeyCheck:
+    def _rebuild_table(self, raw: RawTables, name: str, strict: bool, derived: Mapping[str, DataFrame]) -> KeyCheck:
         definition = TABLES[name]
-        stored = self._opened[name] = self._write(definition.derive(raw), name, definition.key)
+        rows = derived[name] if name in derived else definition.derive(raw)
+        stored = self._opened[name] = self._write(rows, name, definition.key)
         check = check_key(stored, definition.key, name, strict)
         listing = f"{name}_bad_keys"
         # A listing left by an earlier build is rewritten even when there is nothing to list any more.

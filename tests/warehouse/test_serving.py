@@ -12,10 +12,12 @@ from marketloom.plans.views import define_views
 from marketloom.reports.standard import BUSINESS_REPORTS, standard_report
 from marketloom.sources.schemas import INPUT_SCHEMAS
 from marketloom.sources.tables import RawTables
-from marketloom.warehouse.build import Warehouse
+from marketloom.warehouse import build
+from marketloom.warehouse.build import STAR_SCHEMA, Warehouse
 from marketloom.warehouse.queries import build_warehouse
 from tests.support.compare import assert_matches_sql, assert_rows, physical_plan, rows_of, run_sql
 from tests.support.marketplace import read_rows, write_tables
+from tests.support.work import with_rows_read
 
 VIEWS = {
     "vw_order_metrics": ("order_metrics_view", "gmv", "is_late_delivery"),
@@ -104,3 +106,13 @@ def test_views_in_a_schema_follow_a_rebuild_with_the_change_feed(spark, awkward_
             expected.append((stage, name, *run_sql(summary, folder).fetchall()[0]))
     for _ in range(2):
         assert_rows(serve_warehouse_views(spark, awkward_dir, f"{tmp_path}/warehouse", "followed"), expected)
+
+
+def test_both_builds_write_every_table_from_one_read_of_the_points(spark, awkward_dir, tmp_path):
+    points = read_rows(awkward_dir, "raw_geolocation") * 5
+    data_dir = write_tables(tmp_path / "given", raw_geolocation=points)
+    with patch.object(build, "save_table", wraps=build.save_table) as saved:
+        _, rows_read = with_rows_read(spark, tmp_path, lambda: serve_warehouse_views(spark, data_dir, schema="located"))
+    assert rows_read < 2 * len(points)
+    assert sorted(call.args[2] for call in saved.call_args_list) == sorted([*STAR_SCHEMA] * 2)
+    assert_matches_sql(spark.table("located.dim_geolocation"), all_queries()["dim_geolocation"], data_dir)

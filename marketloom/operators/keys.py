@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import or_zero
@@ -24,15 +24,30 @@ class KeyCheck:
     bad_key_rows: int
 
 
-def bad_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per faulty key value, with its ``row_count`` and its ``problem``: null or repeated."""
-    return _key_counts(rows, key).where(F.col("problem").isNotNull())
+def bad_keys(rows: DataFrame, key: Sequence[str], totals: Observation | None = None) -> DataFrame:
+    """One row per faulty key value, with its ``row_count`` and its ``problem``: null or repeated.
 
+    Writing the result fills ``totals`` with the two counts of a ``KeyCheck``.
+    """
+    counts = _key_counts(rows, key)
+    if totals is not None:
+        counts = counts.observe(totals, *_totals())
+    return counts.where(F.col("problem").isNotNull())
 
-def check_key(rows: DataFrame, key: Sequence[str], table_name: str, strict: bool = False) -> KeyCheck:
-    """Count all rows and those with a faulty key, in one pass. Faults are logged, or raised if ``strict``."""
-    faulty_rows = F.when(F.col("problem").isNotNull(), F.col("row_count"))
-    check = KeyCheck(*_key_counts(rows, key).agg(or_zero(F.sum("row_count")), or_zero(F.sum(faulty_rows))).first())
+
+def check_key(
+    rows: DataFrame, key: Sequence[str], table_name: str, strict: bool = False, list_to: str | None = None
+) -> KeyCheck:
+    """Count all rows and those with a faulty key, in one pass. Faults are logged, or raised if ``strict``.
+
+    Given the unused path ``list_to``, that same pass writes the ``bad_keys`` there as Parquet.
+    """
+    if list_to is None:
+        check = KeyCheck(*_key_counts(rows, key).agg(*_totals()).first())
+    else:
+        totals = Observation()
+        bad_keys(rows, key, totals).write.parquet(list_to)
+        check = KeyCheck(**totals.get)
     if check.bad_key_rows:
         message = f"{table_name}: {check.bad_key_rows} rows have a null or repeated key ({', '.join(key)})"
         if strict:
@@ -41,6 +56,11 @@ def check_key(rows: DataFrame, key: Sequence[str], table_name: str, strict: bool
     return check
 
 
+def _totals() -> list[Column]:
+    faulty_rows = F.when(F.col("problem").isNotNull(), F.col("row_count"))
+    return [or_zero(F.sum("row_count")).alias("row_count"), or_zero(F.sum(faulty_rows)).alias("bad_key_rows")]
+
+
 def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     has_null_part = reduce(or_, (F.col(part).isNull() for part in key))
     counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators.keys import KeyCheck, bad_keys, check_key
 from marketloom.session import run_concurrently
 from marketloom.sources import files
+from marketloom.sources.scratch import working_folder
 from marketloom.sources.tables import RawTables, save_table, table_path, write_table
 from marketloom.warehouse import dimensions, facts, semantic
 
@@ -125,11 +126,14 @@ class Warehouse:
         definition = TABLES[name]
         rows = derived[name] if name in derived else definition.derive(raw)
         stored = self._opened[name] = self._write(rows, name, definition.key)
-        check = check_key(stored, definition.key, name, strict)
         listing = f"{name}_bad_keys"
-        # A listing left by an earlier build is rewritten even when there is nothing to list any more.
-        if check.bad_key_rows or files.exists(self.spark, table_path(self.folder, listing)):
-            write_table(bad_keys(stored, definition.key), self.folder, listing)
+        with working_folder(self.spark, "keys") as work:
+            found = table_path(work, listing)
+            check = check_key(stored, definition.key, name, strict, list_to=found)
+            # A listing left by an earlier build is rewritten even when there is nothing to list any more.
+            if check.bad_key_rows or files.exists(self.spark, table_path(self.folder, listing)):
+                reader = self.spark.read.schema(bad_keys(stored, definition.key).schema)
+                write_table(reader.parquet(found), self.folder, listing)
         return check
 
     def _write(self, rows: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:

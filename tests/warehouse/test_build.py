@@ -8,8 +8,9 @@ from marketloom.reports import queries as reports
 from marketloom.sources.tables import RawTables
 from marketloom.warehouse import queries
 from marketloom.warehouse.build import STAR_SCHEMA, Warehouse
-from tests.support.compare import assert_matches_sql, physical_plan
+from tests.support.compare import assert_matches_sql, assert_rows, physical_plan
 from tests.support.marketplace import item, read_rows, write_tables
+from tests.support.work import with_rows_read
 
 ITEM_FACT = "fact_order_items"
 
@@ -39,6 +40,22 @@ def test_bad_keys_stay_and_are_listed_until_they_are_repaired(spark, tmp_path, f
     assert read_rows(warehouse.folder, f"{ITEM_FACT}_bad_keys") == []
 
 
+def test_one_read_of_the_written_table_counts_and_lists_its_bad_keys(spark, tmp_path, faulty_items):
+    warehouse = Warehouse(spark, f"{tmp_path}/stored")
+    _, rows_read = with_rows_read(spark, tmp_path, lambda: warehouse.rebuild(faulty_items, [ITEM_FACT]))
+    listed = [tuple(row.values()) for row in read_rows(warehouse.folder, f"{ITEM_FACT}_bad_keys")]
+    assert_rows(listed, [("o1", 1, 2, "repeated"), (None, 1, 1, "null")])
+    assert rows_read <= 2 * faulty_items.items.count() + len(listed)
+
+
+@pytest.mark.parametrize("schema", [None, "sound"])
+def test_sound_and_empty_tables_are_counted_and_get_no_listing(spark, tmp_path, schema):
+    raw = RawTables(spark, write_tables(tmp_path / "sound", raw_order_items=[item("o1")]))
+    checks = Warehouse(spark, f"{tmp_path}/stored", schema).rebuild(raw)
+    assert checks == dict.fromkeys(STAR_SCHEMA, KeyCheck(0, 0)) | {ITEM_FACT: KeyCheck(1, 0)}
+    assert sorted(os.listdir(tmp_path / "stored")) == sorted(f"{name}.parquet" for name in STAR_SCHEMA)
+
+
 def test_a_strict_build_fails_on_bad_keys(spark, tmp_path, faulty_items):
     with pytest.raises(KeyViolationError, match=ITEM_FACT):
         Warehouse(spark, str(tmp_path)).rebuild(faulty_items, [ITEM_FACT], strict=True)
